@@ -1,4 +1,4 @@
-"""General building blocks: single evaluation, scalar subqueries and null-safe joins."""
+"""General building blocks: single evaluation, bounds, scalar subqueries and null-safe joins."""
 
 from collections.abc import Callable, Sequence
 
@@ -11,6 +11,11 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """``value`` held between two bounds. NaN and null become the upper one."""
+    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all of ``rows`` as a column: a scalar subquery, which needs no join or action."""
     return rows.agg(aggregate).scalar()

@@ -9,6 +9,8 @@ from loadlens.functions.expressions import once
 CORRUPT_RECORD = "_corrupt_record"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
+_FRACTION_OR_EXPONENT = r":\s*+-?[0-9]++[.eE]"
 
 
 def parse_document(text: Column, schema: str) -> Column:
@@ -22,48 +24,53 @@ def parse_document(text: Column, schema: str) -> Column:
     return once(parsed, lambda p: F.when(p["closed"] & (F.size(p["values"]) == 1), p["values"][0]))
 
 
+def _last_of_each_name(fields: Column) -> Column:
+    """The parser leaves a repeated name in its map more than once."""
+    names = F.map_keys(fields)
+    last = F.filter(
+        F.map_entries(fields),
+        lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry["key"]),
+    )
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), F.map_from_entries(last)).otherwise(fields)
+
+
 def object_fields(text: Column) -> Column:
     """The top-level fields of a JSON object as ``map<string, string>``; null for any other text.
 
-    Strings are unescaped and other values become JSON text. Repeated names all stay in the map, so read
-    it with :func:`field_names` and :func:`field_value`.
+    Strings are unescaped and other values become JSON text. Of repeated names the last counts.
     """
-    return parse_document(text, "map<string, string>")
+    return once(parse_document(text, "map<string, string>"), _last_of_each_name)
 
 
-def typed_fields(text: Column) -> Column:
-    """Like :func:`object_fields`, with variants as values so that each keeps its JSON type."""
-    # A variant may refuse repeated names in a nested object. Such a record keeps its values as text.
-    typed = "map<string, variant>"
-    return F.coalesce(parse_document(text, typed), object_fields(text).cast(typed))
-
+def verbatim_fields(text: Column) -> Column:
+    """Like :func:`object_fields`, with numbers spelled exactly as in the text.
 
-def literal_fields(text: Column) -> Column:
-    """The fields of a valid JSON object with numbers spelled as in the text; null if it has only integers.
-
-    The parser would turn ``1.50`` into ``1.5`` and ``1e3`` into ``1000.0``, so numbers are quoted first.
+    The parser turns ``1.50`` into ``1.5`` and ``1e3`` into ``1000.0``, so the rare object with such a
+    number is read a second time with its numbers in quotes.
     """
-    quoted = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)', '"$1$2"')
-    return F.when(text.rlike(r":\s*+-?[0-9]++[.eE]"), object_fields(quoted))
+    quoted = object_fields(F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"'))
+
+    def respell(_name: Column, parsed: Column, spelled: Column) -> Column:
+        return F.when(spelled.rlike("^-?[0-9]"), spelled).otherwise(parsed)
 
+    def respelled(fields: Column) -> Column:
+        return F.when(text.rlike(_FRACTION_OR_EXPONENT), F.map_zip_with(fields, quoted, respell)).otherwise(fields)
 
-def field_names(fields: Column) -> Column:
-    """The names in a map from :func:`object_fields`, each once."""
-    return F.array_distinct(F.map_keys(fields))
+    return once(object_fields(text), respelled)
 
 
-def field_value(fields: Column, name: Column) -> Column:
-    """The last value under exactly this name; null if there is none."""
-    position_from_end = F.array_position(F.reverse(F.map_keys(fields)), name)
-    return F.get(F.map_values(fields), (F.size(fields) - position_from_end).cast("int"))
+def typed_fields(text: Column) -> Column:
+    """Like :func:`object_fields`, with variants as values so that each keeps its JSON type."""
+    typed = "map<string, variant>"
+    # A variant may refuse repeated names in a nested object. Such a record keeps its values as text.
+    return F.coalesce(once(parse_document(text, typed), _last_of_each_name), object_fields(text).cast(typed))
 
 
-def json_type(value: Column) -> Column:
-    """What a variant was in JSON: string, number, boolean, null, object or array."""
-    first = F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))
-    by_first = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
-    types = F.map_from_arrays(F.lit(list(by_first)), F.lit(list(by_first.values())))
-    return F.coalesce(F.try_element_at(types, first), F.lit("number"))
+def json_type(sql_type: Column) -> Column:
+    """The JSON type behind a result of ``schema_of_variant``: string, number, boolean, null, object or array."""
+    name = F.lower(F.substring_index(F.coalesce(sql_type, F.lit("VOID")), "<", 1))
+    same_name = name.isin("string", "boolean", "object", "array")
+    return F.when(same_name, name).when(name == "void", "null").otherwise("number")
 
 
 def json_integer(value: Column) -> Column:

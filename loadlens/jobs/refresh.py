@@ -21,6 +21,7 @@ from loadlens.sources.tables import (
     MONTHLY,
     QUARANTINE,
     RAW,
+    RAW_MERGED,
     Table,
 )
 from loadlens.sources.warehouse import Warehouse
@@ -92,6 +93,14 @@ def rebuild(warehouse: Warehouse, raw: DataFrame, raw_fingerprint: str, settings
     return {table.name: warehouse.state(table.name)["built_in_run"] for table in BUILT_FROM}
 
 
+def rebuild_from_stored(warehouse: Warehouse, settings: Settings) -> dict[str, int]:
+    """Run :func:`rebuild` on the warehouse's own raw table and the rows merged in since."""
+    stored = [RAW, RAW_MERGED] if warehouse.exists(RAW_MERGED) else [RAW]
+    raw = reduce(DataFrame.union, [warehouse.read(table).select(*cleaning.RAW_COLUMNS) for table in stored])
+    version = " ".join(fingerprint(warehouse.spark, warehouse.path(table)) for table in stored)
+    return rebuild(warehouse, raw, version, settings)
+
+
 @dataclass(frozen=True)
 class RefreshReport:
     """The checks between the layers and the two answers, all read from the stored tables."""
@@ -131,13 +140,16 @@ def full_refresh(
 ) -> RefreshReport:
     """Replace all seven tables from the landing files and, if given, the raw rows loaded before them.
 
-    The report is returned and also saved under ``_reports`` in the warehouse's folder.
+    Nothing of earlier refreshes or merges remains. The report is returned and also saved
+    under ``_reports`` in the warehouse's folder.
     """
     landed = landing.read_with_rescue(warehouse.spark, landing_folder, ingested_at)
     if history is not None:
         landed = history.unionByName(landed.select(*history.columns))
-    raw = warehouse.publish(RAW, landed)
-    rebuild(warehouse, raw, fingerprint(warehouse.spark, warehouse.path(RAW)), settings)
+    warehouse.publish(RAW, landed)
+    if warehouse.exists(RAW_MERGED):
+        warehouse.publish(RAW_MERGED, warehouse.spark.createDataFrame([], warehouse.read(RAW_MERGED).schema))
+    rebuild_from_stored(warehouse, settings)
     report = RefreshReport.of(warehouse)
     report.save(f"{warehouse.location}/_reports")
     return report

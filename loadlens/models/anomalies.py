@@ -15,7 +15,7 @@ SCREEN_SLACK = 0.000001
 SEASONS = ("dec_feb", "mar_may", "jun_aug", "sep_nov")
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
-# A context's own spread is blended with the region's as if the latter rested on this many hours.
+# A context's own spread is blended with the region's usual one, which counts as this many hours.
 PRIOR_HOURS = 8
 # The least spread, as a share of the load, so that a constant series does not give infinite scores.
 LEAST_SPREAD = 0.005
@@ -75,19 +75,18 @@ def contextual_anomaly_scores(readings: DataFrame, areas: DataFrame) -> DataFram
     season = F.get(F.lit(list(SEASONS)), F.pmod(quarter, len(SEASONS)).cast("int"))
     sound = F.when(is_finite_positive(demand), demand)
     context = Window.partitionBy("region_code", "season", "is_weekend", "hour_local")
-    quartiles = [0.25, 0.5, 0.75]
 
-    overall, own, peers = F.col("overall"), F.col("own"), F.col("context_hours")
-    level = overall[1]
-    blended = (peers * F.zeroifnull(own[2] - own[0]) + PRIOR_HOURS * (overall[2] - overall[0]) / level) / (
-        peers + PRIOR_HOURS
-    )
+    level, quartiles, peers = F.col("level"), F.col("quartiles"), F.col("context_hours")
+    # Among n values the quartiles enclose only (n - 1) / (n + 1) of the half that they stand for.
+    own_range = F.try_divide((quartiles[2] - quartiles[0]) * (peers + 1), peers - 1)
+    usual_range = F.percentile(own_range, 0.5).over(Window.partitionBy("region_code"))
+    blended = (peers * F.coalesce(own_range, usual_range) + PRIOR_HOURS * usual_range) / (peers + PRIOR_HOURS)
     z_score = F.when(F.abs(demand) < float("inf"), (demand - F.col("expected_mwh")) / F.col("spread_mwh"))
     return (
         with_local_time(readings.select(*HOUR_KEY, "demand_mwh").repartition("region_code"), areas)
         .withColumns({"quarter": quarter, "season": season, "is_weekend": is_weekend("day_local")})
-        .withColumn("overall", F.percentile(sound, quartiles).over(Window.partitionBy("region_code", "quarter")))
-        .withColumn("own", F.percentile(sound / level, quartiles).over(context))
+        .withColumn("level", F.percentile(sound, 0.5).over(Window.partitionBy("region_code", "quarter")))
+        .withColumn("quartiles", F.percentile(sound / level, [0.25, 0.5, 0.75]).over(context))
         .withColumn("context_hours", F.count(sound).over(context))
         .select(
             *HOUR_KEY,
@@ -96,7 +95,7 @@ def contextual_anomaly_scores(readings: DataFrame, areas: DataFrame) -> DataFram
             "hour_local",
             "context_hours",
             "demand_mwh",
-            (level * F.coalesce(own[1], F.lit(1.0))).alias("expected_mwh"),
+            (level * F.coalesce(quartiles[1], F.lit(1.0))).alias("expected_mwh"),
             (level * F.greatest(blended / NORMAL_IQR, F.lit(LEAST_SPREAD))).alias("spread_mwh"),
         )
         .withColumns({"z_score": z_score, "anomaly_score": F.abs(z_score)})

@@ -9,12 +9,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions.clock import is_weekend
+from loadlens.functions.expressions import clamp
 from loadlens.models.regression import fit_least_absolute
 from loadlens.operators import forecast
 from loadlens.operators.forecast import BASELINES
 from loadlens.settings import WINDOW_DAYS
 from loadlens.storage import materialize
 
+POOLED_FEATURES = (
+    "to_last_week",
+    "to_ma7",
+    "to_day_before",
+    "weekend_step",
+    "weekend_offset",
+    "weekday_step",
+)
+# The greatest log change from one day to the next that the pooled model may predict, however it was fitted.
+LARGEST_STEP = 3.0
+
 
 def _marked(qualified: DataFrame, window_days: int) -> DataFrame:
     return qualified.withColumn("scored", forecast.in_scoring_window(qualified, window_days))
@@ -100,9 +112,6 @@ def blended_forecast(qualified: DataFrame, window_days: int = WINDOW_DAYS, ridge
     )
 
 
-POOLED_FEATURES = ("to_last_week", "to_ma7", "to_day_before", "weekend_step", "weekend_offset", "weekday_step")
-
-
 def pooled_features(qualified: DataFrame) -> DataFrame:
     """Add ``step``, the log change since the previous qualified day, and ``POOLED_FEATURES`` to explain it.
 
@@ -152,7 +161,8 @@ def pooled_daily_model(qualified: DataFrame, window_days: int = WINDOW_DAYS) ->
     shown = ["region_code", "day_utc", "avg_load_mw", *BASELINES]
     days = materialize(days.select(*shown, "scored", "step", *POOLED_FEATURES))
     model = fit_least_absolute(days.where(~F.col("scored")), POOLED_FEATURES, "step")
-    return days.where("scored").select(*shown, (F.col("yesterday") * F.exp(model.predict())).alias("pooled"))
+    prediction = F.col("yesterday") * F.exp(clamp(model.predict(), -LARGEST_STEP, LARGEST_STEP))
+    return days.where("scored").select(*shown, prediction.alias("pooled"))
 
 
 def pooled_report(predicted: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions.clock import hour_number, utc_day
+from loadlens.functions.expressions import clamp
 from loadlens.operators.cleaning import HOUR_KEY
 from loadlens.operators.runs import with_regions_alongside
 from loadlens.storage import materialize
@@ -29,8 +30,7 @@ def fault_features(hourly: DataFrame) -> DataFrame:
 
     Real events are moderate, last for hours and reach neighbours; faults are extreme, brief or lonely.
     """
-    limit = F.lit(LOG_RATIO_LIMIT)
-    log_ratio = F.greatest(F.least(F.ln(F.col("demand_mwh") / F.col("median_mwh")), limit), -limit)
+    log_ratio = clamp(F.ln(F.col("demand_mwh") / F.col("median_mwh")), -LOG_RATIO_LIMIT, LOG_RATIO_LIMIT)
     odd = hourly.where(F.col("quality_flag").isin("spike", "drop"))
     odd = materialize(odd.select(*HOUR_KEY, "quality_flag", log_ratio.alias("log_ratio")))
     position = F.row_number().over(Window.partitionBy("region_code", "quality_flag").orderBy("hour_utc"))

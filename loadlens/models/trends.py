@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadlens.functions.clock import HOURS_PER_DAY, is_weekend, month_number, utc_month
+from loadlens.functions.clock import month_number
+from loadlens.functions.expressions import clamp
 from loadlens.operators import growth
 from loadlens.operators.cleaning import usable_readings
 from loadlens.operators.peaks import with_local_time
+from loadlens.settings import MIN_HOURS
 
 
 def seasonal_trend_growth(monthly: DataFrame, run_date: date) -> DataFrame:
@@ -80,29 +82,36 @@ def level_shifts(qualified: DataFrame, min_days: int = 14) -> DataFrame:
     )
 
 
-def _yearly_shape_changes(hourly: DataFrame, areas: DataFrame) -> DataFrame:
-    """For each region and month, its typical day fitted as ``flat_mw + factor * the day a year earlier``.
+def _typical_days(hourly: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each region's typical ``load_mw`` in each local hour of each month, from days that are nearly whole.
 
-    A typical day is the median load in each local hour, for working days and weekends separately.
+    An hour's median share of its own day is scaled to the month's level, which keeps the weather of
+    single days and leftover junk out of the shape.
     """
-    cell = ["region_code", "month_of_year", "weekend", "hour_local"]
-    years = Window.partitionBy(*cell).orderBy("month_utc")
-    one_year_apart = F.add_months(F.lag("month_utc").over(years), 12) == F.col("month_utc")
+    day = Window.partitionBy("region_code", "day_local")
+    typical = F.median(F.col("demand_mwh") / F.col("day_mw")) * F.avg("day_mw")
+    return (
+        with_local_time(usable_readings(hourly), areas)
+        .withColumns({"day_mw": F.avg("demand_mwh").over(day), "day_hours": F.count("*").over(day)})
+        .where(F.col("day_hours") >= MIN_HOURS)
+        .groupBy("region_code", F.trunc("day_local", "month").alias("month_utc"), "hour_local")
+        .agg(typical.alias("load_mw"))
+    )
+
+
+def _yearly_changes(typical_days: DataFrame) -> DataFrame:
+    """For each region and month, its typical day fitted as ``flat_mw + factor * that of a year earlier``."""
+    same_hour = Window.partitionBy("region_code", "hour_local").orderBy("month_no")
     load, earlier = F.col("load_mw"), F.col("earlier_mw")
     # A day without ups and downs cannot tell an added constant from a common factor.
-    has_shape = (F.count(earlier) >= HOURS_PER_DAY / 2) & (F.stddev_pop(earlier) > 0.005 * F.avg(earlier))
+    has_shape = F.stddev_pop(earlier) > 0.005 * F.avg(earlier)
     return (
-        with_local_time(usable_readings(hourly), areas)
-        .withColumns({"month_utc": utc_month("hour_utc"), "weekend": is_weekend("day_local")})
-        .withColumn("month_of_year", F.month("month_utc"))
-        .groupBy(*cell, "month_utc")
-        .agg(F.median("demand_mwh").alias("load_mw"), F.count("*").alias("hours"))
-        .withColumn("earlier_mw", F.when(one_year_apart, F.lag(load).over(years)))
-        .withColumn("hours", F.when(earlier.isNotNull(), F.col("hours")))
+        typical_days.withColumn("month_no", month_number("month_utc"))
+        .withColumn("earlier_mw", F.max(load).over(same_hour.rangeBetween(-12, -12)))
         .groupBy("region_code", "month_utc")
         .agg(
-            (F.sum(F.col("hours") * earlier) / F.sum("hours")).alias("earlier_mw"),
-            (F.sum(F.col("hours") * (load - earlier)) / F.sum("hours")).alias("change_mw"),
+            F.avg(earlier).alias("earlier_mw"),
+            F.avg(load - earlier).alias("change_mw"),
             F.when(has_shape, F.regr_intercept(load, earlier)).alias("flat_mw"),
         )
     )
@@ -119,7 +128,7 @@ def large_load_attribution(hourly: DataFrame, areas: DataFrame, run_date: date)
     ``not_evident`` where it does not, and ``undetermined`` with fewer than three months to compare.
     This shows a flat load, not who owns it: a smelter looks the same.
     """
-    months = growth.growth_periods(_yearly_shape_changes(hourly, areas), run_date)
+    months = growth.growth_periods(_yearly_changes(_typical_days(hourly, areas)), run_date)
     prior, change, flat = F.col("prior_load_mw"), F.col("growth_mw"), F.col("round_the_clock_mw")
     significant = (change > 0) & (flat > 2 * F.col("standard_error_mw")) & (flat > 0.01 * prior)
     return (
@@ -135,9 +144,7 @@ def large_load_attribution(hourly: DataFrame, areas: DataFrame, run_date: date)
         .withColumns(
             {
                 "proportional_mw": change - flat,
-                "round_the_clock_share": F.when(
-                    (change > 0) & flat.isNotNull(), F.least(F.greatest(flat / change, F.lit(0.0)), F.lit(1.0))
-                ),
+                "round_the_clock_share": F.when((change > 0) & flat.isNotNull(), clamp(flat / change, 0, 1)),
                 "evidence": F.when(F.col("months_compared") < 3, "undetermined")
                 .when(significant, "likely")
                 .otherwise("not_evident"),

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadlens.functions.clock import utc_day
-from loadlens.functions.parsing import is_finite_positive
 from loadlens.functions.expressions import overall
+from loadlens.functions.parsing import is_finite_positive
 from loadlens.operators.cleaning import HOUR_KEY
 from loadlens.operators.rollups import BY_NAME, BY_REGION
 from loadlens.settings import DAY_AHEAD, DEMAND, MIN_HOURS, WINDOW_DAYS
@@ -195,13 +195,14 @@ def day_ahead_vs_baselines(
 
 def match_day_ahead(readings: DataFrame) -> DataFrame:
     """Pair each hour's kept demand with its kept day-ahead forecast, where both are finite and positive."""
-    usable = readings.where(is_finite_positive(F.col("demand_mwh")))
-
-    def side(kind: str, name: str) -> DataFrame:
-        return usable.where(F.col("kind") == kind).select(*HOUR_KEY, F.col("demand_mwh").alias(name))
-
-    pairs = side(DEMAND, "actual_mwh").join(side(DAY_AHEAD, "forecast_mwh"), list(HOUR_KEY))
-    return pairs.withColumn("error_mwh", F.col("forecast_mwh") - F.col("actual_mwh"))
+    sides = {DEMAND: "actual_mwh", DAY_AHEAD: "forecast_mwh"}
+    return (
+        readings.where(is_finite_positive(F.col("demand_mwh")))
+        .groupBy(*HOUR_KEY)
+        .agg(*[F.max(F.when(F.col("kind") == k, F.col("demand_mwh"))).alias(n) for k, n in sides.items()])
+        .dropna()
+        .withColumn("error_mwh", F.col("forecast_mwh") - F.col("actual_mwh"))
+    )
 
 
 def single_best_method(scores: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions.clock import clock_hour, month_number, utc_day, utc_month
-from loadlens.functions.expressions import with_single_row
+from loadlens.functions.expressions import overall, with_single_row
+from loadlens.functions.parsing import area_of
 from loadlens.operators import cleaning
 from loadlens.operators.ranking import rank_descending
 from loadlens.operators.rollups import BY_NAME, BY_REGION, daily_ledger, monthly_rollup
@@ -141,6 +142,32 @@ def rolling_growth(monthly: DataFrame, run_date: date, total_code: str = TOTAL_C
     return rank_growth(rates, ["month_utc"]).drop("is_national")
 
 
+def growth_by_area(
+    monthly: DataFrame, areas: DataFrame, run_date: date, total_code: str = TOTAL_CODE
+) -> DataFrame:
+    """The megawatts that each area added over the prior period, and its share of what all areas added.
+
+    Only regions with load in both periods count, so one that starts or stops reporting is not growth.
+    """
+    last, prior, added = F.col("last_mw"), F.col("prior_mw"), F.col("added_mw")
+    regions = (
+        growth_periods(monthly, run_date)
+        .where(F.col("region_code") != total_code)
+        .groupBy("region_code")
+        .agg(_load(_during(LAST)).alias("last_mw"), _load(_during(PRIOR)).alias("prior_mw"))
+        .dropna()
+    )
+    sums = regions.groupBy(area_of("region_code").alias("area_code")).agg(
+        F.count("*").alias("regions"),
+        F.sum(prior).alias("prior_load_mw"),
+        F.sum(last - prior).alias("added_mw"),
+        growth_pct(F.sum(last) / F.sum(prior)).alias("yoy_growth_pct"),
+    )
+    share = F.try_divide(added, overall(regions, F.sum(last - prior)))
+    named = sums.join(areas.select("area_code", "area_name"), "area_code", "left")
+    return named.select("area_code", "area_name", *sums.columns[1:], share.alias("share_of_added"))
+
+
 def with_year_earlier(readings: DataFrame) -> DataFrame:
     """Add ``year_earlier_mwh``: the region's demand on the same UTC month, day and hour one year before."""
     day = utc_day("hour_utc")

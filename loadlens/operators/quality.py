@@ -6,14 +6,16 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.functions.clock import hours_between
-from loadlens.functions.parsing import parse_number
+from loadlens.functions.clock import hours_between, utc_day
 from loadlens.functions.expressions import overall, with_single_row
+from loadlens.functions.parsing import parse_number
 from loadlens.operators import cleaning
 from loadlens.operators.cleaning import HOUR_KEY, PRECEDENCE, is_usable
-from loadlens.settings import DROP_FACTOR, SPIKE_FACTOR
+from loadlens.settings import DROP_FACTOR, SPIKE_FACTOR, TOTAL_CODE
 from loadlens.storage import materialize
 
+MWH_PER_UNIT = {"kwh": 0.001, "mwh": 1.0, "megawatthours": 1.0, "gwh": 1000.0}
+
 
 def cleaning_audit(raw: DataFrame, hourly: DataFrame) -> DataFrame:
     """One row that accounts for every raw demand row as rejected, removed as a duplicate or kept."""
@@ -93,6 +95,57 @@ def threshold_sweep(
     return regions.select("region_code", F.inline("outcomes"))
 
 
+def unit_audit(
+    hourly: DataFrame, spike_factor: float = SPIKE_FACTOR, drop_factor: float = DROP_FACTOR
+) -> DataFrame:
+    """Each region's hours by the unit they came in, and how many would be ok once converted to MWh.
+
+    Cleaning converts nothing, so a meter that switches to kWh looks like a run of spikes. The count after
+    conversion is null for a unit that is not known.
+    """
+    factors = F.map_from_arrays(F.lit(list(MWH_PER_UNIT)), F.lit(list(MWH_PER_UNIT.values())))
+    factor = F.try_element_at(factors, F.lower(F.trim("units")))
+    passes = cleaning.quality_flag(spike_factor, drop_factor) == "ok"
+    return (
+        hourly.withColumn("mwh_per_unit", factor)
+        .withColumn("demand_mwh", F.col("demand_mwh") * F.col("mwh_per_unit"))
+        .groupBy("region_code", "units", "mwh_per_unit")
+        .agg(
+            F.count("*").alias("hours"),
+            F.count_if(is_usable()).alias("hours_ok"),
+            F.when(F.col("mwh_per_unit").isNotNull(), F.count_if(passes)).alias("hours_ok_if_converted"),
+        )
+    )
+
+
+def grid_balance(hourly: DataFrame, total_code: str = TOTAL_CODE) -> DataFrame:
+    """Each UTC day's load of the whole grid beside the sum of its regions, over the grid's usable hours.
+
+    The total is reported on its own, so a jump in the regions' share shows a region that dropped out, is
+    counted twice or is wrong by less than the flags can see.
+    """
+    is_total, demand = F.col("region_code") == total_code, F.col("demand_mwh")
+    return (
+        cleaning.usable_readings(hourly)
+        .groupBy("hour_utc")
+        .agg(
+            F.max(F.when(is_total, demand)).alias("total"),
+            F.sum(F.when(is_total, 0.0).otherwise(demand)).alias("summed"),
+            F.count_if(~is_total).alias("regions"),
+        )
+        .dropna(subset="total")
+        .groupBy(utc_day("hour_utc").alias("day_utc"))
+        .agg(
+            F.count("*").alias("hours_compared"),
+            F.min("regions").alias("fewest_regions"),
+            F.max("regions").alias("most_regions"),
+            F.avg("total").alias("total_load_mw"),
+            F.avg("summed").alias("regions_load_mw"),
+            (F.sum("summed") / F.sum("total")).alias("regions_share"),
+        )
+    )
+
+
 def region_freshness(hourly: DataFrame, requested: DataFrame, stale_after_hours: int = 24) -> DataFrame:
     """How far each region lags the freshest one: current, stale, unusable or absent.
 

@@ -10,6 +10,7 @@ from loadlens.plans import layers
 from loadlens.plans.layers import DEFAULTS
 from loadlens.settings import Settings
 from loadlens.sources import tables
+from loadlens.sources.inputs import read_input
 from loadlens.sources.warehouse import Warehouse
 from loadlens.storage import materialize
 
@@ -43,6 +44,12 @@ def growth_vs_total(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return reports.growth_vs_total(layers.growth_table(spark, data_dir, settings))
 
 
+def growth_by_area(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show in which areas the added megawatts are, which a ranking by percent cannot."""
+    monthly, areas = layers.monthly(spark, data_dir, settings), read_input(spark, data_dir, "grid_areas")
+    return growth.growth_by_area(monthly, areas, settings.run_date, settings.total_code)
+
+
 def rolling_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how year-over-year growth and its ranking moved month by month."""
     monthly = rollups.monthly_rollup(layers.hourly(spark, data_dir, settings), rollups.BY_REGION)

@@ -49,6 +49,17 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.threshold_sweep(cleaning.with_own_median(cleaning.kept_readings(layers.raw(spark, data_dir))))
 
 
+def unit_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count hours by their unit, and how many flagged ones a conversion to MWh would recover."""
+    hourly = layers.hourly(spark, data_dir, settings)
+    return quality.unit_audit(hourly, settings.spike_factor, settings.drop_factor)
+
+
+def grid_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Cross-check the whole grid's reported load against the sum of its regions, day by day."""
+    return quality.grid_balance(layers.hourly(spark, data_dir, settings), settings.total_code)
+
+
 def flag_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Group flagged hours into episodes and show whether neighbours shared them."""
     return runs.flag_episodes(layers.hourly(spark, data_dir, settings))

@@ -16,7 +16,7 @@ RECORD_SCHEMA = StructType([StructField(name, StringType()) for name in RECORD_F
 
 _DATA_PREFIX, _DATA_SUFFIX = "demand_", ".json"
 DATA_FILES = f"{_DATA_PREFIX}*{_DATA_SUFFIX}"
-LINES_PER_PIECE = 250_000
+LINES_PER_PIECE = 100_000
 
 
 def is_data_file(path: Column | str) -> Column:
@@ -32,8 +32,8 @@ def download_folder() -> Column:
 
 def series_file() -> Column:
     """The file of the series ``download_id`` and ``respondent``, relative to the landing folder."""
-    name = F.concat(F.lit(_DATA_PREFIX), F.url_encode("respondent"), F.lit(_DATA_SUFFIX))
-    return F.concat(download_folder(), F.lit("/"), name)
+    code = F.replace(F.url_encode("respondent"), F.lit("+"), F.lit("%20"))
+    return F.concat(download_folder(), F.lit(f"/{_DATA_PREFIX}"), code, F.lit(_DATA_SUFFIX))
 
 
 def land_jsonl(series: DataFrame, pages: DataFrame, folder: str) -> int:
@@ -75,43 +75,36 @@ def parse_records(lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataF
     no row. Names match exactly, and a hyphen becomes an underscore in the column's name.
     """
     line, fields, misfits = F.col("line"), F.col("_fields"), F.col("_misfits")
-
-    def text_of(field: StructField) -> Column:
-        parsed = json_text.field_value(fields, F.lit(field.name))
-        literal = json_text.field_value(F.col("_literals"), F.lit(field.name))
-        return F.coalesce(F.when(literal.rlike("^-?[0-9]"), literal), parsed)
-
-    wrong_type = [
-        F.when(text_of(field).isNotNull() & text_of(field).try_cast(field.dataType).isNull(), field.name)
-        for field in schema
-        if field.dataType != StringType()
-    ]
-    names = F.array_except(F.map_keys(fields), F.lit(schema.names))
-    if wrong_type:
-        names = F.concat(names, F.array_compact(F.array(*wrong_type)))
-
-    def misfit_fields(typed: Column) -> Column:
-        return F.map_from_arrays(misfits, F.transform(misfits, lambda n: json_text.field_value(typed, n)))
-
+    rescued = F.map_filter(json_text.typed_fields(line), lambda name, _: F.array_contains(misfits, name))
     corrupt, drifted = fields.isNull(), F.size(misfits) > 0
     return (
-        lines.where(F.btrim(line, F.lit(" \t")) != "")
-        .withColumn("_fields", json_text.object_fields(line))
-        .withColumn("_literals", F.when(~corrupt, json_text.literal_fields(line)))
-        .withColumn("_misfits", F.sort_array(names))
+        lines.where(line.rlike(r"[^ \t]"))
+        .withColumn("_fields", json_text.verbatim_fields(line))
+        .withColumn("_misfits", _misfit_names(fields, schema))
         .select(
-            *[text_of(f).try_cast(f.dataType).alias(f.name.replace("-", "_")) for f in schema],
+            *[fields[f.name].try_cast(f.dataType).alias(f.name.replace("-", "_")) for f in schema],
             F.when(corrupt, F.to_json(F.struct(line.alias(json_text.CORRUPT_RECORD))))
-            .when(drifted, F.to_json(json_text.once(json_text.typed_fields(line), misfit_fields)))
+            .when(drifted, F.to_json(rescued))
             .alias("rescued_data"),
             F.when(corrupt, json_text.CORRUPT_RECORD)
-            .when(drifted, F.array_join(misfits, ","))
+            .when(drifted, F.array_join(F.sort_array(misfits), ","))
             .alias("rescued_fields"),
             *[name for name in lines.columns if name != "line"],
         )
     )
 
 
+def _misfit_names(fields: Column, schema: StructType) -> Column:
+    """The names that ``schema`` lacks, and those whose value cannot be read as the declared type."""
+    unknown = F.array_except(F.map_keys(fields), F.lit(schema.names))
+    mistyped = [
+        F.when(fields[f.name].isNotNull() & fields[f.name].try_cast(f.dataType).isNull(), f.name)
+        for f in schema
+        if f.dataType != StringType()
+    ]
+    return F.concat(unknown, F.array_compact(F.array(*mistyped))) if mistyped else unknown
+
+
 def read_with_rescue(
     spark: SparkSession, folder: str, ingested_at: datetime | None = None, schema: StructType = RECORD_SCHEMA
 ) -> DataFrame:

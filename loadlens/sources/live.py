@@ -63,7 +63,7 @@ class Connection:
         if self.requests_per_second <= 0 or self.parallelism < 1:
             raise ValueError("requests_per_second and parallelism must be positive")
 
-    def url(self, options: ScanOptions, region: str, offset: int) -> str:
+    def url(self, region: str, kind: str, start: str, offset: int) -> str:
         """The request for one page."""
         # The source's query parameters for one region's hourly values, oldest first.
         query = {
@@ -71,8 +71,8 @@ class Connection:
             "frequency": "hourly",
             "data[0]": "value",
             "facets[respondent][]": region,
-            "facets[type][]": options.kind,
-            "start": options.start,
+            "facets[type][]": kind,
+            "start": start,
             "sort[0][column]": "period",
             "sort[0][direction]": "asc",
             "offset": offset,
@@ -103,7 +103,7 @@ class LiveSource:
     def pages(self, cursors: DataFrame) -> DataFrame:
         """The pages reached from ``cursors``. Every action on the result asks the source again."""
         fetch = partial(_fetch_task, self._connection, self.options)
-        starts = cursors.select("download_id", "respondent", "next_offset")
+        starts = cursors.select("download_id", "respondent", "start_period", "next_offset")
         return starts.repartition(self._connection.parallelism).mapInPandas(fetch, PAGE_SCHEMA)
 
 
@@ -111,9 +111,9 @@ def _fetch_task(
     connection: Connection, options: ScanOptions, batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
     for cursors in batches:
-        for download_id, region, first_offset in cursors.itertuples(index=False):
+        for download_id, region, start, first_offset in cursors.itertuples(index=False):
             for offset in islice(count(first_offset, connection.page_length), options.max_pages):
-                page = _fetch_page(connection, connection.url(options, region, offset), offset)
+                page = _fetch_page(connection, connection.url(region, options.kind, start, offset), offset)
                 yield pd.DataFrame([{"download_id": download_id, "respondent": region, **page}])
                 if page["records"] is None or page["completes"]:
                     break

@@ -54,6 +54,7 @@ MONTHLY = Table("monthly", "Energy, load and usable share of hours of each regio
 GROWTH = Table("growth", "Regions ranked by year-over-year growth of load, with compound growth")
 FORECAST_EVAL = Table("forecast_eval", "Errors of three baseline forecasts of daily load in each region")
 
+RAW_MERGED = Table("raw_merged", "Landed records that were merged in since the last full refresh", LOAD)
 QUARANTINE = Table("quarantine", "Raw rows without a region or a valid hour, with the reason", LOAD)
 UNREADABLE_MANIFESTS = Table("unreadable_manifests", "Download manifests that are not a JSON object")
 MODEL_REPORT = Table("model_report", "Held-out figures of each learned model", Partitioning("model"))

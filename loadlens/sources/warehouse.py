@@ -93,14 +93,16 @@ class Warehouse:
             self._declare(table, _laid_out(table, like), {})
 
     def partitions_of(self, table: Table, rows: DataFrame) -> list[int | str]:
-        """The partitions of the table that these rows belong to."""
-        return sorted(rows.agg(F.collect_set(table.partitioning.value())).first()[0])
+        """The partitions of the table that these rows belong to: a short list of months or buckets."""
+        return sorted(row[0] for row in rows.select(table.partitioning.value()).distinct().collect())
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Partitions) -> None:
         """Make ``rows`` the whole content of ``partitions``; one that gets no row is emptied.
 
         ``rows`` must not be read from the table itself, so that a stopped call can simply be repeated.
         """
+        if odd := [name for name in partitions if not re.fullmatch(r"[\w-]+", str(name), re.ASCII)]:
+            raise ValueError(f"partitions are named by letters, digits, hyphens and underscores: {odd}")
         self.create(table, rows)
         if not partitions:
             return
@@ -114,18 +116,38 @@ class Warehouse:
                 rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
         self._register(table, self.state(table.name)["schema"])
 
-    def merge(
+    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> Partitions:
+        """Insert ``rows``, replacing stored rows with the same non-null key; list the partitions touched."""
+        return self._merge(table, rows, lambda old: old.join(rows, list(key), "left_anti").unionByName(rows))
+
+    def accumulate(
+        self, table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], change_id: str
+    ) -> Partitions:
+        """Fold ``rows`` into the table by reducing them with the stored ones; list the partitions touched.
+
+        A call with the ``change_id`` of the previous one changes nothing, so a replayed batch counts once.
+        """
+        return self._merge(table, rows, lambda old: reduce(old.unionByName(rows)), change_id)
+
+    def recover(self, table: Table) -> None:
+        """Finish an upsert or accumulation that was stopped half-way, if there is one."""
+        state = self.state(table.name)
+        if staged_at := state.pop("staged_at", None):
+            staged = self.spark.read.schema(state["schema"]).parquet(staged_at)
+            self.replace_partitions(table, staged, state["partitions"])
+            self.set_state(table.name, state)
+
+    def _merge(
         self,
         table: Table,
         changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        rewrite: Callable[[DataFrame], DataFrame],
         change_id: str | None = None,
-    ) -> list[int | str]:
-        """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``; list them.
+    ) -> Partitions:
+        """Replace the partitions that ``changes`` touch by ``rewrite`` of their rows.
 
-        The new content is staged in full before the table is touched, so a merge that stops half-way
-        loses nothing: :meth:`recover` finishes it. A merge with the same ``change_id`` as the previous
-        one is skipped, which makes a replayed batch count once even where ``combine`` adds things up.
+        Overwriting partitions is not atomic, so their new content is first staged in full. After a stop
+        the table is either untouched or can be finished from the stage.
         """
         self.create(table, changes)
         self.recover(table)
@@ -136,29 +158,13 @@ class Warehouse:
         if partitions:
             stored = self.read(table, partitions)
             stage = storage.OwnFolder(self.spark.sparkContext, f"{self.location}/_staging", table.name)
-            combine(stored, changes).select(*stored.columns).write.mode("append").parquet(stage.path)
+            rewrite(stored).select(*stored.columns).write.mode("append").parquet(stage.path)
             merged = {"schema": state["schema"], "change_id": change_id, "partitions": partitions}
             self.set_state(table.name, {**merged, "staged_at": stage.path})
             self.recover(table)
             stage.remove()
         return partitions
 
-    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> list[int | str]:
-        """Insert ``rows``, replacing stored rows with the same non-null key; list the partitions touched."""
-
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return stored.join(changes, list(key), "left_anti").unionByName(changes)
-
-        return self.merge(table, rows, combine)
-
-    def recover(self, table: Table) -> None:
-        """Finish a merge that was staged but not carried out to the end, if there is one."""
-        state = self.state(table.name)
-        if staged_at := state.pop("staged_at", None):
-            staged = self.spark.read.schema(state["schema"]).parquet(staged_at)
-            self.replace_partitions(table, staged, state["partitions"])
-            self.set_state(table.name, state)
-
     def _write(self, table: Table, laid_out: DataFrame, overwrite_mode: str) -> None:
         writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path(table), partitionBy=table.partitioning and table.partitioning.column)

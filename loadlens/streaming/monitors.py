@@ -7,6 +7,7 @@ from loadlens.operators import cleaning, load_audit, presence
 from loadlens.settings import Settings
 from loadlens.sources.tables import HOURS_SEEN, LOAD_AUDIT, OPEN_GAPS, QUALITY_ALERTS
 from loadlens.sources.warehouse import Warehouse
+from loadlens.storage import cached
 from loadlens.streaming.runner import append_to, maintain
 
 
@@ -14,12 +15,8 @@ def audit_loads(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each load day's volume, rescued rows, bad periods and greatest delay, by region."""
 
     def update(batch: DataFrame, change_id: str) -> None:
-        warehouse.merge(
-            LOAD_AUDIT,
-            load_audit.daily_loads(batch),
-            lambda stored, new: load_audit.sum_daily_loads(stored.unionByName(new)),
-            change_id,
-        )
+        with cached(load_audit.daily_loads(batch)) as figures:
+            warehouse.accumulate(LOAD_AUDIT, figures, load_audit.sum_daily_loads, change_id)
 
     return maintain(raw, warehouse, LOAD_AUDIT, update)
 
@@ -46,12 +43,11 @@ def coverage(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Publish the open gaps of the regions in each batch; a late hour shortens, splits or closes its gap."""
 
     def update(batch: DataFrame, change_id: str) -> None:
-        arrived = presence.hours_seen(cleaning.type_readings(batch))
-        warehouse.merge(
-            HOURS_SEEN, arrived, lambda stored, new: presence.unite_days(stored.unionByName(new)), change_id
-        )
-        regions = arrived.select("region_code").distinct()
-        changed = warehouse.read(HOURS_SEEN).join(regions, "region_code", "left_semi")
-        warehouse.upsert(OPEN_GAPS, presence.open_gaps(changed), ["region_code"])
+        with cached(presence.hours_seen(cleaning.type_readings(batch))) as arrived:
+            warehouse.accumulate(HOURS_SEEN, arrived, presence.unite_days, change_id)
+            regions = arrived.select("region_code").distinct()
+            changed = warehouse.read(HOURS_SEEN).join(regions, "region_code", "left_semi")
+            with cached(presence.open_gaps(changed)) as gaps:
+                warehouse.upsert(OPEN_GAPS, gaps, ["region_code"])
 
     return maintain(cleaning.select_series(raw), warehouse, OPEN_GAPS, update)

@@ -7,6 +7,7 @@ import pytest
 
 from loadlens.session import build_session
 from loadlens.sources.warehouse import Warehouse
+from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +36,18 @@ def warehouse(spark):
 def data_root():
     """The folder that holds the sample tables at each scale."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return odd_tables.write_tables(spark, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return odd_tables.write_tables(spark, tmp_path_factory.mktemp("empty"), empty=True)
