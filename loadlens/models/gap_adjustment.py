@@ -1,7 +1,7 @@
 """Monthly load with the weekly pattern taken out, so months that lack nights or weekends stay comparable."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,34 +15,37 @@ def gap_adjusted_monthly_load(hourly: DataFrame, passes: int = 10) -> DataFrame:
     """Fit each region's demand as a level per month plus an effect per hour of the week, in turns.
 
     Spark reduces the hours to a count and a sum per month and hour of the week. The turns then run on
-    that small table, twelve rows of 168 cells per region and year, instead of shuffling once per turn.
+    those cells, at most 2,016 per region and year, instead of shuffling once per turn.
     """
-
-    def fit_region(months: pd.DataFrame) -> pd.DataFrame:
-        hours, energy = np.zeros((2, len(months), HOURS_PER_WEEK))
-        cells = np.repeat(np.arange(len(months)), months["slots"].map(len)), np.concatenate(months["slots"])
-        hours[cells], energy[cells] = np.concatenate(months["hours"]), np.concatenate(months["energy"])
-        seen = hours.any(axis=0)
-        hours, energy = hours[:, seen], energy[:, seen]
-
-        level, effect = energy.sum(axis=1) / hours.sum(axis=1), np.zeros(seen.sum())
-        for _ in range(passes):
-            level = (energy.sum(axis=1) - hours @ effect) / hours.sum(axis=1)
-            effect = (energy.sum(axis=0) - level @ hours) / hours.sum(axis=0)
-        return months[["region_code", "month_utc"]].assign(
-            hours_ok=hours.sum(axis=1).astype("int64"),
-            avg_load_mw=energy.sum(axis=1) / hours.sum(axis=1),
-            adjusted_load_mw=level + effect.mean(),
-        )
-
     slot = F.pmod(hour_number("hour_utc"), HOURS_PER_WEEK)
     return (
         usable_readings(hourly)
-        .groupBy("region_code", utc_month("hour_utc").alias("month_utc"), slot.alias("slots"))
+        .groupBy("region_code", utc_month("hour_utc").alias("month_utc"), slot.alias("slot"))
         .agg(F.count("*").alias("hours"), F.sum("demand_mwh").alias("energy"))
-        .groupBy("region_code", "month_utc")
-        .agg(F.collect_list(F.struct("slots", "hours", "energy")).alias("cells"))
-        .select("region_code", "month_utc", "cells.slots", "cells.hours", "cells.energy")
         .groupBy("region_code")
-        .applyInPandas(fit_region, _SCHEMA)
+        .applyInArrow(lambda cells: _fit_region(cells, passes), _SCHEMA)
+    )
+
+
+def _fit_region(cells: pa.Table, passes: int) -> pa.Table:
+    _, first_cells, month = np.unique(cells["month_utc"].to_numpy(), return_index=True, return_inverse=True)
+    slots, slot = np.unique(cells["slot"].to_numpy(), return_inverse=True)
+    hours, energy = cells["hours"].to_numpy(), cells["energy"].to_numpy()
+
+    def mean_remainder(group: np.ndarray, explained: np.ndarray | float) -> np.ndarray:
+        return np.bincount(group, energy - hours * explained) / np.bincount(group, hours)
+
+    level = plain_mean = mean_remainder(month, 0.0)
+    effect = np.zeros(len(slots))
+    for _ in range(passes):
+        level = mean_remainder(month, effect[slot])
+        effect = mean_remainder(slot, level[month])
+    return pa.table(
+        {
+            "region_code": cells["region_code"].take(first_cells),
+            "month_utc": cells["month_utc"].take(first_cells),
+            "hours_ok": np.bincount(month, hours).astype("int64"),
+            "avg_load_mw": plain_mean,
+            "adjusted_load_mw": level + effect.mean(),
+        }
     )

@@ -134,6 +134,7 @@ def backtest_sweep(
     setting = ["window_days", "min_hours"]
     candidates = daily.withColumn("min_hours", F.explode(F.lit(list(min_hours))))
     qualified = qualified_days(candidates, F.col("min_hours"))
+    # One row for each entry of min_hours, so it is safe to broadcast.
     latest_per_minimum = qualified.groupBy("min_hours").agg(F.max("day_utc").alias("latest_day"))
     scored = (
         baseline_forecasts(qualified, ["min_hours"])

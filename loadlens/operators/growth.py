@@ -103,8 +103,9 @@ def growth_rates(periods: DataFrame, total_code: str = TOTAL_CODE, years: int =
 
 
 def rank_growth(rates: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``yoy_rank`` by unrounded growth. The whole grid is ranked apart from the regions."""
-    return rank_descending(rates, _yoy_ratio(), "yoy_rank", [*scope, "is_national"])
+    """Add ``yoy_rank`` by exact rather than published growth. The whole grid is ranked apart from the regions."""
+    # Beyond twelve places a ratio shows only the order of summation, which must not break a true tie.
+    return rank_descending(rates, F.round(_yoy_ratio(), 12), "yoy_rank", [*scope, "is_national"])
 
 
 def growth_report(

@@ -52,7 +52,8 @@ def coincident_peaks(hourly: DataFrame, total_code: str = TOTAL_CODE) -> DataFra
     usable = usable_readings(hourly).withColumn("month_utc", utc_month("hour_utc"))
     is_total = F.col("region_code") == total_code
     peak = _at_peak("hour_utc")
-    one_peak_per_month = (
+    # Twelve rows a year however many regions there are, so it is safe to broadcast.
+    total_peaks = (
         usable.where(is_total)
         .groupBy("month_utc")
         .agg(peak["hour_utc"].alias("total_peak_hour_utc"), peak["demand_mwh"].alias("total_peak_mw"))
@@ -60,8 +61,8 @@ def coincident_peaks(hourly: DataFrame, total_code: str = TOTAL_CODE) -> DataFra
     coincident = F.when(F.col("hour_utc") == F.col("total_peak_hour_utc"), F.col("demand_mwh"))
     return (
         usable.where(~is_total)
-        .join(F.broadcast(one_peak_per_month), "month_utc")
-        .groupBy("region_code", *one_peak_per_month.columns)
+        .join(F.broadcast(total_peaks), "month_utc")
+        .groupBy("region_code", *total_peaks.columns)
         .agg(F.max("demand_mwh").alias("own_peak_mw"), F.max(coincident).alias("coincident_load_mw"))
         .withColumn("coincidence_factor", F.col("coincident_load_mw") / F.col("own_peak_mw"))
     )

@@ -22,18 +22,19 @@ from pyspark.sql.streaming import DataStreamReader
 
 from loadlens import storage
 
+_PIECE = "@piece-"
+
 
 def _stored_path(file_path: str, piece: int) -> str:
     """Where a file is kept below its folder. An ordinary path stays as it is.
 
     Odd characters are percent-encoded, as is a leading dot or underscore, so that no path leaves the
-    folder or is hidden from Spark. ``@`` stands for an empty name and ``@N`` holds a file's Nth piece.
+    folder or is hidden from Spark; ``%00`` stands for an empty name. The further pieces of a long file
+    have the same path below a folder of their number.
     """
-    names = [quote(name, safe="") or "@" for name in file_path.split("/")]
+    names = [quote(name, safe="") or "%00" for name in file_path.split("/")]
     names = [f"%{ord(name[0]):02X}{name[1:]}" if name[0] in "._" else name for name in names]
-    if piece:
-        names.insert(-1, f"@{piece}")
-    return "/".join(names)
+    return "/".join([f"{_PIECE}{piece}", *names] if piece else names)
 
 
 def relative_path(spark: SparkSession, folder: str) -> Column:
@@ -42,12 +43,13 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
     prefix = f"{root.netloc}{root.path.rstrip('/')}/"
     full = F.col("_metadata.file_path")
     below = F.substr(full, F.instr(full, prefix) + len(prefix))
+    stored = F.substr(below, F.when(below.startswith(_PIECE), F.instr(below, "/") + 1).otherwise(1))
 
     def decoded(text: Column) -> Column:
         return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-    original = decoded(F.regexp_replace(decoded(below), r"(?<=^|/)@(?:[0-9]+/|(?=/|$))", ""))
-    return F.when(below.contains("%") | below.contains("@"), original).otherwise(below)
+    # Spark reports a URI, which encodes the stored path once more.
+    return F.when(full.contains("%"), F.replace(decoded(decoded(stored)), F.lit("\0"))).otherwise(stored)
 
 
 def _write_task(root_uri: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -78,8 +78,9 @@ class Warehouse:
 
         ``facts`` are kept in the state document, and so exist exactly as long as the table is whole.
         """
-        if self.exists(table):
-            self.set_state(table.name, {})
+        if not self.state(table.name):
+            self._require_vacant(table)
+        self.set_state(table.name, {"unfinished": True})
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         laid_out = _laid_out(table, rows)
         self._write(table, laid_out, "static")
@@ -89,6 +90,7 @@ class Warehouse:
     def create(self, table: Table, like: DataFrame) -> None:
         """Create the table without rows, with the columns of ``like``, unless it exists."""
         if not self.exists(table):
+            self._require_vacant(table)
             storage.make_folder(self.spark, self.path(table))
             self._declare(table, _laid_out(table, like), {})
 
@@ -165,6 +167,11 @@ class Warehouse:
             stage.remove()
         return partitions
 
+    def _require_vacant(self, table: Table) -> None:
+        """Files that no finished table accounts for are neither overwritten nor taken for its rows."""
+        if storage.any_entry(self.spark, self.path(table)):
+            raise FileExistsError(f"{self.path(table)} holds files that are not a finished table of this warehouse")
+
     def _write(self, table: Table, laid_out: DataFrame, overwrite_mode: str) -> None:
         writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path(table), partitionBy=table.partitioning and table.partitioning.column)

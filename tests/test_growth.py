@@ -67,6 +67,12 @@ def test_every_hour_weighs_the_same(spark):
     assert values(growth.growth_report(months, RUN_DATE), "avg_load_last_12_mw") == [17.5]
 
 
+def test_float_noise_does_not_break_a_tie(spark):
+    loads = {"A": (0.1, 0.3), "B": (1, 3)}
+    months = [(code, date(2023 + i, 1, 1), pair[i], 1) for code, pair in loads.items() for i in (0, 1)]
+    assert values(growth.growth_report(monthly_table(spark, months), RUN_DATE), "yoy_rank") == [1, 1]
+
+
 def test_a_later_load_does_not_change_what_was_known(spark):
     rows = [
         raw_row("A", datetime(2023, 1, 5), 100, load=datetime(2023, 1, 6)),

@@ -77,7 +77,7 @@ def test_plain_reader_agrees_on_the_declared_fields(spark, sample_dir):
 
 
 def test_any_path_survives_a_round_trip_and_stays_inside_the_folder(spark, tmp_path):
-    paths = ["a/plain.json", "../up", "/abs//x", "_hidden/.dot", "sp ace+%41:é*[1]", "@2/@", "k=v/x", "end/"]
+    paths = ["a/plain.json", "../up", "/abs//x", "_hidden/.dot", "sp ace+%41:é*[1]", "@piece-2/@", "k=v/x", "end/"]
     rows = [(path, n, f"{path} {n}") for path in paths for n in range(1, 6)]
     folder = tmp_path / "land ing"
     lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")

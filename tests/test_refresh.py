@@ -108,7 +108,7 @@ def test_rebuild_skips_only_what_is_finished_for_the_same_input_and_settings(spa
     assert runs() == [1] * 6
     hourly_files = warehouse.read(HOURLY).inputFiles()
     assert runs() == [1] * 6
-    warehouse.set_state(MONTHLY.name, {})
+    warehouse.set_state(MONTHLY.name, {"unfinished": True})
     assert runs() == [1, 1, 1, 3, 3, 3]
     assert warehouse.read(HOURLY).inputFiles() == hourly_files
     assert runs("v2") == [4] * 6

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadlens import storage
 from loadlens.sources.tables import Partitioning, Table
 from loadlens.sources.warehouse import Warehouse
-from tests.rows import values
+from tests.rows import values, write_lines
 
 PLAIN = Table("plain", "It's a test table")
 COUNTS = Table("counts", "Counts by part and key", Partitioning("part"))
@@ -52,6 +52,14 @@ def test_a_failed_write_leaves_no_table_behind(spark, warehouse):
         warehouse.read(PLAIN)
 
 
+def test_a_folder_of_someone_else_is_never_overwritten(spark, tmp_path):
+    foreign = tmp_path / PLAIN.name / "precious.txt"
+    write_lines(foreign, ["keep me"])
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, "shared_folder", str(tmp_path)).publish(PLAIN, spark.range(1))
+    assert foreign.exists()
+
+
 def test_replacing_partitions_empties_those_without_rows_and_spares_the_others(spark, warehouse):
     warehouse.publish(COUNTS, counts(spark, ("a", 1, "x"), ("a", 2, "y"), ("a", 3, "z")))
     spared = files_of(warehouse, COUNTS, "part=z/*.parquet")
