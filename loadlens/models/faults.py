@@ -2,21 +2,23 @@
 
 from datetime import date
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions.clock import hour_number, utc_day
-from loadlens.functions.expressions import clamp
+from loadlens.models.regression import LinearModel
 from loadlens.operators.cleaning import HOUR_KEY
 from loadlens.operators.runs import with_regions_alongside
 from loadlens.storage import materialize
 
 VERDICTS = ("fault", "real")
-FEATURES = ("log_ratio", "regions_alongside", "episode_hours", "episode_ratio", "episode_alongside")
-# The logarithm that stands in for readings that are infinite, NaN or absurdly far from the median.
-LOG_RATIO_LIMIT = 50.0
+FEATURES = ("is_spike", "mild_spike", "mild_and_lasting", "lasting_drop", "shared")
+# Hours to either side of an odd hour in which equally flagged ones count as the same event.
+EVENT_HOURS = 6
+# The L2 penalty. Verdicts are few and some are wrong, so it is fairly strong.
+PENALTY = 0.05
 
 
 def final_verdicts(reviews: DataFrame) -> DataFrame:
@@ -28,25 +30,27 @@ def final_verdicts(reviews: DataFrame) -> DataFrame:
 def fault_features(hourly: DataFrame) -> DataFrame:
     """The spikes and drops with ``FEATURES``.
 
-    Real events are moderate, last for hours and reach neighbours; faults are extreme, brief or lonely.
+    Real events are mild, last for hours and reach neighbours; faults are extreme, brief or lonely. A
+    spike's length counts only as far as it is mild, since a wrong unit lasts long too. Every feature is
+    bounded, so one absurd reading cannot bend the fit, and a missing hour does not cut an event in two.
     """
-    log_ratio = clamp(F.ln(F.col("demand_mwh") / F.col("median_mwh")), -LOG_RATIO_LIMIT, LOG_RATIO_LIMIT)
+    demand, median = F.col("demand_mwh"), F.col("median_mwh")
+    closeness = F.nanvl(F.least(demand, median) / F.greatest(demand, median), F.lit(0.0))
     odd = hourly.where(F.col("quality_flag").isin("spike", "drop"))
-    odd = materialize(odd.select(*HOUR_KEY, "quality_flag", log_ratio.alias("log_ratio")))
-    position = F.row_number().over(Window.partitionBy("region_code", "quality_flag").orderBy("hour_utc"))
-    episode = Window.partitionBy("region_code", "quality_flag", "episode")
-    return (
-        with_regions_alongside(odd)
-        .withColumn("episode", hour_number("hour_utc") - position)
-        .withColumns(
-            {
-                "episode_hours": F.count("*").over(episode),
-                "episode_ratio": F.avg("log_ratio").over(episode),
-                "episode_alongside": F.avg("regions_alongside").over(episode),
-            }
-        )
-        .select(*HOUR_KEY, "quality_flag", *FEATURES)
-    )
+    odd = materialize(odd.select(*HOUR_KEY, "quality_flag", closeness.alias("mildness")))
+
+    event = Window.partitionBy("region_code", "quality_flag").orderBy("hour").rangeBetween(-EVENT_HOURS, EVENT_HOURS)
+    spike, mildness = (F.col("quality_flag") == "spike").cast("double"), F.col("mildness")
+    length = F.ln(F.count("*").over(event))
+    features = {
+        "is_spike": spike,
+        "mild_spike": spike * mildness,
+        "mild_and_lasting": mildness * length,
+        "lasting_drop": (1 - spike) * length,
+        "shared": F.least(F.avg("regions_alongside").over(event), F.lit(1.0)),
+    }
+    described = with_regions_alongside(odd).withColumn("hour", hour_number("hour_utc")).withColumns(features)
+    return described.select(*HOUR_KEY, "quality_flag", *FEATURES)
 
 
 def fault_classifier(hourly: DataFrame, reviews: DataFrame, holdout_from: date) -> DataFrame:
@@ -56,31 +60,27 @@ def fault_classifier(hourly: DataFrame, reviews: DataFrame, holdout_from: date)
     """
     is_training = F.col("verdict").isNotNull() & (utc_day("hour_utc") < holdout_from)
     examples = fault_features(hourly).join(final_verdicts(reviews), list(HOUR_KEY), "left")
-    scored = _with_fault_probability(materialize(examples.withColumn("is_training", is_training)))
-    predicted = F.when(F.col("fault_probability") >= 0.5, "fault").otherwise("real")
-    return scored.select(
-        *HOUR_KEY, "quality_flag", "verdict", "is_training", "fault_probability", predicted.alias("predicted")
-    )
+    examples = materialize(examples.withColumn("is_training", is_training))
+    probability = _learn_fault_probability(examples.where("is_training"))
+    predicted = F.when(probability >= 0.5, "fault").otherwise("real")
+    return examples.withColumns({"fault_probability": probability, "predicted": predicted}).drop(*FEATURES)
 
 
-def _with_fault_probability(examples: DataFrame) -> DataFrame:
+def _learn_fault_probability(training: DataFrame) -> Column:
     is_fault = F.col("verdict") == "fault"
-    faults, events = examples.where("is_training").agg(F.count_if(is_fault), F.count_if(~is_fault)).first()
+    faults, events = training.agg(F.count_if(is_fault), F.count_if(~is_fault)).first()
     if not faults or not events:
         # With nothing to contrast, the smoothed share of faults is all that can be learned.
-        return examples.withColumn("fault_probability", F.lit((faults + 1) / (faults + events + 2)))
-    vectors = examples.withColumn("features", array_to_vector(F.array(*FEATURES)))
+        return F.lit((faults + 1) / (faults + events + 2))
     # Both verdicts weigh the same in total, however lopsided the analysts' choice of hours was.
-    training = vectors.where("is_training").select(
-        "features",
+    weighted = training.select(
+        array_to_vector(F.array(*FEATURES)).alias("features"),
         is_fault.cast("double").alias("label"),
         F.when(is_fault, events / faults).otherwise(1.0).alias("weight"),
     )
-    forest = RandomForestClassifier(
-        numTrees=40, maxDepth=5, minInstancesPerNode=3, bootstrap=False, weightCol="weight", seed=0
-    )
-    scored = forest.fit(training).transform(vectors)
-    return scored.withColumn("fault_probability", vector_to_array(F.col("probability"))[1])
+    fitted = LogisticRegression(regParam=PENALTY, weightCol="weight").fit(weighted)
+    log_odds = LinearModel(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True)))
+    return 1 / (1 + F.exp(-log_odds.predict()))
 
 
 def holdout_report(classified: DataFrame) -> DataFrame:

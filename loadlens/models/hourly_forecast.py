@@ -10,6 +10,8 @@ from loadlens.storage import materialize
 
 TEST_DAYS = 14
 FEATURES = ("to_week_mean", "usual_step", "usual_to_week_mean")
+# What is usual starts from this many imaginary weeks without change, which steadies a short history.
+PRIOR_WEEKS = 3
 # A prediction never falls below this share of the demand a day earlier, which keeps it positive.
 LOWEST_SHARE = 0.1
 
@@ -30,6 +32,10 @@ def day_ahead_features(hourly: DataFrame) -> DataFrame:
         .orderBy("hour")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    usual = {
+        f"usual_{name}": F.sum(name).over(earlier_weeks) / (F.count(name).over(earlier_weeks) + PRIOR_WEEKS)
+        for name in ("step", "to_week_mean")
+    }
     return (
         usable_readings(hourly)
         .withColumn("hour", hour_number("hour_utc"))
@@ -37,7 +43,7 @@ def day_ahead_features(hourly: DataFrame) -> DataFrame:
         .withColumns({"naive_mwh": naive, "week_mean": week_mean})
         .withColumn("step", (demand - F.col("naive_mwh")) / median)
         .withColumn("to_week_mean", (F.col("week_mean") - F.col("naive_mwh")) / median)
-        .withColumns({f"usual_{name}": F.avg(name).over(earlier_weeks) for name in ("step", "to_week_mean")})
+        .withColumns(usual)
         .select(*HOUR_KEY, demand.alias("actual_mwh"), "naive_mwh", "median_mwh", "step", *FEATURES)
     )
 

@@ -112,6 +112,19 @@ def test_fault_classifier_is_accurate_on_verdicts_it_never_saw(spark, sample_dir
     assert_same(blind.drop("verdict"), classified.drop("verdict"))
 
 
+def test_a_long_run_in_the_wrong_unit_is_a_fault_although_training_saw_none(spark):
+    heat, glitches = range(100, 110), range(200, 400, 20)
+    later_heat, kilowatt_hours = range(800, 808), range(900, 930)
+    loads = dict.fromkeys(range(1000), 100) | dict.fromkeys([*heat, *later_heat], 340)
+    loads |= dict.fromkeys(glitches, 900) | dict.fromkeys(kilowatt_hours, 100_000)
+    verdicts = dict.fromkeys(heat, "real") | dict.fromkeys(glitches, "fault")
+    reviews = table(spark, "flag_reviews", [(n, "A", hour(n), verdict, hour(n)) for n, verdict in verdicts.items()])
+    classified = faults.fault_classifier(cleaning.clean_hourly(raw_series(spark, {"A": loads})), reviews, day(30))
+    assert dict(values(classified.where("NOT is_training"), "hour_utc", "predicted")) == {
+        hour(n): "real" if n in later_heat else "fault" for n in [*later_heat, *kilowatt_hours]
+    }
+
+
 @pytest.mark.parametrize(
     ("query", "column"),
     [
