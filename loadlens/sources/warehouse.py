@@ -56,18 +56,18 @@ class Warehouse:
         storage.write_state(self.spark, f"{self.location}/_state/{subject}.json", state)
 
     def exists(self, table: Table) -> bool:
-        """Whether the table was written to the end."""
+        """Whether the table was created, or published to the end."""
         return "schema" in self.state(table.name)
 
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """Scan the table as it is now, or only some of its partitions."""
-        schema = self.state(table.name).get("schema")
-        if schema is None:
+        state = self.state(table.name)
+        if "schema" not in state or "undo" in state:
             raise LookupError(f"table {self.name(table)} is absent or was not written to the end")
         if self.spark.catalog.tableExists(self.name(table)):
             self.spark.catalog.refreshTable(self.name(table))
         else:
-            self._register(table, schema)
+            self._register(table, state["schema"])
         rows, split = self.spark.table(self.name(table)), table.partitioning
         if partitions is not None:
             rows = rows.where(F.col(split.column).isin(list(partitions)))
@@ -132,11 +132,11 @@ class Warehouse:
         return self._merge(table, rows, lambda old: reduce(old.unionByName(rows)), change_id)
 
     def recover(self, table: Table) -> None:
-        """Finish an upsert or accumulation that was stopped half-way, if there is one."""
+        """Undo an upsert or accumulation that was stopped half-way, if there is one."""
         state = self.state(table.name)
-        if staged_at := state.pop("staged_at", None):
-            staged = self.spark.read.schema(state["schema"]).parquet(staged_at)
-            self.replace_partitions(table, staged, state["partitions"])
+        if undo := state.pop("undo", None):
+            before = self.spark.read.schema(state["schema"]).parquet(undo["backup"])
+            self.replace_partitions(table, before, undo["partitions"])
             self.set_state(table.name, state)
 
     def _merge(
@@ -148,23 +148,24 @@ class Warehouse:
     ) -> Partitions:
         """Replace the partitions that ``changes`` touch by ``rewrite`` of their rows.
 
-        Overwriting partitions is not atomic, so their new content is first staged in full. After a stop
-        the table is either untouched or can be finished from the stage.
+        Overwriting partitions is not atomic, so their old rows are backed up first. A merge that stops
+        before its last step is undone from there and can then be repeated.
         """
         self.create(table, changes)
         self.recover(table)
         state = self.state(table.name)
-        if change_id is not None and state.get("change_id") == change_id:
-            return state["partitions"]
+        schema, previous = state["schema"], state.get("change", {})
+        if change_id is not None and previous.get("id") == change_id:
+            return previous["partitions"]
         partitions = self.partitions_of(table, changes)
         if partitions:
-            stored = self.read(table, partitions)
-            stage = storage.OwnFolder(self.spark.sparkContext, f"{self.location}/_staging", table.name)
-            rewrite(stored).select(*stored.columns).write.mode("append").parquet(stage.path)
-            merged = {"schema": state["schema"], "change_id": change_id, "partitions": partitions}
-            self.set_state(table.name, {**merged, "staged_at": stage.path})
-            self.recover(table)
-            stage.remove()
+            backup = storage.OwnFolder(self.spark.sparkContext, f"{self.location}/_backups", table.name)
+            undo = {"backup": f"{backup.path}/rows", "partitions": partitions}
+            before = storage.write_and_read(self.read(table, partitions), undo["backup"])
+            self.set_state(table.name, {"schema": schema, "change": previous, "undo": undo})
+            self.replace_partitions(table, rewrite(before).select(*before.columns), partitions)
+            self.set_state(table.name, {"schema": schema, "change": {"id": change_id, "partitions": partitions}})
+            backup.remove()
         return partitions
 
     def _require_vacant(self, table: Table) -> None:

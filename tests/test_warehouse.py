@@ -82,13 +82,15 @@ def test_a_change_counts_once_even_if_it_broke_off_in_the_overwrite(spark, wareh
         write(table, rows.where("key = 'a'"), mode)
         raise InterruptedError
 
-    change = counts(spark, ("a", 10, "x"))
+    change = counts(spark, ("a", 10, "x"), ("a", 5, "y"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(warehouse, "_write", lose_rows_and_crash)
         warehouse.accumulate(COUNTS, change, add_up, "second")
+    with pytest.raises(LookupError):
+        warehouse.read(COUNTS)
     for _ in range(2):
-        assert warehouse.accumulate(COUNTS, change, add_up, "second") == ["x"]
-    assert values(warehouse.read(COUNTS)) == [("a", 11, "x"), ("b", 1, "x")]
+        assert warehouse.accumulate(COUNTS, change, add_up, "second") == ["x", "y"]
+    assert values(warehouse.read(COUNTS)) == [("a", 5, "y"), ("a", 11, "x"), ("b", 1, "x")]
 
 
 def test_names_that_could_leave_the_warehouse_are_refused(spark, warehouse):
