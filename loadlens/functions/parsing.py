@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.clock import HOURS_PER_DAY, hour_at
 
-_PERIOD = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3])\z"
+_PERIOD = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3])\z"
 _NUMBER = r"\A *+[+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+|NaN|Infinity) *+\z"
 
 

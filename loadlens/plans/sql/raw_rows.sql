@@ -4,7 +4,7 @@ SELECT
     respondent_name AS region_name,
     type,
     period,
-    CASE WHEN regexp_full_match(period, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])')
+    CASE WHEN regexp_full_match(period, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])') AND period >= '0001'
         THEN try_strptime(period, '%Y-%m-%dT%H') END AS hour_utc,
     CASE WHEN regexp_full_match(value, ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity) *')
         THEN try_cast(ltrim(trim(value), '+') AS DOUBLE) END AS demand_mwh,

@@ -5,7 +5,7 @@ WITH arrivals AS (
         CASE WHEN regexp_full_match(value, ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity) *')
             THEN try_cast(ltrim(trim(value), '+') AS DOUBLE) END AS reading
     FROM ingest_raw
-    WHERE type = 'D' AND regexp_full_match(period, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])')
+    WHERE type = 'D' AND regexp_full_match(period, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])') AND period >= '0001'
 )
 SELECT DISTINCT
     region_code,

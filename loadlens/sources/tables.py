@@ -61,6 +61,7 @@ MODEL_REPORT = Table("model_report", "Held-out figures of each learned model", P
 
 LOAD_AUDIT = Table("load_audit", "Volume, drift and delay of each day's loads by region", MONTH_OF_LOAD)
 LATEST_READINGS = Table("latest_readings", "The current delivery of each region and hour", MONTH_OF_HOUR)
+DAILY_READINGS = Table("daily_readings", "The current deliveries behind the streamed daily table", MONTH_OF_HOUR)
 LATEST_BY_KIND = Table("latest_by_kind", "The current demand and forecast of each hour", MONTH_OF_HOUR)
 FORECAST_PAIRS = Table("forecast_pairs", "Day-ahead forecasts beside the demand that came", MONTH_OF_HOUR)
 HOURS_SEEN = Table("hours_seen", "One bit for each hour of a region's day that arrived", MONTH_OF_DAY)

@@ -87,12 +87,12 @@ class Warehouse:
         self._declare(table, laid_out, facts)
         return self.read(table)
 
-    def create(self, table: Table, like: DataFrame) -> None:
+    def create(self, table: Table, like: DataFrame, **facts: Any) -> None:
         """Create the table without rows, with the columns of ``like``, unless it exists."""
         if not self.exists(table):
             self._require_vacant(table)
             storage.make_folder(self.spark, self.path(table))
-            self._declare(table, _laid_out(table, like), {})
+            self._declare(table, _laid_out(table, like), facts)
 
     def partitions_of(self, table: Table, rows: DataFrame) -> list[int | str]:
         """The partitions of the table that these rows belong to: a short list of months or buckets."""
@@ -194,6 +194,13 @@ class Warehouse:
 
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows with their partition column. Rebalancing splits large partitions and merges small ones."""
-    split = table.partitioning
-    return rows.withColumn(split.column, split.value()).hint("rebalance", split.column) if split else rows
+    """The rows with their partition column, arranged for writing.
+
+    Rebalancing splits large partitions and merges small ones. The writer sorts by partition anyway, and
+    going on to region and time makes the files smaller and lets scans skip other regions.
+    """
+    if not (split := table.partitioning):
+        return rows
+    order = [name for name in ("region_code", "hour_utc", "day_utc") if name in rows.columns]
+    balanced = rows.withColumn(split.column, split.value()).hint("rebalance", split.column)
+    return balanced.sortWithinPartitions(split.column, *order)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-Each job takes a stream and a warehouse of its own and returns a ``DataStreamWriter``. Start it with any
+Each job takes a stream and a warehouse and returns a ``DataStreamWriter``. Start it with any
 trigger, or pass it to :func:`loadlens.streaming.runner.catch_up`. Its checkpoint lies in the warehouse,
 so starting the job again continues where it stopped.
 

@@ -12,6 +12,7 @@ RECENT = datetime(2025, 3, 1)
 BAD_VALUES = [None, "", " ", "n/a", "0", "-0.0", "-7", "NaN", "Infinity", "-Infinity", "1,234", "12d", "0x1p3"]
 ODD_NUMBERS = ["1e9", "0.001", " 95 ", "+1.01e2", "99.", ".5e3", "1e999"]
 BAD_PERIODS = [None, "", "2024-01-01T24", "2023-02-29T05", "2024-01-01 05", "2024-1-01T05", "2024-01-01T05:00"]
+BAD_PERIODS += ["0000-01-01T00", "2024-13-01T00", "2100-02-29T00", "2024-01-01t05", " 2024-01-01T05"]
 
 
 def _hours(random_source):
@@ -51,6 +52,8 @@ def raw_demand():
     rows += [raw_row("NAN-1", hour(n, RECENT), value) for n, value in enumerate(["NaN", "5", "NaN"])]
     rows += [raw_row(code, datetime(1969, 12, 31, 23), 5, name=None) for code in ("", "ald-1", "ALD-1 ", "é-1")]
     rows += [raw_row(code, hour(n, RECENT), 1, load=30) for code in ("ALD-1", "ALD-2") for n in range(50, 58)]
+    rows += [raw_row("OLD-1", text, 1e300) for text in ("0001-01-05T00", "1582-10-10T12", "1899-12-31T23")]
+    rows += [raw_row("FAR-1", "9999-12-30T23", 0), raw_row("FAR-1", 0, 1e-300)]
     rows += [raw_row("ALD-1", text, 100) for text in BAD_PERIODS]
     rows += [raw_row("ALD-1", 0, 100, kind=kind) for kind in (None, "d", "D ")]
     for rescued in ['{"note":null,"Note":1,"note":2}', "", "[1]", "{}", '{"cut":', '{"a":1} trailing'] * 4:
@@ -127,7 +130,7 @@ def api_responses():
         "SIXTH": [page("SIXTH", 0, 4), *[busy] * 5, page("SIXTH", 2, 4)],
         "ELEVENTH": [page("ELEVENTH", 0, 4), *[busy] * 10, page("ELEVENTH", 2, 4)],
         "LATER": [(0, 2, 403, "no"), page("LATER", 0, 6), (2, 2, 404, None), page("LATER", 2, 6)],
-        "HOLE": [page("HOLE", 0, 6), page("HOLE", 4, 6)],
+        "HOLE": [page("HOLE", 0, 6), page("HOLE", 4, 6), (2**63 - 1, 2, 200, page_body(6, [{}]))],
         "NO-START": [page("NO-START", 2, 4), page("NO-START", -2, 4)],
         "UNEVEN": [page("UNEVEN", 0, 9, 3, 3), page("UNEVEN", 1, 2), page("UNEVEN", 3, 9, 6, 6)],
         "a/b c%": [page("a/b c%", 0, 2)],

@@ -27,7 +27,7 @@ def check(spark, name, data_dir):
 @pytest.fixture(scope="module")
 def checks(request, spark):
     """The selected cases, run side by side: on small tables a query mostly waits for its own planning."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["tables"]): pool.submit(
@@ -41,3 +41,20 @@ def checks(request, spark):
 @pytest.mark.parametrize(("name", "tables"), CASES)
 def test_query(checks, name, tables):
     checks[name, tables].result()
+
+
+@pytest.mark.parametrize(
+    ("name", "order"),
+    [
+        ("landing_profile", ["region_code"]),
+        ("coverage_report", ["pct_usable"]),
+        ("flag_counts", ["region_code", "quality_flag"]),
+        ("flagged_sample", ["region_code", "hour_utc"]),
+        ("daily_trend", ["region_code", "day_utc"]),
+        ("error_by_region", ["region_code", "mape_pct"]),
+        ("best_methods", ["mape_pct"]),
+    ],
+)
+def test_reports_come_sorted(spark, odd_dir, name, order):
+    shown = [[row[column] for column in order] for row in QUERIES[name](spark, odd_dir).collect()]
+    assert shown == sorted(shown, key=lambda row: (None not in row, row))
