@@ -78,7 +78,8 @@ def _refresh(args: argparse.Namespace) -> None:
     """Replace all seven tables from a landing folder and show the growth leaderboard."""
     warehouse = _warehouse(args)
     history = warehouse.spark.read.parquet(args.history) if args.history else None
-    _deliver(refresh.full_refresh(warehouse, args.landing, _settings(args), history).leaderboard, args)
+    report = refresh.full_refresh(warehouse, args.landing, _settings(args), history, pattern=args.pattern)
+    _deliver(report.leaderboard, args)
 
 
 def _rebuild(args: argparse.Namespace) -> None:
@@ -91,7 +92,7 @@ def _rebuild(args: argparse.Namespace) -> None:
 def _merge(args: argparse.Namespace) -> None:
     """Merge a folder of new landing files into the derived tables and list the restated months."""
     warehouse = _warehouse(args)
-    landed = landing.read_with_rescue(warehouse.spark, args.landing)
+    landed = landing.read_with_rescue(warehouse.spark, args.landing, pattern=args.pattern)
     _deliver(merge.incremental_refresh(warehouse, landed, args.load_id, _settings(args)), args)
 
 
@@ -176,12 +177,14 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(_refresh, common, stored)
     option("--landing", required=True)
+    option("--pattern", default=landing.DATA_FILES, help="the names of the data files")
     option("--history", help="Parquet files of raw rows loaded earlier, kept outside the warehouse")
 
     command(_rebuild, common, stored)
 
     option = command(_merge, common, stored)
     option("--landing", required=True)
+    option("--pattern", default=landing.DATA_FILES, help="the names of the data files")
     option("--load-id", required=True, help="names this load in the quarantine table")
 
     option = command(_reconcile, common, stored)

@@ -137,13 +137,14 @@ def full_refresh(
     settings: Settings,
     history: DataFrame | None = None,
     ingested_at: datetime | None = None,
+    pattern: str = landing.DATA_FILES,
 ) -> RefreshReport:
     """Replace all seven tables from the landing files and, if given, the raw rows loaded before them.
 
     Nothing of earlier refreshes or merges remains. The report is returned and also saved
     under ``_reports`` in the warehouse's folder.
     """
-    landed = landing.read_with_rescue(warehouse.spark, landing_folder, ingested_at)
+    landed = landing.read_with_rescue(warehouse.spark, landing_folder, ingested_at, pattern)
     if history is not None:
         landed = history.unionByName(landed.select(*history.columns))
     warehouse.publish(RAW, landed)

@@ -43,6 +43,23 @@ def flagged_sample(hourly: DataFrame, n: int = 100) -> DataFrame:
     return flagged.orderBy(*HOUR_KEY).limit(n)
 
 
+def quality_alerts(
+    deliveries: DataFrame, medians: DataFrame, spike_factor: float = SPIKE_FACTOR, drop_factor: float = DROP_FACTOR
+) -> DataFrame:
+    """Each flag other than ok that any delivery of an hour earns against its region's given median.
+
+    Any flag that occurs also occurs at the least or the greatest value of a sign, so an hour is reduced
+    to those before the join, however many deliveries it has.
+    """
+    extremes = (
+        deliveries.groupBy(*HOUR_KEY, F.col("demand_mwh") > 0)
+        .agg(F.array(F.min("demand_mwh"), F.max("demand_mwh")).alias("extremes"))
+        .select(*HOUR_KEY, F.explode("extremes").alias("demand_mwh"))
+    )
+    flagged = cleaning.flag_quality(cleaning.attach_median(extremes, medians), spike_factor, drop_factor)
+    return flagged.where(~is_usable()).select(*HOUR_KEY, "quality_flag", "median_mwh").distinct()
+
+
 def hours_spanned(first_hour: Column, last_hour: Column) -> Column:
     """The number of clock hours from the first to the last, both included."""
     return hours_between(first_hour, last_hour) + 1

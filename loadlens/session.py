@@ -10,6 +10,8 @@ RECOMMENDED_CONFIG = {
     # Readings compress to about four bytes a row, so a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.files.maxPartitionBytes": "32m",
+    # A landing folder has very many small folders; by default each would be listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Unlike the legacy default, this timestamp encoding has statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.variant.allowDuplicateKeys": "true",

@@ -79,7 +79,8 @@ def parse_records(lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataF
     corrupt, drifted = fields.isNull(), F.size(misfits) > 0
     return (
         lines.where(line.rlike(r"[^ \t]"))
-        .withColumn("_fields", json_text.verbatim_fields(line))
+        # Later filters cannot be pushed through a generator, where they would parse each line again.
+        .withColumn("_fields", F.explode(F.array(json_text.verbatim_fields(line))))
         .withColumn("_misfits", _misfit_names(fields, schema))
         .select(
             *[fields[f.name].try_cast(f.dataType).alias(f.name.replace("-", "_")) for f in schema],
@@ -106,16 +107,22 @@ def _misfit_names(fields: Column, schema: StructType) -> Column:
 
 
 def read_with_rescue(
-    spark: SparkSession, folder: str, ingested_at: datetime | None = None, schema: StructType = RECORD_SCHEMA
+    spark: SparkSession,
+    folder: str,
+    ingested_at: datetime | None = None,
+    pattern: str = DATA_FILES,
+    schema: StructType = RECORD_SCHEMA,
 ) -> DataFrame:
-    """Raw rows from the data files below ``folder``, with rescued fields and lineage."""
-    lines = text_files.scan_lines(spark.read, folder, DATA_FILES)
+    """Raw rows, with rescued fields and lineage, from the files below ``folder`` whose name matches."""
+    lines = text_files.scan_lines(spark.read, folder, pattern)
     return parse_records(with_lineage(lines, folder, ingested_at), schema)
 
 
-def read_landing(spark: SparkSession, folder: str, schema: StructType | None = RECORD_SCHEMA) -> DataFrame:
+def read_landing(
+    spark: SparkSession, folder: str, pattern: str = DATA_FILES, schema: StructType | None = RECORD_SCHEMA
+) -> DataFrame:
     """A quick look at the data files through Spark's JSON reader; ``schema=None`` infers every field.
 
     With a schema this reader drops unknown fields silently, so load with :func:`read_with_rescue`.
     """
-    return spark.read.options(**text_files.below_folder(DATA_FILES)).json(folder, schema=schema)
+    return spark.read.options(**text_files.below_folder(pattern)).json(folder, schema=schema)

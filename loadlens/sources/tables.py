@@ -66,4 +66,4 @@ LATEST_BY_KIND = Table("latest_by_kind", "The current demand and forecast of eac
 FORECAST_PAIRS = Table("forecast_pairs", "Day-ahead forecasts beside the demand that came", MONTH_OF_HOUR)
 HOURS_SEEN = Table("hours_seen", "One bit for each hour of a region's day that arrived", MONTH_OF_DAY)
 OPEN_GAPS = Table("open_gaps", "Each region's span of hours and the gaps still open in it", REGION_BUCKET)
-QUALITY_ALERTS = Table("quality_alerts", "One alert per region, hour and kind of bad reading")
+QUALITY_ALERTS = Table("quality_alerts", "One alert per region, hour and kind of bad reading", MONTH_OF_HOUR)

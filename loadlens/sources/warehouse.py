@@ -118,6 +118,14 @@ class Warehouse:
                 rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
         self._register(table, self.state(table.name)["schema"])
 
+    def append_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append the rows whose non-null key is not stored yet, so that repeating a call adds nothing."""
+        self.create(table, rows)
+        known = self.read(table, self.partitions_of(table, rows))
+        unknown = _laid_out(table, rows.join(known, list(key), "left_anti"))
+        unknown.write.mode("append").parquet(self.path(table), partitionBy=table.partitioning.column)
+        self._register(table, self.state(table.name)["schema"])
+
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> Partitions:
         """Insert ``rows``, replacing stored rows with the same non-null key; list the partitions touched."""
         return self._merge(table, rows, lambda old: old.join(rows, list(key), "left_anti").unionByName(rows))

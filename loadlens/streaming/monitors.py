@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadlens.operators import cleaning, load_audit, presence
+from loadlens.operators import cleaning, load_audit, presence, quality
 from loadlens.settings import Settings
 from loadlens.sources.tables import HOURS_SEEN, LOAD_AUDIT, OPEN_GAPS, QUALITY_ALERTS
 from loadlens.sources.warehouse import Warehouse
 from loadlens.storage import cached
-from loadlens.streaming.runner import append_to, maintain
+from loadlens.streaming.runner import maintain
 
 
 def audit_loads(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -24,19 +24,19 @@ def audit_loads(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def quality_alerts(
     raw: DataFrame, medians: DataFrame, warehouse: Warehouse, settings: Settings
 ) -> DataStreamWriter:
-    """Append one alert per region, hour and flag that any delivery earns against the region's median.
-
-    Spark's state store remembers the alerts raised, never the readings that were fine.
-    """
-    deliveries = cleaning.attach_median(cleaning.type_readings(cleaning.select_series(raw)), medians)
-    alert_key = [*cleaning.HOUR_KEY, "quality_flag"]
-    alerts = (
-        cleaning.flag_quality(deliveries, settings.spike_factor, settings.drop_factor)
-        .where(~cleaning.is_usable())
-        .select(*alert_key, "median_mwh")
-        .dropDuplicates(alert_key)
-    )
-    return append_to(alerts, warehouse, QUALITY_ALERTS)
+    """Append one alert per region, hour and flag that any delivery earns against the region's median."""
+
+    def alerts_in(batch: DataFrame) -> DataFrame:
+        deliveries = cleaning.type_readings(batch)
+        return quality.quality_alerts(deliveries, medians, settings.spike_factor, settings.drop_factor)
+
+    def update(batch: DataFrame, _change_id: str) -> None:
+        with cached(alerts_in(batch)) as alerts:
+            warehouse.append_new(QUALITY_ALERTS, alerts, [*cleaning.HOUR_KEY, "quality_flag"])
+
+    # Whoever watches the alerts finds an empty table before the first file arrives.
+    warehouse.create(QUALITY_ALERTS, alerts_in(warehouse.spark.createDataFrame([], raw.schema)))
+    return maintain(cleaning.select_series(raw), warehouse, QUALITY_ALERTS, update)
 
 
 def coverage(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

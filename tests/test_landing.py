@@ -3,6 +3,8 @@
 import json
 from datetime import UTC, datetime
 
+import pandas as pd
+import pytest
 from pyspark.sql.types import StructType
 
 from loadlens.operators import load_audit
@@ -64,9 +66,11 @@ def test_a_value_of_the_wrong_type_is_rescued(spark):
     assert [(row.value, row.rescued_data) for row in rows] == [(12, None), (None, '{"value":"n/a"}'), (None, None)]
 
 
-def test_schema_can_be_inferred(spark, tmp_path):
-    write_lines(tmp_path / "demand_A.json", [{"value": 7, "note": "x"}])
-    assert landing.read_landing(spark, str(tmp_path), None).dtypes == [("note", "string"), ("value", "bigint")]
+def test_schema_can_be_inferred_from_files_of_another_pattern(spark, tmp_path):
+    write_lines(tmp_path / "series_A.json", [{"value": 7, "note": "x"}])
+    write_lines(tmp_path / "demand_A.json", [{"other": 1}])
+    inferred = landing.read_landing(spark, str(tmp_path), "series_*.json", schema=None)
+    assert inferred.dtypes == [("note", "string"), ("value", "bigint")]
 
 
 def test_plain_reader_agrees_on_the_declared_fields(spark, sample_dir):
@@ -87,6 +91,20 @@ def test_any_path_survives_a_round_trip_and_stays_inside_the_folder(spark, tmp_p
     assert (folder / "a/plain.json").read_text() == "a/plain.json 1\na/plain.json 2\n"
 
 
+def test_a_task_that_dies_shows_no_half_file_and_its_retry_repeats_nothing(spark, tmp_path):
+    batch = pd.DataFrame({"file_path": ["a", "b", "b"], "piece": 0, "line": ["a1", "b1", "b2"]})
+
+    def dying():
+        yield batch[:2]
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        list(text_files._write_task(tmp_path.as_uri(), dying()))
+    assert values(text_files.read_lines(spark, str(tmp_path)), "line") == ["a1"]
+    list(text_files._write_task(tmp_path.as_uri(), [batch]))
+    assert values(text_files.read_lines(spark, str(tmp_path)), "line") == ["a1", "b1", "b2"]
+
+
 def test_files_are_listed_with_their_size(spark, tmp_path):
     write_lines(tmp_path / "1/demand_A.json", ["é", ""])
     write_lines(tmp_path / "1/notes.txt", ["abcd"])
