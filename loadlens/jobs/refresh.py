@@ -146,7 +146,7 @@ def full_refresh(
     """
     landed = landing.read_with_rescue(warehouse.spark, landing_folder, ingested_at, pattern)
     if history is not None:
-        landed = history.unionByName(landed.select(*history.columns))
+        landed = history.select(*cleaning.RAW_COLUMNS).union(landed.select(*cleaning.RAW_COLUMNS))
     warehouse.publish(RAW, landed)
     if warehouse.exists(RAW_MERGED):
         warehouse.publish(RAW_MERGED, warehouse.spark.createDataFrame([], warehouse.read(RAW_MERGED).schema))

@@ -47,7 +47,10 @@ def test_series_end_at_the_total_or_at_an_empty_page(spark, tmp_path, warehouse,
     ]
     assert len(fake.requests()) == len(set(fake.requests())) == 9
     assert landed(folder, "download_1/demand_FIVE.json") == [record("FIVE", n) for n in range(5)]
-    assert "1/SHORT: 3 of 7" in caplog.text
+    assert "1 series differ" in caplog.text
+    assert values(spark.read.json(caplog.text.split()[-1]), "respondent", "rows_fetched", "api_total") == [
+        ("SHORT", 3, 7)
+    ]
 
     manifest = json.loads((folder / "download_1/manifest.json").read_text())
     assert (manifest["start"], manifest["total_rows"]) == (period(0), 12)
