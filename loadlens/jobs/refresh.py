@@ -57,9 +57,7 @@ def derive(table: Table, parent: DataFrame, settings: Settings) -> DataFrame:
     return steps[table]()
 
 
-def build(
-    warehouse: Warehouse, table: Table, parent: DataFrame, settings: Settings, **facts: str | int
-) -> DataFrame:
+def build(warehouse: Warehouse, table: Table, parent: DataFrame, settings: Settings, **facts: str | int) -> DataFrame:
     """Replace one derived table and return a scan of it. Cleaning also quarantines what it rejects."""
     if table == HOURLY:
         rejected = cleaning.rejected_rows(cleaning.select_series(parent))

@@ -215,6 +215,7 @@ def single_best_method(scores: DataFrame) -> DataFrame:
 def next_day_forecast(qualified: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Each region's next day by its winning baseline, with the margin that held on nine days in ten."""
     errors = baseline_errors(qualified, window_days)
+    # A region and method have at most one error for each day of the window.
     position = F.ceil(F.count("*") * 9 / 10).cast("int")
     margins = errors.groupBy("region_code", "method").agg(
         F.element_at(F.sort_array(F.collect_list("abs_error_mw")), position).alias("margin_mw"),

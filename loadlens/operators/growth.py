@@ -143,9 +143,7 @@ def rolling_growth(monthly: DataFrame, run_date: date, total_code: str = TOTAL_C
     return rank_growth(rates, ["month_utc"]).drop("is_national")
 
 
-def growth_by_area(
-    monthly: DataFrame, areas: DataFrame, run_date: date, total_code: str = TOTAL_CODE
-) -> DataFrame:
+def growth_by_area(monthly: DataFrame, areas: DataFrame, run_date: date, total_code: str = TOTAL_CODE) -> DataFrame:
     """The megawatts that each area added over the prior period, and its share of what all areas added.
 
     Only regions with load in both periods count, so one that starts or stops reporting is not growth.

@@ -112,9 +112,7 @@ def threshold_sweep(
     return regions.select("region_code", F.inline("outcomes"))
 
 
-def unit_audit(
-    hourly: DataFrame, spike_factor: float = SPIKE_FACTOR, drop_factor: float = DROP_FACTOR
-) -> DataFrame:
+def unit_audit(hourly: DataFrame, spike_factor: float = SPIKE_FACTOR, drop_factor: float = DROP_FACTOR) -> DataFrame:
     """Each region's hours by the unit they came in, and how many would be ok once converted to MWh.
 
     Cleaning converts nothing, so a meter that switches to kWh looks like a run of spikes. The count after

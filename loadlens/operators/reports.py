@@ -32,6 +32,7 @@ def growth_extremes(growth: DataFrame, n: int = 3) -> DataFrame:
     def side(name: str, rank_order: Column) -> DataFrame:
         order = [rank_order, *map(F.asc_nulls_last, BY_NAME)]
         leaders = _regions_with_growth(growth).orderBy(*order).limit(n)
+        # The window sees only the n rows that are left.
         place = F.row_number().over(Window.orderBy(*order))
         return leaders.select(
             F.lit(name).alias("side"), place.alias("place"), *BY_NAME, "yoy_growth_pct", "cagr_4y_pct"
@@ -96,9 +97,7 @@ def method_summary(scores: DataFrame) -> DataFrame:
     return scores.groupBy("method").agg(*columns).orderBy("avg_mape_pct", "method")
 
 
-def hardest_regions(
-    ledger: DataFrame, window_days: int = WINDOW_DAYS, min_hours: int = MIN_HOURS
-) -> DataFrame:
+def hardest_regions(ledger: DataFrame, window_days: int = WINDOW_DAYS, min_hours: int = MIN_HOURS) -> DataFrame:
     """Regions ranked by their best baseline's error, beside their flagged and absent hours in the window.
 
     An error far from the median region's more often points at the data than at the forecast.

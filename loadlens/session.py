@@ -4,6 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These can only be set before the session starts.
+STARTUP_CONFIG = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 RECOMMENDED_CONFIG = {
     # Results never depend on the session's zone; this only makes printed timestamps read as UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -14,14 +21,15 @@ RECOMMENDED_CONFIG = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Unlike the legacy default, this timestamp encoding has statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets rescued values keep their JSON types even where a nested object repeats a name.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session; entries of ``config`` override the recommended ones."""
-    builder = SparkSession.builder.appName("loadlens").config(map={**RECOMMENDED_CONFIG, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. ``config`` and the cluster's own settings override the recommended ones."""
+    builder = SparkSession.builder.appName("loadlens").config(map={**STARTUP_CONFIG, **(config or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name in RECOMMENDED_CONFIG.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, RECOMMENDED_CONFIG[name])
+    return spark

@@ -84,9 +84,7 @@ class Connection:
 class LiveSource:
     """One download of ``options.regions`` from ``options.start`` on."""
 
-    def __init__(
-        self, spark: SparkSession, connection: Connection, options: ScanOptions, download_id: int
-    ) -> None:
+    def __init__(self, spark: SparkSession, connection: Connection, options: ScanOptions, download_id: int) -> None:
         if not options.regions or options.start is None:
             raise ValueError("a live source needs regions and a start period")
         self.name = connection.endpoint

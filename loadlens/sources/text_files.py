@@ -81,7 +81,7 @@ def write_files(lines: DataFrame, folder: str, piece: Column | None = None) -> i
         .repartition("file_path", "piece")
         .sortWithinPartitions("file_path", "piece", "line_no")
         .select("file_path", "piece", "line")
-        .mapInPandas(partial(_write_task, storage.uri(spark, folder)), "files long")
+        .mapInPandas(partial(_write_task, storage.physical_uri(spark, folder)), "files long")
     )
     return written.agg(F.sum("files")).first()[0] or 0
 

@@ -32,6 +32,12 @@ def uri(spark: SparkSession, path: str) -> str:
     return _locate(spark.sparkContext, path)[1].toUri().toString()
 
 
+def physical_uri(spark: SparkSession, path: str) -> str:
+    """The URI of an existing path with Hadoop's mount points resolved, for clients that do not know them."""
+    file_system, location = _locate(spark.sparkContext, path)
+    return file_system.resolvePath(location).toUri().toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark.sparkContext, path)

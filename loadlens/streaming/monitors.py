@@ -21,9 +21,7 @@ def audit_loads(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return maintain(raw, warehouse, LOAD_AUDIT, update)
 
 
-def quality_alerts(
-    raw: DataFrame, medians: DataFrame, warehouse: Warehouse, settings: Settings
-) -> DataStreamWriter:
+def quality_alerts(raw: DataFrame, medians: DataFrame, warehouse: Warehouse, settings: Settings) -> DataStreamWriter:
     """Append one alert per region, hour and flag that any delivery earns against the region's median."""
 
     def alerts_in(batch: DataFrame) -> DataFrame:

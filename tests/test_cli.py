@@ -4,6 +4,7 @@ import pytest
 
 from loadlens import cli
 from loadlens.plans import catalog
+from loadlens.session import build_session
 from tests.fake_source import ACCESS_KEY, FakeSource
 from tests.rows import page_body, record, values, write_lines
 
@@ -59,3 +60,8 @@ def test_queries_can_be_listed_and_run(spark, odd_dir, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(catalog.queries())
     run("query", "month_bounds", "--data-dir", odd_dir, "--run-date", "2024-12-05")
     assert "2024-11-01" in capsys.readouterr().out
+
+
+def test_recommended_settings_yield_to_those_already_made(spark):
+    assert build_session().conf.get("spark.sql.session.timeZone") == "Pacific/Chatham"
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"

@@ -52,6 +52,13 @@ def test_the_last_of_repeated_names_counts(spark):
     assert json.loads(row.rescued_data) == {"z": None, "Z": {"k": 2}, "é": []}
 
 
+def test_a_repeated_nested_name_is_rescued_also_where_variants_refuse_it(spark):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    (row,) = parse(strict, ['{"extra": {"k": 1, "k": 2}, "value": "1"}'])
+    assert (row.value, json.loads(row.rescued_data)) == ("1", {"extra": '{"k":1,"k":2}'})
+
+
 def test_only_a_whole_json_object_is_a_record(spark):
     lines = ['{"value": "1"}' + tail for tail in (" x", "}", "]", ",", ', {"value": "2"}', '{"value": "2"}')]
     lines += ['[{"value": "1"}]', "{'value': '1'}", '{"value": NaN}', '{"value": 01}', '{"value": [1', "null"]
@@ -91,6 +98,14 @@ def test_any_path_survives_a_round_trip_and_stays_inside_the_folder(spark, tmp_p
     assert (folder / "a/plain.json").read_text() == "a/plain.json 1\na/plain.json 2\n"
 
 
+def test_a_folder_can_lie_on_another_hadoop_file_system(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./lake", tmp_path.as_uri())
+    lines = spark.createDataFrame([("1/demand_A.json", 1, '{"value": "5"}')], ["file_path", "line_no", "line"])
+    landing.restore_files(lines, "viewfs://lake/lake")
+    raw = landing.read_with_rescue(spark, "viewfs://lake/lake")
+    assert values(raw, "source_file", "value") == [("1/demand_A.json", "5")]
+
+
 def test_a_task_that_dies_shows_no_half_file_and_its_retry_repeats_nothing(spark, tmp_path):
     batch = pd.DataFrame({"file_path": ["a", "b", "b"], "piece": 0, "line": ["a1", "b1", "b2"]})
 

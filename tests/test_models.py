@@ -175,6 +175,16 @@ def test_anomaly_score_depends_on_the_time_of_day(spark, no_areas):
     assert set(values(scores.where("region_code = 'FLAT'"), "anomaly_score")) == {0}
 
 
+def test_anomaly_scores_cover_every_odd_hour_and_single_out_the_flagged_ones(spark, odd_dir):
+    scores = models.contextual_anomaly_scores(spark, odd_dir)
+    flags = {row[:2]: row[-1] for row in run_sql(sql_for("flag_quality"), odd_dir).fetchall()}
+    by_flag = defaultdict(list)
+    for code, when, score in values(scores, "region_code", "hour_utc", "anomaly_score"):
+        by_flag[flags.pop((code, when))] += [] if score is None else [score]
+    assert not flags and not by_flag["missing"]
+    assert min(np.median(by_flag["spike"]), np.median(by_flag["drop"])) > np.quantile(by_flag["ok"], 0.99)
+
+
 def test_attribution_tells_a_constant_load_from_proportional_growth(spark, no_areas):
     chance = random.Random(9)
     growth = {"FLAT": (1.0, 80), "SCALED": (1.08, 0), "BOTH": (1.04, 40)}
