@@ -125,7 +125,8 @@ def _stream(args: argparse.Namespace) -> None:
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     query = catalog.queries()[args.name]
-    options = {"settings": _settings(args)} if "settings" in inspect.signature(query).parameters else {}
+    offered = {"settings": _settings(args), "run_date": args.run_date}
+    options = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
     _deliver(query(build_session(), args.data_dir, **options), args)
 
 

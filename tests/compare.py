@@ -3,6 +3,7 @@
 import json
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -53,9 +54,11 @@ def _close(left, right):
 def assert_same_rows(columns, actual, expected):
     """Fail unless both hold the same rows. At most one in fifty may have a figure tipped over a half."""
     assert len(actual) == len(expected)
+    ours, theirs = Counter(map(tuple, actual)), Counter(map(tuple, expected))
+    differing = [_ordered(columns, rows.elements()) for rows in (ours - theirs, theirs - ours)]
     tipped = 0
-    for got, wanted in zip(_ordered(columns, actual), _ordered(columns, expected), strict=True):
-        for column, left, right in zip(columns, got, wanted, strict=True) if got != wanted else ():
+    for got, wanted in zip(*differing, strict=True):
+        for column, left, right in zip(columns, got, wanted, strict=True):
             if not _close(left, right):
                 assert column in ROUNDED and _close(abs(left - right), ROUNDED[column]), (column, got, wanted)
                 tipped += 1
