@@ -1,3 +1,4 @@
+-- Ratios are cut to twelve places, so that the order of summation cannot break a true tie.
 WITH kept AS (
     SELECT *
     FROM (
@@ -25,7 +26,7 @@ WITH kept AS (
         region_name,
         avg(demand_mwh) FILTER (years_back = 0) AS avg_load_last_12_mw,
         avg(demand_mwh) FILTER (years_back = 1) AS avg_load_prior_12_mw,
-        avg_load_last_12_mw / avg_load_prior_12_mw AS ratio
+        round(avg_load_last_12_mw / avg_load_prior_12_mw, 12) AS ratio
     FROM (
         SELECT *, date_diff('month', month_utc, max(month_utc) OVER (PARTITION BY as_of)) // 12 AS years_back
         FROM usable

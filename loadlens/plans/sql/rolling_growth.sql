@@ -1,3 +1,4 @@
+-- Ratios are cut to twelve places, so that the order of summation cannot break a true tie.
 WITH spans AS (
     SELECT
         own.region_code, own.month_utc, other.energy, other.hours,
@@ -12,7 +13,7 @@ WITH spans AS (
         sum(energy) FILTER (years_back = 1) / sum(hours) FILTER (years_back = 1) AS avg_load_prior_12_mw,
         count(*) FILTER (years_back = 0)::INT AS months_last,
         count(*) FILTER (years_back = 1)::INT AS months_prior,
-        avg_load_last_12_mw / avg_load_prior_12_mw AS ratio
+        round(avg_load_last_12_mw / avg_load_prior_12_mw, 12) AS ratio
     FROM spans
     GROUP BY 1, 2
 )
