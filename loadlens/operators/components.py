@@ -8,18 +8,24 @@ are reduced to their minimum rather than gathered.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.storage import materialize
+from loadlens.operators.skew import with_group_summary
+from loadlens.storage import scratch_folder, write_and_read
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every node that is not itself the root.
 
-    ``edges`` has two columns of the same type; direction, repeats and loops do not matter.
+    ``edges`` has two columns of the same type; direction, repeats and loops do not matter. Each pass is
+    written to shared scratch space and frees the one before it.
     """
+    spark = edges.sparkSession
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
-    links = materialize(_proper(links))
+    folder = scratch_folder(spark, "links")
+    links = write_and_read(_proper(links), f"{folder.path}/rows")
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        previous, folder = folder, scratch_folder(spark, "links")
+        links = write_and_read(_small_star(_large_star(links)), f"{folder.path}/rows")
+        previous.remove()
     return links
 
 
@@ -27,29 +33,28 @@ def _proper(links: DataFrame) -> DataFrame:
     return links.where(F.col("node") != F.col("root")).distinct()
 
 
-def _reversed(links: DataFrame) -> DataFrame:
-    return links.select(F.col("root").alias("node"), F.col("node").alias("root"))
+def _both_ways(links: DataFrame) -> DataFrame:
+    reverse = F.struct(F.col("root").alias("node"), F.col("node").alias("root"))
+    return links.select(F.inline(F.array(F.struct("node", "root"), reverse)))
 
 
-def _least_neighbour(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+def _with_least_neighbour(links: DataFrame) -> DataFrame:
+    return with_group_summary(links, ["node"], F.min("root").alias("least"), spread_by=["root"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link's lesser end on to that node's own least neighbour."""
-    onward = _least_neighbour(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    """Link the greater neighbours of every node to the least of that node and its neighbours."""
+    greater = _with_least_neighbour(_both_ways(links)).where(F.col("root") > F.col("node"))
+    return greater.select("root", F.least("least", "node")).toDF("node", "root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its lesser neighbours, to the least of those."""
     ends = F.explode(F.array("node", "root"))
-    return _proper(links.join(_least_neighbour(links), "node").select(ends, "least").toDF("node", "root"))
+    return _proper(_with_least_neighbour(links).select(ends, "least").toDF("node", "root"))
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether no node with a lesser neighbour has any other neighbour."""
-    nodes = links.unionByName(_reversed(links)).groupBy("node").agg(
-        F.count("*").alias("degree"), F.min("root").alias("least")
-    )
+    nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("degree"), F.min("root").alias("least"))
     return nodes.where((F.col("degree") > 1) & (F.col("least") < F.col("node"))).isEmpty()

@@ -4,7 +4,6 @@ Everything goes through Hadoop's file system layer, so a path may be on HDFS or
 """
 
 import json
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -95,6 +94,12 @@ class OwnFolder:
         self._file_system.mkdirs(self._location)
         self.path: str = self._location.toString()
 
+    def __enter__(self) -> "OwnFolder":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         """Remove the folder and what was written to it."""
         self._file_system.delete(self._location, True)
@@ -105,20 +110,27 @@ class OwnFolder:
 
 
 @cache
-def _scratch_root(context: SparkContext) -> str:
-    shared = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
-    if not shared:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = f"file:{tempfile.gettempdir()}"
-    root = OwnFolder(context, shared, "loadlens")
+def _own_root(context: SparkContext, shared: str) -> str:
+    root = OwnFolder(context, shared, "_loadlens")
     root.remove_on_exit()
     return root.path
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir`` or, where that is unset, in Spark's warehouse."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    return _own_root(context, shared or spark.conf.get("spark.sql.warehouse.dir"))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return f"{_scratch_root(spark.sparkContext)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in shared scratch space that lasts until the application ends."""
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder in shared scratch space, for results that can go before the application ends."""
+    return OwnFolder(spark.sparkContext, _scratch_root(spark), label)
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
