@@ -1,6 +1,6 @@
 """What the corpus operators share: input tables, the identity of a document, and per-text work in tasks."""
 
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -47,9 +47,9 @@ def id_of(key: str) -> Column:
     return F.when(~F.col(key)["anonymous"], F.col(key)["id"])
 
 
-def keyed_rows(docs: DataFrame) -> DataFrame:
-    """``doc`` and ``row``, a struct of all columns, which keeps their names from clashing with any other."""
-    return docs.select(document_key(), F.struct("*").alias("row"))
+def keyed_rows(docs: DataFrame, carry: Sequence[str] = ("*",)) -> DataFrame:
+    """``doc`` and ``row``, a struct of the ``carry`` columns, which keeps their names from clashing with any other."""
+    return docs.select(document_key(), F.struct(*carry).alias("row"))
 
 
 def positions(count: Column) -> Column:
@@ -89,7 +89,7 @@ def map_values(rows: DataFrame, column: str, prepare: Callable[[], Callable[[Any
 class Memo(dict):
     """Results of a function of short keys such as words, in bounded memory: it starts afresh when it is full."""
 
-    def __init__(self, compute: Callable[[Any], Any], capacity: int = 400_000, longest_key: int = 64) -> None:
+    def __init__(self, compute: Callable[[Any], Any], capacity: int = 600_000, longest_key: int = 64) -> None:
         self._compute, self._capacity, self._longest_key = compute, capacity, longest_key
 
     def __missing__(self, key: Hashable) -> Any:

@@ -1,12 +1,29 @@
 """Ready-made queries: each applies one corpus operator to the whole ``documents`` table of a data folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.llm import decontamination, exact_dedup, language_id, line_dedup, sharding
+from loadlens.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    katz,
+    language_id,
+    line_dedup,
+    lm_scoring,
+    pii,
+    sharding,
+    simhash,
+    token_counts,
+)
 from loadlens.llm.corpus import read_benchmark, read_documents, text_or_empty
+from loadlens.llm.pii_labelers import BASE_KINDS, KINDS
 
 SHARDS = 8
+SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
+BPE_TOKENIZER, PIECE_VOCABULARY = "word_bpe_49k.json", "piece_bpe_32k.model"
 
 EXACT_COPIES_SQL = r"""
 WITH texts AS (
@@ -22,6 +39,11 @@ SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, sha256(content) AS
 """
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _held_out(folds: int, doc_id: str = "doc_id") -> Column:
     """Whether a document is in the one of ``folds`` folds that no model learns from. One without an id is not."""
     return (F.crc32(F.col(doc_id).cast("string")) % folds).eqNullSafe(2).alias("held_out")
@@ -47,6 +69,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.mark_contaminated(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Katz model and a unigram baseline, trained on six sevenths of all."""
+    docs = read_documents(spark, data_dir)
+    model = katz.train(docs.where(~_held_out(7)))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    scores = lm_scoring.score(docs, model)
+    return scores.select("doc_id", _held_out(7), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of those equal to it but for white space: the longest, then the first."""
     content = exact_dedup.without_white_space(text_or_empty())
@@ -59,6 +90,37 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("row.doc_id", "keep_id", "group_size", "kept", "row.text_sha256")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hex, and the first document of its group of near copies."""
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as ``kind:start:end``, with counts and a checksum of the certain ones."""
+
+    def of_kind(spans: Column, kind: Column) -> Column:
+        return F.filter(spans, lambda span: span["kind"] == kind)
+
+    def listing(spans: Column) -> Column:
+        by_kind = F.flatten(F.transform(F.lit(list(KINDS)), lambda kind: of_kind(spans, kind)))
+        return F.array_join(F.transform(by_kind, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    certain = F.filter("spans", lambda span: span["certain"])
+    return pii.find_personal_data(read_documents(spark, data_dir), carry=["doc_id"]).select(
+        "row.doc_id",
+        *(F.size(of_kind(certain, F.lit(kind))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listing(certain), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, with a SentencePiece model's pieces and scores as the unigram vocabulary."""
+    vocabulary = token_counts.UnigramVocabulary.from_sentencepiece(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
+    return token_counts.count_tokens(read_documents(spark, data_dir), vocabulary)
+
+
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, and the shard that it would have with one more.
 
@@ -72,3 +134,14 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     grown = sharding.shard_of(F.col("row.doc_id"), sharding.equal_shards(SHARDS + 1))
     placed = sharding.assign_shards(records, sharding.equal_shards(SHARDS))
     return placed.select("row.*", F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard"))
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of BPE tokens, with checksums of its ids and of the text that they decode to."""
+    tokens = bpe.encode_and_decode(read_documents(spark, data_dir), tokenizer_file(BPE_TOKENIZER, tokenizer_dir))
+    return tokens.select(
+        "doc_id",
+        bpe.token_count(F.col("token_ids")).alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
