@@ -3,9 +3,10 @@
 A window is the shortest run from some line on that is long enough to be removed. Its least line hash is its
 fingerprint. Two copies of a removable run hold the same windows, so they are certain to share a fingerprint.
 
-Positions that share a fingerprint are then extended both ways, to the edges of the windows that chose them. A
-frequent line has very many positions, so they are not compared in pairs: those whose extensions agree form a
-group, and all but the group's earliest are repeats. Overlapping repeats add up to the longest repeated runs.
+Positions that share a fingerprint are then extended both ways: back to where a window that chose them starts,
+and forward to its end and line by line beyond. A frequent line has very many positions, so they are not compared
+in pairs: those whose extensions agree form a group, and all but the group's earliest are repeats. Extensions of
+a few lines are enough, because overlapping repeats add up to the longest repeated runs.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,17 +25,19 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     the same run starts earlier: in a document with a smaller id (null ids come last) or higher up in the same
     one. The first occurrence of a line therefore always stays. ``removed_lines`` counts from 0.
 
-    Lines are compared by 64-bit hashes, without leading and trailing blanks. Blank lines neither count nor
-    interrupt a run, and go only from inside a repeat. Null and empty texts stay as they are. Rows with the same
+    Lines are compared by 64-bit hashes of their words, however those are spaced. Blank lines neither count
+    nor interrupt a run, and go only from inside a repeat. Null and empty texts stay as they are. Rows with the same
     id and text are one document and get the same result. An empty corpus gives no rows.
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be positive")
     with scratch_folder(docs.sparkSession, "fingerprints") as folder:
-        fingerprints = write_and_read(winnow(docs, min_lines, min_words), f"{folder.path}/rows")
-        removals = materialize(_removed_lines(_later_repeats(fingerprints)))
+        fingerprints = write_and_read(winnow(docs, min_lines, min_words), f"{folder.path}/all")
+        extended = write_and_read(_extended_matches(fingerprints, min_lines), f"{folder.path}/shared")
+        removals = materialize(_removed_lines(_later_repeats(extended)))
 
-    rows = keyed_rows(docs).join(removals, "doc", "left")
+    # Removals grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    rows = keyed_rows(docs).join(removals.hint("shuffle_hash"), "doc", "left")
     return rows.select(
         "row",
         F.when(F.col("removed").isNull(), F.col("row.text"))
@@ -47,64 +50,73 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
 def winnow(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """One row per line that is the minimum of some window: ``doc``, ``position`` and ``fingerprint``.
 
-    ``before`` and ``onward`` hold the neighbouring lines, outwards from the chosen one, which ``onward``
-    includes. ``reaches`` says how many of each belong to the windows that chose it.
+    ``before`` and ``after`` hold its neighbours' hashes, and ``onward`` the line numbers from it on. ``reaches``
+    says, for each window that chose it, how many neighbours that covers ``back`` and ``forward``, and its ``first`` line.
     """
-    lines, position = F.col("lines"), F.col("position")
+    hashes, numbers = F.col("hashes"), F.col("numbers")
     rows = docs.select(document_key(), _hashed_lines(text_or_empty()).alias("lines"))
-    rows = rows.withColumn("windows", F.transform(lines, lambda _, i: _window(lines, i, min_lines, min_words)))
+    rows = rows.select("doc", "lines.hash", "lines.number", "lines.words").toDF("doc", "hashes", "numbers", "words")
+    rows = rows.withColumn("windows", F.transform(hashes, lambda _, start: _window(start, min_lines, min_words)))
 
     def fingerprint(at: Column) -> Column:
+        def reach(window: Column) -> Column:
+            sides = (at - window["start"]).alias("back"), (window["last"] - at).alias("forward")
+            return F.struct(*sides, numbers[window["start"]].alias("first"))
+
         room = F.least(at, F.lit(min_lines - 1))
         chose_it = F.filter(F.slice("windows", at - room + 1, room + 1), lambda window: window["minimum"] == at)
         return F.struct(
             at.alias("position"),
-            lines[at]["hash"].alias("fingerprint"),
-            F.reverse(F.slice(lines, at - room + 1, room)).alias("before"),
-            F.slice(lines, at + 1, min_lines).alias("onward"),
-            F.transform(
-                chose_it,
-                lambda window: F.struct((at - window["start"]).alias("back"), (window["end"] - at).alias("forward")),
-            ).alias("reaches"),
+            hashes[at].alias("fingerprint"),
+            F.slice(hashes, at - room + 1, room).alias("before"),
+            F.slice(hashes, at + 2, _longest(min_lines) - 1).alias("after"),
+            F.slice(numbers, at + 1, _longest(min_lines)).alias("onward"),
+            F.transform(chose_it, reach).alias("reaches"),
         )
 
     minima = F.array_distinct(F.array_compact(F.col("windows.minimum")))
     # The outer form keeps the optimizer from computing the whole array again just to test it for emptiness.
-    return rows.select("doc", F.inline_outer(F.transform(minima, fingerprint))).where(position.isNotNull())
+    return rows.select("doc", F.inline_outer(F.transform(minima, fingerprint))).where(F.col("position").isNotNull())
 
 
 def _hashed_lines(text: Column) -> Column:
     """The lines that are not blank, each as its ``number``, ``hash`` and count of ``words``."""
 
+    def tidy(line: Column) -> Column:
+        return F.trim(F.when(line.contains("  "), F.regexp_replace(line, " +", " ")).otherwise(line))
+
     def describe(line: Column, number: Column) -> Column:
-        words = F.size(F.array_remove(F.split(F.replace(line, F.lit("\t"), F.lit(" ")), " "), ""))
-        return F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words"))
+        words = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words")))
 
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.trim(line, F.lit(" \t\r")))
-    return F.filter(F.transform(trimmed, describe), lambda line: line["words"] > 0)
+    spaced = F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.array_compact(F.transform(F.transform(F.split(spaced, "\n"), tidy), describe))
 
 
-def _window(lines: Column, start: Column, min_lines: int, min_words: int) -> Column:
-    """The window from ``start``: its exclusive ``end`` and its first ``minimum``, null if the text ends too soon."""
+def _window(start: Column, min_lines: int, min_words: int) -> Column:
+    """The window from ``start``: its ``last`` line and its first ``minimum``; null if the text ends too soon."""
 
-    def grow(window: Column, line: Column) -> Column:
-        size, words = window["size"] + 1, window["words"] + line["words"]
-        whole = (size == min_lines) | (words >= min_words)
-        grown = F.struct(size.alias("size"), words.alias("words"), whole.alias("whole"))
-        return F.when(window["whole"], window).otherwise(grown)
+    def grow(window: Column, line_words: Column) -> Column:
+        grown = F.struct((window["size"] + 1).alias("size"), (window["words"] + line_words).alias("words"))
+        return F.when(window["words"] >= min_words, window).otherwise(grown)
 
     def locate(window: Column) -> Column:
-        hashes = F.slice(lines, start + 1, window["size"])["hash"]
+        hashes = F.slice("hashes", start + 1, window["size"])
         minimum = (start + F.array_position(hashes, F.array_min(hashes)) - 1).cast("int")
-        bounds = F.struct(start.alias("start"), (start + window["size"]).alias("end"), minimum.alias("minimum"))
-        return F.when(window["whole"], bounds)
+        bounds = F.struct(start.alias("start"), (start + window["size"] - 1).alias("last"), minimum.alias("minimum"))
+        return F.when((window["size"] == min_lines) | (window["words"] >= min_words), bounds)
+
+    empty = F.struct(F.lit(0).alias("size"), F.lit(0).alias("words"))
+    return F.aggregate(F.slice("words", start + 1, min_lines), empty, grow, locate)
+
 
-    empty = F.struct(F.lit(0).alias("size"), F.lit(0).alias("words"), F.lit(False).alias("whole"))
-    return F.aggregate(F.slice(lines, start + 1, min_lines), empty, grow, locate)
+def _longest(min_lines: int) -> int:
+    """The most lines that an extension needs: two at least, to span the blank lines between them."""
+    return max(min_lines, 2)
 
 
-def _later_repeats(fingerprints: DataFrame) -> DataFrame:
-    """``doc`` and the ``first`` and ``last`` line of each window that also occurs at an earlier position."""
+def _extended_matches(fingerprints: DataFrame, min_lines: int) -> DataFrame:
+    """The positions that share their fingerprint with another, once for each of their extensions."""
     shared = with_group_summary(
         fingerprints,
         ["fingerprint"],
@@ -112,21 +124,18 @@ def _later_repeats(fingerprints: DataFrame) -> DataFrame:
         spread_by=["doc", "position"],
         having=F.col("occurrences") > 1,
     )
-    run = F.concat(F.reverse(F.slice("before", 1, F.col("back"))), F.slice("onward", 1, F.col("forward")))
-    extended = shared.select("*", F.inline("reaches")).select(
-        "doc",
-        "fingerprint",
-        F.xxhash64(run["hash"]).alias("extension"),
-        F.array_min(run["number"]).alias("first"),
-        F.array_max(run["number"]).alias("last"),
-    )
+    back, forward = F.col("back"), F.col("forward")
+    extension = F.xxhash64(F.slice(F.reverse("before"), 1, back), back, F.slice("after", 1, forward))
+    furthest = F.least(F.size("after"), _longest(min_lines) - 1 - back)
+    runs = shared.select("*", F.inline("reaches")).withColumn("forward", F.explode(F.sequence(forward, furthest)))
+    return runs.select("doc", "fingerprint", extension.alias("extension"), "first", F.col("onward")[forward].alias("last"))
+
+
+def _later_repeats(extended: DataFrame) -> DataFrame:
+    """``doc`` and the ``first`` and ``last`` line of each extension that also occurs at an earlier position."""
     place = F.struct("doc", "first")
-    matched = with_group_summary(
-        materialize(extended),
-        ["fingerprint", "extension"],
-        F.min(place).alias("earliest"),
-        spread_by=["doc", "first"],
-    )
+    earliest = F.min(place).alias("earliest")
+    matched = with_group_summary(extended, ["fingerprint", "extension"], earliest, spread_by=["doc", "first"])
     return matched.where(place != F.col("earliest")).select("doc", "first", "last")
 
 
