@@ -4,10 +4,11 @@ Each language has a Zstandard raw-content dictionary made of its most widespread
 with every dictionary, the smallest result names the language, and the lead over the next one is the confidence.
 """
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.llm.corpus import map_values
@@ -19,10 +20,19 @@ BLOCK_BYTES = 2048
 LONGEST_ENTRY = 24
 VOCABULARY_BUCKETS = 64
 
+_SIGNS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
+_ENTRY = re.compile(f"[^ ]{{1,{LONGEST_ENTRY}}}")
 
-def letters_only(text: Column) -> Column:
-    """``text`` in lower case with spaces for everything but letters; null if it has no letter."""
-    return F.when(text.rlike(r"\p{L}"), F.regexp_replace(F.lower(text), r"[^ \p{L}\p{M}][^\p{L}\p{M}]*+", " "))
+
+def _plain_words(text: str | None) -> bytes:
+    """The text's words in lower case, without ASCII digits and signs; empty if it has no letter."""
+    if not text or not any(map(str.isalpha, text)):
+        return b""
+    return b" ".join(text.lower().encode().translate(_SIGNS_TO_SPACES).split())
+
+
+def _distinct_entries(text: str | None) -> tuple[list[str]]:
+    return (list(dict.fromkeys(_ENTRY.findall(_plain_words(text).decode()))),)
 
 
 def train_dictionaries(
@@ -44,8 +54,8 @@ def train_dictionaries(
     rates = F.map_from_arrays(F.lit(list(sizes)), F.lit([sample_docs / size for size in sizes.values()]))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
     sample = labelled.where(draw < rates[F.col("lang")]).distinct()
-    entries = F.regexp_extract_all(letters_only(F.col("text")), F.lit(f"[^ ]{{1,{LONGEST_ENTRY}}}"), 0)
-    counts = sample.select("lang", F.explode(F.array_distinct(entries)).alias("word")).groupBy("lang", "word").count()
+    entries = map_values(sample, "text", lambda: _distinct_entries, "words array<string>")
+    counts = entries.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
 
     # Each hash bucket of a language's words fills its share of the dictionary, so no task ranks them all.
     bucket = Window.partitionBy("lang", F.pmod(F.xxhash64("word"), F.lit(VOCABULARY_BUCKETS)))
@@ -71,19 +81,19 @@ def identify_language(
     texts are ``und`` and rejected. Only the text decides, so repeated rows agree. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
-    rows = docs.select(F.struct(*carry).alias("row"), letters_only(F.col("text")).cast("binary").alias("letters"))
-    guessed = map_values(rows, "letters", lambda: _classifier(shared.value, level), "lang_pred string, margin double")
+    rows = docs.select(F.struct(*carry).alias("row"), "text")
+    guessed = map_values(rows, "text", lambda: _classifier(shared.value, level), "lang_pred string, margin double")
     return guessed.withColumn("rejected", (F.col("lang_pred") == UNDETERMINED) | (F.col("margin") < min_margin))
 
 
-def _classifier(dictionaries: Mapping[str, bytes], level: int) -> Callable[[bytes | None], tuple[str, float]]:
+def _classifier(dictionaries: Mapping[str, bytes], level: int) -> Callable[[str | None], tuple[str, float]]:
     compressors = {lang: _compressor(content, level) for lang, content in dictionaries.items()}
 
-    def classify(letters: bytes | None) -> tuple[str, float]:
-        if letters is None or not compressors:
+    def classify(text: str | None) -> tuple[str, float]:
+        if not (words := _plain_words(text)) or not compressors:
             return UNDETERMINED, 0.0
         # Spaces at both ends let even a single word match a whole entry.
-        padded = b" %b " % letters.strip()
+        padded = b" %b " % words
         blocks = [padded[start : start + BLOCK_BYTES] for start in range(0, len(padded), BLOCK_BYTES)]
         sizes = sorted((sum(map(len, map(compress, blocks))), lang) for lang, compress in compressors.items())
         smallest, lang = sizes[0]
