@@ -8,7 +8,7 @@ BPE Tokenization", 2023). Tokens that end at least that far before the input rea
 import codecs
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +39,13 @@ class MergeTransducer:
     def __init__(self, merges: Sequence[Merge], byte_ids: Sequence[int], last_byte_ids: Sequence[int]) -> None:
         """``byte_ids`` gives each byte's token inside a word, and ``last_byte_ids`` at its end."""
         self._byte_ids, self._last_byte_ids = byte_ids, last_byte_ids
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
         self._merged = [merged for _, _, merged in merges]
         self._lengths = dict.fromkeys([*byte_ids, *last_byte_ids], 1)
         for left, right, merged in merges:
             self._lengths[merged] = self._lengths.get(left, 0) + self._lengths.get(right, 0)
+        self._partners: list[dict[int, int]] = [{} for _ in range(max(self._lengths) + 1)]
+        for rank, (left, right, _) in enumerate(merges):
+            self._partners[left][right] = rank
         self.lookahead = sufficient_lookahead(merges, self._lengths)
         self.capacity = 3 * self.lookahead + max(self._lengths.values())
         self.pending = b""
@@ -67,25 +69,25 @@ class MergeTransducer:
     def finish(self, data: bytes = b"") -> list[int]:
         """Read the rest of the current word, and return all its remaining tokens."""
         final = self.feed(data)
-        if self.pending:
-            symbols = [self._byte_ids[byte] for byte in self.pending]
-            symbols[-1] = self._last_byte_ids[self.pending[-1]]
+        rest, self.pending, byte_ids = self.pending, b"", self._byte_ids
+        if rest:
+            symbols = [byte_ids[byte] for byte in rest]
+            symbols[-1] = self._last_byte_ids[rest[-1]]
             final += self._merge(symbols)
-            self.pending = b""
         return final
 
     def _merge(self, symbols: list[int]) -> list[int]:
         """Apply the lowest-ranked merge, leftmost first, until none applies."""
-        rank_of, merged, never = self._ranks.get, self._merged, len(self._merged)
-        ranks = list(map(rank_of, zip(symbols, symbols[1:]), repeat(never)))
+        partners, merged, never = self._partners, self._merged, len(self._merged)
+        ranks = [partners[left].get(right, never) for left, right in pairwise(symbols)]
         while ranks and (rank := min(ranks)) != never:
             at = ranks.index(rank)
             symbols[at] = token = merged[rank]
             del symbols[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank_of((symbols[at - 1], token), never)
+                ranks[at - 1] = partners[symbols[at - 1]].get(token, never)
             if at < len(ranks):
-                ranks[at] = rank_of((token, symbols[at + 1]), never)
+                ranks[at] = partners[token].get(symbols[at + 1], never)
         return symbols
 
 

@@ -21,7 +21,7 @@ from loadlens.llm.corpus import slices
 BOUNDARY = 0
 # Words of the lexicon are numbered from 1. Any other word's id is a hash that has this bit set.
 HASHED = 1 << 62
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 VALUES_AT_ONCE = 1 << 16
 
 
