@@ -15,17 +15,22 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens import storage
 from loadlens.llm.corpus import text_or_empty
-from loadlens.llm.ngrams import BLOCK_BYTES, BOUNDARY, Lexicon, count_ngrams, word_columns
+from loadlens.llm.ngrams import BOUNDARY, Lexicon, count_ngrams, word_columns
 
-FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# How much text's n-grams one bucket counts, and how much text the lexicon is chosen from.
+BUCKET_BYTES = 2 << 20
+LEXICON_SAMPLE_BYTES = 128 << 20
+
+# Delete a step's shuffle files once its table is written, and hand text to Python in small batches.
+LEAN_STEPS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+}
 
 
 @dataclass(frozen=True)
@@ -49,9 +54,9 @@ class KatzModel:
         """The table of one order."""
         return spark.read.parquet(f"{self.path}/ngrams/order={order}")
 
-    def lexicon(self, spark: SparkSession) -> np.ndarray:
-        """The hashed ids of the words that have short ones, in the order of those."""
-        return _by_frequency(spark.read.parquet(f"{self.path}/lexicon"))
+    def lexicon(self, spark: SparkSession) -> Lexicon:
+        """The words that have short ids."""
+        return Lexicon.of(spark.read.parquet(f"{self.path}/lexicon"))
 
 
 def train(
@@ -60,13 +65,14 @@ def train(
     order: int = 3,
     min_count: int = 2,
     max_discounted: int = 5,
-    lexicon_words: int = 1 << 20,
+    lexicon_words: int = 2_000_000,
 ) -> KatzModel:
     """Learn a model from every ``text`` and store it at ``path``, which must be new; by default in scratch space.
 
     Counts up to ``max_discounted`` are discounted. N-grams of two or more words that are rarer than ``min_count``
     are counted, but discounted wholly, as Katz proposes for those seen once. Every word is in the model:
-    ``lexicon_words`` only bounds how many get short ids and are broadcast, and changes no probability.
+    ``lexicon_words`` only bounds how many get short ids and are broadcast. Those are chosen from a sample, and
+    the choice changes no probability.
 
     A null text is an empty one, whose only token is its end. Repeated rows count each time. A model of an empty
     corpus knows only the unknown word.
@@ -76,17 +82,14 @@ def train(
     spark = docs.sparkSession
     path = path or storage.scratch_path(spark, "language-model")
     texts = docs.select(text_or_empty().alias("text"))
-    buckets = 1 + (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // BLOCK_BYTES
-
-    with storage.scratch_folder(spark, "counts") as scratch, _shuffle_files_freed(spark):
-        no_lexicon = spark.sparkContext.broadcast(np.empty(0, np.int64))
-        words = _store(count_ngrams(texts, no_lexicon, [1], 1, buckets), f"{scratch.path}/words")
-        frequent = _store(_most_frequent(words, lexicon_words), f"{path}/lexicon")
-        lexicon = spark.sparkContext.broadcast(_by_frequency(frequent))
-        model, estimates = _word_estimates(words, lexicon, path, order, max_discounted)
-        if order > 1:
-            counts = count_ngrams(texts, lexicon, range(2, order + 1), min_count, buckets)
-            counts = _store(counts, f"{scratch.path}/ngrams")
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+
+    with storage.scratch_folder(spark, "counts") as scratch, lean_steps(spark):
+        lexicon = _choose_lexicon(texts, size, lexicon_words, f"{scratch.path}/sample", f"{path}/lexicon")
+        shared = spark.sparkContext.broadcast(tuple(lexicon))
+        counts = count_ngrams(texts, shared, order, min_count, 1 + size // BUCKET_BYTES)
+        counts = _store(counts, f"{scratch.path}/ngrams")
+        model, estimates = _word_estimates(counts.where(F.col("order") == 1), path, order, max_discounted)
         for n in range(2, order + 1):
             grams = _with_discount(counts.where(F.col("order") == n), n, max_discounted)
             shorter = _store(estimates, f"{scratch.path}/estimates-{n - 1}")
@@ -124,20 +127,13 @@ def _with_discount(counts: DataFrame, order: int, max_discounted: int) -> DataFr
     return counts.where(F.col("kinds").isNull()).select(*word_columns(order), "count", given_up)
 
 
-def _word_estimates(
-    counts: DataFrame, lexicon: Broadcast, path: str, order: int, max_discounted: int
-) -> tuple[KatzModel, DataFrame]:
+def _word_estimates(counts: DataFrame, path: str, order: int, max_discounted: int) -> tuple[KatzModel, DataFrame]:
     words = _with_discount(counts, 1, max_discounted)
     tokens, distinct, spare = (value or 0 for value in words.agg(F.sum("count"), F.count("*"), F.sum("given_up")).first())
     total = tokens if spare else tokens + 1
-
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        short_ids = Lexicon(lexicon.value).shorten
-        return (batch.set_column(0, "w0", pa.array(short_ids(batch["w0"].to_numpy()))) for batch in batches)
-
     estimates = words.select("w0", "count", _log_prob(F.lit(total)), F.lit(0.0).alias("context_backoff"))
     model = KatzModel(path, order, tokens, distinct, math.log10((spare or 1) / total))
-    return model, estimates.mapInArrow(shorten, estimates.schema)
+    return model, estimates
 
 
 def _with_backoff(shorter: DataFrame, grams: DataFrame, order: int) -> DataFrame:
@@ -148,7 +144,7 @@ def _with_backoff(shorter: DataFrame, grams: DataFrame, order: int) -> DataFrame
     """
     words = word_columns(order)
     continued = (
-        grams.join(shorter.select(*words[:-1], "log_prob"), words[:-1])
+        grams.join(shorter.select(*words[:-1], "log_prob").hint("shuffle_hash"), words[:-1])
         .groupBy(*words[1:])
         .agg(F.sum("count"), F.sum("given_up"), F.sum(F.pow(10.0, "log_prob")))
         .toDF(*words[:-1], "seen", "given_up", "shorter_mass")
@@ -156,14 +152,14 @@ def _with_backoff(shorter: DataFrame, grams: DataFrame, order: int) -> DataFrame
     spare = F.col("count") - F.col("seen") + F.col("given_up")
     total = F.col("count") + (spare == 0).cast("long")
     backoff = F.log10(F.when(spare == 0, 1.0).otherwise(spare) / total / (1 - F.col("shorter_mass")))
-    contexts = shorter.join(continued, words[:-1], "left")
+    contexts = shorter.join(continued.hint("shuffle_hash"), words[:-1], "left")
     return contexts.select(*shorter.columns, total.alias("total"), F.coalesce(backoff, F.lit(0.0)).alias("backoff"))
 
 
 def _ngram_estimates(grams: DataFrame, contexts: DataFrame, order: int) -> DataFrame:
     words = word_columns(order)
     contexts = contexts.where(F.col("total").isNotNull()).select(*words[:-1], "total", "backoff")
-    joined = grams.join(contexts.toDF(*words[1:], "total", "context_backoff"), words[1:])
+    joined = grams.join(contexts.toDF(*words[1:], "total", "context_backoff").hint("shuffle_hash"), words[1:])
     return joined.select(*words, "count", _log_prob(F.col("total")), "context_backoff")
 
 
@@ -171,17 +167,16 @@ def _log_prob(total: Column) -> Column:
     return F.log10((F.col("count") - F.col("given_up")) / total).alias("log_prob")
 
 
-def _most_frequent(counts: DataFrame, at_most: int) -> DataFrame:
-    """The words from the lowest power-of-two count on that leaves ``at_most`` of them."""
+def _choose_lexicon(texts: DataFrame, size: int, at_most: int, scratch: str, path: str) -> Lexicon:
+    """Store the words of a sample, from the lowest power-of-two count on that leaves ``at_most`` of them."""
+    sample = texts.sample(min(1.0, LEXICON_SAMPLE_BYTES / size), seed=0)
+    no_lexicon = texts.sparkSession.sparkContext.broadcast(((), ()))
+    counts = _store(count_ngrams(sample, no_lexicon, 1, 1, 1 + min(size, LEXICON_SAMPLE_BYTES) // BUCKET_BYTES), scratch)
     magnitude = F.length(F.bin("count"))
     classes = counts.where(F.col("kinds").isNotNull()).groupBy(magnitude).agg(F.sum("kinds")).collect()
     too_low = [low for low, _ in classes if sum(kinds for size, kinds in classes if size >= low) > at_most]
-    return counts.where((magnitude > max(too_low, default=0)) & (F.col("w0") != BOUNDARY)).select("w0", "count")
-
-
-def _by_frequency(lexicon: DataFrame) -> np.ndarray:
-    ids, counts = (column.to_numpy() for column in lexicon.select("w0", "count").toArrow().columns)
-    return ids[np.lexsort([ids, -counts])]
+    frequent = counts.where((magnitude > max(too_low, default=0)) & (F.col("w0") != BOUNDARY))
+    return Lexicon.of(_store(frequent.select("w0", "count"), path))
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
@@ -190,11 +185,13 @@ def _store(rows: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete each step's shuffle files once its table is written, rather than at some later time."""
-    before = spark.conf.get(FREE_SHUFFLE_FILES)
-    spark.conf.set(FREE_SHUFFLE_FILES, "true")
+def lean_steps(spark: SparkSession) -> Iterator[None]:
+    """Apply ``LEAN_STEPS`` to the session within a block."""
+    before = {name: spark.conf.get(name) for name in LEAN_STEPS}
     try:
+        for name, value in LEAN_STEPS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(FREE_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

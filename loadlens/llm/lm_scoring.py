@@ -23,16 +23,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.llm.corpus import document_key, id_of, slices, text_or_empty
-from loadlens.llm.katz import KatzModel
+from loadlens.llm.katz import KatzModel, lean_steps
 from loadlens.llm.ngrams import (
     BLOCK_BYTES,
     BOUNDARY,
     HASHED,
     VALUES_AT_ONCE,
     Lexicon,
+    gather,
     pack,
+    pack_by_shard,
     row_hashes,
     run_starts,
+    shard_of,
     unpack,
     unpack_table,
     windows,
@@ -59,8 +62,8 @@ def score(
     """
     spark = docs.sparkSession
     tables = [_entries(model.ngrams(spark, order), order) for order in range(1, model.order + 1)]
-    lexicon = spark.sparkContext.broadcast(model.lexicon(spark))
-    common = spark.sparkContext.broadcast(_common_words(tables[0], len(lexicon.value), model.unknown_log_prob))
+    lexicon = spark.sparkContext.broadcast(tuple(model.lexicon(spark)))
+    common = spark.sparkContext.broadcast(_common_words(tables[0], len(lexicon.value[0]), model.unknown_log_prob))
     tables[0] = tables[0].where(F.col("w0") >= HASHED)
     shards = 1 + sum(table.count() for table in tables) // ngrams_per_shard
 
@@ -86,7 +89,8 @@ def score(
         lambda asked, stored: _score_tokens(asked, Shard(stored, common.value, order, unknown)),
         f"{doc}, n_ends long, n_tokens long, n_known long, log_counts double, score double",
     )
-    return _per_document(sums, model)
+    with lean_steps(spark):
+        return materialize(_per_document(sums, model))
 
 
 def _per_document(sums: DataFrame, model: KatzModel) -> DataFrame:
@@ -121,25 +125,19 @@ def _common_words(words: DataFrame, lexicon_size: int, unknown_log_prob: float)
     return entries
 
 
-def _shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
-    last = grams[:, 0]
-    before = np.where(last < HASHED, grams[:, min(1, grams.shape[1] - 1)], BOUNDARY)
-    return (row_hashes(np.column_stack([last, before]), seed=3) >> np.uint64(33)).astype(np.int64) * shards >> 31
-
-
 def _route_tokens(
     lexicon: Broadcast, order: int, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row for each document and shard, with the n-grams of the tokens that the shard is to score."""
-    tokenize = Lexicon(lexicon.value).tokenize
+    tokenize = Lexicon(*lexicon.value).tokenize
     for block in (block for batch in batches for block in slices(batch, "text", BLOCK_BYTES)):
         grams = windows(tokenize(block["text"]), order)
-        row = np.repeat(np.arange(len(block)), np.diff(np.flatnonzero(grams[:, 0] == BOUNDARY), prepend=-1))
-        shard = _shard_of(grams, shards)
+        row = np.repeat(np.arange(len(block)), np.diff(np.flatnonzero(grams[0] == BOUNDARY), prepend=-1))
+        shard = shard_of(grams, shards)
         ranking = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
         starts = run_starts((shard * len(block) + row)[ranking])
-        firsts, sizes = ranking[starts], np.diff(starts, append=len(grams))
-        columns = [block["doc"].take(row[firsts]), shard[firsts], sizes, pack(grams[ranking], starts)]
+        firsts, sizes = ranking[starts], np.diff(starts, append=len(row))
+        columns = [block["doc"].take(row[firsts]), shard[firsts], sizes, pack(gather(grams, ranking), starts)]
         yield pa.record_batch(columns, ["doc", "shard", "n_tokens", "records"])
 
 
@@ -147,12 +145,8 @@ def _route_entries(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for batch in batches:
         *words, count, log_prob, advance = (column.to_numpy() for column in batch.columns)
         steps = [np.rint((value - LOG_FLOOR) / LOG_STEP).astype(np.int64) for value in (log_prob, advance)]
-        records = np.column_stack([*words, count, *steps])
-        shard = _shard_of(records[:, : len(words)], shards)
-        ranking = np.argsort(shard, kind="stable")
-        starts = run_starts(shard[ranking])
-        columns = [shard[ranking[starts]], np.full(len(starts), len(words)), pack(records[ranking], starts)]
-        yield pa.record_batch(columns, ["shard", "order", "records"])
+        shard, packs = pack_by_shard(words, [count, *steps], shards)
+        yield pa.record_batch([shard, np.full(len(shard), len(words)), packs], ["shard", "order", "records"])
 
 
 class Match(NamedTuple):
@@ -172,7 +166,7 @@ class Shard:
         self._keys, self._entries = {}, {}
         for n in range(1, order + 1):
             records = unpack_table(packs.filter(pc.equal(packs["order"], n)), n + 3)
-            self._keys[n] = pd.Index(row_hashes(records[:, :n], seed=2))
+            self._keys[n] = pd.Index(row_hashes(records.T[:n], seed=2))
             self._entries[n] = records[:, n:] * [1, LOG_STEP, LOG_STEP] + [0, LOG_FLOOR, LOG_FLOOR]
 
     def evaluate(self, grams: np.ndarray) -> Match:
@@ -197,7 +191,7 @@ class Shard:
 
     def _find(self, grams: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the ``asked`` rows are stored, and the columns of their entries."""
-        at = self._keys[grams.shape[1]].get_indexer(row_hashes(grams, seed=2)[asked])
+        at = self._keys[grams.shape[1]].get_indexer(row_hashes(grams.T, seed=2)[asked])
         return asked[at >= 0], self._entries[grams.shape[1]].take(at[at >= 0], axis=0).T
 
 

@@ -7,6 +7,7 @@ variable-length integers, in which a frequent word takes a byte or two.
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from loadlens.llm.corpus import slices
 BOUNDARY = 0
 # Words of the lexicon are numbered from 1. Any other word's id is a hash that has this bit set.
 HASHED = 1 << 62
-BLOCK_BYTES = 4 << 20
+# Text is handled in blocks whose arrays stay in the processor's cache and are reused by the allocator.
+BLOCK_BYTES = 1 << 20
 VALUES_AT_ONCE = 1 << 16
 
 
@@ -30,19 +32,25 @@ def word_columns(order: int) -> list[str]:
     return [f"w{back}" for back in range(order)]
 
 
-class Lexicon:
-    """Short ids for a bounded number of words, given by their hashed ids from the most frequent down."""
+class Lexicon(NamedTuple):
+    """Short ids for a bounded number of words: their ``hashed`` ids in ascending order, and their ``short`` ones."""
 
-    def __init__(self, hashed: np.ndarray) -> None:
-        self._ranks = np.argsort(hashed)
-        self._sorted = hashed[self._ranks]
+    hashed: np.ndarray
+    short: np.ndarray
+
+    @classmethod
+    def of(cls, words: DataFrame) -> "Lexicon":
+        """The lexicon of a bounded table of ``w0`` and ``count``. The most frequent words get the shortest ids."""
+        ids, counts = (column.to_numpy() for column in words.select("w0", "count").toArrow().sort_by("w0").columns)
+        return cls(ids, np.argsort(np.argsort(-counts, kind="stable")) + 1)
 
     def shorten(self, ids: np.ndarray) -> np.ndarray:
         """``ids`` with those of the lexicon's words replaced by their short ones."""
-        if not len(self._sorted):
+        if not len(self.hashed):
             return ids
-        at = np.searchsorted(self._sorted, ids).clip(max=len(self._sorted) - 1)
-        return np.where(self._sorted[at] == ids, self._ranks[at] + 1, ids)
+        ascending, at = np.argsort(ids), np.empty(len(ids), np.int64)
+        at[ascending] = np.searchsorted(self.hashed[:-1], ids[ascending])
+        return np.where(self.hashed[at] == ids, self.short[at], ids)
 
     def tokenize(self, texts: pa.Array) -> np.ndarray:
         """The ids of all words, split at ASCII white space with A-Z in lower case, and a boundary after each text."""
@@ -56,20 +64,32 @@ class Lexicon:
         return ids[words.indices.to_numpy()]
 
 
-def windows(ids: np.ndarray, order: int) -> np.ndarray:
-    """For each token, the n-gram that ends in it, as a view with one row per token."""
+def windows(ids: np.ndarray, order: int) -> list[np.ndarray]:
+    """The columns of the n-grams that end in each token."""
     padded = np.concatenate([np.full(order - 1, BOUNDARY), ids])
-    return np.lib.stride_tricks.sliding_window_view(padded, order)[:, ::-1]
+    return [padded[start : start + len(ids)] for start in reversed(range(order))]
+
 
+def gather(columns: Sequence[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """The chosen ``rows`` as records."""
+    return np.stack([column[rows] for column in columns], axis=1)
 
-def row_hashes(grams: np.ndarray, seed: int) -> np.ndarray:
+
+def row_hashes(columns: Sequence[np.ndarray], seed: int) -> np.ndarray:
     """A 64-bit hash of each row. Different seeds give unrelated hashes."""
-    hashes = np.full(len(grams), xxhash.xxh64_intdigest(b"", seed), np.uint64)
-    for column in grams.view(np.uint64).T:
-        hashes ^= column
+    hashes = np.full(len(columns[0]), xxhash.xxh64_intdigest(b"", seed), np.uint64)
+    for column in columns:
+        hashes ^= column.view(np.uint64)
         hashes *= np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(29)
-    return hashes * np.uint64(0xBF58476D1CE4E5B9)
+        hashes ^= hashes >> 29
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    return hashes
+
+
+def shard_of(grams: Sequence[np.ndarray], shards: int) -> np.ndarray:
+    """Where n-grams belong: by their last two words, or by the last alone if that is too rare for the lexicon."""
+    before = np.where(grams[0] < HASHED, grams[min(1, len(grams) - 1)], BOUNDARY)
+    return (row_hashes([grams[0], before], seed=3) >> 33).view(np.int64) * shards >> 31
 
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:
@@ -84,28 +104,34 @@ def pack(records: np.ndarray, starts: np.ndarray) -> pa.Array:
 
     Numbers are written in LEB128: seven bits a byte, lowest first, with the top bit set on all but the last byte.
     """
-    values = records.reshape(-1)
-    parts = [_encode(values[start : start + VALUES_AT_ONCE]) for start in range(0, len(values) + 1, VALUES_AT_ONCE)]
-    data, sizes = map(np.concatenate, zip(*parts))
-    lengths = np.add.reduceat(sizes, starts * records.shape[1], dtype=np.int32)
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    step, parts, offsets, size = VALUES_AT_ONCE // records.shape[1], [], [], 0
+    for first in range(0, len(records), step):
+        data, begins = _encode(records[first : first + step].reshape(-1))
+        own = starts[np.searchsorted(starts, first) : np.searchsorted(starts, first + step)]
+        offsets.append(size + begins[(own - first) * records.shape[1]])
+        parts.append(data)
+        size += len(data)
+    buffers = np.concatenate([*offsets, [size]]).astype(np.int32), b"".join(parts)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, buffers)])
 
 
 def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of ``values``, and where each one's begin. Any that needs more than five bytes gets all nine."""
     sizes = np.ones(len(values), np.uint8)
-    digits, longer, rest = [], np.arange(len(values)), values
-    while len(longer):
-        digits.append((longer, rest.astype(np.uint8) | 128))
-        more = np.flatnonzero(rest > 127)
-        longer, rest = longer[more], rest[more] >> 7
-        sizes[longer] = len(digits) + 1
+    for bits, more in ((7, 1), (14, 1), (21, 1), (28, 1), (35, 4)):
+        sizes += (values >= 1 << bits).view(np.uint8) * np.uint8(more)
     ends = np.cumsum(sizes, dtype=np.int64)
-    data, firsts = np.empty(sizes.sum(), np.uint8), ends - sizes
-    for place, (owners, digit) in enumerate(digits):
-        data[place:][firsts[owners]] = digit
+    data, begins = np.empty(ends[-1] + 2, np.uint8), ends - sizes
+    # Every number writes three bytes, the last first, so that what it writes too many is overwritten by the next.
+    for place in (2, 1, 0):
+        data[place:][begins] = (values >> 7 * place).astype(np.uint8)
+    longer = np.flatnonzero(sizes > 3)
+    for place in range(3, 9):
+        longer = longer[sizes[longer] > place]
+        data[place:][begins[longer]] = (values[longer] >> 7 * place).astype(np.uint8)
+    data |= 128
     data[ends - 1] &= 127
-    return data, sizes
+    return data[:-2], begins
 
 
 def unpack(packs: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,51 +157,69 @@ def unpack_table(rows: pa.Table, width: int) -> np.ndarray:
     return np.concatenate([np.empty((0, width), np.int64), *(unpack(part["records"], width)[0] for part in parts)])
 
 
-def count_ngrams(texts: DataFrame, lexicon: Broadcast, orders: Sequence[int], min_count: int, buckets: int) -> DataFrame:
-    """The n-grams within each ``text`` that occur at least ``min_count`` times: ``order``, words and ``count``.
+def count_ngrams(texts: DataFrame, lexicon: Broadcast, order: int, min_count: int, buckets: int) -> DataFrame:
+    """All words of each ``text``, and its n-grams up to ``order`` that occur at least ``min_count`` times.
 
-    Rows without words tell how many ``kinds`` of n-gram have each count, the rarer ones included. Each block of
-    text is counted before the shuffle, so a frequent n-gram weighs no more in its bucket than any other.
+    The columns are ``order``, the words and ``count``. Rows without words tell how many ``kinds`` of n-gram have
+    each count, the rarer ones included. Each block of text is counted before the shuffle, so a frequent n-gram
+    weighs no more than any other. Only words and the longest n-grams travel; the others are their ends.
     """
-    words = word_columns(max(orders))
-    packs = texts.mapInArrow(partial(_count_blocks, lexicon, orders, buckets), "order long, bucket long, records binary")
-    names = ["order", *words, "count", "kinds"]
+    packs = texts.mapInArrow(partial(_count_blocks, lexicon, order, buckets), "order long, bucket long, records binary")
+    names = ["order", *word_columns(order), "count", "kinds"]
     schema = ", ".join(f"{name} long" for name in names)
     return packs.groupBy("order", "bucket").applyInArrow(lambda rows: _count_bucket(rows, names, min_count), schema)
 
 
 def _count_blocks(
-    lexicon: Broadcast, orders: Sequence[int], buckets: int, batches: Iterator[pa.RecordBatch]
+    lexicon: Broadcast, longest: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenize = Lexicon(lexicon.value).tokenize
+    tokenize = Lexicon(*lexicon.value).tokenize
     for block in (block for batch in batches for block in slices(batch, "text", BLOCK_BYTES)):
         ids = tokenize(block["text"])
-        for order in orders:
-            grams = windows(ids, order)
-            hashes = row_hashes(grams, seed=1)
-            ranking = np.argsort(hashes)
-            starts = run_starts(hashes[ranking])
-            records = np.column_stack([grams[ranking[starts]], np.diff(starts, append=len(ids))])
-            within_a_text = (records[:, 1 : order - 1] != BOUNDARY).all(axis=1)
-            bucket = (hashes[ranking[starts[within_a_text]]] >> np.uint64(33)).astype(np.int64) * buckets >> 31
-            starts = run_starts(bucket)
-            columns = [np.full(len(starts), order), bucket[starts], pack(records[within_a_text], starts)]
-            yield pa.record_batch(columns, ["order", "bucket", "records"])
+        words, counts = np.unique(ids, return_counts=True)
+        yield _bucketed([words], counts, buckets)
+        if longest > 1:
+            grams = windows(ids, longest)
+            firsts, counts = _tally(grams, np.ones(len(ids), np.int64))
+            yield _bucketed([column[firsts] for column in grams], counts, buckets)
 
 
-def _count_bucket(rows: pa.Table, names: Sequence[str], min_count: int) -> pa.Table:
-    order = rows["order"][0].as_py()
-    records = unpack_table(rows, order + 1)
-    hashes = row_hashes(records[:, :order], seed=2)
+def _bucketed(grams: Sequence[np.ndarray], counts: np.ndarray, buckets: int) -> pa.RecordBatch:
+    bucket, packs = pack_by_shard(grams, [counts], buckets)
+    return pa.record_batch([np.full(len(bucket), len(grams)), bucket, packs], ["order", "bucket", "records"])
+
+
+def pack_by_shard(grams: Sequence[np.ndarray], values: Sequence[np.ndarray], shards: int) -> tuple[np.ndarray, pa.Array]:
+    """The shards that ``grams`` belong to, and for each its n-grams packed with their ``values``."""
+    shard = shard_of(grams, shards)
+    ranking = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+    starts = run_starts(shard[ranking])
+    return shard[ranking[starts]], pack(gather([*grams, *values], ranking), starts)
+
+
+def _tally(grams: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row of each distinct n-gram, and the sum of its ``counts``."""
+    hashes = row_hashes(grams, seed=2)
     ranking = np.argsort(hashes)
     starts = run_starts(hashes[ranking])
-    counts = np.add.reduceat(records[ranking, order], starts)
-    frequent = records[ranking[starts[counts >= min_count]]]
+    running = np.cumsum(counts[ranking])
+    return ranking[starts], np.diff(running[starts[1:] - 1], prepend=0, append=running[-1])
+
 
-    def table(count: np.ndarray, **columns: np.ndarray) -> pa.Table:
+def _count_bucket(rows: pa.Table, names: Sequence[str], min_count: int) -> pa.Table:
+    def table(order: int, count: np.ndarray, **columns: np.ndarray) -> pa.Table:
         columns |= {"count": count, "order": np.full(len(count), order)}
         return pa.table({name: columns.get(name, pa.nulls(len(count), pa.int64())) for name in names})
 
-    values, kinds = np.unique(counts, return_counts=True)
-    kept = table(counts[counts >= min_count], **dict(zip(word_columns(order), frequent.T)))
-    return pa.concat_tables([kept, table(values, kinds=kinds)])
+    longest, tables = rows["order"][0].as_py(), []
+    *words, block_counts = unpack_table(rows, longest + 1).T
+    for order in range(min(2, longest), longest + 1):
+        firsts, counts = _tally(words[:order], block_counts)
+        # An n-gram with a boundary inside it spans two texts.
+        for inner in words[1 : order - 1]:
+            counts[inner[firsts] == BOUNDARY] = 0
+        kept = np.flatnonzero(counts >= (min_count if order > 1 else 1))
+        tables.append(table(order, counts[kept], **{n: w[firsts[kept]] for n, w in zip(word_columns(order), words)}))
+        values, kinds = np.unique(counts[counts > 0], return_counts=True)
+        tables.append(table(order, values, kinds=kinds))
+    return pa.concat_tables(tables)
