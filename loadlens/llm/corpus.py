@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +58,19 @@ def positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand text to Python a few megabytes at a time, unless the session was told otherwise.
+
+    With Spark's default of 64 MB, every task allocates that several times over on both sides.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, 2 * SLICE_BYTES)
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows that hold at most ``max_bytes`` of ``column``, besides their first row."""
+    """Cut a batch into runs of rows that hold at most ``max_bytes`` of ``column``, besides their last row."""
     sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-    starts = np.unique(np.cumsum(sizes, dtype=np.int64) // max_bytes, return_index=True)[1].tolist()
+    starts = np.unique((np.cumsum(sizes, dtype=np.int64) - sizes) // max_bytes, return_index=True)[1].tolist()
     for start, end in zip(starts, [*starts[1:], len(batch)]):
         yield batch.slice(start, end - start)
 
@@ -70,6 +80,7 @@ def map_values(rows: DataFrame, column: str, prepare: Callable[[], Callable[[Any
 
     ``prepare`` builds that function once per task. Values become Python objects a megabyte at a time.
     """
+    prefer_small_batches(rows.sparkSession)
     added = StructType.fromDDL(fields)
     arrow_fields = to_arrow_schema(added)
 

@@ -19,18 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens import storage
-from loadlens.llm.corpus import text_or_empty
+from loadlens.llm.corpus import prefer_small_batches, text_or_empty
 from loadlens.llm.ngrams import BOUNDARY, Lexicon, count_ngrams, word_columns
 
 # How much text's n-grams one bucket counts, and how much text the lexicon is chosen from.
 BUCKET_BYTES = 2 << 20
 LEXICON_SAMPLE_BYTES = 128 << 20
-
-# Delete a step's shuffle files once its table is written, and hand text to Python in small batches.
-LEAN_STEPS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
-}
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -80,11 +75,12 @@ def train(
     if order < 1 or min_count < 1:
         raise ValueError("order and min_count must be positive")
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     path = path or storage.scratch_path(spark, "language-model")
     texts = docs.select(text_or_empty().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
 
-    with storage.scratch_folder(spark, "counts") as scratch, lean_steps(spark):
+    with storage.scratch_folder(spark, "counts") as scratch, shuffle_files_freed(spark):
         lexicon = _choose_lexicon(texts, size, lexicon_words, f"{scratch.path}/sample", f"{path}/lexicon")
         shared = spark.sparkContext.broadcast(tuple(lexicon))
         counts = count_ngrams(texts, shared, order, min_count, 1 + size // BUCKET_BYTES)
@@ -185,13 +181,11 @@ def _store(rows: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def lean_steps(spark: SparkSession) -> Iterator[None]:
-    """Apply ``LEAN_STEPS`` to the session within a block."""
-    before = {name: spark.conf.get(name) for name in LEAN_STEPS}
+def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each step's shuffle files once its table is written, rather than at some later time."""
+    before = spark.conf.get(FREE_SHUFFLE_FILES)
+    spark.conf.set(FREE_SHUFFLE_FILES, "true")
     try:
-        for name, value in LEAN_STEPS.items():
-            spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        spark.conf.set(FREE_SHUFFLE_FILES, before)

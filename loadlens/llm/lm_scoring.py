@@ -22,8 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.llm.corpus import document_key, id_of, slices, text_or_empty
-from loadlens.llm.katz import KatzModel, lean_steps
+from loadlens.llm.corpus import document_key, id_of, prefer_small_batches, slices, text_or_empty
+from loadlens.llm.katz import KatzModel, shuffle_files_freed
 from loadlens.llm.ngrams import (
     BLOCK_BYTES,
     BOUNDARY,
@@ -61,6 +61,7 @@ def score(
     A shard that is expected to get more than ``tokens_per_task`` is copied, and the documents are dealt to the copies.
     """
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     tables = [_entries(model.ngrams(spark, order), order) for order in range(1, model.order + 1)]
     lexicon = spark.sparkContext.broadcast(tuple(model.lexicon(spark)))
     common = spark.sparkContext.broadcast(_common_words(tables[0], len(lexicon.value[0]), model.unknown_log_prob))
@@ -89,7 +90,7 @@ def score(
         lambda asked, stored: _score_tokens(asked, Shard(stored, common.value, order, unknown)),
         f"{doc}, n_ends long, n_tokens long, n_known long, log_counts double, score double",
     )
-    with lean_steps(spark):
+    with shuffle_files_freed(spark):
         return materialize(_per_document(sums, model))
 
 
