@@ -108,10 +108,11 @@ def with_template(rows: DataFrame) -> DataFrame:
     text = F.regexp_replace(text, r"[^ 0-9\p{L}\p{M}](?![0-9])", " ")
     rows = rows.withColumn("text", text)
 
-    template = _fold_case(F.regexp_replace("text", r"\p{Lu}(?<![^ ]\p{Lu})\p{Ll}[^ ]*+", NAME))
-    with_numbers = F.regexp_replace(template, "[0-9][^ ]*+", NUMBER)
-    with_units = F.regexp_replace(with_numbers, f"{NUMBER} ++(?:{'|'.join(UNITS)})s?(?![^ ])", f"{NUMBER} {UNIT}")
-    return rows.withColumns({"values": _tokens(_fold_case(F.col("text"))), "template": _tokens(with_units)}).drop("text")
+    template = F.regexp_replace("text", "[0-9][^ ]*+", NUMBER)
+    template = F.regexp_replace(template, f"{NUMBER} ++(?i:(?:{'|'.join(UNITS)})s?)(?![^ ])", f"{NUMBER} {UNIT}")
+    template = F.regexp_replace(template, r"\p{Lu}(?<![^ ]\p{Lu})\p{Ll}[^ ]*+", NAME)
+    tokens = {"values": _tokens(_fold_case(F.col("text"))), "template": _tokens(_fold_case(template))}
+    return rows.withColumns(tokens).drop("text")
 
 
 def _fold_case(text: Column) -> Column:
