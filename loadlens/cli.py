@@ -6,12 +6,12 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from loadlens.jobs import download, merge, refresh
-from loadlens.operators import cleaning, load_audit
+from loadlens.jobs import download, merge, refresh, upload, widen, withdraw
+from loadlens.operators import cleaning, load_audit, widening
 from loadlens.plans import catalog
 from loadlens.session import build_session
 from loadlens.settings import DEMAND, LOOKBACK_YEARS, Settings
@@ -74,11 +74,17 @@ def _download(args: argparse.Namespace) -> None:
         raise SystemExit("some series failed; run again with --resume")
 
 
+def _check(args: argparse.Namespace) -> None:
+    """List a landing folder, empty files included, and check it against its manifests."""
+    _deliver(upload.check_upload(build_session(), args.landing).orderBy("status", "file_path"), args)
+
+
 def _refresh(args: argparse.Namespace) -> None:
     """Replace all seven tables from a landing folder and show the growth leaderboard."""
     warehouse = _warehouse(args)
     history = warehouse.spark.read.parquet(args.history) if args.history else None
-    report = refresh.full_refresh(warehouse, args.landing, _settings(args), history, pattern=args.pattern)
+    options = {"pattern": args.pattern, "adopt_new_fields": args.adopt_new_fields}
+    report = refresh.full_refresh(warehouse, args.landing, _settings(args), history, **options)
     _deliver(report.leaderboard, args)
 
 
@@ -96,6 +102,29 @@ def _merge(args: argparse.Namespace) -> None:
     _deliver(merge.incremental_refresh(warehouse, landed, args.load_id, _settings(args)), args)
 
 
+def _widen(args: argparse.Namespace) -> None:
+    """Add a landing folder to the raw table, with the source's new fields as columns, and name those."""
+    print(*widening.adopted_columns(widen.load_and_widen(_warehouse(args), args.landing, datetime.now(UTC))), sep="\n")
+
+
+def _withdraw(args: argparse.Namespace) -> None:
+    """Take faulty files back out of all tables and list the restated months."""
+    warehouse, settings = _warehouse(args), _settings(args)
+    files = warehouse.spark.createDataFrame([(name,) for name in args.files], "source_file string")
+    withdraw.withdraw_files(warehouse, files, settings)
+    _deliver(merge.update_reports(warehouse, settings), args)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Fold merged and streamed changes into their tables, and list the folders that are no longer used."""
+    warehouse = _warehouse(args)
+    for table in vars(tables).values():
+        if isinstance(table, tables.Table) and warehouse.exists(table):
+            warehouse.compact(table)
+            for folder in warehouse.unused_folders(table):
+                print(folder)
+
+
 def _reconcile(args: argparse.Namespace) -> None:
     """Check the stored raw table against the manifests in a landing folder, mismatches first."""
     warehouse = _warehouse(args)
@@ -176,10 +205,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--trial", action="store_true", help="read one page of the total series only")
     option("--resume", action="store_true", help="continue the series that are not complete")
 
+    option = command(_check, common)
+    option("--landing", required=True)
+
     option = command(_refresh, common, stored)
     option("--landing", required=True)
     option("--pattern", default=landing.DATA_FILES, help="the names of the data files")
     option("--history", help="Parquet files of raw rows loaded earlier, kept outside the warehouse")
+    option("--adopt-new-fields", action="store_true", help="make rescued fields columns of the raw table")
 
     command(_rebuild, common, stored)
 
@@ -188,6 +221,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--pattern", default=landing.DATA_FILES, help="the names of the data files")
     option("--load-id", required=True, help="names this load in the quarantine table")
 
+    option = command(_widen, stored)
+    option("--landing", required=True)
+
+    option = command(_withdraw, common, stored)
+    option("files", nargs="+", help="paths as in the raw table's source_file")
+
+    command(_compact, stored)
+
     option = command(_reconcile, common, stored)
     option("--landing", required=True)
 

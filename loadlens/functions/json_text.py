@@ -1,5 +1,7 @@
 """Strict JSON reading that tells broken text from valid text and keeps fields that nobody declared."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,19 +11,39 @@ from loadlens.functions.expressions import once
 CORRUPT_RECORD = "_corrupt_record"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
-_FRACTION_OR_EXPONENT = r":\s*+-?[0-9]++[.eE]"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = rf'{_STRING}|[^"\s\[\]{{}},:]++|\S'
+# Everything up to the next number outside a string, and that number unless it stands where a name should.
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?!\s*+:)'
+# The parser writes these numbers anew: 1.50 becomes 1.5, 1e999 a string and -0 a plain 0.
+_RESPELLED_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
+_NESTED_VALUE = r":\s*+[\[{]"
 
 
 def parse_document(text: Column, schema: str) -> Column:
-    """``text`` read with ``schema``; null unless the whole text is one valid JSON value.
+    """``text`` read with a struct or map ``schema``; null unless the whole text is one valid JSON object.
 
-    ``from_json`` stops after the first value and keeps what it has read of a broken one. Here the text
-    is put in an envelope whose closing field the parser reaches only if nothing is cut off or left over.
+    ``from_json`` stops after the first value and keeps what it has read of a broken one. Here the text is put in
+    an array before a seal, which comes second only if nothing is cut off or left over. The seal is a hash of the
+    text, so the text cannot bring it along.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"values array<{schema}>, closed boolean", _STANDARD_JSON)
-    return once(parsed, lambda p: F.when(p["closed"] & (F.size(p["values"]) == 1), p["values"][0]))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    element = re.sub("^struct<", "struct<_seal: string, ", schema)
+    parsed = F.from_json(sealed, f"array<{element}>", _STANDARD_JSON)
+    return once(parsed, lambda p: F.when((F.size(p) == 2) & (F.get(p, 1)["_seal"].try_cast("string") == seal), p[0]))
+
+
+def protect_numbers(text: Column, mark: Column) -> Column:
+    """``text`` with its numbers as strings between two of ``mark``, if the parser would spell any of them anew."""
+    quoted = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"<'), mark, F.lit("$2<"), mark, F.lit('>"')))
+    return F.when(text.rlike(_RESPELLED_NUMBER), quoted).otherwise(text)
+
+
+def restore_numbers(text: Column, mark: Column) -> Column:
+    """Undo :func:`protect_numbers` in the JSON text of any part of the document."""
+    opened = F.replace(text, F.concat(F.lit("<"), mark, F.lit('>"')))
+    return F.replace(opened, F.concat(F.lit('"<'), mark))
 
 
 def _last_of_each_name(fields: Column) -> Column:
@@ -42,21 +64,58 @@ def object_fields(text: Column) -> Column:
     return once(parse_document(text, "map<string, string>"), _last_of_each_name)
 
 
-def verbatim_fields(text: Column) -> Column:
-    """Like :func:`object_fields`, with numbers spelled exactly as in the text.
+def members(text: Column) -> Column:
+    """The top-level fields of a valid JSON object, each value as its tokens were written, without white space."""
 
-    The parser turns ``1.50`` into ``1.5`` and ``1e3`` into ``1000.0``, so the rare object with such a
-    number is read a second time with its numbers in quotes.
-    """
-    quoted = object_fields(F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"'))
+    def state(depth: Column, current: Column, parts: Column) -> Column:
+        return F.struct(depth.alias("depth"), current.alias("current"), parts.alias("parts"))
+
+    def read(at: Column, token: Column) -> Column:
+        depth = at["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        ends_part = (at["depth"] == 1) & token.isin(":", ",", "}")
+        return (
+            F.when(at["depth"] == 0, state(depth, F.lit(""), at["parts"]))
+            .when(ends_part, state(depth, F.lit(""), F.array_append(at["parts"], at["current"])))
+            .otherwise(state(depth, F.concat(at["current"], token), at["parts"]))
+        )
+
+    def as_map(at: Column) -> Column:
+        # Names and values alternate. With each value wrapped in a string, the parser unescapes just the names.
+        def wrapped(part: Column, number: Column) -> Column:
+            escaped = F.replace(F.replace(part, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
+            return F.when(number % 2 == 1, F.concat(at["parts"][number - 1], F.lit(':"'), escaped, F.lit('"')))
+
+        pairs = F.array_join(F.transform(at["parts"], wrapped), ",")
+        return once(F.from_json(F.concat(F.lit("{"), pairs, F.lit("}")), "map<string, string>"), _last_of_each_name)
 
-    def respell(_name: Column, parsed: Column, spelled: Column) -> Column:
-        return F.when(spelled.rlike("^-?[0-9]"), spelled).otherwise(parsed)
+    start = state(F.lit(0), F.lit(""), F.array().cast("array<string>"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, read, as_map)
 
-    def respelled(fields: Column) -> Column:
-        return F.when(text.rlike(_FRACTION_OR_EXPONENT), F.map_zip_with(fields, quoted, respell)).otherwise(fields)
 
-    return once(object_fields(text), respelled)
+def member_value(written: Column) -> Column:
+    """One of the :func:`members` as text: a string unescaped, null as null, and anything else as it is."""
+    unescaped = F.get(F.from_json(F.concat(F.lit("["), written, F.lit("]")), "array<string>"), 0)
+    return F.when(written.startswith('"'), unescaped).when(written != "null", written)
+
+
+def object_text(written: Column) -> Column:
+    """The JSON object of a map like those of :func:`members`."""
+
+    def member(entry: Column) -> Column:
+        name = F.regexp_replace(F.to_json(F.array(entry["key"])), r"\A\[|\]\z", "")
+        return F.concat(name, F.lit(":"), entry["value"])
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(F.map_entries(written), member), ","), F.lit("}"))
+
+
+def verbatim_fields(text: Column) -> Column:
+    """Like :func:`object_fields`, with numbers and nested values spelled exactly as in the text.
+
+    The rare object with a value that the parser might write anew is read a second time, token by token.
+    """
+    as_written = F.transform_values(members(text), lambda _, written: member_value(written))
+    doubtful = text.rlike(f"{_RESPELLED_NUMBER}|{_NESTED_VALUE}")
+    return once(object_fields(text), lambda fields: F.when(fields.isNotNull() & doubtful, as_written).otherwise(fields))
 
 
 def typed_fields(text: Column) -> Column:

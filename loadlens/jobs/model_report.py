@@ -16,5 +16,4 @@ def record_figures(warehouse: Warehouse, model: str, report: DataFrame) -> None:
     figures = report.first().asDict()
     log.info("%s on held-out data: %s", model, figures)
     values = F.map_from_arrays(F.lit(list(figures)), F.lit(list(figures.values())).cast("array<double>"))
-    rows = warehouse.spark.tvf.explode(values).toDF("figure", "value").withColumn("model", F.lit(model))
-    warehouse.replace_partitions(MODEL_REPORT, rows, [model])
+    warehouse.replace_partition(MODEL_REPORT, warehouse.spark.tvf.explode(values).toDF("figure", "value"), model)

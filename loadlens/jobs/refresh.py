@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.operators import cleaning, forecast, growth, load_audit, quality, reports, rollups
+from loadlens.operators import cleaning, forecast, growth, load_audit, quality, reports, rollups, widening
 from loadlens.settings import Settings
 from loadlens.sources import landing, text_files
 from loadlens.sources.tables import (
@@ -25,6 +25,7 @@ from loadlens.sources.tables import (
     Table,
 )
 from loadlens.sources.warehouse import Warehouse
+from loadlens.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -43,18 +44,27 @@ _CONTROL_FIGURES = {
 }
 
 
+def _parameters(table: Table, settings: Settings) -> tuple:
+    """The settings that a derived table depends on. Of the run date only the month matters."""
+    s = settings
+    return {
+        HOURLY: (s.spike_factor, s.drop_factor, s.strict),
+        GROWTH: (s.run_date.replace(day=1), s.total_code, s.cagr_years),
+        FORECAST_EVAL: (s.window_days, s.min_hours),
+    }.get(table, ())
+
+
 def derive(table: Table, parent: DataFrame, settings: Settings) -> DataFrame:
     """The rows of a derived table, given those of the table it is built from."""
-    s = settings
     steps = {
-        HOURLY: lambda: cleaning.clean_hourly(parent, s.spike_factor, s.drop_factor, s.strict).drop("median_mwh"),
-        COVERAGE: lambda: quality.coverage_report(quality.coverage(parent)),
-        DAILY: lambda: rollups.daily_rollup(parent),
-        MONTHLY: lambda: rollups.monthly_rollup(parent),
-        GROWTH: lambda: growth.growth_report(parent, s.run_date, s.total_code, s.cagr_years),
-        FORECAST_EVAL: lambda: forecast.backtest(parent, s.window_days, s.min_hours),
+        HOURLY: lambda *inputs: cleaning.clean_hourly(*inputs).drop("median_mwh"),
+        COVERAGE: lambda hourly: quality.coverage_report(quality.coverage(hourly)),
+        DAILY: rollups.daily_rollup,
+        MONTHLY: rollups.monthly_rollup,
+        GROWTH: growth.growth_report,
+        FORECAST_EVAL: forecast.backtest,
     }
-    return steps[table]()
+    return steps[table](parent, *_parameters(table, settings))
 
 
 def build(warehouse: Warehouse, table: Table, parent: DataFrame, settings: Settings, **facts: str | int) -> DataFrame:
@@ -67,7 +77,7 @@ def build(warehouse: Warehouse, table: Table, parent: DataFrame, settings: Setti
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short text that changes when a file at or below ``path`` is added, removed or rewritten."""
-    files = text_files.list_files(spark, path)
+    files = spark.read.format("binaryFile").options(**text_files.below_folder("*")).load(path).drop("content")
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
     return f"{path}:{count}:{digest}"
 
@@ -75,28 +85,35 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 def rebuild(warehouse: Warehouse, raw: DataFrame, raw_fingerprint: str, settings: Settings) -> dict[str, int]:
     """Bring the six derived tables up to date with ``raw``; tell in which run each was built.
 
-    A table records its input and settings only once it is whole. Tables are skipped for as long as
-    these match; from the first that is unfinished or outdated, all are built again.
+    A table records the version of its input and the settings that it uses, once it is whole, and is skipped for
+    as long as these match. Until it is replaced, and if that fails, its old rows stay readable.
     """
     run = warehouse.state("rebuild").get("runs", 0) + 1
     warehouse.set_state("rebuild", {"runs": run})
-    recipe = {"input": raw_fingerprint, "parameters": repr(settings)}
-    up_to_date = True
     for table, parent in BUILT_FROM.items():
-        up_to_date = up_to_date and recipe.items() <= warehouse.state(table.name).items()
-        if not up_to_date:
+        source = raw_fingerprint if parent == RAW else warehouse.version(parent)
+        recipe = {"input": source, "parameters": repr(_parameters(table, settings))}
+        if not recipe.items() <= warehouse.facts(table).items():
             log.info("run %d builds %s", run, warehouse.name(table))
             rows = raw if parent == RAW else warehouse.read(parent)
             build(warehouse, table, rows, settings, built_in_run=run, **recipe)
-    return {table.name: warehouse.state(table.name)["built_in_run"] for table in BUILT_FROM}
+    return {table.name: warehouse.facts(table)["built_in_run"] for table in BUILT_FROM}
+
+
+def raw_tables(warehouse: Warehouse) -> list[Table]:
+    """The raw table and, if any rows were merged in since it was written, the table of those."""
+    return [RAW, RAW_MERGED] if warehouse.exists(RAW_MERGED) else [RAW]
+
+
+def stored_raw(warehouse: Warehouse) -> DataFrame:
+    """All rows of the :func:`raw_tables`."""
+    return reduce(DataFrame.union, [warehouse.read(t).select(*cleaning.RAW_COLUMNS) for t in raw_tables(warehouse)])
 
 
 def rebuild_from_stored(warehouse: Warehouse, settings: Settings) -> dict[str, int]:
-    """Run :func:`rebuild` on the warehouse's own raw table and the rows merged in since."""
-    stored = [RAW, RAW_MERGED] if warehouse.exists(RAW_MERGED) else [RAW]
-    raw = reduce(DataFrame.union, [warehouse.read(table).select(*cleaning.RAW_COLUMNS) for table in stored])
-    version = " ".join(fingerprint(warehouse.spark, warehouse.path(table)) for table in stored)
-    return rebuild(warehouse, raw, version, settings)
+    """Run :func:`rebuild` on the warehouse's own raw rows. A stream adds files without a new version."""
+    versions = [(warehouse.version(t), fingerprint(warehouse.spark, warehouse.path(t))) for t in raw_tables(warehouse)]
+    return rebuild(warehouse, stored_raw(warehouse), repr(versions), settings)
 
 
 @dataclass(frozen=True)
@@ -136,16 +153,17 @@ def full_refresh(
     history: DataFrame | None = None,
     ingested_at: datetime | None = None,
     pattern: str = landing.DATA_FILES,
+    adopt_new_fields: bool = False,
 ) -> RefreshReport:
     """Replace all seven tables from the landing files and, if given, the raw rows loaded before them.
 
     Nothing of earlier refreshes or merges remains. The report is returned and also saved
-    under ``_reports`` in the warehouse's folder.
+    under ``_reports`` in the warehouse's folder. With ``adopt_new_fields``, rescued fields become raw columns.
     """
     landed = landing.read_with_rescue(warehouse.spark, landing_folder, ingested_at, pattern)
     if history is not None:
         landed = history.select(*cleaning.RAW_COLUMNS).union(landed.select(*cleaning.RAW_COLUMNS))
-    warehouse.publish(RAW, landed)
+    warehouse.publish(RAW, widening.adopt_fields(materialize(landed)) if adopt_new_fields else landed)
     if warehouse.exists(RAW_MERGED):
         warehouse.publish(RAW_MERGED, warehouse.spark.createDataFrame([], warehouse.read(RAW_MERGED).schema))
     rebuild_from_stored(warehouse, settings)

@@ -67,8 +67,8 @@ def contextual_anomaly_scores(readings: DataFrame, areas: DataFrame) -> DataFram
     A reading is first divided by its region's median in that very season, which removes growth. It is
     then compared with all years' readings of the same season, local hour and kind of day. ``z_score`` is
     its signed distance from their median in robust standard deviations, and ``anomaly_score`` the size
-    of that. Medians and quartiles shrug off junk, so no quality flag, threshold or label is used. An hour
-    without a finite value, or without any positive reading to compare with, has no score.
+    of that. Medians and quartiles shrug off junk, so no quality flag, threshold or label is used. NaN and
+    infinite values score infinity. An hour without a value, or without any positive reading to compare with, has none.
     """
     demand = F.col("demand_mwh")
     quarter = F.floor(month_number("day_local") / 3)
@@ -81,7 +81,8 @@ def contextual_anomaly_scores(readings: DataFrame, areas: DataFrame) -> DataFram
     own_range = F.try_divide((quartiles[2] - quartiles[0]) * (peers + 1), peers - 1)
     usual_range = F.percentile(own_range, 0.5).over(Window.partitionBy("region_code"))
     blended = (peers * F.coalesce(own_range, usual_range) + PRIOR_HOURS * usual_range) / (peers + PRIOR_HOURS)
-    z_score = F.when(F.abs(demand) < float("inf"), (demand - F.col("expected_mwh")) / F.col("spread_mwh"))
+    not_finite = F.abs(demand) >= float("inf")
+    z_score = F.when(~not_finite, (demand - F.col("expected_mwh")) / F.col("spread_mwh"))
     return (
         with_local_time(readings.select(*HOUR_KEY, "demand_mwh").repartition("region_code"), areas)
         .withColumns({"quarter": quarter, "season": season, "is_weekend": is_weekend("day_local")})
@@ -98,5 +99,5 @@ def contextual_anomaly_scores(readings: DataFrame, areas: DataFrame) -> DataFram
             (level * F.coalesce(quartiles[1], F.lit(1.0))).alias("expected_mwh"),
             (level * F.greatest(blended / NORMAL_IQR, F.lit(LEAST_SPREAD))).alias("spread_mwh"),
         )
-        .withColumns({"z_score": z_score, "anomaly_score": F.abs(z_score)})
+        .withColumns({"z_score": z_score, "anomaly_score": F.when(not_finite, float("inf")).otherwise(F.abs(z_score))})
     )

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from loadlens.functions.clock import hour_number, utc_day
 from loadlens.models.regression import LinearModel
 from loadlens.operators.cleaning import HOUR_KEY
+from loadlens.operators.reviews import VERDICTS, final_verdicts
 from loadlens.operators.runs import with_regions_alongside
 from loadlens.storage import materialize
 
-VERDICTS = ("fault", "real")
 FEATURES = ("is_spike", "mild_spike", "mild_and_lasting", "lasting_drop", "shared")
 # Hours to either side of an odd hour in which equally flagged ones count as the same event.
 EVENT_HOURS = 6
@@ -21,12 +21,6 @@ EVENT_HOURS = 6
 PENALTY = 0.05
 
 
-def final_verdicts(reviews: DataFrame) -> DataFrame:
-    """The latest definite verdict on each region and hour."""
-    latest = F.max_by("verdict", F.struct("reviewed_at", "review_id"))
-    return reviews.where(F.col("verdict").isin(*VERDICTS)).groupBy(*HOUR_KEY).agg(latest.alias("verdict"))
-
-
 def fault_features(hourly: DataFrame) -> DataFrame:
     """The spikes and drops with ``FEATURES``.
 

@@ -141,6 +141,8 @@ def large_load_attribution(hourly: DataFrame, areas: DataFrame, run_date: date)
             F.avg("flat_mw").alias("round_the_clock_mw"),
             F.try_divide(F.stddev("flat_mw"), F.sqrt(F.count("flat_mw"))).alias("standard_error_mw"),
         )
+        .join(hourly.select("region_code").distinct(), "region_code", "right")
+        .fillna({"months_compared": 0})
         .withColumns(
             {
                 "proportional_mw": change - flat,

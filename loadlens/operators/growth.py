@@ -120,6 +120,37 @@ def growth_report(
     return rank_growth(growth_rates(periods, total_code, years), scope)
 
 
+def growth_lineage(hourly: DataFrame, run_date: date) -> DataFrame:
+    """What each file contributes to each average behind the growth ranking, and what that would be without it.
+
+    A period has at most as many files as hours, so the calendar bounds its window.
+    """
+    hours, energy = F.col("hours_ok"), F.col("energy_mwh")
+    months = cleaning.usable_readings(hourly).groupBy(*BY_NAME, "source_file", utc_month("hour_utc").alias("month_utc"))
+    months = months.agg(
+        F.count("*").alias("hours_ok"),
+        F.sum("demand_mwh").alias("energy_mwh"),
+        F.min("hour_utc").alias("first_hour_utc"),
+        F.max("hour_utc").alias("last_hour_utc"),
+    )
+    periods = F.array(F.when(_during(LAST), "last").when(_during(PRIOR), "prior"), F.when(F.col("in_first_12"), "first"))
+    period = Window.partitionBy(*BY_NAME, "growth_period")
+    all_hours, all_energy = F.sum(hours).over(period), F.sum(energy).over(period)
+    return (
+        growth_periods(months, run_date)
+        .withColumn("growth_period", F.explode(F.array_compact(periods)))
+        .groupBy(*BY_NAME, "growth_period", "source_file")
+        .agg(
+            F.sum(hours).alias("hours_ok"),
+            F.sum(energy).alias("energy_mwh"),
+            F.min("first_hour_utc").alias("first_hour_utc"),
+            F.max("last_hour_utc").alias("last_hour_utc"),
+        )
+        .withColumn("contribution_mw", energy / all_hours)
+        .withColumn("avg_load_without_mw", F.try_divide(all_energy - energy, all_hours - hours))
+    )
+
+
 def rolling_growth(monthly: DataFrame, run_date: date, total_code: str = TOTAL_CODE) -> DataFrame:
     """Year-over-year growth and its rank as of every closed month, with a region's names merged."""
     months = (

@@ -1,10 +1,10 @@
-"""Which hours arrived, kept as one 24-bit mask per region and day.
+"""Which hours arrived, kept for each region as its unbroken spans of hours.
 
-Masks combine by OR, so repeats and the order of arrival cannot change them, and a monitor has a
-twenty-fourth of the rows to remember.
+Spans combine by union, so repeats and the order of arrival cannot change them. What a monitor has to remember
+grows with the gaps that are open, and not with the length of the history.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions.clock import HOURS_PER_DAY, clock_hour, hour_at, utc_day
@@ -13,36 +13,47 @@ _WHOLE_DAY = (1 << HOURS_PER_DAY) - 1
 
 
 def hours_seen(deliveries: DataFrame) -> DataFrame:
-    """For each region and UTC day, a ``mask`` with one bit set for each hour that was delivered."""
+    """For each region and UTC day, the ``spans`` of hour numbers that were delivered, not yet united."""
     bit = F.call_function("shiftleft", F.lit(1), clock_hour("hour_utc"))
-    return unite_days(deliveries.select("region_code", utc_day("hour_utc").alias("day_utc"), bit.alias("mask")))
+    midnight = F.unix_date(utc_day("hour_utc")).cast("long") * HOURS_PER_DAY
+    days = deliveries.groupBy("region_code", midnight.alias("midnight")).agg(F.bit_or(bit).alias("mask"))
 
+    def span(first: Column | int, last: Column | int) -> Column:
+        return F.struct((F.col("midnight") + first).alias("first"), (F.col("midnight") + last).alias("last"))
 
-def unite_days(masks: DataFrame) -> DataFrame:
-    """Combine the masks of the same region and day."""
-    return masks.groupBy("region_code", "day_utc").agg(F.bit_or("mask").alias("mask"))
+    # A whole day is one span; only the few others are taken apart into single hours.
+    present = F.filter(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)), lambda hour: F.getbit("mask", hour) == 1)
+    spans = F.when(F.col("mask") == _WHOLE_DAY, F.array(span(0, HOURS_PER_DAY - 1)))
+    return days.select("region_code", spans.otherwise(F.transform(present, lambda hour: span(hour, hour))).alias("spans"))
 
 
-def open_gaps(masks: DataFrame) -> DataFrame:
-    """Each region's first and last hour, and the number, total and greatest length of the gaps between."""
-    mask, last_hour = F.col("mask"), HOURS_PER_DAY - 1
-    present = F.filter(F.sequence(F.lit(0), F.lit(last_hour)), lambda hour: F.getbit(mask, hour) == 1)
-    whole_day = mask == _WHOLE_DAY
-    first = F.unix_date("day_utc").cast("long") * HOURS_PER_DAY + F.col("hour")
-    # A whole day is one span; only the few others are taken apart into single hours.
-    spans = masks.withColumn("hour", F.explode(F.when(whole_day, F.lit([0])).otherwise(present))).select(
-        "region_code", first.alias("first"), (first + F.when(whole_day, last_hour).otherwise(0)).alias("last")
-    )
-    previous_end = F.lag("last").over(Window.partitionBy("region_code").orderBy("first"))
+def unite_spans(seen: DataFrame) -> DataFrame:
+    """One row per region, whose ``spans`` are in order and neither overlap nor touch."""
+    in_order = Window.partitionBy("region_code").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("gap", F.zeroifnull(F.col("first") - previous_end - 1))
+        seen.select("region_code", F.inline("spans"))
+        .withColumn("after_gap", F.col("first") > reached + 1)
+        .withColumn("gaps_before", F.count_if("after_gap").over(in_order))
+        .groupBy("region_code", "gaps_before")
+        .agg(F.struct(F.min("first").alias("first"), F.max("last").alias("last")).alias("span"))
         .groupBy("region_code")
-        .agg(
-            hour_at(F.min("first")).alias("first_hour_utc"),
-            hour_at(F.max("last")).alias("last_hour_utc"),
-            F.sum(F.col("last") - F.col("first") + 1).alias("hours_present"),
-            F.sum("gap").alias("hours_missing"),
-            F.count_if(F.col("gap") > 0).alias("open_gaps"),
-            F.max("gap").alias("longest_gap_hours"),
-        )
+        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    )
+
+
+def open_gaps(united: DataFrame) -> DataFrame:
+    """Each region's first and last hour, and the number, total and greatest length of the gaps between."""
+    spans = F.col("spans")
+    first, last = spans[0]["first"], F.element_at(spans, -1)["last"]
+    gaps = F.transform(spans, lambda span, i: F.zeroifnull(span["first"] - F.get(spans, i - 1)["last"] - 1))
+    missing = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap)
+    return united.select(
+        "region_code",
+        hour_at(first).alias("first_hour_utc"),
+        hour_at(last).alias("last_hour_utc"),
+        (last - first + 1 - missing).alias("hours_present"),
+        missing.alias("hours_missing"),
+        (F.size(spans) - 1).cast("long").alias("open_gaps"),
+        F.array_max(gaps).alias("longest_gap_hours"),
     )

@@ -1,40 +1,31 @@
 """Exact ranks over all regions, without sorting an unbounded number of rows in one task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadlens.functions.expressions import join_null_safe
+from loadlens.operators.skew import shuffle_partitions
 from loadlens.storage import materialize
 
-ROWS_PER_TASK = 500_000
 
-
-def rank_descending(
-    rows: DataFrame, value: Column, name: str, by: Sequence[str] = (), rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def rank_descending(rows: DataFrame, value: Column, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the column ``name``: the rank of ``value`` within ``by``, greatest first and nulls last.
 
-    Ties share a rank and leave gaps. The rows are counted first. Up to ``rows_per_task`` take a plain
-    window; more are cut into bands of values that are ranked side by side.
+    Ties share a rank and leave gaps. Values are cut into one band per shuffle task, and ranked side by side.
     """
     valued = materialize(rows.withColumn("_value", value.cast("double")))
-    bands = math.ceil(valued.count() / rows_per_task)
-    if bands > 1:
-        ranked = join_null_safe(valued, _ranks_of_values(valued, by, bands), [*by, "_value"])
-    else:
-        ranked = valued.withColumn("_rank", F.rank().over(Window.partitionBy(*by).orderBy(F.desc("_value"))))
+    ranked = join_null_safe(valued, _ranks_of_values(valued, by, shuffle_partitions(rows)), [*by, "_value"])
     return ranked.select(*rows.columns, F.col("_rank").cast("int").alias(name))
 
 
 def _ranks_of_values(valued: DataFrame, by: Sequence[str], bands: int) -> DataFrame:
     """The rank of each distinct value: one plus the rows in higher bands and higher in its own band."""
     # Ties collapse first, so a value that most rows share weighs no more than any other.
-    ties = materialize(valued.groupBy(*by, "_value").agg(F.count("*").alias("_rows")))
-    cuts = ties.approxQuantile("_value", [i / bands for i in range(1, bands)], 0.1 / bands)
-    cuts_above = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut > F.col("_value"))
+    ties = valued.groupBy(*by, "_value").agg(F.count("*").alias("_rows"))
+    cuts = ties.approxQuantile("_value", [(band + 1) / bands for band in range(bands)], 0.1 / bands)
+    cuts_above = F.filter(F.lit(sorted(set(cuts))).cast("array<double>"), lambda cut: cut > F.col("_value"))
     banded = ties.withColumn("_band", F.when(F.col("_value").isNull(), bands).otherwise(F.size(cuts_above)))
 
     offsets = (

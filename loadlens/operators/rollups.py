@@ -37,8 +37,12 @@ def daily_ledger(hourly: DataFrame, by: Sequence[str] = BY_NAME) -> DataFrame:
 
 def daily_rollup(hourly: DataFrame, by: Sequence[str] = BY_NAME) -> DataFrame:
     """Average load, peak load and usable hours of each day that has a usable hour."""
-    days = daily_ledger(hourly, by).where(F.col("hours_ok") > 0)
-    return days.select(*by, "day_utc", "avg_load_mw", "peak_load_mw", "hours_ok")
+    return daily_from_ledger(daily_ledger(hourly, by), by)
+
+
+def daily_from_ledger(ledger: DataFrame, by: Sequence[str] = BY_NAME) -> DataFrame:
+    """The rows of :func:`daily_rollup`, taken from a :func:`daily_ledger`."""
+    return ledger.where(F.col("hours_ok") > 0).select(*by, "day_utc", "avg_load_mw", "peak_load_mw", "hours_ok")
 
 
 def _sum_months(parts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -78,3 +78,8 @@ def region_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DE
     """Serve one dashboard row per region with data quality, growth, recent load and the best baseline."""
     ledger = materialize(rollups.daily_ledger(layers.hourly(spark, data_dir, settings)))
     return reports.region_scorecard(ledger, settings)
+
+
+def growth_lineage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Trace each average behind the growth ranking to its files, to find the one behind a bad number."""
+    return growth.growth_lineage(layers.hourly(spark, data_dir, settings), settings.run_date)

@@ -1,12 +1,12 @@
 """Loading landing files into the raw table, and the checks on both."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadlens.operators import cleaning, load_audit
+from loadlens.jobs import upload, widen
+from loadlens.operators import cleaning, load_audit, widening
 from loadlens.plans import layers
 from loadlens.plans.layers import LOAD_TIME
 from loadlens.settings import DEMAND, LOOKBACK_YEARS
@@ -14,14 +14,19 @@ from loadlens.sources import landing, manifests, tables, text_files
 from loadlens.sources.inputs import read_input
 from loadlens.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files that arrived, to confirm an upload before loading it."""
     return load_audit.landing_files(read_input(spark, data_dir, "landing_lines"))
 
 
+def upload_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List a landing folder, empty files included, and check it against its manifests before loading it."""
+    folder = layers.landing_folder(spark, data_dir)
+    upload.restore_empty_files(spark, folder)
+    return upload.check_upload(spark, folder)
+
+
 def landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which fields and types the landing files really hold, without a declared schema."""
     return load_audit.landing_schema(read_input(spark, data_dir, "landing_lines"))
@@ -56,6 +61,15 @@ def publish_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     return (warehouse or Warehouse.scratch(spark)).publish(tables.RAW, layers.raw(spark, data_dir))
 
 
+def adopt_new_fields(
+    spark: SparkSession, data_dir: str, ingested_at: datetime = LOAD_TIME, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load the landing files, make new fields columns of the stored raw table, and list their values."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    warehouse.publish(tables.RAW, layers.raw(spark, data_dir))
+    return widening.adopted_values(widen.load_and_widen(warehouse, layers.landing_folder(spark, data_dir), ingested_at))
+
+
 def landing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count landed rows and show the span of periods for each region in the raw table."""
     return load_audit.landing_profile(layers.raw(spark, data_dir)).orderBy("region_code")
@@ -67,9 +81,7 @@ def reconcile_manifest(spark: SparkSession, data_dir: str, warehouse: Warehouse
     Manifests that cannot be read do not fail the check; they are stored in a table and logged.
     """
     bodies = read_input(spark, data_dir, "fetch_manifests")
-    warehouse, table = warehouse or Warehouse.scratch(spark), tables.UNREADABLE_MANIFESTS
-    if unreadable := warehouse.publish(table, manifests.unreadable_manifests(bodies)).count():
-        log.warning("%d manifests are unreadable; see %s", unreadable, warehouse.name(table))
+    upload.report_unreadable(bodies, warehouse or Warehouse.scratch(spark))
     return load_audit.reconcile_manifest(layers.raw(spark, data_dir), manifests.manifest_entries(bodies))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadlens.operators import cleaning, quality, runs, sketches
+from loadlens.operators import cleaning, quality, reviews, runs, sketches
 from loadlens.plans import layers
 from loadlens.plans.layers import DEFAULTS
 from loadlens.settings import Settings
@@ -112,3 +112,8 @@ def clean_hourly_approx(spark: SparkSession, data_dir: str, settings: Settings =
 def distinct_hours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct region-hours per month from the raw table, as a quick check of duplication."""
     return sketches.distinct_hours(layers.deliveries(spark, data_dir))
+
+
+def apply_reviews(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Restore the real events and leave out the faults that analysts found, and show the effect on each month."""
+    return reviews.apply_reviews(layers.hourly(spark, data_dir, settings), read_input(spark, data_dir, "flag_reviews"))

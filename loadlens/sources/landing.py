@@ -16,7 +16,8 @@ RECORD_SCHEMA = StructType([StructField(name, StringType()) for name in RECORD_F
 
 _DATA_PREFIX, _DATA_SUFFIX = "demand_", ".json"
 DATA_FILES = f"{_DATA_PREFIX}*{_DATA_SUFFIX}"
-LINES_PER_PIECE = 100_000
+# How many consecutive lines one task puts in order. It has no effect on the files.
+LINES_PER_PIECE = 10_000
 
 
 def is_data_file(path: Column | str) -> Column:
@@ -25,6 +26,16 @@ def is_data_file(path: Column | str) -> Column:
     return name.startswith(_DATA_PREFIX) & name.endswith(_DATA_SUFFIX)
 
 
+def data_file_name(region_code: Column) -> Column:
+    """The name of a region's data file."""
+    return F.concat(F.lit(_DATA_PREFIX), region_code, F.lit(_DATA_SUFFIX))
+
+
+def is_record(line: Column) -> Column:
+    """Whether a line of a data file gives a raw row, as all do that are not blank."""
+    return line.rlike(r"[^ \t]")
+
+
 def download_folder() -> Column:
     """The folder of the download ``download_id``, relative to the landing folder."""
     return F.concat(F.lit("download_"), F.col("download_id").cast("string"))
@@ -33,25 +44,28 @@ def download_folder() -> Column:
 def series_file() -> Column:
     """The file of the series ``download_id`` and ``respondent``, relative to the landing folder."""
     code = F.replace(F.url_encode("respondent"), F.lit("+"), F.lit("%20"))
-    return F.concat(download_folder(), F.lit(f"/{_DATA_PREFIX}"), code, F.lit(_DATA_SUFFIX))
+    return F.concat(download_folder(), F.lit("/"), data_file_name(code))
 
 
 def land_jsonl(series: DataFrame, pages: DataFrame, folder: str) -> int:
     """Write each series' records as its file, in download order and uncleaned; count the files.
 
     Every one of ``series`` gets a file, so one that came back empty still replaces what it had before.
-    A file holds one region's hours, which the calendar bounds, and is streamed rather than held in memory.
+    Each page is written by the task that holds it, so records are neither sorted nor shuffled.
     """
-    records = pages.select(
-        series_file().alias("file_path"), "page_offset", F.posexplode("records").alias("record_no", "line")
-    ).select("file_path", F.struct("page_offset", "record_no").alias("line_no"), "line")
+    records = pages.select(series_file(), "page_offset", "records").toDF("file_path", "piece", "lines")
     files = series.select(series_file().alias("file_path"))
     return text_files.write_files(records.unionByName(files, allowMissingColumns=True), folder)
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> int:
-    """Put files that were archived as a table of numbered lines back into a landing folder."""
-    return text_files.write_files(lines, folder, piece=F.floor(F.abs("line_no") / lines_per_piece))
+    """Put files that were archived as a table of numbered lines back into a landing folder; count them.
+
+    A file whose only line is null is written empty.
+    """
+    in_order = F.array_compact(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"])
+    piece = F.floor(F.col("line_no") / lines_per_piece).alias("piece")
+    return text_files.write_files(lines.groupBy("file_path", piece).agg(in_order.alias("lines")), folder)
 
 
 def with_lineage(scan: DataFrame, folder: str, ingested_at: datetime | None = None) -> DataFrame:
@@ -75,17 +89,17 @@ def parse_records(lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataF
     no row. Names match exactly, and a hyphen becomes an underscore in the column's name.
     """
     line, fields, misfits = F.col("line"), F.col("_fields"), F.col("_misfits")
-    rescued = F.map_filter(json_text.typed_fields(line), lambda name, _: F.array_contains(misfits, name))
+    rescued = F.map_filter(json_text.members(line), lambda name, _: F.array_contains(misfits, name))
     corrupt, drifted = fields.isNull(), F.size(misfits) > 0
     return (
-        lines.where(line.rlike(r"[^ \t]"))
+        lines.where(is_record(line))
         # Later filters cannot be pushed through a generator, where they would parse each line again.
         .withColumn("_fields", F.explode(F.array(json_text.verbatim_fields(line))))
         .withColumn("_misfits", _misfit_names(fields, schema))
         .select(
             *[fields[f.name].try_cast(f.dataType).alias(f.name.replace("-", "_")) for f in schema],
             F.when(corrupt, F.to_json(F.struct(line.alias(json_text.CORRUPT_RECORD))))
-            .when(drifted, F.to_json(rescued))
+            .when(drifted, json_text.object_text(rescued))
             .alias("rescued_data"),
             F.when(corrupt, json_text.CORRUPT_RECORD)
             .when(drifted, F.array_join(F.sort_array(misfits), ","))

@@ -1,11 +1,14 @@
 """A paged source on the network, read by executors: series side by side, each page after page."""
 
+import copy
+import hashlib
 import http.client
 import json
 import re
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -17,6 +20,7 @@ from urllib.parse import urlencode
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from loadlens import storage
 from loadlens.sources.paging import PAGE_SCHEMA, RETRY_STATUSES, RETRY_WAITS, ScanOptions
 
 # The source's limit on records per page, and how long one try may take.
@@ -81,6 +85,27 @@ class Connection:
         return f"{self.endpoint}?{urlencode(query)}"
 
 
+class Journal:
+    """Accepted pages, each in a file of its own, written by the task that fetched it before it asks for more."""
+
+    def __init__(self, root_uri: str) -> None:
+        self._files = storage.task_files(root_uri)
+
+    def page(self, request: tuple, fetch: Callable[[], dict[str, Any]]) -> dict[str, Any]:
+        """The page noted for ``request``, or else the one that ``fetch`` gets."""
+        name = f"{hashlib.sha256(json.dumps(request).encode()).hexdigest()}.json"
+        if self._files.get_file_info(name).is_file:
+            with self._files.open_input_stream(name) as stream:
+                page = json.loads(stream.read())
+            return page | {"requested_at": datetime.fromisoformat(page["requested_at"])}
+        page, draft = fetch(), f".{uuid.uuid4().hex}.tmp"
+        if page["records"] is not None:
+            with self._files.open_output_stream(draft) as stream:
+                stream.write(json.dumps(page, default=datetime.isoformat).encode())
+            self._files.move(draft, name)
+        return page
+
+
 class LiveSource:
     """One download of ``options.regions`` from ``options.start`` on."""
 
@@ -92,6 +117,7 @@ class LiveSource:
         self._spark = spark
         self._connection = connection
         self._download_id = download_id
+        self._journal_uri: str | None = None
 
     def series(self) -> DataFrame:
         """One series for each region asked for."""
@@ -99,19 +125,33 @@ class LiveSource:
         return self._spark.createDataFrame(rows, "download_id long, respondent string, start_period string")
 
     def pages(self, cursors: DataFrame) -> DataFrame:
-        """The pages reached from ``cursors``. Every action on the result asks the source again."""
-        fetch = partial(_fetch_task, self._connection, self.options)
+        """The pages reached from ``cursors``. Without a journal, every action on the result asks the source again."""
+        fetch = partial(_fetch_task, self._connection, self.options, self._journal_uri)
         starts = cursors.select("download_id", "respondent", "start_period", "next_offset")
         return starts.repartition(self._connection.parallelism).mapInPandas(fetch, PAGE_SCHEMA)
 
+    def journaled(self, folder: str, resume: bool) -> "LiveSource":
+        """This source with a journal, so that neither a killed run nor a lost executor costs a request twice."""
+        pointer = f"{folder}/journal-{self._download_id}.json"
+        if not (journal := resume and storage.read_state(self._spark, pointer)):
+            journal = {"folder": f"journal-{uuid.uuid4().hex}"}
+            storage.write_state(self._spark, pointer, journal)
+        storage.make_folder(self._spark, f"{folder}/{journal['folder']}")
+        source = copy.copy(self)
+        source._journal_uri = storage.physical_uri(self._spark, f"{folder}/{journal['folder']}")
+        return source
+
 
 def _fetch_task(
-    connection: Connection, options: ScanOptions, batches: Iterator[pd.DataFrame]
+    connection: Connection, options: ScanOptions, journal_uri: str | None, batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
+    journal = journal_uri and Journal(journal_uri)
     for cursors in batches:
         for download_id, region, start, first_offset in cursors.itertuples(index=False):
             for offset in islice(count(first_offset, connection.page_length), options.max_pages):
-                page = _fetch_page(connection, connection.url(region, options.kind, start, offset), offset)
+                request = region, options.kind, start, offset
+                fetch = partial(_fetch_page, connection, connection.url(*request), offset)
+                page = journal.page((connection.endpoint, connection.page_length, *request), fetch) if journal else fetch()
                 yield pd.DataFrame([{"download_id": download_id, "respondent": region, **page}])
                 if page["records"] is None or page["completes"]:
                     break
@@ -143,13 +183,22 @@ def _fetch_page(connection: Connection, url: str, offset: int) -> dict[str, Any]
 
 def _decode(body: bytes | None) -> tuple[int | None, list[str] | None]:
     """A page's total and records. The rest of the body is dropped, since it may echo the access key."""
+    mark = uuid.uuid4().hex
+
+    def as_written(number: str) -> str:
+        return f"<{mark}{number}{mark}>"
+
+    def as_text(record: object) -> str:
+        return json.dumps(record).replace(f'"<{mark}', "").replace(f'{mark}>"', "")
+
+    # Fractions are carried as marked strings, because a float would lose their digits. NaN is not JSON, and int refuses it.
     try:
-        document = json.loads(body or b"")
+        document = json.loads(body or b"", parse_float=as_written, parse_constant=int)
     except ValueError:
         return None, None
     match document:
         case {"response": {"total": total, "data": list(data)}} if _is_count(total):
-            return int(total), [json.dumps(record) for record in data]
+            return int(total), list(map(as_text, data))
     return None, None
 
 

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.clock import utc_day
 
-REGION_BUCKETS = 16
-
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a table's files are split, which is also the unit in which it is updated.
+    """How a table's files are split.
 
     With ``derive`` the column is computed on write and hidden on read; without, the rows bring it.
     """
@@ -28,11 +26,12 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Its schema is that of the rows written to it."""
+    """A stored table. Its schema is that of the rows written to it, and changes find rows by its ``key``."""
 
     name: str
     comment: str
     partitioning: Partitioning | None = None
+    key: tuple[str, ...] = ()
 
 
 def _by_month(day: Callable[[], Column]) -> Partitioning:
@@ -44,26 +43,37 @@ MONTH_OF_DAY = _by_month(lambda: F.col("day_utc"))
 MONTH_OF_LOAD = _by_month(lambda: F.col("load_day_utc"))
 MONTH = _by_month(lambda: F.col("month_utc"))
 LOAD = Partitioning("load_id")
-REGION_BUCKET = Partitioning("region_bucket", lambda: F.pmod(F.hash("region_code"), REGION_BUCKETS))
 
-RAW = Table("raw", "Landed records, uncleaned, with rescued fields and lineage")
-HOURLY = Table("hourly", "One typed, quality-flagged demand reading per region and UTC hour", MONTH_OF_HOUR)
+_REGION = ("region_code",)
+_HOUR = (*_REGION, "hour_utc")
+_DAY_OF_NAME, _MONTH_OF_NAME = ((*_REGION, "region_name", period) for period in ("day_utc", "month_utc"))
+
+RAW = Table("raw", "Landed records, uncleaned, with rescued fields and lineage", key=("source_file",))
+HOURLY = Table("hourly", "One typed, quality-flagged demand reading per region and UTC hour", MONTH_OF_HOUR, _HOUR)
 COVERAGE = Table("coverage", "Each region's expected, present and usable hours")
-DAILY = Table("daily", "Average and peak load of each region and UTC day, from usable hours", MONTH_OF_DAY)
-MONTHLY = Table("monthly", "Energy, load and usable share of hours of each region and UTC month", MONTH)
+DAILY = Table("daily", "Average and peak load of each region and UTC day, from usable hours", MONTH_OF_DAY, _DAY_OF_NAME)
+MONTHLY = Table("monthly", "Energy, load and usable share of hours of each region and UTC month", MONTH, _MONTH_OF_NAME)
 GROWTH = Table("growth", "Regions ranked by year-over-year growth of load, with compound growth")
 FORECAST_EVAL = Table("forecast_eval", "Errors of three baseline forecasts of daily load in each region")
 
 RAW_MERGED = Table("raw_merged", "Landed records that were merged in since the last full refresh", LOAD)
 QUARANTINE = Table("quarantine", "Raw rows without a region or a valid hour, with the reason", LOAD)
+WITHDRAWN = Table("withdrawn", "Raw rows of faulty files, quarantined when those were taken back", LOAD)
+STALE_DAYS = Table("stale_days", "The days of each region whose hours changed after they were rolled up")
 UNREADABLE_MANIFESTS = Table("unreadable_manifests", "Download manifests that are not a JSON object")
 MODEL_REPORT = Table("model_report", "Held-out figures of each learned model", Partitioning("model"))
 
-LOAD_AUDIT = Table("load_audit", "Volume, drift and delay of each day's loads by region", MONTH_OF_LOAD)
-LATEST_READINGS = Table("latest_readings", "The current delivery of each region and hour", MONTH_OF_HOUR)
-DAILY_READINGS = Table("daily_readings", "The current deliveries behind the streamed daily table", MONTH_OF_HOUR)
-LATEST_BY_KIND = Table("latest_by_kind", "The current demand and forecast of each hour", MONTH_OF_HOUR)
-FORECAST_PAIRS = Table("forecast_pairs", "Day-ahead forecasts beside the demand that came", MONTH_OF_HOUR)
-HOURS_SEEN = Table("hours_seen", "One bit for each hour of a region's day that arrived", MONTH_OF_DAY)
-OPEN_GAPS = Table("open_gaps", "Each region's span of hours and the gaps still open in it", REGION_BUCKET)
-QUALITY_ALERTS = Table("quality_alerts", "One alert per region, hour and kind of bad reading", MONTH_OF_HOUR)
+LOAD_AUDIT = Table(
+    "load_audit", "Volume, drift and delay of each day's loads by region", MONTH_OF_LOAD, ("load_day_utc", *_REGION)
+)
+LATEST_READINGS = Table("latest_readings", "The current delivery of each region and hour", MONTH_OF_HOUR, _HOUR)
+DAILY_READINGS = Table(
+    "daily_readings", "The current deliveries behind the streamed daily table", MONTH_OF_DAY, (*_HOUR, "day_utc")
+)
+LATEST_BY_KIND = Table("latest_by_kind", "The current demand and forecast of each hour", MONTH_OF_HOUR, (*_HOUR, "kind"))
+FORECAST_PAIRS = Table("forecast_pairs", "Day-ahead forecasts beside the demand that came", MONTH_OF_HOUR, _HOUR)
+HOURS_SEEN = Table("hours_seen", "Each region's unbroken spans of hours that arrived", key=_REGION)
+OPEN_GAPS = Table("open_gaps", "Each region's span of hours and the gaps still open in it", key=_REGION)
+QUALITY_ALERTS = Table(
+    "quality_alerts", "One alert per region, hour and kind of bad reading", MONTH_OF_HOUR, (*_HOUR, "quality_flag")
+)

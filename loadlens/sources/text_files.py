@@ -1,12 +1,12 @@
 """Folders of named text files, written and read in parallel.
 
 Spark's own writer chooses file names, but a landing folder is defined by its names: they select the data
-files and they are the lineage. So tasks write the files themselves, each under a hidden name that is
-then moved into place. A retried task writes the same content again and no reader sees half a file.
+files and they are the lineage. So tasks write the files themselves. Each first stores the pieces of text that it
+holds, whichever files they belong to, and only their places are shuffled. A file's bytes are then copied together
+and moved into place. It is one plain file at any size, and no reader sees half of it.
 """
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -14,27 +14,38 @@ from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote, urlsplit
 
-import pandas as pd
-from pyarrow.fs import FileSystem
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from loadlens import storage
+from loadlens.operators.skew import shuffle_partitions
 
-_PIECE = "@piece-"
+_ENTRY = pa.schema(
+    {"stored_path": pa.string(), "is_file": pa.bool_(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
+)
 
 
-def _stored_path(file_path: str, piece: int) -> str:
+def _stored_path(file_path: str) -> str:
     """Where a file is kept below its folder. An ordinary path stays as it is.
 
     Odd characters are percent-encoded, as is a leading dot or underscore, so that no path leaves the
-    folder or is hidden from Spark; ``%00`` stands for an empty name. The further pieces of a long file
-    have the same path below a folder of their number.
+    folder or is hidden from Spark; ``%00`` stands for an empty name.
     """
     names = [quote(name, safe="") or "%00" for name in file_path.split("/")]
-    names = [f"%{ord(name[0]):02X}{name[1:]}" if name[0] in "._" else name for name in names]
-    return "/".join([f"{_PIECE}{piece}", *names] if piece else names)
+    return "/".join(f"%{ord(name[0]):02X}{name[1:]}" if name[0] in "._" else name for name in names)
+
+
+def _decoded(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _given_path(stored: Column) -> Column:
+    return F.replace(_decoded(stored), F.lit("\0"))
 
 
 def relative_path(spark: SparkSession, folder: str) -> Column:
@@ -43,47 +54,56 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
     prefix = f"{root.netloc}{root.path.rstrip('/')}/"
     full = F.col("_metadata.file_path")
     below = F.substr(full, F.instr(full, prefix) + len(prefix))
-    stored = F.substr(below, F.when(below.startswith(_PIECE), F.instr(below, "/") + 1).otherwise(1))
+    # Spark reports a URI, which encodes the stored path once more.
+    return F.when(full.contains("%"), _given_path(_decoded(below))).otherwise(below)
 
-    def decoded(text: Column) -> Column:
-        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-    # Spark reports a URI, which encodes the stored path once more.
-    return F.when(full.contains("%"), F.replace(decoded(decoded(stored)), F.lit("\0"))).otherwise(stored)
-
-
-def _write_task(root_uri: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    file_system, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root_uri))
-    rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-    files = 0
-    for (file_path, piece), lines in groupby(rows, key=itemgetter(0, 1)):
-        target = posixpath.join(root, _stored_path(file_path, piece))
-        parent = posixpath.dirname(target)
-        draft = posixpath.join(parent, f".{uuid.uuid4().hex}.tmp")
-        file_system.create_dir(parent)
-        with file_system.open_output_stream(draft, buffer_size=1 << 20) as stream:
-            stream.writelines(f"{line}\n".encode() for _, _, line in lines if isinstance(line, str))
-        file_system.move(draft, target)
-        files += 1
-    yield pd.DataFrame({"files": [files]})
-
-
-def write_files(lines: DataFrame, folder: str, piece: Column | None = None) -> int:
-    """Write rows of ``file_path``, ``line_no`` and ``line`` as files below ``folder``; count the files.
-
-    A file that exists is replaced. A null line adds nothing, which is the way to write an empty file.
-    ``piece`` numbers parts of a file from 0, so that a very long one is written by many tasks.
+def write_files(pieces: DataFrame, folder: str) -> int:
+    """Write rows of ``file_path``, ``piece`` and an array of ``lines`` as files below ``folder``; count the files.
+
+    A file consists of its pieces in ascending order, and replaces one that exists. A piece without lines adds
+    nothing, which is the way to write an empty file.
     """
-    spark = lines.sparkSession
-    storage.make_folder(spark, folder)
-    written = (
-        lines.withColumn("piece", F.lit(0) if piece is None else piece)
-        .repartition("file_path", "piece")
-        .sortWithinPartitions("file_path", "piece", "line_no")
-        .select("file_path", "piece", "line")
-        .mapInPandas(partial(_write_task, storage.physical_uri(spark, folder)), "files long")
-    )
-    return written.agg(F.sum("files")).first()[0] or 0
+    spark = pieces.sparkSession
+    text = F.when(F.size("lines") > 0, F.concat(F.array_join("lines", "\n"), F.lit("\n"))).otherwise("")
+    places = f"{pieces.select('file_path', 'piece').schema.toNullable().toDDL()}, store string, start long, size long"
+    with storage.OwnFolder(spark.sparkContext, folder, "_staging") as staging:
+        root, stage = storage.physical_uri(spark, folder), posixpath.basename(staging.path)
+        written = (
+            pieces.select("file_path", "piece", text.alias("text"))
+            .mapInArrow(partial(_store_pieces, root, stage), places)
+            # A fixed count, because the size of these rows says nothing about the bytes that they stand for.
+            .repartition(min(shuffle_partitions(pieces), spark.sparkContext.defaultParallelism), "file_path")
+            .sortWithinPartitions("file_path", "piece")
+            .mapInArrow(partial(_assemble_files, root, stage), "files long")
+        )
+        return written.agg(F.sum("files")).first()[0] or 0
+
+
+def _store_pieces(root_uri: str, stage: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = storage.task_files(root_uri)
+    for batch in batches:
+        text, store = batch["text"].cast(pa.large_binary()), f"{stage}/{uuid.uuid4().hex}"
+        offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
+        with files.open_output_stream(store) as stream:
+            stream.write(text.buffers()[2])
+        columns = [batch["file_path"], batch["piece"], pa.repeat(store, len(batch)), offsets[:-1], np.diff(offsets)]
+        yield pa.record_batch(columns, ["file_path", "piece", "store", "start", "size"])
+
+
+def _assemble_files(root_uri: str, stage: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, count = storage.task_files(root_uri), 0
+    for file_path, places in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("file_path")):
+        draft, target = f"{stage}/{uuid.uuid4().hex}", _stored_path(file_path)
+        with files.open_output_stream(draft) as stream:
+            for place in places:
+                with files.open_input_file(place["store"]) as store:
+                    stream.write(store.read_at(place["size"], place["start"]))
+        if parent := posixpath.dirname(target):
+            files.create_dir(parent)
+        files.move(draft, target)
+        count += 1
+    yield pa.record_batch({"files": [count]})
 
 
 def below_folder(pattern: str) -> dict[str, str]:
@@ -97,17 +117,31 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, pattern:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Path, size and modification time of the files below ``folder`` that are not empty, unopened."""
-    return (
-        spark.read.format("binaryFile")
-        .options(**below_folder("*"))
-        .load(folder)
-        .select(
-            relative_path(spark, folder).alias("file_path"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-        )
-    )
+    """Path, size and modification time of the files below ``folder``, unopened. Hidden names are left out.
+
+    Spark's readers pass over empty files, so tasks list the folders themselves, side by side.
+    """
+    root, schema = storage.physical_uri(spark, folder), from_arrow_schema(_ENTRY)
+    start = spark.range(1, numPartitions=1).select(F.lit("").alias("stored_path"), F.lit(False).alias("is_file"))
+    top = start.mapInArrow(partial(_list_folders, root, False), schema)
+    entries = top.repartition(spark.sparkContext.defaultParallelism).mapInArrow(partial(_list_folders, root, True), schema)
+    file_path = _given_path(F.col("stored_path")).alias("file_path")
+    return entries.where("is_file").select(file_path, "size_bytes", "modified_at")
+
+
+def _list_folders(root_uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its entries; files pass through."""
+    files = storage.task_files(root_uri)
+
+    def contents(folder: str) -> list[dict]:
+        return [
+            {"stored_path": info.path, "is_file": info.is_file, "size_bytes": info.size, "modified_at": info.mtime}
+            for info in files.get_file_info(FileSelector(folder, recursive=recursive))
+            if not any(name.startswith((".", "_")) for name in info.path.split("/"))
+        ]
+
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        yield pa.RecordBatch.from_pylist([entry] if entry["is_file"] else contents(entry["stored_path"]), _ENTRY)
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

@@ -1,9 +1,15 @@
-"""Stored tables: plain Parquet in a catalog namespace, replaced whole or by partition.
+"""Stored tables: plain Parquet in a catalog namespace, replaced whole or changed by key.
 
-A table has one writer at a time. Beside each table lies a small state document, written last, that says
-the table is whole. It also lets a session without a lasting metastore find the table again.
+New rows always go to a new folder first. Then a small state document is switched to it, and the catalog follows.
+A write that fails therefore leaves the table as it was, and a session without a lasting metastore finds it again.
+
+A change by key writes only the changed rows. Until ``compact`` folds them in, the table's name is a view that
+lays them over its other rows. A table has one writer at a time.
 """
 
+import atexit
+import hashlib
+import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -13,9 +19,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens import storage
+from loadlens.functions.expressions import join_null_safe
 from loadlens.sources.tables import Table
 
 Partitions = Sequence[int | str]
+State = dict[str, Any]
+
+# After this many sets of changes, the next one takes them all in, so that readers open few folders.
+MAX_CHANGE_SETS = 16
+# Keys that are looked up are broadcast up to this count, some 50 MB; more are joined by a shuffle.
+BROADCAST_KEYS = 500_000
+
+# The property in which a catalog entry names the folder and the sets of changes that it shows.
+_SHOWN = "loadlens.rows"
+_CURRENT_ROWS = """
+WITH changes AS (SELECT * FROM {changes} WHERE _change BETWEEN {first} AND {last})
+SELECT * FROM {base} AS base ANTI JOIN changes ON {same_key}
+UNION ALL
+SELECT * EXCEPT (_removed, _change, _age)
+FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _change DESC) AS _age FROM changes)
+WHERE _age = 1 AND NOT _removed
+"""
+
+_scratch_warehouses: list["Warehouse"] = []
+
+
+@atexit.register
+def drop_scratch_warehouses() -> None:
+    """Drop the namespaces that ``Warehouse.scratch`` made. This happens at exit; call it if you stop Spark earlier."""
+    while _scratch_warehouses:
+        warehouse = _scratch_warehouses.pop()
+        if warehouse.spark.sparkContext._jsc is not None:
+            warehouse.spark.sql(f"DROP SCHEMA IF EXISTS `{warehouse.namespace}` CASCADE")
 
 
 class Warehouse:
@@ -36,22 +71,24 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty namespace in shared scratch space, whose files last until the application ends."""
-        return cls(spark, f"loadlens_{uuid.uuid4().hex}", storage.scratch_path(spark, "warehouse"))
+        """A new, empty namespace in shared scratch space, which lasts until the application ends."""
+        warehouse = cls(spark, f"loadlens_{uuid.uuid4().hex}", storage.scratch_path(spark, "warehouse"))
+        _scratch_warehouses.append(warehouse)
+        return warehouse
 
-    def name(self, table: Table) -> str:
+    def name(self, table: Table, suffix: str = "") -> str:
         """The table's name in SQL."""
-        return f"`{self.namespace}`.`{table.name}`"
+        return f"`{self.namespace}`.`{table.name}{suffix}`"
 
     def path(self, table: Table) -> str:
-        """The folder of the table's files."""
-        return f"{self.location}/{table.name}"
+        """The folder of the table's files, apart from changes that are not folded in yet."""
+        return f"{self.location}/{self.state(table.name).get('folder', table.name)}"
 
-    def state(self, subject: str) -> dict[str, Any]:
+    def state(self, subject: str) -> State:
         """The state document of a table or a job; empty if there is none."""
         return storage.read_state(self.spark, f"{self.location}/_state/{subject}.json")
 
-    def set_state(self, subject: str, state: dict[str, Any]) -> None:
+    def set_state(self, subject: str, state: State) -> None:
         """Replace the state document of a table or a job."""
         storage.write_state(self.spark, f"{self.location}/_state/{subject}.json", state)
 
@@ -59,150 +96,233 @@ class Warehouse:
         """Whether the table was created, or published to the end."""
         return "schema" in self.state(table.name)
 
+    def version(self, table: Table) -> str | None:
+        """A text that changes with every write to the table; none if it does not exist."""
+        return self.state(table.name).get("version")
+
+    def facts(self, table: Table) -> State:
+        """What the table's latest write recorded about itself."""
+        return self.state(table.name).get("facts", {})
+
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
-        """Scan the table as it is now, or only some of its partitions."""
+        """Scan the table by its name, or only some of its partitions. The scan holds until the table's next write."""
         state = self.state(table.name)
-        if "schema" not in state or "undo" in state:
-            raise LookupError(f"table {self.name(table)} is absent or was not written to the end")
-        if self.spark.catalog.tableExists(self.name(table)):
-            self.spark.catalog.refreshTable(self.name(table))
-        else:
-            self._register(table, state["schema"])
+        if "schema" not in state:
+            raise LookupError(f"table {self.name(table)} is absent or was never written to the end")
+        self._register(table, state)
+        self.spark.catalog.refreshTable(self.name(table, "_base" if state["changes"] else ""))
         rows, split = self.spark.table(self.name(table)), table.partitioning
         if partitions is not None:
             rows = rows.where(F.col(split.column).isin(list(partitions)))
         return rows.drop(split.column) if split and split.derive else rows
 
-    def publish(self, table: Table, rows: DataFrame, **facts: Any) -> DataFrame:
-        """Replace the table's rows, schema and comment, and return a scan of what was stored.
+    def matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The stored rows that equal one of ``keys`` in all its columns, which must tell their partition."""
+        split = table.partitioning
+        counts = dict(keys.groupBy(split.value() if split else F.lit(True)).count().collect())
+        stored = self.read(table, list(counts) if split else None)
+        wanted = F.broadcast(keys) if sum(counts.values()) <= BROADCAST_KEYS else keys.distinct()
+        return join_null_safe(stored, wanted, keys.columns, "left_semi")
 
-        ``facts`` are kept in the state document, and so exist exactly as long as the table is whole.
-        """
+    def publish(self, table: Table, rows: DataFrame, **facts: Any) -> DataFrame:
+        """Replace the table's rows, schema and comment once all of ``rows`` are stored; return a scan of them."""
         if not self.state(table.name):
             self._require_vacant(table)
-        self.set_state(table.name, {"unfinished": True})
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        laid_out = _laid_out(table, rows)
-        self._write(table, laid_out, "static")
-        self._declare(table, laid_out, facts)
+        folder, laid_out = f"{table.name}-{uuid.uuid4().hex}", _laid_out(table, rows)
+        self._write(table, laid_out, f"{self.location}/{folder}")
+        self._commit(table, _new_table(laid_out, folder), facts)
         return self.read(table)
 
     def create(self, table: Table, like: DataFrame, **facts: Any) -> None:
-        """Create the table without rows, with the columns of ``like``, unless it exists."""
+        """Create the table without rows, with the columns of ``like`` and in a folder of its name, unless it exists."""
         if not self.exists(table):
             self._require_vacant(table)
             storage.make_folder(self.spark, self.path(table))
-            self._declare(table, _laid_out(table, like), facts)
+            self._commit(table, _new_table(_laid_out(table, like), table.name), facts)
 
-    def partitions_of(self, table: Table, rows: DataFrame) -> list[int | str]:
-        """The partitions of the table that these rows belong to: a short list of months or buckets."""
-        return sorted(row[0] for row in rows.select(table.partitioning.value()).distinct().collect())
+    def replace_partition(self, table: Table, rows: DataFrame, partition: str) -> None:
+        """Make ``rows`` the whole content of one named partition, such as a load. A stopped call can be repeated."""
+        if not re.fullmatch(r"[\w-]+", partition, re.ASCII):
+            raise ValueError(f"partitions are named by letters, digits, hyphens and underscores: {partition!r}")
+        column = table.partitioning.column
+        self.create(table, rows.withColumn(column, F.lit(partition)))
+        rows.drop(column).hint("rebalance").write.mode("overwrite").parquet(f"{self.path(table)}/{column}={partition}")
+        self._commit(table, self.state(table.name))
+        self._add_partitions(self.name(table), column, [partition])
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Partitions) -> None:
-        """Make ``rows`` the whole content of ``partitions``; one that gets no row is emptied.
+    def append_new(self, table: Table, rows: DataFrame) -> None:
+        """Add the rows whose key is not stored yet, so that repeating a call adds nothing."""
+        self.create(table, rows)
+        known = self.matching(table, rows.select(*table.key))
+        self.upsert(table, join_null_safe(rows, known, table.key, "left_anti"))
 
-        ``rows`` must not be read from the table itself, so that a stopped call can simply be repeated.
+    def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None, **facts: Any) -> DataFrame:
+        """Store ``rows`` in place of any with their key, and delete the ``removed`` keys. No key may come twice.
+
+        Returns a scan of the set of changes that holds the new rows.
         """
-        if odd := [name for name in partitions if not re.fullmatch(r"[\w-]+", str(name), re.ASCII)]:
-            raise ValueError(f"partitions are named by letters, digits, hyphens and underscores: {odd}")
         self.create(table, rows)
-        if not partitions:
-            return
-        column = table.partitioning.column
-        folders = [f"{self.path(table)}/{column}={partition}" for partition in partitions]
-        old_files = {folder: storage.any_entry(self.spark, folder) for folder in folders}
-        self._write(table, _laid_out(table, rows), "dynamic")
-        # A dynamic overwrite passes over a partition that gets no rows, which an old file gives away.
-        for folder, old_file in old_files.items():
-            if old_file and storage.exists(self.spark, old_file):
-                rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
-        self._register(table, self.state(table.name)["schema"])
-
-    def append_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose non-null key is not stored yet, so that repeating a call adds nothing."""
+        state = self.state(table.name)
+        changes = rows.withColumn("_removed", F.lit(False))
+        if removed is not None:
+            changes = changes.unionByName(removed.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
+        if split := table.partitioning:
+            changes = changes.withColumn(split.column, split.value())
+
+        pending, number = state["changes"], max(state["changes"], default=0) + 1
+        if len(pending) >= MAX_CHANGE_SETS:
+            changes, pending = self._with_earlier_changes(table, state, changes), []
+        changes.write.mode("overwrite").parquet(f"{self._changes_path(state)}/_change={number}")
+        self._commit(table, state | {"changes": [*pending, number]}, facts)
+        return self._latest_changes(table)
+
+    def replace_groups(self, table: Table, groups: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` all that is stored for ``groups``, which are parts of keys, such as regions and days."""
         self.create(table, rows)
-        known = self.read(table, self.partitions_of(table, rows))
-        unknown = _laid_out(table, rows.join(known, list(key), "left_anti"))
-        unknown.write.mode("append").parquet(self.path(table), partitionBy=table.partitioning.column)
-        self._register(table, self.state(table.name)["schema"])
-
-    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> Partitions:
-        """Insert ``rows``, replacing stored rows with the same non-null key; list the partitions touched."""
-        return self._merge(table, rows, lambda old: old.join(rows, list(key), "left_anti").unionByName(rows))
+        stored = self.matching(table, groups).select(*table.key)
+        self.upsert(table, rows, removed=join_null_safe(stored, rows, table.key, "left_anti"))
 
     def accumulate(
         self, table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], change_id: str
-    ) -> Partitions:
-        """Fold ``rows`` into the table by reducing them with the stored ones; list the partitions touched.
+    ) -> DataFrame:
+        """Fold ``rows`` into the table by reducing them with the stored rows of their keys; return as ``upsert`` does.
 
         A call with the ``change_id`` of the previous one changes nothing, so a replayed batch counts once.
         """
-        return self._merge(table, rows, lambda old: reduce(old.unionByName(rows)), change_id)
+        if self.facts(table).get("change_id") == change_id:
+            return self._latest_changes(table)
+        if self.exists(table):
+            rows = rows.unionByName(self.matching(table, rows.select(*table.key)))
+        return self.upsert(table, reduce(rows).select(*rows.columns), change_id=change_id)
 
-    def recover(self, table: Table) -> None:
-        """Undo an upsert or accumulation that was stopped half-way, if there is one."""
-        state = self.state(table.name)
-        if undo := state.pop("undo", None):
-            before = self.spark.read.schema(state["schema"]).parquet(undo["backup"])
-            self.replace_partitions(table, before, undo["partitions"])
-            self.set_state(table.name, state)
-
-    def _merge(
-        self,
-        table: Table,
-        changes: DataFrame,
-        rewrite: Callable[[DataFrame], DataFrame],
-        change_id: str | None = None,
-    ) -> Partitions:
-        """Replace the partitions that ``changes`` touch by ``rewrite`` of their rows.
-
-        Overwriting partitions is not atomic, so their old rows are backed up first. A merge that stops
-        before its last step is undone from there and can then be repeated.
+    def compact(self, table: Table) -> None:
+        """Fold the table's changes into its other rows, so that scans need no join again.
+
+        A table that a stream appends to stays as it is, since the stream is bound to its folder.
         """
-        self.create(table, changes)
-        self.recover(table)
-        state = self.state(table.name)
-        schema, previous = state["schema"], state.get("change", {})
-        if change_id is not None and previous.get("id") == change_id:
-            return previous["partitions"]
-        partitions = self.partitions_of(table, changes)
-        if partitions:
-            backup = storage.OwnFolder(self.spark.sparkContext, f"{self.location}/_backups", table.name)
-            undo = {"backup": f"{backup.path}/rows", "partitions": partitions}
-            before = storage.write_and_read(self.read(table, partitions), undo["backup"])
-            self.set_state(table.name, {"schema": schema, "change": previous, "undo": undo})
-            self.replace_partitions(table, rewrite(before).select(*before.columns), partitions)
-            self.set_state(table.name, {"schema": schema, "change": {"id": change_id, "partitions": partitions}})
-            backup.remove()
-        return partitions
+        if self.state(table.name).get("changes") and not self.facts(table).get("streamed"):
+            self.publish(table, self.read(table), **self.facts(table))
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The folders of the table's earlier and failed writes, which may be deleted once no scan of them runs."""
+        own = re.compile(rf"{table.name}(-[0-9a-f]{{32}})?(-changes)?")
+        folder = self.state(table.name).get("folder", table.name)
+        names = [name for name in storage.entry_names(self.spark, self.location) if own.fullmatch(name)]
+        return [f"{self.location}/{name}" for name in names if name.removesuffix("-changes") != folder]
+
+    def _changes_path(self, state: State) -> str:
+        return f"{self.location}/{state['folder']}-changes"
+
+    def _change_sets(self, state: State, numbers: Sequence[int]) -> DataFrame:
+        folder = self._changes_path(state)
+        reader = self.spark.read.schema(_change_schema(state)).option("basePath", folder)
+        return reader.parquet(*(f"{folder}/_change={number}" for number in numbers))
+
+    def _latest_changes(self, table: Table) -> DataFrame:
+        """Current rows that include all of the latest change: its set or, once that is folded in, the table."""
+        state, split = self.state(table.name), table.partitioning
+        if not state["changes"]:
+            return self.read(table)
+        rows = self._change_sets(state, state["changes"][-1:]).where("NOT _removed").drop("_removed", "_change")
+        return rows.drop(split.column) if split and split.derive else rows
+
+    def _with_earlier_changes(self, table: Table, state: State, changes: DataFrame) -> DataFrame:
+        earlier = self._change_sets(state, state["changes"])
+        latest = earlier.groupBy(*table.key).agg(F.max_by(F.struct("*"), "_change").alias("_row")).select("_row.*")
+        still_current = join_null_safe(latest.drop("_change"), changes, table.key, "left_anti")
+        return changes.unionByName(still_current, allowMissingColumns=True)
 
     def _require_vacant(self, table: Table) -> None:
         """Files that no finished table accounts for are neither overwritten nor taken for its rows."""
-        if storage.any_entry(self.spark, self.path(table)):
+        if storage.entry_names(self.spark, self.path(table)):
             raise FileExistsError(f"{self.path(table)} holds files that are not a finished table of this warehouse")
 
-    def _write(self, table: Table, laid_out: DataFrame, overwrite_mode: str) -> None:
-        writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path(table), partitionBy=table.partitioning and table.partitioning.column)
-
-    def _declare(self, table: Table, laid_out: DataFrame, facts: dict[str, Any]) -> None:
-        schema = laid_out.schema.toNullable().toDDL()
-        self._register(table, schema)
-        self.set_state(table.name, {"schema": schema, **facts})
-
-    def _register(self, table: Table, schema: str) -> None:
-        split = f"PARTITIONED BY ({table.partitioning.column})" if table.partitioning else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema}) USING parquet {split} "
-            "LOCATION :folder COMMENT :remark",
-            {"folder": self.path(table), "remark": table.comment},
+    def _write(self, table: Table, laid_out: DataFrame, path: str) -> None:
+        laid_out.write.parquet(path, partitionBy=table.partitioning and table.partitioning.column)
+
+    def _commit(self, table: Table, state: State, facts: State | None = None) -> None:
+        state = state | {"version": uuid.uuid4().hex, "facts": facts or {}}
+        self.set_state(table.name, state)
+        self._register(table, state)
+
+    def _register(self, table: Table, state: State) -> None:
+        """Make the catalog show ``state``. A new entry is prepared under another name and then takes the table's."""
+        name, draft, base, changes = (self.name(table, suffix) for suffix in ("", "_draft", "_base", "_changes"))
+        known = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()) if self.spark.catalog.tableExists(name) else {}
+        shown_folder, shown_numbers = json.loads(known.get(_SHOWN, "[null, null]"))
+        numbers = state["changes"]
+        same_folder = shown_folder == _folder_digest(state)
+        if same_folder and shown_numbers == numbers:
+            return
+        if same_folder and shown_numbers:
+            self._add_partitions(changes, "_change", numbers)
+            self._define_view(name, table, state)
+            return
+
+        self._drop(draft)
+        rows = state["schema"], f"{self.location}/{state['folder']}", table.partitioning and table.partitioning.column
+        if numbers:
+            self._drop(base, changes)
+            self._define_table(base, *rows)
+            self._define_table(changes, _change_schema(state), self._changes_path(state), "_change")
+            self._define_view(draft, table, state)
+        else:
+            self._define_table(draft, *rows, _description(table, state))
+        self._drop(name)
+        self.spark.sql(f"ALTER {'VIEW' if numbers else 'TABLE'} {draft} RENAME TO {name}")
+        if shown_numbers and not numbers:
+            self._drop(base, changes)
+
+    def _define_table(self, name: str, schema: str, folder: str, split_by: str | None, description: str = "") -> None:
+        split = f"PARTITIONED BY ({split_by})" if split_by else ""
+        create = f"CREATE TABLE {name} ({schema}) USING parquet {split} LOCATION :folder {description}"
+        self.spark.sql(create, {"folder": folder})
+        if split_by:
+            self.spark.catalog.recoverPartitions(name)
+
+    def _define_view(self, name: str, table: Table, state: State) -> None:
+        # With the partition in the key, a filter on it reaches the changes too.
+        key = [*table.key, *([table.partitioning.column] if table.partitioning else [])]
+        query = _CURRENT_ROWS.format(
+            base=self.name(table, "_base"),
+            changes=self.name(table, "_changes"),
+            first=state["changes"][0],
+            last=state["changes"][-1],
+            key=", ".join(key),
+            same_key=" AND ".join(f"base.{column} <=> changes.{column}" for column in key),
         )
-        if table.partitioning:
-            self.spark.catalog.recoverPartitions(self.name(table))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} {_description(table, state)} AS {query}")
+
+    def _add_partitions(self, name: str, column: str, values: Partitions) -> None:
+        partitions = " ".join(f"PARTITION ({column} = '{value}')" for value in values)
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+
+    def _drop(self, *names: str) -> None:
+        """Remove catalog entries. All are external, so no file goes with them."""
+        for name in filter(self.spark.catalog.tableExists, names):
+            self.spark.sql(f"DROP {'VIEW' if self.spark.catalog.getTable(name).tableType == 'VIEW' else 'TABLE'} {name}")
+
+
+def _new_table(laid_out: DataFrame, folder: str) -> State:
+    return {"schema": laid_out.schema.toNullable().toDDL(), "folder": folder, "changes": []}
+
+
+def _folder_digest(state: State) -> str:
+    """Stands for the folder in a property. Spark would hide a value with "url" in it, as in "hourly"."""
+    return hashlib.sha256(state["folder"].encode()).hexdigest()
+
+
+def _description(table: Table, state: State) -> str:
+    remark, shown = table.comment.replace("'", r"\'"), json.dumps([_folder_digest(state), state["changes"]])
+    return f"COMMENT '{remark}' TBLPROPERTIES ('{_SHOWN}' = '{shown}')"
+
+
+def _change_schema(state: State) -> str:
+    return f"{state['schema']}, _removed boolean, _change int"
 
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows with their partition column, arranged for writing.
+    """The rows with their partition column last, arranged for writing.
 
     Rebalancing splits large partitions and merges small ones. The writer sorts by partition anyway, and
     going on to region and time makes the files smaller and lets scans skip other regions.
@@ -210,5 +330,5 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     if not (split := table.partitioning):
         return rows
     order = [name for name in ("region_code", "hour_utc", "day_utc") if name in rows.columns]
-    balanced = rows.withColumn(split.column, split.value()).hint("rebalance", split.column)
-    return balanced.sortWithinPartitions(split.column, *order)
+    rows = rows.select(*rows.drop(split.column).columns, split.value().alias(split.column))
+    return rows.hint("rebalance", split.column).sortWithinPartitions(split.column, *order)

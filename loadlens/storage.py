@@ -4,12 +4,14 @@ Everything goes through Hadoop's file system layer, so a path may be on HDFS or
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
+from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,19 +45,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def any_entry(spark: SparkSession, folder: str) -> str | None:
-    """The path of one entry of ``folder``; none if the folder is absent or empty."""
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in ``folder``; none if it is absent."""
     file_system, location = _locate(spark.sparkContext, folder)
-    if not file_system.exists(location):
-        return None
-    entries = file_system.listStatusIterator(location)
-    return entries.next().getPath().toString() if entries.hasNext() else None
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or a folder at ``path``."""
-    file_system, location = _locate(spark.sparkContext, path)
-    return file_system.exists(location)
+def task_files(root_uri: str) -> FileSystem:
+    """The files below a ``physical_uri``, for Python code in a task, which cannot use Hadoop's layer."""
+    file_system, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root_uri))
+    return SubTreeFileSystem(root, file_system)
 
 
 def read_state(spark: SparkSession, path: str) -> dict[str, Any]:

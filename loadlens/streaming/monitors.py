@@ -30,7 +30,7 @@ def quality_alerts(raw: DataFrame, medians: DataFrame, warehouse: Warehouse, set
 
     def update(batch: DataFrame, _change_id: str) -> None:
         with cached(alerts_in(batch)) as alerts:
-            warehouse.append_new(QUALITY_ALERTS, alerts, [*cleaning.HOUR_KEY, "quality_flag"])
+            warehouse.append_new(QUALITY_ALERTS, alerts)
 
     # Whoever watches the alerts finds an empty table before the first file arrives.
     warehouse.create(QUALITY_ALERTS, alerts_in(warehouse.spark.createDataFrame([], raw.schema)))
@@ -42,10 +42,7 @@ def coverage(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def update(batch: DataFrame, change_id: str) -> None:
         with cached(presence.hours_seen(cleaning.type_readings(batch))) as arrived:
-            warehouse.accumulate(HOURS_SEEN, arrived, presence.unite_days, change_id)
-            regions = arrived.select("region_code").distinct()
-            changed = warehouse.read(HOURS_SEEN).join(regions, "region_code", "left_semi")
-            with cached(presence.open_gaps(changed)) as gaps:
-                warehouse.upsert(OPEN_GAPS, gaps, ["region_code"])
+            changed = warehouse.accumulate(HOURS_SEEN, arrived, presence.unite_spans, change_id)
+        warehouse.upsert(OPEN_GAPS, presence.open_gaps(changed))
 
     return maintain(cleaning.select_series(raw), warehouse, OPEN_GAPS, update)

@@ -6,6 +6,8 @@ from datetime import datetime, timedelta
 from loadlens.sources.inputs import INPUT_SCHEMAS
 
 START = datetime(2024, 1, 1)
+# JSON numbers that a float would spell differently.
+NUMBERS = ["1.50", "12345678.90", "1e999", "0.12345678901234567890123", "-2E+3"]
 
 
 def hour(number, start=START):

@@ -14,7 +14,7 @@ def run(*words):
 
 
 def test_download_refresh_reconcile_and_merge(spark, tmp_path, monkeypatch, capsys):
-    body = page_body(2, [record("A", "2023-01-05T00", "100"), record("A", "2024-01-05T00", "125")])
+    body = page_body(2, [record("A", "2023-01-05T00", "100"), record("A", "2024-01-05T00", "125", note="late")])
     fake = FakeSource(tmp_path, {("A", 0): [(404, None), (200, body)]})
     monkeypatch.setattr(cli, "_connection", lambda _args: fake.connection())
     landing = ["--landing", tmp_path / "landing"]
@@ -26,7 +26,10 @@ def test_download_refresh_reconcile_and_merge(spark, tmp_path, monkeypatch, caps
     run(*download, "--resume")
     assert [query["start"] for query in fake.queries()] == ["2022-02-01T00"] * 2
 
-    run("refresh", *landing, *stored)
+    run("check", *landing, "--output", tmp_path / "upload")
+    assert values(spark.read.parquet(str(tmp_path / "upload")), "status") == ["not_data", "ok"]
+    run("refresh", *landing, *stored, "--adopt-new-fields")
+    assert values(spark.table("from_cli.raw"), "note") == [None, "late"]
     assert "|25.0" in capsys.readouterr().out
     run("reconcile", *landing, *stored, "--output", tmp_path / "checked")
     assert values(spark.read.parquet(str(tmp_path / "checked")), "counts_match") == [True]
@@ -37,6 +40,12 @@ def test_download_refresh_reconcile_and_merge(spark, tmp_path, monkeypatch, caps
     run("rebuild", *stored, "--spike-factor", 4)
     assert values(spark.table("from_cli.growth"), "yoy_growth_pct") == [50]
 
+    run("withdraw", "demand_A.json", *stored)
+    assert values(spark.table("from_cli.growth"), "yoy_growth_pct") == [25]
+    run("compact", *stored[:4])
+    assert values(spark.table("from_cli.hourly"), "demand_mwh") == [100, 125]
+    assert f"{tmp_path}/tables/hourly-" in capsys.readouterr().out
+
 
 def test_streams_chain_from_landing_files_to_coverage(spark, tmp_path):
     write_lines(tmp_path / "landing/demand_A.json", [record("A", 0), record("A", 3)])

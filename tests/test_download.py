@@ -13,7 +13,7 @@ from loadlens.sources.live import LiveSource
 from loadlens.sources.paging import ScanOptions
 from loadlens.sources.recorded import RecordedSource
 from tests.fake_source import ACCESS_KEY, FakeSource
-from tests.rows import page_body, period, record, response_rows, table, values
+from tests.rows import NUMBERS, page_body, period, record, response_rows, table, values
 
 
 def pages_of(code, records, total=None):
@@ -69,6 +69,7 @@ def test_series_end_at_the_total_or_at_an_empty_page(spark, tmp_path, warehouse,
         ([(429, None)] * 5, [5, 10, 20, 40], 0),
         ([(403, None)], [], 0),
         ([(200, '{"response": {"total": 2')], [], 0),
+        ([(200, page_body(0, []) + '],"x":[1')], [], 0),
         ([(200, page_body(True, []))], [], 0),
     ],
 )
@@ -139,6 +140,50 @@ def test_resuming_asks_only_for_the_rest_even_after_a_crash(spark, tmp_path, mon
     assert json.loads((folder / "download_1/manifest.json").read_text())["total_rows"] == 7
 
 
+def test_a_killed_first_download_is_resumed_without_asking_twice(spark, tmp_path):
+    script, folder = pages_of("A", 4) | pages_of("B", 4) | pages_of("C", 4), tmp_path / "landing"
+    fake, options = FakeSource(tmp_path, script), ScanOptions(["A", "B", "C"], start=period(0))
+    send, sent = fake.connection().transport, []
+
+    def die_in_the_second_series(url):
+        if len(sent) == 3:
+            raise InterruptedError
+        sent.append(url)
+        return send(url)
+
+    with pytest.raises(Exception, match="InterruptedError"):
+        download.download(LiveSource(spark, fake.connection(transport=die_in_the_second_series), options, 1), str(folder))
+    assert len(fake.requests()) == 3
+    source = LiveSource(spark, fake.connection(), options, 1)
+    assert values(download.resume(source, str(folder)), "status", "rows_fetched") == [("complete", 4)] * 3
+    assert len(fake.requests()) == len(set(fake.requests())) == 6
+    assert landed(folder, "download_1/demand_B.json") == [record("B", n) for n in range(4)]
+
+    download.download(source, str(folder))
+    assert len(fake.requests()) == 12
+
+
+@pytest.mark.parametrize("recorded", [True, False], ids=["recorded", "live"])
+def test_numbers_land_as_they_were_sent(spark, tmp_path, recorded):
+    records = [f'{{"value":{number},"note":"1.0 \\" 2.0","more":[7,{number}]}}' for number in NUMBERS]
+    body = f'{{"response": {{"total": 2, "data": [{", ".join(records)}, 0.50]}}}}'
+    if recorded:
+        source = recorded_source(spark, [(1, "A", 0, 2, 200, body)])
+    else:
+        source = live_source(spark, FakeSource(tmp_path, {("A", 0): [(200, body)]}), ["A"])
+    assert values(paging.paged_scan(source), "record_no", "value") == list(enumerate([*NUMBERS, None]))
+    download.download(source, str(tmp_path / "landing"))
+    lines = (tmp_path / "landing/download_1/demand_A.json").read_text().replace(" ", "").splitlines()
+    assert lines == [*(text.replace(" ", "") for text in records), "0.50"]
+
+
+def test_a_recorded_page_that_is_not_json_fails_its_series(spark):
+    page = '{"response": {"total": 1, "data": [{"value": 1.5, %s}]}}'
+    bodies = [page % '"x": 1' + '],"x":[1', page % '"x": 01', page % "1: 2", page % '"x": 1.', page % '"x": 1']
+    source = recorded_source(spark, [(1, str(n), 0, 2, 200, body) for n, body in enumerate(bodies)])
+    assert values(paging.paged_scan(source), "respondent") == ["4"]
+
+
 def test_rerun_replaces_files_and_withdraws_an_outdated_manifest(spark, tmp_path):
     full = (0, 2, 200, page_body(1, [record("A", 0)]))
     download.download(recorded_source(spark, [(number, "A", *full) for number in (1, 2, 3)]), str(tmp_path))

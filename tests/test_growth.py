@@ -84,9 +84,11 @@ def test_a_later_load_does_not_change_what_was_known(spark):
     assert values(known, "as_of", "yoy_growth_pct") == [(dates[1], 10.0), (dates[2], 10.0), (dates[3], 50.0)]
 
 
-@pytest.mark.parametrize("rows_per_task", [10_000, 40])
+@pytest.mark.parametrize("bands", [1, 10])
 @pytest.mark.parametrize("by", [["group"], []])
-def test_ranking_in_bands_equals_counting_greater_values(spark, rows_per_task, by):
+def test_ranking_in_bands_equals_counting_greater_values(spark, bands, by):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", bands)
     chance = random.Random(1)
     rows = [
         (n, chance.choice(["x", None]), chance.choice([None, 1.0, round(chance.gauss(1, 0.5), 2)]))
@@ -98,10 +100,10 @@ def test_ranking_in_bands_equals_counting_greater_values(spark, rows_per_task, b
         return 1 + sum(value is None or other > value for other in rivals)
 
     table = spark.createDataFrame(rows, "id int, group string, value double")
-    ranked = rank_descending(table, F.col("value"), "place", by, rows_per_task)
+    ranked = rank_descending(table, F.col("value"), "place", by)
     assert values(ranked) == [(*row, rank(*row[1:])) for row in rows]
 
 
 def test_ranking_in_bands_without_any_value(spark):
-    ranked = rank_descending(spark.range(9), F.lit(None), "place", rows_per_task=2)
+    ranked = rank_descending(spark.range(9), F.lit(None), "place")
     assert values(ranked, "place") == [1] * 9

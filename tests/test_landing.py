@@ -3,15 +3,15 @@
 import json
 from datetime import UTC, datetime
 
-import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
 from loadlens.operators import load_audit
 from loadlens.plans import loading
-from loadlens.sources import landing, text_files
+from loadlens.sources import landing, manifests, text_files
 from tests.compare import assert_same
-from tests.rows import record, values, write_lines
+from tests.rows import NUMBERS, record, values, write_lines
 
 
 def parse(spark, lines, schema=landing.RECORD_SCHEMA):
@@ -46,6 +46,12 @@ def test_values_keep_their_json_text(spark):
     assert [(row.value, row.type) for row in rows] == [(text, ' é: 1.0"') for text in texts]
 
 
+def test_rescued_values_stay_as_written(spark):
+    texts = [*NUMBERS, r'["\u00e9\/🙂\\",{"\"":-0}]']
+    rows = parse(spark, [f'{{ "value" : {text} ,\t"\\u0078":{text}}}' for text in texts])
+    assert [(row.value, row.rescued_data) for row in rows] == [(text, f'{{"x":{text}}}') for text in texts]
+
+
 def test_the_last_of_repeated_names_counts(spark):
     (row,) = parse(spark, ['{"value": "1", "z": 1, "value": 2.50, "z": null, "Z": {"k": 1, "k": 2}, "é": []}'])
     assert (row.value, row.rescued_fields) == ("2.50", "Z,z,é")
@@ -56,18 +62,26 @@ def test_a_repeated_nested_name_is_rescued_also_where_variants_refuse_it(spark):
     strict = spark.newSession()
     strict.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
     (row,) = parse(strict, ['{"extra": {"k": 1, "k": 2}, "value": "1"}'])
-    assert (row.value, json.loads(row.rescued_data)) == ("1", {"extra": '{"k":1,"k":2}'})
+    assert (row.value, row.rescued_data) == ("1", '{"extra":{"k":1,"k":2}}')
 
 
 def test_only_a_whole_json_object_is_a_record(spark):
     lines = ['{"value": "1"}' + tail for tail in (" x", "}", "]", ",", ', {"value": "2"}', '{"value": "2"}')]
     lines += ['[{"value": "1"}]', "{'value': '1'}", '{"value": NaN}', '{"value": 01}', '{"value": [1', "null"]
+    lines += ['{"value":"2"}],"x":[1', '{"value":"1"}],"closed":true} junk', '{"value":"1"},{"_seal":"0"}] junk']
     rows = parse(spark, lines)
     assert [(row.value, json.loads(row.rescued_data)) for row in rows] == [
         (None, {"_corrupt_record": line}) for line in lines
     ]
 
 
+def test_a_manifest_with_a_tail_is_unreadable(spark):
+    body = '{"regions": {"A": {"rows": 1}}}'
+    bodies = spark.createDataFrame([("whole", body), ("tail", body + '],"x":[1')], "folder string, body string")
+    assert values(manifests.unreadable_manifests(bodies), "folder") == ["tail"]
+    assert values(manifests.manifest_entries(bodies), "folder") == ["whole"]
+
+
 def test_a_value_of_the_wrong_type_is_rescued(spark):
     rows = parse(spark, ['{"value": "12"}', '{"value": "n/a"}', "{}"], StructType().add("value", "double"))
     assert [(row.value, row.rescued_data) for row in rows] == [(12, None), (None, '{"value":"n/a"}'), (None, None)]
@@ -92,10 +106,19 @@ def test_any_path_survives_a_round_trip_and_stays_inside_the_folder(spark, tmp_p
     rows = [(path, n, f"{path} {n}") for path in paths for n in range(1, 6)]
     folder = tmp_path / "land ing"
     lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
-    assert landing.restore_files(lines, str(folder), lines_per_piece=3) == 2 * len(paths)
+    assert landing.restore_files(lines, str(folder), lines_per_piece=3) == len(paths)
     assert values(text_files.read_lines(spark, str(folder)), "file_path", "line") == values(lines.drop("line_no"))
     assert list(tmp_path.iterdir()) == [folder]
-    assert (folder / "a/plain.json").read_text() == "a/plain.json 1\na/plain.json 2\n"
+    assert (folder / "a/plain.json").read_text() == "".join(f"a/plain.json {n}\n" for n in range(1, 6))
+    assert values(text_files.list_files(spark, str(folder)), "file_path") == sorted(paths)
+
+
+def test_a_long_file_is_one_file_and_a_rewrite_replaces_all_of_it(spark, tmp_path):
+    for length in (100_005, 3):
+        lines = spark.range(length).selectExpr("'demand_A.json' AS file_path", "id AS line_no", "string(id) AS line")
+        assert landing.restore_files(lines.repartition(4), str(tmp_path)) == 1
+        assert [file.read_text().split() for file in tmp_path.iterdir()] == [list(map(str, range(length)))]
+        assert values(text_files.list_files(spark, str(tmp_path)), "file_path") == ["demand_A.json"]
 
 
 def test_a_folder_can_lie_on_another_hadoop_file_system(spark, tmp_path):
@@ -107,16 +130,18 @@ def test_a_folder_can_lie_on_another_hadoop_file_system(spark, tmp_path):
 
 
 def test_a_task_that_dies_shows_no_half_file_and_its_retry_repeats_nothing(spark, tmp_path):
-    batch = pd.DataFrame({"file_path": ["a", "b", "b"], "piece": 0, "line": ["a1", "b1", "b2"]})
+    (tmp_path / "_stage").mkdir()
+    pieces = pa.record_batch({"file_path": ["a", "b", "b"], "piece": [0, 0, 1], "text": ["a1\n", "b1\n", "b2\n"]})
+    (batch,) = text_files._store_pieces(tmp_path.as_uri(), "_stage", [pieces])
 
     def dying():
         yield batch[:2]
         raise InterruptedError
 
     with pytest.raises(InterruptedError):
-        list(text_files._write_task(tmp_path.as_uri(), dying()))
+        list(text_files._assemble_files(tmp_path.as_uri(), "_stage", dying()))
     assert values(text_files.read_lines(spark, str(tmp_path)), "line") == ["a1"]
-    list(text_files._write_task(tmp_path.as_uri(), [batch]))
+    list(text_files._assemble_files(tmp_path.as_uri(), "_stage", [batch]))
     assert values(text_files.read_lines(spark, str(tmp_path)), "line") == ["a1", "b1", "b2"]
 
 
@@ -124,7 +149,9 @@ def test_files_are_listed_with_their_size(spark, tmp_path):
     write_lines(tmp_path / "1/demand_A.json", ["é", ""])
     write_lines(tmp_path / "1/notes.txt", ["abcd"])
     sizes = [("1/demand_A.json", 4), ("1/notes.txt", 5)]
-    assert values(text_files.list_files(spark, str(tmp_path)), "file_path", "size_bytes") == sizes
+    write_lines(tmp_path / "2/deep/empty", [])
+    listed = values(text_files.list_files(spark, str(tmp_path)), "file_path", "size_bytes")
+    assert listed == [*sizes, ("2/deep/empty", 0)]
     inventory = load_audit.landing_files(text_files.read_lines(spark, str(tmp_path)))
     assert values(inventory, "file_path", "size_bytes") == sizes
     assert values(inventory, "is_data", "data_files_in_folder") == [(False, 1), (True, 1)]

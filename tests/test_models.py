@@ -132,7 +132,6 @@ def test_a_long_run_in_the_wrong_unit_is_a_fault_although_training_saw_none(spar
         (models.hourly_day_ahead_model, "prediction_mwh"),
         (models.fault_classifier, "fault_probability"),
         (models.load_shape_clusters, "distance"),
-        (models.large_load_attribution, "prior_load_mw"),
     ],
 )
 def test_odd_rows_give_finite_answers(spark, odd_dir, query, column):
@@ -140,6 +139,13 @@ def test_odd_rows_give_finite_answers(spark, odd_dir, query, column):
     assert answers and all(0 <= answer < math.inf for answer in answers)
 
 
+def test_every_odd_region_has_an_attribution(spark, odd_dir):
+    rows = values(models.large_load_attribution(spark, odd_dir), "region_code", "prior_load_mw", "evidence")
+    assert [row[0] for row in rows] == sorted({row[0] for row in run_sql(sql_for("clean_hourly"), odd_dir).fetchall()})
+    assert {evidence for _, prior, evidence in rows if prior is None} == {"undetermined"}
+    assert {0 <= prior < math.inf for _, prior, _ in rows if prior is not None} == {True}
+
+
 def test_gap_adjustment_equals_brute_force(spark, odd_dir):
     def means(pairs):
         groups = defaultdict(list)
@@ -169,9 +175,9 @@ def test_anomaly_score_depends_on_the_time_of_day(spark, no_areas):
     series = {"A": loads | {evening_load_at_dawn: 130, unreadable: "NaN"}, "FLAT": dict.fromkeys(range(99), 5)}
     scores = anomalies.contextual_anomaly_scores(cleaning.kept_readings(raw_series(spark, series)), no_areas)
     ranked = values(scores.where("region_code = 'A'"), "anomaly_score", "hour_utc")
-    assert len(ranked) == len(loads) and ranked[0] == (None, hour(unreadable))
+    assert len(ranked) == len(loads) and ranked.pop() == (math.inf, hour(unreadable))
     assert ranked[-1][1] == hour(evening_load_at_dawn) and ranked[-1][0] > 10 * ranked[-2][0]
-    assert fmean(score for score, _ in ranked[1:-1]) == pytest.approx(0.8, abs=0.15)
+    assert fmean(score for score, _ in ranked[:-1]) == pytest.approx(0.8, abs=0.15)
     assert set(values(scores.where("region_code = 'FLAT'"), "anomaly_score")) == {0}
 
 

@@ -2,20 +2,21 @@
 
 import json
 from dataclasses import replace
-from datetime import datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from loadlens.jobs import merge, refresh
+from loadlens.jobs import merge, refresh, widen, withdraw
 from loadlens.plans import refreshes
 from loadlens.plans.catalog import sql_for
 from loadlens.plans.layers import DEFAULTS
 from loadlens.sources.inputs import input_path
-from loadlens.sources.tables import DAILY, HOURLY, MONTHLY, QUARANTINE
+from loadlens.sources.tables import DAILY, HOURLY, MONTHLY, QUARANTINE, RAW, WITHDRAWN
 from loadlens.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same, assert_same_rows, run_sql
-from tests.rows import raw_row, raw_table, values
+from tests.rows import raw_row, raw_table, record, values, write_lines
 
 
 @pytest.fixture(scope="module")
@@ -109,10 +110,68 @@ def test_rebuild_skips_only_what_is_finished_for_the_same_input_and_settings(spa
     hourly_files = warehouse.read(HOURLY).inputFiles()
     assert runs() == [1] * 6
     warehouse.set_state(MONTHLY.name, {"unfinished": True})
-    assert runs() == [1, 1, 1, 3, 3, 3]
+    assert runs() == [1, 1, 1, 3, 3, 1]
     assert warehouse.read(HOURLY).inputFiles() == hourly_files
     assert runs("v2") == [4] * 6
-    assert runs("v2", replace(DEFAULTS, spike_factor=4.0)) == [5] * 6
+    wider = replace(DEFAULTS, spike_factor=4.0)
+    assert runs("v2", wider) == [5] * 6
+    assert runs("v2", replace(wider, run_date=date(2025, 4, 21))) == [5] * 6
+    assert runs("v2", replace(wider, run_date=date(2025, 5, 1))) == [5, 5, 5, 5, 7, 5]
+    assert runs("v2", replace(wider, run_date=date(2025, 5, 1), window_days=30)) == [5, 5, 5, 5, 7, 8]
+
+
+def test_a_failed_strict_run_keeps_the_cleaned_table(spark, warehouse):
+    raw = raw_table(spark, [raw_row("A", 0, 100), raw_row("A", "bad", 5)])
+    refresh.build(warehouse, HOURLY, raw, DEFAULTS)
+    with pytest.raises(Exception, match="malformed period"):
+        refresh.build(warehouse, HOURLY, raw, replace(DEFAULTS, strict=True))
+    assert values(spark.table(warehouse.name(HOURLY)), "demand_mwh") == [100]
+
+
+def test_a_revision_of_one_hour_writes_one_row_per_table(spark, warehouse):
+    hourly = refresh.build(warehouse, HOURLY, raw_table(spark, [raw_row(c, n, 100) for c in "AB" for n in range(99)]), DEFAULTS)
+    for table in (DAILY, MONTHLY):
+        refresh.build(warehouse, table, hourly, DEFAULTS)
+
+    def files(table):
+        return set(Path(warehouse.location.removeprefix("file:")).glob(f"{table.name}*/**/*.parquet"))
+
+    before = {table: files(table) for table in (HOURLY, DAILY, MONTHLY)}
+    merge.merge_readings(warehouse, raw_table(spark, [raw_row("A", 30, 124, load=2)]), "revision", DEFAULTS)
+    merge.restate_rollups(warehouse, DEFAULTS)
+    for table, old in before.items():
+        assert old < files(table) and sum(pq.read_metadata(file).num_rows for file in files(table) - old) == 1
+    assert values(warehouse.read(DAILY), "avg_load_mw") == [100] * 9 + [101]
+
+
+def test_a_withdrawal_equals_a_rebuild_without_the_files_and_can_be_repeated(spark, warehouse):
+    sound = [raw_row("A", 0, 100), raw_row("B", 0, 5)]
+    faulty, merged = [raw_row("A", 0, 7, file="x"), raw_row(None, 900, 7, kind="DF", file="x")], [raw_row("C", 0, 1, file="y")]
+    warehouse.publish(RAW, raw_table(spark, sound + faulty))
+    refresh.rebuild_from_stored(warehouse, DEFAULTS)
+    merge.incremental_refresh(warehouse, raw_table(spark, merged), "late", DEFAULTS)
+
+    files = spark.createDataFrame([("x",), ("y",), ("x",)], "source_file string")
+    assert values(withdraw.withdraw_files(warehouse, files, DEFAULTS), "change_type") == ["deleted", "restored"]
+    versions = [warehouse.version(table) for table in (RAW, HOURLY, WITHDRAWN)]
+    assert withdraw.withdraw_files(warehouse, files, DEFAULTS).isEmpty()
+    assert [warehouse.version(table) for table in (RAW, HOURLY, WITHDRAWN)] == versions
+    assert_same(refresh.stored_raw(warehouse), raw_table(spark, sound))
+    assert_same(warehouse.read(WITHDRAWN).drop("load_id"), raw_table(spark, faulty + merged))
+
+    merge.restate_rollups(warehouse, DEFAULTS)
+    hourly = refresh.derive(HOURLY, raw_table(spark, sound), DEFAULTS)
+    assert_same(warehouse.read(HOURLY), hourly)
+    assert_same(warehouse.read(MONTHLY), refresh.derive(MONTHLY, hourly, DEFAULTS))
+
+
+def test_widening_twice_adds_no_rows_or_columns(spark, warehouse, tmp_path):
+    write_lines(tmp_path / "demand_A.json", [record("A", 1, note="new", Note=2)])
+    warehouse.publish(RAW, raw_table(spark, [raw_row("A", 0, 1, rescued='{"note":1.0}', file="demand_A.json")]))
+    for number in (1, 2):
+        raw = widen.load_and_widen(warehouse, str(tmp_path), datetime(2025, 5, number, tzinfo=UTC))
+        assert raw.columns[-2:] == ["rescued_fields", "note"]
+        assert values(raw, "note", "rescued_data") == [("1.0", None), ("new", '{"Note":2}')]
 
 
 def test_fingerprint_follows_the_files(spark, tmp_path):

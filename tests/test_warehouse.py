@@ -1,18 +1,18 @@
-"""Stored tables: replacement, partition updates, recovery and scratch space."""
+"""Stored tables: replacement, changes by key, recovery and scratch space."""
 
 from pathlib import Path
-from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from loadlens import storage
+from loadlens.sources import warehouse as warehouses
 from loadlens.sources.tables import Partitioning, Table
 from loadlens.sources.warehouse import Warehouse
 from tests.rows import values, write_lines
 
 PLAIN = Table("plain", "It's a test table")
-COUNTS = Table("counts", "Counts by part and key", Partitioning("part"))
+COUNTS = Table("counts", "Counts by part and key", Partitioning("part"), ("key", "part"))
 
 
 def counts(spark, *rows):
@@ -23,8 +23,12 @@ def add_up(rows):
     return rows.groupBy("key", "part").agg(F.sum("n").alias("n"))
 
 
+def local(path):
+    return Path(path.removeprefix("file:"))
+
+
 def files_of(warehouse, table, pattern="**/*.parquet"):
-    return set(Path(warehouse.path(table).removeprefix("file:")).glob(pattern))
+    return set(local(warehouse.path(table)).glob(pattern))
 
 
 def test_publishing_replaces_rows_and_schema_and_sets_the_comment(spark, warehouse):
@@ -42,14 +46,18 @@ def test_tables_are_found_again_without_a_metastore(spark, warehouse):
     warehouse.publish(COUNTS, counts(spark, ("a", 1, "007")))
     reopened = Warehouse(spark, f"{warehouse.namespace}_again", warehouse.location)
     assert values(reopened.read(COUNTS)) == [("a", 1, "007")]
+    warehouse.upsert(COUNTS, counts(spark, ("a", 2, "007")))
+    assert values(reopened.read(COUNTS)) == [("a", 2, "007")]
 
 
-def test_a_failed_write_leaves_no_table_behind(spark, warehouse):
+def test_a_failed_write_leaves_the_old_table_readable_by_name(spark, warehouse):
     warehouse.publish(PLAIN, spark.range(5))
     with pytest.raises(Exception, match="made-up failure"):
         warehouse.publish(PLAIN, spark.range(5).where("id < 4 OR raise_error('made-up failure') IS NULL"))
+    assert values(spark.table(warehouse.name(PLAIN)), "id") == values(warehouse.read(PLAIN), "id") == [0, 1, 2, 3, 4]
+    assert spark.catalog.getTable(warehouse.name(PLAIN)).description == PLAIN.comment
     with pytest.raises(LookupError):
-        warehouse.read(PLAIN)
+        warehouse.read(COUNTS)
 
 
 def test_a_folder_of_someone_else_is_never_overwritten(spark, tmp_path):
@@ -63,33 +71,44 @@ def test_a_folder_of_someone_else_is_never_overwritten(spark, tmp_path):
 def test_replacing_partitions_empties_those_without_rows_and_spares_the_others(spark, warehouse):
     warehouse.publish(COUNTS, counts(spark, ("a", 1, "x"), ("a", 2, "y"), ("a", 3, "z")))
     spared = files_of(warehouse, COUNTS, "part=z/*.parquet")
-    warehouse.replace_partitions(COUNTS, counts(spark, ("b", 9, "x")), ["x", "y"])
+    warehouse.replace_partition(COUNTS, counts(spark, ("b", 9, "x")), "x")
+    warehouse.replace_partition(COUNTS, counts(spark), "y")
     assert values(warehouse.read(COUNTS)) == [("a", 3, "z"), ("b", 9, "x")]
     assert spared and spared <= files_of(warehouse, COUNTS)
 
 
-def test_upsert_replaces_by_key(spark, warehouse):
-    warehouse.upsert(COUNTS, counts(spark, ("a", 1, "x"), ("b", 1, "x")), ["key"])
-    assert warehouse.upsert(COUNTS, counts(spark, ("b", 5, "x"), ("c", 5, "y")), ["key"]) == ["x", "y"]
-    assert values(warehouse.read(COUNTS)) == [("a", 1, "x"), ("b", 5, "x"), ("c", 5, "y")]
+def test_changes_by_key_show_by_name_before_and_after_compaction(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouses, "MAX_CHANGE_SETS", 2)
+    warehouse.publish(COUNTS, counts(spark, ("a", 1, "x"), ("b", 1, "x"), (None, 1, "x"), ("d", 1, "x")))
+    first_folder = warehouse.path(COUNTS)
+    warehouse.upsert(COUNTS, counts(spark, ("b", 2, "x"), (None, 2, "x")))
+    warehouse.upsert(COUNTS, counts(spark, ("b", 3, "x")), removed=counts(spark, ("d", 0, "x")).drop("n"))
+    assert values(warehouse.read(COUNTS)) == [(None, 2, "x"), ("a", 1, "x"), ("b", 3, "x")]
+    warehouse.upsert(COUNTS, counts(spark, ("c", 4, "y"), (None, 4, "x")))
+    assert warehouse.state(COUNTS.name)["changes"] == [3]
+
+    for _ in range(2):
+        assert values(spark.table(warehouse.name(COUNTS))) == [(None, 4, "x"), ("a", 1, "x"), ("b", 3, "x"), ("c", 4, "y")]
+        assert spark.catalog.getTable(warehouse.name(COUNTS)).description == COUNTS.comment
+        warehouse.compact(COUNTS)
+    assert [(t.name, t.tableType) for t in spark.catalog.listTables(warehouse.namespace)] == [("counts", "EXTERNAL")]
+    assert warehouse.unused_folders(COUNTS) == [first_folder, f"{first_folder}-changes"]
 
 
-def test_a_change_counts_once_even_if_it_broke_off_in_the_overwrite(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("crashing", ["set_state", "_define_view"])
+def test_a_change_counts_once_wherever_it_broke_off(spark, warehouse, monkeypatch, crashing):
     warehouse.accumulate(COUNTS, counts(spark, ("a", 1, "x"), ("b", 1, "x")), add_up, "first")
-    write = warehouse._write
 
-    def lose_rows_and_crash(table, rows, mode):
-        write(table, rows.where("key = 'a'"), mode)
+    def crash(*_args):
         raise InterruptedError
 
     change = counts(spark, ("a", 10, "x"), ("a", 5, "y"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(warehouse, "_write", lose_rows_and_crash)
+        patch.setattr(warehouse, crashing, crash)
         warehouse.accumulate(COUNTS, change, add_up, "second")
-    with pytest.raises(LookupError):
-        warehouse.read(COUNTS)
+    assert values(spark.table(warehouse.name(COUNTS))) == [("a", 1, "x"), ("b", 1, "x")]
     for _ in range(2):
-        assert warehouse.accumulate(COUNTS, change, add_up, "second") == ["x", "y"]
+        assert values(warehouse.accumulate(COUNTS, change, add_up, "second")) == [("a", 5, "y"), ("a", 11, "x")]
     assert values(warehouse.read(COUNTS)) == [("a", 5, "y"), ("a", 11, "x"), ("b", 1, "x")]
 
 
@@ -97,16 +116,27 @@ def test_names_that_could_leave_the_warehouse_are_refused(spark, warehouse):
     with pytest.raises(ValueError):
         Warehouse(spark, "a`; DROP")
     with pytest.raises(ValueError):
-        warehouse.replace_partitions(COUNTS, counts(spark), ["x/../.."])
+        warehouse.replace_partition(COUNTS, counts(spark), "x/../..")
+
+
+def test_intermediate_results_go_to_a_folder_of_spark_s_configuration(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
 
+    def lie_below(folder):
+        files = storage.materialize(session.range(3)).inputFiles()
+        return {local(file).is_relative_to(folder) for file in files} == {True}
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir") or ""
-    files = storage.materialize(spark.range(3)).inputFiles()
-    assert files and all(shared in file for file in files)
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert lie_below(tmp_path)
+    session.conf.unset("spark.checkpoint.dir")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert lie_below(local(spark.conf.get("spark.sql.warehouse.dir")))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = Mock(master="yarn", **{"getConf.return_value": {}, "getCheckpointDir.return_value": None})
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.scratch_path(Mock(sparkContext=cluster), "rows")
+def test_scratch_namespaces_are_dropped(spark, monkeypatch):
+    monkeypatch.setattr(warehouses, "_scratch_warehouses", [])
+    scratch = Warehouse.scratch(spark)
+    scratch.publish(PLAIN, spark.range(1))
+    warehouses.drop_scratch_warehouses()
+    assert not spark.catalog.databaseExists(scratch.namespace) and not local(scratch.location).exists()
