@@ -4,6 +4,7 @@ Each language has a Zstandard raw-content dictionary made of its most widespread
 with every dictionary, the smallest result names the language, and the lead over the next one is the confidence.
 """
 
+import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 
@@ -76,9 +77,11 @@ def identify_language(
     """One row per input row: ``row`` (a struct of the ``carry`` columns), ``lang_pred``, ``margin`` and ``rejected``.
 
     ``margin``, from 0 to 1, is the share of bytes that the best dictionary saves over the second best. A text is
-    rejected if that is below ``min_margin``, but still gets its best guess; a tie goes to the language that sorts
-    first. With one dictionary the margin is 1. Null texts, texts without letters and, with no dictionary, all
-    texts are ``und`` and rejected. Only the text decides, so repeated rows agree. No rows give no rows.
+    rejected if that is below ``min_margin``, but still gets its best guess. A tie goes to the dictionary that holds
+    more of its words, then to the language that sorts first. With one dictionary the margin is 1.
+
+    Null texts, texts without letters and, with no dictionary, all texts are ``und`` and rejected. The whole text
+    decides and nothing else does, so repeated rows agree. An empty corpus gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
     rows = docs.select(F.struct(*carry).alias("row"), "text")
@@ -95,9 +98,14 @@ def _classifier(dictionaries: Mapping[str, bytes], level: int) -> Callable[[str
         # Spaces at both ends let even a single word match a whole entry.
         padded = b" %b " % words
         blocks = [padded[start : start + BLOCK_BYTES] for start in range(0, len(padded), BLOCK_BYTES)]
-        sizes = sorted((sum(map(len, map(compress, blocks))), lang) for lang, compress in compressors.items())
-        smallest, lang = sizes[0]
-        return lang, 1 - smallest / sizes[1][0] if len(sizes) > 1 else 1.0
+        sizes = {lang: sum(map(len, map(compress, blocks))) for lang, compress in compressors.items()}
+        smallest, second = sorted([*sizes.values(), math.inf])[:2]
+        best = sorted(lang for lang, size in sizes.items() if size == smallest)
+        if len(best) > 1:
+            # A few words do not compress at all, but a dictionary may still hold them.
+            entries = {b" %b " % word for word in words.split()}
+            best.sort(key=lambda lang: -sum(len(entry) for entry in entries if entry in dictionaries[lang]))
+        return best[0], 1 - smallest / second
 
     return classify
 
