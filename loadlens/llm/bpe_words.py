@@ -16,9 +16,9 @@ _COMPOSE, _LOWER_CASE = {"type": "NFC"}, {"type": "Lowercase"}
 _SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 # Unicode's White_Space characters. No word runs from other text into them.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Amid plain letters or plain signs a word goes on, and normalisation does not look from one side to the other.
-_INSIDE_WORD = "|".join(f"(?<=[{kind}]{{3}})(?=[{kind}]{{2}})" for kind in (r"A-Za-z一-龥", r"!-&(-/:-@_~"))
+_INSIDE_WORD = "|".join(f"(?<=[{kind}]{{3}})(?=[{kind}]{{2}})" for kind in (r"A-Za-z\u4e00-\u9fa5", r"!-&(-/:-@_~"))
 _PAUSE = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])|\\Z|(?P<inside>{_INSIDE_WORD})")
 
 

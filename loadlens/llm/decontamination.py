@@ -71,7 +71,9 @@ def find_leaks(
     same_question = (F.col("words") >= min_words) & (F.col("consistency") >= min_consistency)
     leaks = passages.where(long_enough & ((F.col("changed_slots") == 0) | same_question))
     best = F.max(F.struct("tokens", "start", "changed_slots", "consistency")).alias("best")
-    return leaks.groupBy("doc", F.col("item.id").alias("item_id"), "offset").agg(best).select("doc", "item_id", "best.*")
+    # Both spellings of an item can match the same passage.
+    leaks = leaks.groupBy("doc", F.col("item.id").alias("item_id"), "offset").agg(best)
+    return leaks.select("doc", "item_id", "best.*")
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -146,9 +148,10 @@ def _index(benchmark: DataFrame, window: int, shortest: int, broadcast_bytes: in
     spellings = F.posexplode(F.array(text_or_empty(), F.lower(text_or_empty()))).alias("spelling", "spelled")
     items = benchmark.select("item_id", F.xxhash64("text").alias("text_hash"), spellings).distinct()
     windows = _windows(items.withColumnRenamed("spelled", "text"), range(min(shortest, window), window + 1))
+    item = F.struct(F.col("item_id").alias("id"), "text_hash", "spelling", F.col("length").alias("tokens"))
     index = materialize(
         windows.where(F.col("width") == F.least("length", F.lit(window))).select(
-            F.struct(F.col("item_id").alias("id"), "text_hash", "spelling", F.col("length").alias("tokens")).alias("item"),
+            item.alias("item"),
             "hash",
             F.col("start").alias("item_start"),
             F.col("template").alias("item_template"),

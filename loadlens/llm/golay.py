@@ -33,7 +33,8 @@ def index_corrections() -> list[list[int]]:
     errors = {syndrome(sum(bits)): sum(bits) for weight in range(4) for bits in combinations(flips, weight)}
     steps = [(flip, syndrome(flip)) for flip in (0, *flips)]
     return [
-        sorted({(flip ^ errors[own ^ change]) >> CHECK_BITS for flip, change in steps}) for own in range(1 << CHECK_BITS)
+        sorted({(flip ^ errors[own ^ change]) >> CHECK_BITS for flip, change in steps})
+        for own in range(1 << CHECK_BITS)
     ]
 
 

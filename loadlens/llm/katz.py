@@ -125,7 +125,8 @@ def _with_discount(counts: DataFrame, order: int, max_discounted: int) -> DataFr
 
 def _word_estimates(counts: DataFrame, path: str, order: int, max_discounted: int) -> tuple[KatzModel, DataFrame]:
     words = _with_discount(counts, 1, max_discounted)
-    tokens, distinct, spare = (value or 0 for value in words.agg(F.sum("count"), F.count("*"), F.sum("given_up")).first())
+    sums = words.agg(F.sum("count"), F.count("*"), F.sum("given_up")).first()
+    tokens, distinct, spare = (value or 0 for value in sums)
     total = tokens if spare else tokens + 1
     estimates = words.select("w0", "count", _log_prob(F.lit(total)), F.lit(0.0).alias("context_backoff"))
     model = KatzModel(path, order, tokens, distinct, math.log10((spare or 1) / total))
@@ -167,7 +168,8 @@ def _choose_lexicon(texts: DataFrame, size: int, at_most: int, scratch: str, pat
     """Store the words of a sample, from the lowest power-of-two count on that leaves ``at_most`` of them."""
     sample = texts.sample(min(1.0, LEXICON_SAMPLE_BYTES / size), seed=0)
     no_lexicon = texts.sparkSession.sparkContext.broadcast(((), ()))
-    counts = _store(count_ngrams(sample, no_lexicon, 1, 1, 1 + min(size, LEXICON_SAMPLE_BYTES) // BUCKET_BYTES), scratch)
+    buckets = 1 + min(size, LEXICON_SAMPLE_BYTES) // BUCKET_BYTES
+    counts = _store(count_ngrams(sample, no_lexicon, order=1, min_count=1, buckets=buckets), scratch)
     magnitude = F.length(F.bin("count"))
     classes = counts.where(F.col("kinds").isNotNull()).groupBy(magnitude).agg(F.sum("kinds")).collect()
     too_low = [low for low, _ in classes if sum(kinds for size, kinds in classes if size >= low) > at_most]

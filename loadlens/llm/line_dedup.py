@@ -51,7 +51,7 @@ def winnow(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """One row per line that is the minimum of some window: ``doc``, ``position`` and ``fingerprint``.
 
     ``before`` and ``after`` hold its neighbours' hashes, and ``onward`` the line numbers from it on. ``reaches``
-    says, for each window that chose it, how many neighbours that covers ``back`` and ``forward``, and its ``first`` line.
+    gives each window that chose it: how many neighbours it covers ``back`` and ``forward``, and its ``first`` line.
     """
     hashes, numbers = F.col("hashes"), F.col("numbers")
     rows = docs.select(document_key(), _hashed_lines(text_or_empty()).alias("lines"))
@@ -87,7 +87,8 @@ def _hashed_lines(text: Column) -> Column:
 
     def describe(line: Column, number: Column) -> Column:
         words = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
-        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words")))
+        facts = F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words"))
+        return F.when(line != "", facts)
 
     spaced = F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     return F.array_compact(F.transform(F.transform(F.split(spaced, "\n"), tidy), describe))
@@ -128,7 +129,8 @@ def _extended_matches(fingerprints: DataFrame, min_lines: int) -> DataFrame:
     extension = F.xxhash64(F.slice(F.reverse("before"), 1, back), back, F.slice("after", 1, forward))
     furthest = F.least(F.size("after"), _longest(min_lines) - 1 - back)
     runs = shared.select("*", F.inline("reaches")).withColumn("forward", F.explode(F.sequence(forward, furthest)))
-    return runs.select("doc", "fingerprint", extension.alias("extension"), "first", F.col("onward")[forward].alias("last"))
+    last = F.col("onward")[forward].alias("last")
+    return runs.select("doc", "fingerprint", extension.alias("extension"), "first", last)
 
 
 def _later_repeats(extended: DataFrame) -> DataFrame:

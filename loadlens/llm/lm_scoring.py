@@ -81,9 +81,11 @@ def score(
 
     tokens = dealt(texts.mapInArrow(*route))
     tokens = tokens.select("shard", F.pmod(F.hash("doc"), "copies").alias("copy"), "doc", "records")
-    packs = [table.mapInArrow(partial(_route_entries, shards), "shard long, order long, records binary") for table in tables]
+    route_entries = partial(_route_entries, shards), "shard long, order long, records binary"
+    packs = [table.mapInArrow(*route_entries) for table in tables]
     entries = dealt(reduce(DataFrame.union, packs))
-    entries = entries.select("shard", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), "order", "records")
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+    entries = entries.select("shard", every_copy, "order", "records")
 
     order, unknown = model.order, model.unknown_log_prob
     sums = tokens.groupBy("shard", "copy").cogroup(entries.groupBy("shard", "copy")).applyInArrow(

@@ -189,7 +189,9 @@ def _bucketed(grams: Sequence[np.ndarray], counts: np.ndarray, buckets: int) ->
     return pa.record_batch([np.full(len(bucket), len(grams)), bucket, packs], ["order", "bucket", "records"])
 
 
-def pack_by_shard(grams: Sequence[np.ndarray], values: Sequence[np.ndarray], shards: int) -> tuple[np.ndarray, pa.Array]:
+def pack_by_shard(
+    grams: Sequence[np.ndarray], values: Sequence[np.ndarray], shards: int
+) -> tuple[np.ndarray, pa.Array]:
     """The shards that ``grams`` belong to, and for each its n-grams packed with their ``values``."""
     shard = shard_of(grams, shards)
     ranking = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")

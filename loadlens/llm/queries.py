@@ -52,7 +52,8 @@ def _held_out(folds: int, doc_id: str = "doc_id") -> Column:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that occur earlier in the corpus, and which lines went."""
     cleaned = line_dedup.remove_repeated_runs(read_documents(spark, data_dir).select("doc_id", "text"))
-    return cleaned.select("row.doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines")
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return cleaned.select("row.doc_id", "text", n_removed, "removed_lines")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

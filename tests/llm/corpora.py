@@ -60,6 +60,6 @@ ODD_ROWS = [
     (903, "one row, twice"),
     (904, "one id"),
     (904, "with two texts"),
-    (-905, "ÉCOLE İstanbul ΟΔΟΣ\xa0é 漢字 🙂\x00\x1c\x85 end"),
+    (-905, "ÉCOLE İstanbul ΟΔΟΣ\xa0e\u0301\u2003 漢字 🙂\x00\x1c\x85 end"),
     (2**62, "x" * 50_000 + " " + prose(1, 20_000)),
 ]

@@ -22,7 +22,7 @@ from tests.llm.corpora import ODD_ROWS, corpus, in_order, rows_of
 
 BYTES = range(256)
 LOSSLESS_TOKENIZER = "byte_bpe_50k.json"
-PIECES = [*"a B ß Σ İ 漢 🙂 7 ! ' - ́ \xa0 \x1c \x85 \n \t".split(" "), " ", "  ", "'ll", "'S", "there", "!!!!", "<|endoftext|>"]
+PIECES = [*"aBßΣİ漢🙂7!'- \u0301\u2003\xa0\x1c\x85\n\t", "  ", "'ll", "'S", "there", "!!!!", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[BPE_TOKENIZER, LOSSLESS_TOKENIZER])
@@ -100,7 +100,7 @@ def test_a_chain_of_merges_sets_the_lookahead():
 def test_the_decoder_holds_back_unfinished_characters():
     decoder = ByteDecoder({0: b"a\xf0\x9f", 1: b"\x99", 2: b"\x82 "}, separator=" ")
     assert [decoder.feed(np.array([token])) for token in (0, 1, 99, 2, 0)] == ["a", "", "", "🙂", " a"]
-    assert (decoder.finish(), decoder.finish()) == ("�", "")
+    assert (decoder.finish(), decoder.finish()) == ("\ufffd", "")
 
 
 def test_odd_rows_get_the_library_s_result(spark):

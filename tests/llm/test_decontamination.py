@@ -67,7 +67,9 @@ def test_the_sample_s_leaks_are_those_of_a_plain_search(spark, sample_dir):
     def plain(table, key):
         return {row[key]: " ".join(re.findall(r"\w+", row.text.casefold())) for row in table.collect()}
 
-    docs, benchmark = plain(read_documents(spark, sample_dir), "doc_id"), plain(read_benchmark(spark, sample_dir), "item_id")
-    expected = {(doc_id, item_id) for doc_id, text in docs.items() for item_id, item in benchmark.items() if item in text}
-    found = {(row.doc_id, leak.item_id) for row in queries.benchmark_leaks(spark, sample_dir).collect() for leak in row.leaks}
+    docs = plain(read_documents(spark, sample_dir), "doc_id")
+    benchmark = plain(read_benchmark(spark, sample_dir), "item_id")
+    expected = {(doc, item) for doc in docs for item in benchmark if benchmark[item] in docs[doc]}
+    marked = queries.benchmark_leaks(spark, sample_dir).collect()
+    found = {(row.doc_id, leak.item_id) for row in marked for leak in row.leaks}
     assert found == expected != set()

@@ -57,13 +57,15 @@ def assert_textbook_scores(spark, model, min_count, **options):
     unigrams = {gram[0]: count for gram, count in counts.items() if len(gram) == 1}
     assert (model.tokens, model.words) == (sum(unigrams.values()), len(unigrams))
 
-    rows = [*ODD_ROWS, *enumerate([*TRAINING[-40:], "always the other", *(prose(500 + n, 60, 1_500) for n in range(200))])]
+    unseen = ["always the other", *(prose(500 + n, 60, 1_500) for n in range(200))]
+    rows = [*ODD_ROWS, *enumerate(TRAINING[-40:] + unseen)]
     expected = []
     for doc_id, text in rows:
         grams = ngrams_of(text, model.order)
         seen = [unigrams.get(gram[-1], 0) for gram in grams]
         base = sum(math.log10((count + 1) / (model.tokens + model.words + 1)) for count in seen)
-        expected.append((doc_id, len(grams), sum(map(bool, seen)), base, sum(math.log10(probability(g)) for g in grams)))
+        score = sum(math.log10(probability(gram)) for gram in grams)
+        expected.append((doc_id, len(grams), sum(map(bool, seen)), base, score))
     scores = rows_of(lm_scoring.score(corpus(spark, rows, clashing=True), model, **options))
     assert [row[:3] for row in scores] == [row[:3] for row in in_order(expected)]
     assert [row[3:] for row in scores] == [pytest.approx(row[3:], rel=1e-8) for row in in_order(expected)]

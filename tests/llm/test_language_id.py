@@ -36,7 +36,7 @@ def test_a_narrow_margin_is_rejected_but_still_guessed(spark, dictionaries):
 
 
 def test_only_texts_without_letters_are_undetermined(spark, dictionaries):
-    docs = corpus(spark, [*ODD_ROWS, (1, "12 + 30 = 42 ́")], clashing=True)
+    docs = corpus(spark, [*ODD_ROWS, (1, "12 + 30 = 42 \u0301")], clashing=True)
     result = identify_language(docs, dictionaries)
     assert rows_of(result, "row.*") == rows_of(docs)
     for row, lang, margin, rejected in result.collect():

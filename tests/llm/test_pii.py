@@ -26,7 +26,8 @@ def is_valid(kind, value):
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     if kind == "card":
-        return 16 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return 16 <= len(digits) <= 19 and luhn % 10 == 0
     return kind == "email" or 8 <= len(digits) <= 15
 
 
@@ -49,7 +50,7 @@ def test_certain_spans_are_those_of_the_plain_patterns(spark, tmp_path):
         expected = base_spans(texts[row.doc_id])
         assert [span for span in row.spans.split(",") if span in expected] == expected, texts[row.doc_id]
         assert row.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in PATTERNS] == [sum(s.startswith(kind) for s in expected) for kind in PATTERNS]
+        assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected) for kind in PATTERNS)
 
 
 def redactions(docs):
@@ -64,7 +65,7 @@ def test_votes_add_spans_and_leave_look_alikes(spark):
         "SSN: 078-05-1120, IBAN GB82 WEST 1234 5698 7654 32": "SSN: [SSN], IBAN [IBAN]",
         'token = "0123456789abcdef0123456789abcdef"': 'token = "[SECRET]"',
         "mistyped 4111 1111 1111 1112 and short 378282246310005": "mistyped [CARD] and short [CARD]",
-        "﻿overlap 1.2.3.4@example.org﻿ end": "﻿overlap [IP]﻿ end",
+        "\ufeffoverlap 1.2.3.4@example.org\ufeff end": "\ufeffoverlap [IP]\ufeff end",
     }
     harmless = [
         "Licensed under the General Public License in New York on 2021-03-04",

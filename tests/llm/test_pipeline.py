@@ -22,7 +22,10 @@ PLANTED = [
     (None, prose(108, 30), "aa"),
     (None, prose(108, 30), "aa"),
 ]
-CLEAN = [*((n, prose(n, 80), "aa") for n in range(10)), *((n, prose(n, 80, syllables=OTHER_LANGUAGE), "bb") for n in range(10, 20))]
+CLEAN = [
+    *((n, prose(n, 80), "aa") for n in range(10)),
+    *((n, prose(n, 80, syllables=OTHER_LANGUAGE), "bb") for n in range(10, 20)),
+]
 
 
 def write_tables(spark, folder, rows):
@@ -65,7 +68,10 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
         ),
         (queries.near_copies, "fingerprint string, component_id bigint"),
         (queries.document_token_counts, "n_bytes bigint, n_tokens bigint"),
-        (queries.shard_assignments, "size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int"),
+        (
+            queries.shard_assignments,
+            "size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int",
+        ),
         (queries.token_digests, "n_tokens bigint, ids_sha256 string, decoded_sha256 string"),
     ],
     ids=lambda value: getattr(value, "__name__", "columns"),

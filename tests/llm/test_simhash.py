@@ -63,7 +63,7 @@ def test_groups_are_the_components_of_all_close_pairs(spark):
                 groups[member] = merged
     assert any(distance(prints[member], own) > 2 for own, group in zip(prints, groups) for member in group)
 
-    least = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
+    least = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
     expected = in_order(zip((doc_id for doc_id, _ in rows), prints, least))
     assert rows_of(near_duplicate_groups(corpus(spark, rows, clashing=True))) == expected
 

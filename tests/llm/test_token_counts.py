@@ -33,7 +33,8 @@ def test_a_tie_goes_to_the_longer_last_piece_and_not_to_fewer_pieces():
 
 def test_whole_texts_have_the_library_s_counts(spark, data_root):
     path = queries.tokenizer_file(queries.PIECE_VOCABULARY)
-    vocabulary, normalize = UnigramVocabulary.from_sentencepiece(path), SentencePieceProcessor(model_file=path).normalize
+    vocabulary = UnigramVocabulary.from_sentencepiece(path)
+    normalize = SentencePieceProcessor(model_file=path).normalize
     model = library_model(vocabulary.scores, vocabulary.byte_fallback)
     rows = [*ODD_ROWS, (1, "  a   b \n c "), *rows_of(read_documents(spark, f"{data_root}/sf0.001"), "doc_id", "text")]
     expected = [(n, len((text or "").encode()), len(model.tokenize(normalize(text or "")))) for n, text in rows]
