@@ -36,5 +36,6 @@ def report_unreadable(bodies: DataFrame, warehouse: Warehouse) -> None:
 def restore_empty_files(spark: SparkSession, folder: str) -> None:
     """Create the absent files that the manifests say are empty, which an archive of lines cannot hold."""
     expected = manifests.expected_files(manifests.manifest_entries(manifests.read_manifests(spark, folder)))
-    absent = expected.where(F.col("rows_fetched") == 0).join(text_files.list_files(spark, folder), "file_path", "left_anti")
+    empty = expected.where(F.col("rows_fetched") == 0)
+    absent = empty.join(text_files.list_files(spark, folder), "file_path", "left_anti")
     text_files.write_files(absent.withColumns({"piece": F.lit(0), "lines": F.array().cast("array<string>")}), folder)

@@ -133,7 +133,8 @@ def growth_lineage(hourly: DataFrame, run_date: date) -> DataFrame:
         F.min("hour_utc").alias("first_hour_utc"),
         F.max("hour_utc").alias("last_hour_utc"),
     )
-    periods = F.array(F.when(_during(LAST), "last").when(_during(PRIOR), "prior"), F.when(F.col("in_first_12"), "first"))
+    recent = F.when(_during(LAST), "last").when(_during(PRIOR), "prior")
+    periods = F.array(recent, F.when(F.col("in_first_12"), "first"))
     period = Window.partitionBy(*BY_NAME, "growth_period")
     all_hours, all_energy = F.sum(hours).over(period), F.sum(energy).over(period)
     return (

@@ -24,7 +24,8 @@ def hours_seen(deliveries: DataFrame) -> DataFrame:
     # A whole day is one span; only the few others are taken apart into single hours.
     present = F.filter(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)), lambda hour: F.getbit("mask", hour) == 1)
     spans = F.when(F.col("mask") == _WHOLE_DAY, F.array(span(0, HOURS_PER_DAY - 1)))
-    return days.select("region_code", spans.otherwise(F.transform(present, lambda hour: span(hour, hour))).alias("spans"))
+    spans = spans.otherwise(F.transform(present, lambda hour: span(hour, hour)))
+    return days.select("region_code", spans.alias("spans"))
 
 
 def unite_spans(seen: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def new_fields(raw: DataFrame) -> list[str]:
     Columns are told apart without regard to case. So a name stays rescued if it is empty or resembles a known
     field or column, and of new names that resemble each other only the greatest is taken.
     """
-    rescued = raw.dropna(subset="rescued_data").select(F.explode(F.map_keys(json_text.object_fields(F.col("rescued_data")))))
+    fields = json_text.object_fields(F.col("rescued_data"))
+    rescued = raw.dropna(subset="rescued_data").select(F.explode(F.map_keys(fields)))
     names = sorted(row[0] for row in rescued.distinct().limit(MAX_FIELD_NAMES + 1).collect())
     if len(names) > MAX_FIELD_NAMES:
         raise ValueError(f"the rescued data holds more than {MAX_FIELD_NAMES} different names")
@@ -48,7 +49,8 @@ def adopt_fields(raw: DataFrame) -> DataFrame:
         return (F.coalesce(F.col("row")[name], found) if name in known else found).alias(name)
 
     is_object = F.when(rescued.isNotNull(), json_text.object_fields(rescued).isNotNull())
-    parsed = raw.select(F.struct("*").alias("row"), rescued, F.when(is_object, json_text.members(rescued)).alias("members"))
+    written = F.when(is_object, json_text.members(rescued)).alias("members")
+    parsed = raw.select(F.struct("*").alias("row"), rescued, written)
     return parsed.withColumn("rest", F.map_filter(members, lambda name, _: ~name.isin(names))).select(
         *[f"row.{name}" for name in RAW_COLUMNS if name != "rescued_data"],
         F.when(unreadable, rescued).when(F.size(rest) > 0, json_text.object_text(rest)).alias("rescued_data"),
@@ -63,6 +65,7 @@ def adopted_values(raw: DataFrame, identity: Sequence[str] = ("source_file", "re
     """One row per raw row and adopted column that is not null in it, or a single one of nulls if there is none."""
     names = adopted_columns(raw)
     values = F.array(*[F.col("row")[name] for name in names]).cast("array<string>")
-    filled = F.map_filter(F.map_from_arrays(F.lit(names).cast("array<string>"), values), lambda _, value: value.isNotNull())
+    by_name = F.map_from_arrays(F.lit(names).cast("array<string>"), values)
+    filled = F.map_filter(by_name, lambda _, value: value.isNotNull())
     rows = raw.select(*identity, "rescued_fields", F.struct("*").alias("row"))
     return rows.select(*identity, F.explode_outer(filled).alias("column_name", "column_value"), "rescued_fields")

@@ -10,7 +10,10 @@ SELECT
     max(demand_mwh) FILTER (verdict IS DISTINCT FROM 'fault') AS reviewed_peak_load_mw
 FROM (SELECT *, quality_flag = 'ok' AS ok FROM clean_hourly)
 LEFT JOIN (
-    SELECT region_code, make_timestamp(epoch_us(hour_utc)) AS hour_utc, last(verdict ORDER BY reviewed_at, review_id) AS verdict
+    SELECT
+        region_code,
+        make_timestamp(epoch_us(hour_utc)) AS hour_utc,
+        last(verdict ORDER BY reviewed_at, review_id) AS verdict
     FROM flag_reviews
     WHERE verdict IN ('fault', 'real')
     GROUP BY ALL

@@ -151,7 +151,8 @@ def _fetch_task(
             for offset in islice(count(first_offset, connection.page_length), options.max_pages):
                 request = region, options.kind, start, offset
                 fetch = partial(_fetch_page, connection, connection.url(*request), offset)
-                page = journal.page((connection.endpoint, connection.page_length, *request), fetch) if journal else fetch()
+                identity = connection.endpoint, connection.page_length, *request
+                page = journal.page(identity, fetch) if journal else fetch()
                 yield pd.DataFrame([{"download_id": download_id, "respondent": region, **page}])
                 if page["records"] is None or page["completes"]:
                     break
@@ -191,7 +192,8 @@ def _decode(body: bytes | None) -> tuple[int | None, list[str] | None]:
     def as_text(record: object) -> str:
         return json.dumps(record).replace(f'"<{mark}', "").replace(f'{mark}>"', "")
 
-    # Fractions are carried as marked strings, because a float would lose their digits. NaN is not JSON, and int refuses it.
+    # Fractions are carried as marked strings, because a float would lose their digits.
+    # NaN and Infinity are not JSON, and int refuses them.
     try:
         document = json.loads(body or b"", parse_float=as_written, parse_constant=int)
     except ValueError:

@@ -51,7 +51,9 @@ _DAY_OF_NAME, _MONTH_OF_NAME = ((*_REGION, "region_name", period) for period in
 RAW = Table("raw", "Landed records, uncleaned, with rescued fields and lineage", key=("source_file",))
 HOURLY = Table("hourly", "One typed, quality-flagged demand reading per region and UTC hour", MONTH_OF_HOUR, _HOUR)
 COVERAGE = Table("coverage", "Each region's expected, present and usable hours")
-DAILY = Table("daily", "Average and peak load of each region and UTC day, from usable hours", MONTH_OF_DAY, _DAY_OF_NAME)
+DAILY = Table(
+    "daily", "Average and peak load of each region and UTC day, from usable hours", MONTH_OF_DAY, _DAY_OF_NAME
+)
 MONTHLY = Table("monthly", "Energy, load and usable share of hours of each region and UTC month", MONTH, _MONTH_OF_NAME)
 GROWTH = Table("growth", "Regions ranked by year-over-year growth of load, with compound growth")
 FORECAST_EVAL = Table("forecast_eval", "Errors of three baseline forecasts of daily load in each region")
@@ -70,7 +72,9 @@ LATEST_READINGS = Table("latest_readings", "The current delivery of each region
 DAILY_READINGS = Table(
     "daily_readings", "The current deliveries behind the streamed daily table", MONTH_OF_DAY, (*_HOUR, "day_utc")
 )
-LATEST_BY_KIND = Table("latest_by_kind", "The current demand and forecast of each hour", MONTH_OF_HOUR, (*_HOUR, "kind"))
+LATEST_BY_KIND = Table(
+    "latest_by_kind", "The current demand and forecast of each hour", MONTH_OF_HOUR, (*_HOUR, "kind")
+)
 FORECAST_PAIRS = Table("forecast_pairs", "Day-ahead forecasts beside the demand that came", MONTH_OF_HOUR, _HOUR)
 HOURS_SEEN = Table("hours_seen", "Each region's unbroken spans of hours that arrived", key=_REGION)
 OPEN_GAPS = Table("open_gaps", "Each region's span of hours and the gaps still open in it", key=_REGION)

@@ -19,15 +19,14 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from loadlens import storage
 from loadlens.operators.skew import shuffle_partitions
 
-_ENTRY = pa.schema(
-    {"stored_path": pa.string(), "is_file": pa.bool_(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
-)
+_ENTRY = "stored_path string, is_file boolean, size_bytes long, modified_at timestamp"
 
 
 def _stored_path(file_path: str) -> str:
@@ -121,15 +120,17 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark's readers pass over empty files, so tasks list the folders themselves, side by side.
     """
-    root, schema = storage.physical_uri(spark, folder), from_arrow_schema(_ENTRY)
+    expand = partial(_list_folders, storage.physical_uri(spark, folder), to_arrow_schema(StructType.fromDDL(_ENTRY)))
     start = spark.range(1, numPartitions=1).select(F.lit("").alias("stored_path"), F.lit(False).alias("is_file"))
-    top = start.mapInArrow(partial(_list_folders, root, False), schema)
-    entries = top.repartition(spark.sparkContext.defaultParallelism).mapInArrow(partial(_list_folders, root, True), schema)
+    top = start.mapInArrow(partial(expand, False), _ENTRY).repartition(spark.sparkContext.defaultParallelism)
+    entries = top.mapInArrow(partial(expand, True), _ENTRY)
     file_path = _given_path(F.col("stored_path")).alias("file_path")
     return entries.where("is_file").select(file_path, "size_bytes", "modified_at")
 
 
-def _list_folders(root_uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_folders(
+    root_uri: str, schema: pa.Schema, recursive: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Replace each folder by its entries; files pass through."""
     files = storage.task_files(root_uri)
 
@@ -141,7 +142,7 @@ def _list_folders(root_uri: str, recursive: bool, batches: Iterator[pa.RecordBat
         ]
 
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        yield pa.RecordBatch.from_pylist([entry] if entry["is_file"] else contents(entry["stored_path"]), _ENTRY)
+        yield pa.RecordBatch.from_pylist([entry] if entry["is_file"] else contents(entry["stored_path"]), schema)
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

@@ -248,7 +248,8 @@ class Warehouse:
     def _register(self, table: Table, state: State) -> None:
         """Make the catalog show ``state``. A new entry is prepared under another name and then takes the table's."""
         name, draft, base, changes = (self.name(table, suffix) for suffix in ("", "_draft", "_base", "_changes"))
-        known = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()) if self.spark.catalog.tableExists(name) else {}
+        listed = self.spark.catalog.tableExists(name)
+        known = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()) if listed else {}
         shown_folder, shown_numbers = json.loads(known.get(_SHOWN, "[null, null]"))
         numbers = state["changes"]
         same_folder = shown_folder == _folder_digest(state)
@@ -300,7 +301,8 @@ class Warehouse:
     def _drop(self, *names: str) -> None:
         """Remove catalog entries. All are external, so no file goes with them."""
         for name in filter(self.spark.catalog.tableExists, names):
-            self.spark.sql(f"DROP {'VIEW' if self.spark.catalog.getTable(name).tableType == 'VIEW' else 'TABLE'} {name}")
+            kind = "VIEW" if self.spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {name}")
 
 
 def _new_table(laid_out: DataFrame, folder: str) -> State:

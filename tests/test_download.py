@@ -151,8 +151,9 @@ def test_a_killed_first_download_is_resumed_without_asking_twice(spark, tmp_path
         sent.append(url)
         return send(url)
 
+    dying = LiveSource(spark, fake.connection(transport=die_in_the_second_series), options, 1)
     with pytest.raises(Exception, match="InterruptedError"):
-        download.download(LiveSource(spark, fake.connection(transport=die_in_the_second_series), options, 1), str(folder))
+        download.download(dying, str(folder))
     assert len(fake.requests()) == 3
     source = LiveSource(spark, fake.connection(), options, 1)
     assert values(download.resume(source, str(folder)), "status", "rows_fetched") == [("complete", 4)] * 3

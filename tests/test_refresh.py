@@ -129,7 +129,8 @@ def test_a_failed_strict_run_keeps_the_cleaned_table(spark, warehouse):
 
 
 def test_a_revision_of_one_hour_writes_one_row_per_table(spark, warehouse):
-    hourly = refresh.build(warehouse, HOURLY, raw_table(spark, [raw_row(c, n, 100) for c in "AB" for n in range(99)]), DEFAULTS)
+    raw = raw_table(spark, [raw_row(code, n, 100) for code in "AB" for n in range(99)])
+    hourly = refresh.build(warehouse, HOURLY, raw, DEFAULTS)
     for table in (DAILY, MONTHLY):
         refresh.build(warehouse, table, hourly, DEFAULTS)
 
@@ -146,7 +147,8 @@ def test_a_revision_of_one_hour_writes_one_row_per_table(spark, warehouse):
 
 def test_a_withdrawal_equals_a_rebuild_without_the_files_and_can_be_repeated(spark, warehouse):
     sound = [raw_row("A", 0, 100), raw_row("B", 0, 5)]
-    faulty, merged = [raw_row("A", 0, 7, file="x"), raw_row(None, 900, 7, kind="DF", file="x")], [raw_row("C", 0, 1, file="y")]
+    faulty = [raw_row("A", 0, 7, file="x"), raw_row(None, 900, 7, kind="DF", file="x")]
+    merged = [raw_row("C", 0, 1, file="y")]
     warehouse.publish(RAW, raw_table(spark, sound + faulty))
     refresh.rebuild_from_stored(warehouse, DEFAULTS)
     merge.incremental_refresh(warehouse, raw_table(spark, merged), "late", DEFAULTS)

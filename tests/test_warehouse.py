@@ -87,8 +87,9 @@ def test_changes_by_key_show_by_name_before_and_after_compaction(spark, warehous
     warehouse.upsert(COUNTS, counts(spark, ("c", 4, "y"), (None, 4, "x")))
     assert warehouse.state(COUNTS.name)["changes"] == [3]
 
+    expected = [(None, 4, "x"), ("a", 1, "x"), ("b", 3, "x"), ("c", 4, "y")]
     for _ in range(2):
-        assert values(spark.table(warehouse.name(COUNTS))) == [(None, 4, "x"), ("a", 1, "x"), ("b", 3, "x"), ("c", 4, "y")]
+        assert values(spark.table(warehouse.name(COUNTS))) == expected
         assert spark.catalog.getTable(warehouse.name(COUNTS)).description == COUNTS.comment
         warehouse.compact(COUNTS)
     assert [(t.name, t.tableType) for t in spark.catalog.listTables(warehouse.namespace)] == [("counts", "EXTERNAL")]
