@@ -4,7 +4,7 @@
              = backoff(h) * P(w | h')        if not, where h' is h without its first word
 
 ``backoff(h)`` hands exactly the mass that the first line leaves over to the words of the second, so that every
-context's probabilities sum to 1. What the discounts take from single words goes to one unknown word.
+context's probabilities sum to 1. What the discounts take from single words goes to the unknown ones.
 
 Below a model's folder, ``ngrams/order=N`` has a row per n-gram: its word ids, ``count``, ``log_prob``, the
 ``backoff`` that it has as a context, and the ``context_backoff`` of its own context. Logarithms are to base 10.
@@ -25,6 +25,7 @@ from loadlens.llm.ngrams import BOUNDARY, Lexicon, count_ngrams, word_columns
 # How much text's n-grams one bucket counts, and how much text the lexicon is chosen from.
 BUCKET_BYTES = 2 << 20
 LEXICON_SAMPLE_BYTES = 128 << 20
+UNKNOWN_WORDS = 10_000
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -60,6 +61,7 @@ def train(
     order: int = 3,
     min_count: int = 2,
     max_discounted: int = 5,
+    unknown_words: int = UNKNOWN_WORDS,
     lexicon_words: int = 2_000_000,
 ) -> KatzModel:
     """Learn a model from every ``text`` and store it at ``path``, which must be new; by default in scratch space.
@@ -69,11 +71,14 @@ def train(
     ``lexicon_words`` only bounds how many get short ids and are broadcast. Those are chosen from a sample, and
     the choice changes no probability.
 
+    The mass left for unknown words is shared by ``unknown_words`` of them. If each got all of it, gibberish would
+    score above any real text.
+
     A null text is an empty one, whose only token is its end. Repeated rows count each time. A model of an empty
-    corpus knows only the unknown word.
+    corpus has only unknown words.
     """
-    if order < 1 or min_count < 1:
-        raise ValueError("order and min_count must be positive")
+    if min(order, min_count, unknown_words) < 1:
+        raise ValueError("order, min_count and unknown_words must be positive")
     spark = docs.sparkSession
     prefer_small_batches(spark)
     path = path or storage.scratch_path(spark, "language-model")
@@ -85,9 +90,9 @@ def train(
         shared = spark.sparkContext.broadcast(tuple(lexicon))
         counts = count_ngrams(texts, shared, order, min_count, 1 + size // BUCKET_BYTES)
         counts = _store(counts, f"{scratch.path}/ngrams")
-        model, estimates = _word_estimates(counts.where(F.col("order") == 1), path, order, max_discounted)
+        model, estimates = _word_estimates(_with_discount(counts, 1, max_discounted), path, order, unknown_words)
         for n in range(2, order + 1):
-            grams = _with_discount(counts.where(F.col("order") == n), n, max_discounted)
+            grams = _with_discount(counts, n, max_discounted)
             shorter = _store(estimates, f"{scratch.path}/estimates-{n - 1}")
             contexts = _store(_with_backoff(shorter, grams, n), f"{path}/ngrams/order={n - 1}")
             estimates = _ngram_estimates(grams, contexts, n)
@@ -116,6 +121,7 @@ def good_turing_discounts(kinds: Mapping[int, int], max_discounted: int) -> list
 
 def _with_discount(counts: DataFrame, order: int, max_discounted: int) -> DataFrame:
     """The n-grams of one order with their ``count`` and the part of it that is ``given_up``."""
+    counts = counts.where(F.col("order") == order)
     rare = counts.where(F.col("kinds").isNotNull() & (F.col("count") <= max_discounted + 1))
     shares = good_turing_discounts(dict(rare.groupBy("count").agg(F.sum("kinds")).collect()), max_discounted)
     share = F.lit([*shares, 1.0])[F.least("count", F.lit(max_discounted + 1)).cast("int") - 1]
@@ -123,13 +129,12 @@ def _with_discount(counts: DataFrame, order: int, max_discounted: int) -> DataFr
     return counts.where(F.col("kinds").isNull()).select(*word_columns(order), "count", given_up)
 
 
-def _word_estimates(counts: DataFrame, path: str, order: int, max_discounted: int) -> tuple[KatzModel, DataFrame]:
-    words = _with_discount(counts, 1, max_discounted)
+def _word_estimates(words: DataFrame, path: str, order: int, unknown_words: int) -> tuple[KatzModel, DataFrame]:
     sums = words.agg(F.sum("count"), F.count("*"), F.sum("given_up")).first()
     tokens, distinct, spare = (value or 0 for value in sums)
     total = tokens if spare else tokens + 1
     estimates = words.select("w0", "count", _log_prob(F.lit(total)), F.lit(0.0).alias("context_backoff"))
-    model = KatzModel(path, order, tokens, distinct, math.log10((spare or 1) / total))
+    model = KatzModel(path, order, tokens, distinct, math.log10((spare or 1) / total / unknown_words))
     return model, estimates
 
 

@@ -47,7 +47,8 @@ def textbook_model(texts, order, min_count):
         return (1 - sum(seen_after(context).values())) / (1 - shorter)
 
     def probability(gram):
-        return seen_after(gram[:-1]).get(gram[-1]) or backoff(gram[:-1]) * (probability(gram[1:]) if gram[1:] else 1)
+        shorter = probability(gram[1:]) if gram[1:] else 1 / katz.UNKNOWN_WORDS
+        return seen_after(gram[:-1]).get(gram[-1]) or backoff(gram[:-1]) * shorter
 
     return counts, probability
 
@@ -99,9 +100,10 @@ def test_every_stored_context_sums_to_one(spark, trigrams):
             return table[gram].log_prob if gram in table else trigrams.unknown_log_prob
         return (table[gram[1:]].backoff if gram[1:] in table else 0) + log_prob(gram[:-1])
 
-    words = [*(gram[0] for gram in table if len(gram) == 1), "unknown"]
+    words = {gram[0]: 1 for gram in table if len(gram) == 1} | {"unknown": katz.UNKNOWN_WORDS}
     for context in [(), *(gram for gram, row in table.items() if row.total)]:
-        assert sum(10 ** log_prob((word, *context)) for word in words) == pytest.approx(1, abs=1e-12)
+        total = sum(kinds * 10 ** log_prob((word, *context)) for word, kinds in words.items())
+        assert total == pytest.approx(1, abs=1e-12)
 
 
 def test_good_turing_discounts_by_hand():
@@ -112,7 +114,7 @@ def test_good_turing_discounts_by_hand():
 def test_empty_corpora(spark, trigrams):
     assert lm_scoring.score(corpus(spark, []), trigrams).collect() == []
     blank = katz.train(corpus(spark, []))
-    assert rows_of(lm_scoring.score(corpus(spark, ["a b"]), blank)) == [(0, 3, 0, 0.0, 0.0)]
+    assert rows_of(lm_scoring.score(corpus(spark, ["a b"]), blank)) == [(0, 3, 0, 0.0, -12.0)]
     with pytest.raises(LookupError):
         katz.KatzModel.load(spark, f"{blank.path}/elsewhere")
 
