@@ -66,7 +66,7 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
     matches = texts.select("doc", F.inline_outer(F.concat(*found))).where(F.col("kind").isNotNull()).distinct()
 
     # Spark's functions do not tell where a match lies, but the lengths of all matches and gaps before it do.
-    in_order = Window.partitionBy("doc", "kind", "base").orderBy("number")
+    in_order = Window.partitionBy("doc", "pattern").orderBy("number")
     end = F.sum(F.col("gap") + F.length("value")).over(in_order)
     return matches.withColumn("end", end).select(
         "doc",
@@ -86,6 +86,7 @@ def _matches(text: Column, pattern: labelers.Pattern) -> Column:
         return F.transform(
             values,
             lambda value, number: F.struct(
+                F.lit(labelers.PATTERNS.index(pattern)).alias("pattern"),
                 F.lit(pattern.kind).alias("kind"),
                 F.lit(pattern.base).alias("base"),
                 number.alias("number"),

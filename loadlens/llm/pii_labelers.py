@@ -73,6 +73,9 @@ PATTERNS = (
     Pattern("email", r"at[\])]", rf"(?<!{_MAILBOX}){_MAILBOX}++{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)++"),
     Pattern("ip", ":", r"(?<![\w:])(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}+"),
     Pattern("phone", _DIGIT, r"(?<![0-9][ .-]?)(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}+(?:[ .-][0-9]{2,8}+)*+"),
+    # The base patterns run on into a neighbouring number and then fail their checks. These two stop in time.
+    Pattern("card", _DIGIT, r"(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"),
+    Pattern("phone", _DIGIT, r"(?:\+[0-9]{1,3} ?)?\([0-9]{2,4}\) ?[0-9]{3,4}[ -][0-9]{4}(?![0-9])"),
     Pattern("ssn", _DIGIT, r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
     Pattern("iban", _DIGIT, r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}+(?: ?[0-9]{1,3})?"),
     Pattern("secret", _DIGIT, r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+"),

@@ -64,6 +64,7 @@ def test_votes_add_spans_and_leave_look_alikes(spark):
         "write to ann [at] example [dot] org": "write to [EMAIL]",
         "SSN: 078-05-1120, IBAN GB82 WEST 1234 5698 7654 32": "SSN: [SSN], IBAN [IBAN]",
         'token = "0123456789abcdef0123456789abcdef"': 'token = "[SECRET]"',
+        "+1 (202) 555-0143 4111111111111111 5500000000000004 192.0.2.7": "[PHONE] [CARD] [CARD] [IP]",
         "mistyped 4111 1111 1111 1112 and short 378282246310005": "mistyped [CARD] and short [CARD]",
         "\ufeffoverlap 1.2.3.4@example.org\ufeff end": "\ufeffoverlap [IP]\ufeff end",
     }
