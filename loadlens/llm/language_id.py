@@ -17,6 +17,8 @@ from loadlens.llm.corpus import map_values
 UNDETERMINED = "und"
 # Texts are compressed in blocks. Otherwise a long one would soon refer only to itself and not to the dictionary.
 BLOCK_BYTES = 2048
+# Zstandard stores a few words as they are, whatever the dictionary, unless something else in them compresses.
+PADDING = b" " * 32
 # Scripts without spaces have very long "words", which enter a dictionary in pieces of this many characters.
 LONGEST_ENTRY = 24
 VOCABULARY_BUCKETS = 64
@@ -95,14 +97,13 @@ def _classifier(dictionaries: Mapping[str, bytes], level: int) -> Callable[[str
     def classify(text: str | None) -> tuple[str, float]:
         if not (words := _plain_words(text)) or not compressors:
             return UNDETERMINED, 0.0
-        # Spaces at both ends let even a single word match a whole entry.
-        padded = b" %b " % words
+        padded = b" " + words + PADDING
         blocks = [padded[start : start + BLOCK_BYTES] for start in range(0, len(padded), BLOCK_BYTES)]
         sizes = {lang: sum(map(len, map(compress, blocks))) for lang, compress in compressors.items()}
         smallest, second = sorted([*sizes.values(), math.inf])[:2]
         best = sorted(lang for lang, size in sizes.items() if size == smallest)
         if len(best) > 1:
-            # A few words do not compress at all, but a dictionary may still hold them.
+            # Referring to a very short word saves nothing, but a dictionary may still hold it.
             entries = {b" %b " % word for word in words.split()}
             best.sort(key=lambda lang: -sum(len(entry) for entry in entries if entry in dictionaries[lang]))
         return best[0], 1 - smallest / second

@@ -31,8 +31,15 @@ def test_the_whole_text_decides_whatever_its_case_and_label(spark, dictionaries)
 
 
 def test_a_narrow_margin_is_rejected_but_still_guessed(spark, dictionaries):
-    result = identify_language(corpus(spark, ["これはどの辞書にもない文字です", "Ungsch."]), dictionaries)
-    assert rows_of(result, "lang_pred", "margin", "rejected") == [("aa", 0.0, True), ("bb", 0.0, True)]
+    result = identify_language(corpus(spark, ["これはどの辞書にもない文字です"]), dictionaries)
+    assert rows_of(result, "lang_pred", "margin", "rejected") == [("aa", 0.0, True)]
+    tied = identify_language(corpus(spark, ["Y."]), {"aa": b"some other words ", "bb": b"words with y in "})
+    assert rows_of(tied, "lang_pred", "margin", "rejected") == [("bb", 0.0, True)]
+
+
+def test_a_few_words_are_enough(spark, dictionaries):
+    result = identify_language(corpus(spark, ["Ungsch ungich.", "Keba keli kemo!"]), dictionaries)
+    assert rows_of(result, "row.doc_id", "lang_pred", "rejected") == [(0, "bb", False), (1, "aa", False)]
 
 
 def test_only_texts_without_letters_are_undetermined(spark, dictionaries):
