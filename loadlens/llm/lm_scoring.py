@@ -10,7 +10,7 @@ et al., 2012). A text begins and ends with the same boundary, so its sum is exac
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -32,10 +32,10 @@ from loadlens.llm.ngrams import (
     Lexicon,
     gather,
     pack,
-    pack_by_shard,
+    pack_by_part,
     row_hashes,
     run_starts,
-    shard_of,
+    spread,
     unpack,
     unpack_table,
     windows,
@@ -128,6 +128,11 @@ def _common_words(words: DataFrame, lexicon_size: int, unknown_log_prob: float)
     return entries
 
 
+def _shard_of(grams: Sequence[np.ndarray], shards: int) -> np.ndarray:
+    """Where n-grams belong: by their last two words, or by the last alone if that is too rare for the lexicon."""
+    return spread([grams[0], np.where(grams[0] < HASHED, grams[min(1, len(grams) - 1)], BOUNDARY)], shards)
+
+
 def _route_tokens(
     lexicon: Broadcast, order: int, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -136,7 +141,7 @@ def _route_tokens(
     for block in (block for batch in batches for block in slices(batch, "text", BLOCK_BYTES)):
         grams = windows(tokenize(block["text"]), order)
         row = np.repeat(np.arange(len(block)), np.diff(np.flatnonzero(grams[0] == BOUNDARY), prepend=-1))
-        shard = shard_of(grams, shards)
+        shard = _shard_of(grams, shards)
         ranking = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
         starts = run_starts((shard * len(block) + row)[ranking])
         firsts, sizes = ranking[starts], np.diff(starts, append=len(row))
@@ -148,7 +153,7 @@ def _route_entries(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for batch in batches:
         *words, count, log_prob, advance = (column.to_numpy() for column in batch.columns)
         steps = [np.rint((value - LOG_FLOOR) / LOG_STEP).astype(np.int64) for value in (log_prob, advance)]
-        shard, packs = pack_by_shard(words, [count, *steps], shards)
+        shard, packs = pack_by_part([*words, count, *steps], _shard_of(words, shards))
         yield pa.record_batch([shard, np.full(len(shard), len(words)), packs], ["shard", "order", "records"])
 
 

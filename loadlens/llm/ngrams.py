@@ -86,10 +86,9 @@ def row_hashes(columns: Sequence[np.ndarray], seed: int) -> np.ndarray:
     return hashes
 
 
-def shard_of(grams: Sequence[np.ndarray], shards: int) -> np.ndarray:
-    """Where n-grams belong: by their last two words, or by the last alone if that is too rare for the lexicon."""
-    before = np.where(grams[0] < HASHED, grams[min(1, len(grams) - 1)], BOUNDARY)
-    return (row_hashes([grams[0], before], seed=3) >> 33).view(np.int64) * shards >> 31
+def spread(columns: Sequence[np.ndarray], parts: int) -> np.ndarray:
+    """For each row, which of so many ``parts`` its hash falls into."""
+    return (row_hashes(columns, seed=3) >> 33).view(np.int64) * parts >> 31
 
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:
@@ -115,6 +114,13 @@ def pack(records: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, buffers)])
 
 
+def pack_by_part(columns: Sequence[np.ndarray], part: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The parts that the rows belong to, and each one's rows packed."""
+    ranking = np.argsort(part.astype(np.min_scalar_type(part.max(initial=0))), kind="stable")
+    starts = run_starts(part[ranking])
+    return part[ranking[starts]], pack(gather(columns, ranking), starts)
+
+
 def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of ``values``, and where each one's begin. Any that needs more than five bytes gets all nine."""
     sizes = np.ones(len(values), np.uint8)
@@ -161,42 +167,42 @@ def count_ngrams(texts: DataFrame, lexicon: Broadcast, order: int, min_count: in
     """All words of each ``text``, and its n-grams up to ``order`` that occur at least ``min_count`` times.
 
     The columns are ``order``, the words and ``count``. Rows without words tell how many ``kinds`` of n-gram have
-    each count, the rarer ones included. Each block of text is counted before the shuffle, so a frequent n-gram
-    weighs no more than any other. Only words and the longest n-grams travel; the others are their ends.
+    each count, the rarer ones included.
+
+    Each block of text is counted before the shuffle, so a frequent n-gram weighs no more than any other. Mostly
+    just the longest n-grams travel, to the bucket of their last two words, where their ends are counted too. Only
+    two words that both rank within the number of buckets could overfill one; those n-grams go each its own way.
     """
-    packs = texts.mapInArrow(partial(_count_blocks, lexicon, order, buckets), "order long, bucket long, records binary")
+    fields = "shortest long, longest long, bucket long, records binary"
+    packs = texts.mapInArrow(partial(_count_blocks, lexicon, order, buckets), fields)
     names = ["order", *word_columns(order), "count", "kinds"]
-    schema = ", ".join(f"{name} long" for name in names)
-    return packs.groupBy("order", "bucket").applyInArrow(lambda rows: _count_bucket(rows, names, min_count), schema)
+    return packs.groupBy("shortest", "longest", "bucket").applyInArrow(
+        lambda rows: _count_bucket(rows, names, min_count), ", ".join(f"{name} long" for name in names)
+    )
 
 
 def _count_blocks(
-    lexicon: Broadcast, longest: int, buckets: int, batches: Iterator[pa.RecordBatch]
+    lexicon: Broadcast, order: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     tokenize = Lexicon(*lexicon.value).tokenize
     for block in (block for batch in batches for block in slices(batch, "text", BLOCK_BYTES)):
-        ids = tokenize(block["text"])
-        words, counts = np.unique(ids, return_counts=True)
-        yield _bucketed([words], counts, buckets)
-        if longest > 1:
-            grams = windows(ids, longest)
-            firsts, counts = _tally(grams, np.ones(len(ids), np.int64))
-            yield _bucketed([column[firsts] for column in grams], counts, buckets)
-
-
-def _bucketed(grams: Sequence[np.ndarray], counts: np.ndarray, buckets: int) -> pa.RecordBatch:
-    bucket, packs = pack_by_shard(grams, [counts], buckets)
-    return pa.record_batch([np.full(len(bucket), len(grams)), bucket, packs], ["order", "bucket", "records"])
+        grams = windows(tokenize(block["text"]), order)
+        words, counts = np.unique(grams[0], return_counts=True)
+        yield _bucketed([words], counts, 1, buckets)
+        if order > 1:
+            busy = np.maximum(grams[0], grams[1]) <= buckets
+            for chosen, shortest, longest in [(~busy, 2, order), *((busy, n, n) for n in range(2, order + 1))]:
+                if len(rows := np.flatnonzero(chosen)):
+                    columns = [column[rows] for column in grams[:longest]]
+                    firsts, counts = _tally(columns, np.ones(len(rows), np.int64))
+                    yield _bucketed([column[firsts] for column in columns], counts, shortest, buckets)
 
 
-def pack_by_shard(
-    grams: Sequence[np.ndarray], values: Sequence[np.ndarray], shards: int
-) -> tuple[np.ndarray, pa.Array]:
-    """The shards that ``grams`` belong to, and for each its n-grams packed with their ``values``."""
-    shard = shard_of(grams, shards)
-    ranking = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-    starts = run_starts(shard[ranking])
-    return shard[ranking[starts]], pack(gather([*grams, *values], ranking), starts)
+def _bucketed(grams: Sequence[np.ndarray], counts: np.ndarray, shortest: int, buckets: int) -> pa.RecordBatch:
+    """N-grams packed by their ``shortest`` last words, which lets a bucket count all orders from that one up."""
+    bucket, packs = pack_by_part([*grams, counts], spread(grams[:shortest], buckets))
+    orders = [np.full(len(bucket), order) for order in (shortest, len(grams))]
+    return pa.record_batch([*orders, bucket, packs], ["shortest", "longest", "bucket", "records"])
 
 
 def _tally(grams: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -213,9 +219,9 @@ def _count_bucket(rows: pa.Table, names: Sequence[str], min_count: int) -> pa.Ta
         columns |= {"count": count, "order": np.full(len(count), order)}
         return pa.table({name: columns.get(name, pa.nulls(len(count), pa.int64())) for name in names})
 
-    longest, tables = rows["order"][0].as_py(), []
+    shortest, longest, tables = rows["shortest"][0].as_py(), rows["longest"][0].as_py(), []
     *words, block_counts = unpack_table(rows, longest + 1).T
-    for order in range(min(2, longest), longest + 1):
+    for order in range(shortest, longest + 1):
         firsts, counts = _tally(words[:order], block_counts)
         # An n-gram with a boundary inside it spans two texts.
         for inner in words[1 : order - 1]:

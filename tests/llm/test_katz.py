@@ -83,7 +83,9 @@ def test_scores_are_the_textbook_s_across_shards_and_copies(spark, trigrams):
 
 
 @pytest.mark.parametrize(("order", "min_count"), [(1, 1), (2, 2), (4, 1)])
-def test_other_orders_and_cutoffs(spark, order, min_count):
+def test_other_orders_and_cutoffs_in_many_buckets(spark, monkeypatch, order, min_count):
+    monkeypatch.setattr(katz, "BUCKET_BYTES", 3_000)
+    monkeypatch.setattr(katz, "LEXICON_SAMPLE_BYTES", 9_000)
     assert_textbook_scores(spark, katz.train(corpus(spark, TRAINING), order=order, min_count=min_count), min_count)
 
 
