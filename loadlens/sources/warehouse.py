@@ -117,11 +117,15 @@ class Warehouse:
         return rows.drop(split.column) if split and split.derive else rows
 
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows that equal one of ``keys`` in all its columns, which must tell their partition."""
-        split = table.partitioning
-        counts = dict(keys.groupBy(split.value() if split else F.lit(True)).count().collect())
-        stored = self.read(table, list(counts) if split else None)
-        wanted = F.broadcast(keys) if sum(counts.values()) <= BROADCAST_KEYS else keys.distinct()
+        """The stored rows that equal one of ``keys`` in all its columns, which must tell their partition.
+
+        The scan is confined to the keys' partitions, and to the range of their first column.
+        """
+        split, first = table.partitioning, F.col(keys.columns[0])
+        touched = F.collect_set(split.value() if split else F.lit(0))
+        count, low, high, partitions = keys.agg(F.count("*"), F.min(first), F.max(first), touched).first()
+        stored = self.read(table, partitions if split else None).where(first.isNull() | first.between(low, high))
+        wanted = F.broadcast(keys) if count <= BROADCAST_KEYS else keys.distinct()
         return join_null_safe(stored, wanted, keys.columns, "left_semi")
 
     def publish(self, table: Table, rows: DataFrame, **facts: Any) -> DataFrame:
