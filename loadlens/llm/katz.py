@@ -6,8 +6,8 @@
 ``backoff(h)`` hands exactly the mass that the first line leaves over to the words of the second, so that every
 context's probabilities sum to 1. What the discounts take from single words goes to the unknown ones.
 
-Below a model's folder, ``ngrams/order=N`` has a row per n-gram: its word ids, ``count``, ``log_prob``, the
-``backoff`` that it has as a context, and the ``context_backoff`` of its own context. Logarithms are to base 10.
+Below a model's folder, ``ngrams/order=N`` has a row per n-gram: its word ids, ``count``, ``log_prob``, its
+context's ``context_backoff`` and, below the highest order, its own ``backoff``. Logarithms are to base 10.
 """
 
 import math
@@ -90,14 +90,14 @@ def train(
         shared = spark.sparkContext.broadcast(tuple(lexicon))
         counts = count_ngrams(texts, shared, order, min_count, 1 + size // BUCKET_BYTES)
         counts = _store(counts, f"{scratch.path}/ngrams")
+        shared.destroy()
         model, estimates = _word_estimates(_with_discount(counts, 1, max_discounted), path, order, unknown_words)
         for n in range(2, order + 1):
             grams = _with_discount(counts, n, max_discounted)
             shorter = _store(estimates, f"{scratch.path}/estimates-{n - 1}")
             contexts = _store(_with_backoff(shorter, grams, n), f"{path}/ngrams/order={n - 1}")
             estimates = _ngram_estimates(grams, contexts, n)
-        no_context = {"total": F.lit(None).cast("long"), "backoff": F.lit(0.0)}
-        _store(estimates.withColumns(no_context), f"{path}/ngrams/order={order}")
+        _store(estimates, f"{path}/ngrams/order={order}")
     storage.write_state(spark, f"{path}/model.json", asdict(model))
     return model
 
@@ -183,7 +183,9 @@ def _choose_lexicon(texts: DataFrame, size: int, at_most: int, scratch: str, pat
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, compression="zstd")
+    # Most columns have too many values for a dictionary, which the writer would build in vain.
+    options = {"parquet.enable.dictionary": "false", "parquet.compression.codec.zstd.level": "1"}
+    rows.write.options(**options).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -15,14 +15,13 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from loadlens.llm.corpus import document_key, id_of, prefer_small_batches, slices, text_or_empty
+from loadlens.llm.corpus import prefer_small_batches, slices, text_or_empty
 from loadlens.llm.katz import KatzModel, shuffle_files_freed
 from loadlens.llm.ngrams import (
     BLOCK_BYTES,
@@ -48,6 +47,10 @@ LOG_STEP, LOG_FLOOR = 2.0**-29, -32.0
 # One document in this many is used to estimate how busy each shard will be.
 LOAD_SAMPLE = 64
 
+# A block of texts sends each shard runs of tokens: from which of its rows they are, and how long. One of the
+# shards also gets the ids of all its rows.
+_RUNS = "block long, doc_ids array<long>, rows array<int>, sizes array<int>"
+
 
 def score(
     docs: DataFrame, model: KatzModel, ngrams_per_shard: int = 1_000_000, tokens_per_task: int = 8_000_000
@@ -58,73 +61,62 @@ def score(
     add-one unigram model. The end of a text is a token, and the only one of a null or empty text. Each row is
     scored by its own text, also where ids are null or repeat. An empty corpus gives no rows.
 
-    A shard that is expected to get more than ``tokens_per_task`` is copied, and the documents are dealt to the copies.
+    A shard that is expected to get more than ``tokens_per_task`` is copied, and blocks of text are dealt to the copies.
     """
     spark = docs.sparkSession
     prefer_small_batches(spark)
-    tables = [_entries(model.ngrams(spark, order), order) for order in range(1, model.order + 1)]
+    longest = model.order
+    tables = [_entries(model.ngrams(spark, order), order, longest) for order in range(1, longest + 1)]
     lexicon = spark.sparkContext.broadcast(tuple(model.lexicon(spark)))
     common = spark.sparkContext.broadcast(_common_words(tables[0], len(lexicon.value[0]), model.unknown_log_prob))
     tables[0] = tables[0].where(F.col("w0") >= HASHED)
     shards = 1 + sum(table.count() for table in tables) // ngrams_per_shard
 
-    texts = docs.select(document_key(), text_or_empty().alias("text"))
-    doc = f"doc {texts.schema['doc'].dataType.simpleString()}"
-    route = partial(_route_tokens, lexicon, model.order, shards), f"{doc}, shard long, n_tokens long, records binary"
-    sample = texts.where(F.pmod(F.xxhash64("doc"), F.lit(LOAD_SAMPLE)) == 0).mapInArrow(*route)
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    route = partial(_route_tokens, lexicon, longest, shards), f"{_RUNS}, shard long, n_tokens long, records binary"
+    sample = texts.sample(1 / LOAD_SAMPLE, seed=0).mapInArrow(*route)
     load = F.ceil(F.sum("n_tokens") * LOAD_SAMPLE / tokens_per_task).alias("copies")
     # One row per shard: a million even for a model of a trillion n-grams.
     copies = F.broadcast(materialize(sample.groupBy("shard").agg(load)))
 
-    def dealt(rows: DataFrame) -> DataFrame:
-        return rows.join(copies, "shard", "left").fillna({"copies": 1})
-
-    tokens = dealt(texts.mapInArrow(*route))
-    tokens = tokens.select("shard", F.pmod(F.hash("doc"), "copies").alias("copy"), "doc", "records")
-    route_entries = partial(_route_entries, shards), "shard long, order long, records binary"
-    packs = [table.mapInArrow(*route_entries) for table in tables]
-    entries = dealt(reduce(DataFrame.union, packs))
-    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
-    entries = entries.select("shard", every_copy, "order", "records")
-
-    order, unknown = model.order, model.unknown_log_prob
-    sums = tokens.groupBy("shard", "copy").cogroup(entries.groupBy("shard", "copy")).applyInArrow(
-        lambda asked, stored: _score_tokens(asked, Shard(stored, common.value, order, unknown)),
-        f"{doc}, n_ends long, n_tokens long, n_known long, log_counts double, score double",
+    def dealt(rows: DataFrame, copy: Column) -> GroupedData:
+        rows = rows.join(copies, "shard", "left").fillna({"copies": 1})
+        return rows.withColumn("copy", copy).drop("copies").groupBy("shard", "copy")
+
+    # Sorted, a task that runs again cuts its texts into the same blocks, in whatever order it gets them.
+    tokens = dealt(texts.sortWithinPartitions("doc_id", "text").mapInArrow(*route), F.pmod(F.hash("block"), "copies"))
+    packs = [
+        table.mapInArrow(partial(_route_entries, order, shards), "shard long, order long, records binary")
+        for order, table in enumerate(tables, 1)
+    ]
+    entries = dealt(reduce(DataFrame.union, packs), F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    sums = tokens.cogroup(entries).applyInArrow(
+        lambda asked, stored: _score_runs(asked, Shard(stored, common.value, longest)),
+        f"{_RUNS}, n_known array<int>, log_counts array<double>, score array<double>",
+    )
+    totals = sums.groupBy("block").applyInArrow(
+        _add_up, "doc_id long, n_tokens long, n_known long, log_counts double, score double"
     )
+    base = F.col("log_counts") - F.col("n_tokens") * math.log10(model.tokens + model.words + 1)
     with shuffle_files_freed(spark):
-        return materialize(_per_document(sums, model))
-
-
-def _per_document(sums: DataFrame, model: KatzModel) -> DataFrame:
-    """Add up the shards' sums. A row that is repeated was scored each time, and has as many ends."""
-
-    def mean(name: str) -> Column:
-        return F.sum(name) / F.sum("n_ends")
+        return materialize(totals.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), "score"))
 
-    base = mean("log_counts") - mean("n_tokens") * math.log10(model.tokens + model.words + 1)
-    totals = sums.groupBy("doc").agg(
-        F.sum("n_ends").alias("repeats"),
-        mean("n_tokens").cast("long").alias("n_tokens"),
-        mean("n_known").cast("long").alias("n_known"),
-        base.alias("base_score"),
-        mean("score").alias("score"),
-    )
-    rows = totals.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
-    return rows.select(id_of("doc").alias("doc_id"), "n_tokens", "n_known", "base_score", "score")
 
+def _entries(table: DataFrame, order: int, longest: int) -> DataFrame:
+    """An order's word ids, ``log_prob`` and ``advance``, the backoff paid ahead less that given back.
 
-def _entries(table: DataFrame, order: int) -> DataFrame:
-    """An order's word ids, ``count``, ``log_prob`` and ``advance``: backoff paid ahead, less that given back."""
-    advance = (F.col("backoff") - F.col("context_backoff")).alias("advance")
-    return table.select(*word_columns(order), "count", "log_prob", advance)
+    Single words also bring what the add-one baseline needs.
+    """
+    advance = ((F.col("backoff") if order < longest else 0) - F.col("context_backoff")).alias("advance")
+    baseline = [F.log10(F.col("count") + 1).alias("log_count")] if order == 1 else []
+    return table.select(*word_columns(order), "log_prob", advance, *baseline)
 
 
 def _common_words(words: DataFrame, lexicon_size: int, unknown_log_prob: float) -> np.ndarray:
-    """The entries of the boundary and the lexicon's words, by their short ids."""
+    """The columns of the entries of the boundary and the lexicon's words by short id, and last an unknown word's."""
     ids, *values = (column.to_numpy() for column in words.where(F.col("w0") < HASHED).toArrow().columns)
-    entries = np.tile([0.0, unknown_log_prob, 0.0], (lexicon_size + 1, 1))
-    entries[ids] = np.column_stack(values)
+    entries = np.tile([[unknown_log_prob], [0.0], [0.0]], lexicon_size + 2)
+    entries[:, ids] = values
     return entries
 
 
@@ -136,46 +128,87 @@ def _shard_of(grams: Sequence[np.ndarray], shards: int) -> np.ndarray:
 def _route_tokens(
     lexicon: Broadcast, order: int, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each document and shard, with the n-grams of the tokens that the shard is to score."""
+    """One row for each block of texts and shard, with the n-grams of the tokens that the shard is to score."""
     tokenize = Lexicon(*lexicon.value).tokenize
-    for block in (block for batch in batches for block in slices(batch, "text", BLOCK_BYTES)):
+    blocks = (block for batch in batches for block in slices(batch, "text", BLOCK_BYTES))
+    for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
         grams = windows(tokenize(block["text"]), order)
         row = np.repeat(np.arange(len(block)), np.diff(np.flatnonzero(grams[0] == BOUNDARY), prepend=-1))
         shard = _shard_of(grams, shards)
         ranking = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-        starts = run_starts((shard * len(block) + row)[ranking])
-        firsts, sizes = ranking[starts], np.diff(starts, append=len(row))
-        columns = [block["doc"].take(row[firsts]), shard[firsts], sizes, pack(gather(grams, ranking), starts)]
-        yield pa.record_batch(columns, ["doc", "shard", "n_tokens", "records"])
-
-
-def _route_entries(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row, shard = row[ranking], shard[ranking]
+        starts, runs = run_starts(shard), run_starts(shard * len(block) + row)
+        first_runs = np.searchsorted(runs, starts)
+        yield pa.record_batch(
+            {
+                "block": np.full(len(starts), number),
+                "doc_ids": _lists(block["doc_id"], np.where(starts == 0, 0, len(block))),
+                "rows": _lists(row[runs].astype(np.int32), first_runs),
+                "sizes": _lists(np.diff(runs, append=len(row)).astype(np.int32), first_runs),
+                "shard": shard[starts],
+                "n_tokens": np.diff(starts, append=len(row)),
+                "records": pack(gather(grams, ranking), starts),
+            }
+        )
+
+
+def _lists(values: np.ndarray | pa.Array, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
+
+
+def _route_entries(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        *words, count, log_prob, advance = (column.to_numpy() for column in batch.columns)
-        steps = [np.rint((value - LOG_FLOOR) / LOG_STEP).astype(np.int64) for value in (log_prob, advance)]
-        shard, packs = pack_by_part([*words, count, *steps], _shard_of(words, shards))
-        yield pa.record_batch([shard, np.full(len(shard), len(words)), packs], ["shard", "order", "records"])
+        columns = [column.to_numpy() for column in batch.columns]
+        steps = [np.rint((value - LOG_FLOOR) / LOG_STEP).astype(np.int64) for value in columns[order:]]
+        shard, packs = pack_by_part(columns[:order] + steps, _shard_of(columns[:order], shards))
+        yield pa.record_batch([shard, np.full(len(shard), order), packs], ["shard", "order", "records"])
+
+
+class NgramIndex:
+    """The entries of one order, sorted by the hash of their words, with where each range of hashes begins."""
+
+    def __init__(self, records: np.ndarray, order: int) -> None:
+        hashes = row_hashes(records.T[:order], seed=2)
+        ranking = np.argsort(hashes)
+        self._values = [column[ranking] * LOG_STEP + LOG_FLOOR for column in records.T[order:]]
+        self._hashes = np.append(hashes[ranking], ~np.uint64(0))
+        self._bits = len(records).bit_length() + 1
+        sizes = np.bincount(self._range_of(self._hashes), minlength=1 << self._bits).astype(np.int32)
+        self._begins = np.cumsum(sizes, dtype=np.int32) - sizes
+
+    def _range_of(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 64 - self._bits).view(np.int64)
+
+    def find(self, grams: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Which of the ``asked`` rows of ``grams`` are stored, and the columns of their entries."""
+        wanted = row_hashes(grams.T, seed=2)[asked]
+        at = self._begins[self._range_of(wanted)].astype(np.int64)
+        behind = np.flatnonzero(self._hashes[at] < wanted)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._hashes[at[behind]] < wanted[behind]]
+        found = np.flatnonzero(self._hashes[at] == wanted)
+        return asked[found], [column[at[found]] for column in self._values]
 
 
 class Match(NamedTuple):
-    """What the model holds for some tokens: whether each one's whole n-gram is stored, and its figures so far."""
+    """What the model holds for some tokens: the rows whose whole n-gram is ``stored``, and all rows' figures so far."""
 
     stored: np.ndarray
-    count: np.ndarray
     log_prob: np.ndarray
     advance: np.ndarray
+    log_count: np.ndarray
 
 
 class Shard:
     """The n-grams of one shard in memory."""
 
-    def __init__(self, packs: pa.Table, common_words: np.ndarray, order: int, unknown_log_prob: float) -> None:
-        self.order, self._common_words, self._unknown_log_prob = order, common_words, unknown_log_prob
-        self._keys, self._entries = {}, {}
-        for n in range(1, order + 1):
-            records = unpack_table(packs.filter(pc.equal(packs["order"], n)), n + 3)
-            self._keys[n] = pd.Index(row_hashes(records.T[:n], seed=2))
-            self._entries[n] = records[:, n:] * [1, LOG_STEP, LOG_STEP] + [0, LOG_FLOOR, LOG_FLOOR]
+    def __init__(self, packs: pa.Table, common_words: np.ndarray, order: int) -> None:
+        self.order, self._common_words = order, common_words
+        self._indexes = {
+            n: NgramIndex(unpack_table(packs.filter(pc.equal(packs["order"], n)), n + (3 if n == 1 else 2)), n)
+            for n in range(1, order + 1)
+        }
 
     def evaluate(self, grams: np.ndarray) -> Match:
         """Katz's recursion for the last word of each n-gram: its stored probability, else that of a shorter one."""
@@ -183,33 +216,41 @@ class Shard:
             return self._evaluate_words(grams)
         match = self.evaluate(grams[:, :-1])
         # An n-gram can be stored only if the shorter one is.
-        found, (_, log_prob, advance) = self._find(grams, np.flatnonzero(match.stored))
-        match.stored[:] = False
-        match.stored[found], match.log_prob[found] = True, log_prob
+        found, (log_prob, advance) = self._indexes[grams.shape[1]].find(grams, match.stored)
+        match.log_prob[found] = log_prob
         match.advance[found] += advance
-        return match
+        return match._replace(stored=found)
 
     def _evaluate_words(self, words: np.ndarray) -> Match:
-        rare = words[:, 0] >= HASHED
-        entries = self._common_words.take(np.where(rare, BOUNDARY, words[:, 0]), axis=0)
-        entries[rare] = 0.0, self._unknown_log_prob, 0.0
-        found, values = self._find(words, np.flatnonzero(rare))
-        entries[found] = values.T
-        return Match(entries[:, 0] > 0, *entries.T)
-
-    def _find(self, grams: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the ``asked`` rows are stored, and the columns of their entries."""
-        at = self._keys[grams.shape[1]].get_indexer(row_hashes(grams.T, seed=2)[asked])
-        return asked[at >= 0], self._entries[grams.shape[1]].take(at[at >= 0], axis=0).T
-
-
-def _score_tokens(asked: pa.Table, shard: Shard) -> pa.Table:
-    sums = [np.empty((5, 0))]
-    for part in (part for batch in asked.to_batches() for part in slices(batch, "records", 4 * VALUES_AT_ONCE)):
-        grams, starts = unpack(part["records"], shard.order)
-        _, count, log_prob, advance = shard.evaluate(grams)
-        terms = grams[:, 0] == BOUNDARY, np.ones(len(grams)), count > 0, np.log10(count + 1), log_prob + advance
-        sums.append(np.add.reduceat(np.stack(terms), starts, axis=1))
-    ends, tokens, known, log_counts, scores = np.concatenate(sums, axis=1)
-    columns = [asked["doc"], *(column.astype(np.int64) for column in (ends, tokens, known)), log_counts, scores]
-    return pa.table(columns, ["doc", "n_ends", "n_tokens", "n_known", "log_counts", "score"])
+        entries = self._common_words.take(words[:, 0], axis=1, mode="clip")
+        found, values = self._indexes[1].find(words, np.flatnonzero(words[:, 0] >= HASHED))
+        entries[:, found] = values
+        return Match(np.flatnonzero(entries[2] > 0), *entries)
+
+
+def _score_runs(asked: pa.Table, shard: Shard) -> pa.Table:
+    """The sums over each run of tokens."""
+    sums = [np.empty((3, 0))]
+    for part in (part for batch in asked.to_batches() for part in slices(batch, "records", 2 * VALUES_AT_ONCE)):
+        _, log_prob, advance, log_count = shard.evaluate(unpack(part["records"], shard.order))
+        sizes = part["sizes"].flatten().to_numpy()
+        terms = (log_count > 0).astype(float), log_count, log_prob + advance
+        sums.append(np.stack([np.add.reduceat(term, np.cumsum(sizes) - sizes) for term in terms]))
+    known, log_counts, scores = np.concatenate(sums, axis=1)
+
+    runs = pc.list_value_length(asked["rows"]).to_numpy()
+    result = asked.select(["block", "doc_ids", "rows", "sizes"])
+    for name, values in {"n_known": known.astype(np.int32), "log_counts": log_counts, "score": scores}.items():
+        result = result.append_column(name, _lists(values, np.cumsum(runs) - runs))
+    return result
+
+
+def _add_up(sums: pa.Table) -> pa.Table:
+    """One row for each text of a block, from the sums of all shards."""
+    rows = pc.list_flatten(sums["rows"]).to_numpy()
+    tokens, known, log_counts, scores = (
+        np.bincount(rows, pc.list_flatten(sums[name]).to_numpy())
+        for name in ("sizes", "n_known", "log_counts", "score")
+    )
+    columns = [pc.list_flatten(sums["doc_ids"]), tokens.astype(np.int64), known.astype(np.int64), log_counts, scores]
+    return pa.table(columns, ["doc_id", "n_tokens", "n_known", "log_counts", "score"])

@@ -26,6 +26,8 @@ HASHED = 1 << 62
 BLOCK_BYTES = 1 << 20
 VALUES_AT_ONCE = 1 << 16
 
+_DIGIT_MASKS = np.array([(1 << 7 * count) - 1 for count in range(5)], np.uint32)
+
 
 def word_columns(order: int) -> list[str]:
     """The names of an n-gram's columns."""
@@ -42,7 +44,7 @@ class Lexicon(NamedTuple):
     def of(cls, words: DataFrame) -> "Lexicon":
         """The lexicon of a bounded table of ``w0`` and ``count``. The most frequent words get the shortest ids."""
         ids, counts = (column.to_numpy() for column in words.select("w0", "count").toArrow().sort_by("w0").columns)
-        return cls(ids, np.argsort(np.argsort(-counts, kind="stable")) + 1)
+        return cls(ids, np.argsort(np.argsort(-counts, kind="stable")).astype(np.int32) + 1)
 
     def shorten(self, ids: np.ndarray) -> np.ndarray:
         """``ids`` with those of the lexicon's words replaced by their short ones."""
@@ -59,7 +61,7 @@ class Lexicon(NamedTuple):
         words = pc.ascii_split_whitespace(pc.ascii_lower(spaced)).flatten().dictionary_encode()
         spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        ids = self.shorten((hashes >> 2).astype(np.int64) | HASHED)
+        ids = self.shorten((hashes >> 2).view(np.int64) | HASHED)
         ids[pc.binary_length(words.dictionary).to_numpy() == 0] = BOUNDARY
         return ids[words.indices.to_numpy()]
 
@@ -123,44 +125,52 @@ def pack_by_part(columns: Sequence[np.ndarray], part: np.ndarray) -> tuple[np.nd
 
 def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of ``values``, and where each one's begin. Any that needs more than five bytes gets all nine."""
-    sizes = np.ones(len(values), np.uint8)
-    for bits, more in ((7, 1), (14, 1), (21, 1), (28, 1), (35, 4)):
-        sizes += (values >= 1 << bits).view(np.uint8) * np.uint8(more)
+    low, longer = values.astype(np.uint32), np.flatnonzero(values >= 1 << 21)
+    sizes = (low >= 1 << 7).view(np.uint8) + (low >= 1 << 14).view(np.uint8) + np.uint8(1)
+    large = values[longer]
+    sizes[longer] = large_sizes = 4 + (large >= 1 << 28) + 4 * (large >= 1 << 35)
     ends = np.cumsum(sizes, dtype=np.int64)
     data, begins = np.empty(ends[-1] + 2, np.uint8), ends - sizes
+
+    def write(place: int, at: np.ndarray, numbers: np.ndarray, lengths: np.ndarray) -> None:
+        data[place:][at] = (numbers >> 7 * place).astype(np.uint8) & 127 | (lengths > place + 1).view(np.uint8) * 128
+
     # Every number writes three bytes, the last first, so that what it writes too many is overwritten by the next.
     for place in (2, 1, 0):
-        data[place:][begins] = (values >> 7 * place).astype(np.uint8)
-    longer = np.flatnonzero(sizes > 3)
-    for place in range(3, 9):
-        longer = longer[sizes[longer] > place]
-        data[place:][begins[longer]] = (values[longer] >> 7 * place).astype(np.uint8)
-    data |= 128
-    data[ends - 1] &= 127
+        write(place, begins, low, sizes)
+    for size in (4, 5, 9):
+        of_size = large_sizes == size
+        at, numbers = begins[longer[of_size]], large[of_size]
+        for place in range(3, size):
+            write(place, at, numbers, np.array([size]))
     return data[:-2], begins
 
 
-def unpack(packs: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The records of ``width`` numbers that ``pack`` wrote, and where each value's records start."""
+def unpack(packs: pa.Array, width: int) -> np.ndarray:
+    """All records of ``width`` numbers that ``pack`` wrote."""
     packs = packs.cast(pa.binary())
     offsets = np.frombuffer(packs.buffers()[1], np.int32)[packs.offset : packs.offset + len(packs) + 1]
     data = np.frombuffer(packs.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    lasts = np.flatnonzero(data < 128)
-    values = data[lasts].astype(np.int64)
-    # Numbers are read from their last byte backwards. Before the first one, index -1 finds the last one's end.
-    longer, at = np.arange(len(lasts)), lasts
-    while len(longer):
-        digit = data[at - 1]
-        more = np.flatnonzero(digit > 127)
-        longer, at = longer[more], at[more] - 1
-        values[longer] = values[longer] << 7 | digit[more] & 127
-    return values.reshape(-1, width), np.searchsorted(lasts, offsets[:-1] - offsets[0]) // width
+    bounds = np.concatenate([[0], np.flatnonzero(data < 128) + 1])
+    begins, sizes = bounds[:-1], np.diff(bounds)
+    four_bytes = np.ndarray(len(data), "<u4", np.append(data, np.zeros(3, np.uint8)), strides=1).copy()
+
+    def digits(at: np.ndarray, count: np.ndarray) -> np.ndarray:
+        raw = four_bytes[at]
+        joined = raw & 0x7F | raw >> 1 & 0x3F80 | raw >> 2 & 0x1FC000 | raw >> 3 & 0xFE00000
+        return (joined & _DIGIT_MASKS.take(count, mode="clip")).astype(np.int64)
+
+    values, longer = digits(begins, sizes), np.flatnonzero(sizes > 4)
+    for place in (4, 8):
+        longer = longer[sizes[longer] > place]
+        values[longer] |= digits(begins[longer] + place, sizes[longer] - place) << 7 * place
+    return values.reshape(-1, width)
 
 
 def unpack_table(rows: pa.Table, width: int) -> np.ndarray:
     """All records in the ``records`` column of ``rows``."""
     parts = (part for batch in rows.to_batches() for part in slices(batch, "records", 2 * VALUES_AT_ONCE))
-    return np.concatenate([np.empty((0, width), np.int64), *(unpack(part["records"], width)[0] for part in parts)])
+    return np.concatenate([np.empty((0, width), np.int64), *(unpack(part["records"], width) for part in parts)])
 
 
 def count_ngrams(texts: DataFrame, lexicon: Broadcast, order: int, min_count: int, buckets: int) -> DataFrame:

@@ -103,7 +103,7 @@ def test_every_stored_context_sums_to_one(spark, trigrams):
         return (table[gram[1:]].backoff if gram[1:] in table else 0) + log_prob(gram[:-1])
 
     words = {gram[0]: 1 for gram in table if len(gram) == 1} | {"unknown": katz.UNKNOWN_WORDS}
-    for context in [(), *(gram for gram, row in table.items() if row.total)]:
+    for context in {gram[1:] for gram in table}:
         total = sum(kinds * 10 ** log_prob((word, *context)) for word, kinds in words.items())
         assert total == pytest.approx(1, abs=1e-12)
 
@@ -125,5 +125,6 @@ def test_empty_corpora(spark, trigrams):
 def test_packing_is_a_round_trip(runs):
     records, starts = np.array(sum(runs, [])), np.cumsum([0, *map(len, runs[:-1])])
     packs = pack(records, starts)
-    assert [part.tolist() for part in unpack(packs, 2)] == [records.tolist(), starts.tolist()]
-    assert unpack(packs[-1:], 2)[0].tolist() == list(map(list, runs[-1]))
+    assert unpack(packs, 2).tolist() == records.tolist()
+    for number, run in enumerate(runs):
+        assert unpack(packs.slice(number, 1), 2).tolist() == list(map(list, run))
