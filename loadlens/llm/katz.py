@@ -23,7 +23,7 @@ from loadlens.llm.corpus import prefer_small_batches, text_or_empty
 from loadlens.llm.ngrams import BOUNDARY, Lexicon, count_ngrams, word_columns
 
 # How much text's n-grams one bucket counts, and how much text the lexicon is chosen from.
-BUCKET_BYTES = 2 << 20
+BUCKET_BYTES = 4 << 20
 LEXICON_SAMPLE_BYTES = 128 << 20
 UNKNOWN_WORDS = 10_000
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
