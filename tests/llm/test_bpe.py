@@ -1,5 +1,6 @@
 """The streaming encoder and decoder against the ``tokenizers`` library and against merging whole words."""
 
+import hashlib
 import json
 import random
 import struct
@@ -17,7 +18,8 @@ from tokenizers import Tokenizer
 from loadlens.llm import bpe
 from loadlens.llm.bpe_stream import ByteDecoder, MergeTransducer
 from loadlens.llm.bpe_words import WordSplitter, spelled_bytes
-from loadlens.llm.queries import BPE_TOKENIZER, tokenizer_file
+from loadlens.llm.corpus import read_documents
+from loadlens.llm.queries import BPE_TOKENIZER, token_digests, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, rows_of
 
 BYTES = range(256)
@@ -111,6 +113,15 @@ def test_odd_rows_get_the_library_s_result(spark):
     assert bpe.encode(corpus(spark, []), path).collect() == []
 
 
+def test_the_sample_s_digests_are_those_of_the_library(spark, data_root):
+    library, folder, expected = Tokenizer.from_file(tokenizer_file(BPE_TOKENIZER)), f"{data_root}/sf0.001", []
+    for doc_id, text in rows_of(read_documents(spark, folder), "doc_id", "text"):
+        ids, decoded = library_result(library, text)
+        digests = (hashlib.sha256(data).hexdigest() for data in (ids, decoded.encode()))
+        expected.append((doc_id, len(ids) // 4, *digests))
+    assert rows_of(token_digests(spark, folder)) == in_order(expected)
+
+
 def test_a_byte_level_tokenizer_gives_every_text_back(spark):
     path = tokenizer_file(LOSSLESS_TOKENIZER)
     encoded = bpe.encode(corpus(spark, ODD_ROWS).coalesce(1), path)

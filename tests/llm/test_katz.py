@@ -1,6 +1,7 @@
 """The distributed Katz model against the textbook recursion over dictionaries."""
 
 import math
+import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -9,7 +10,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from loadlens.llm import katz, lm_scoring
+from loadlens.llm import katz, lm_scoring, queries
+from loadlens.llm.corpus import read_documents
 from loadlens.llm.ngrams import pack, unpack, word_columns
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose, rows_of, words_of
 
@@ -108,6 +110,20 @@ def test_every_stored_context_sums_to_one(spark, trigrams):
         assert total == pytest.approx(1, abs=1e-12)
 
 
+def test_the_sample_gets_the_textbook_s_scores_and_held_out_text_beats_the_baseline(spark, sample_dir):
+    texts = dict(rows_of(read_documents(spark, sample_dir), "doc_id", "text"))
+    held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
+    counts, probability = textbook_model([texts[doc_id] for doc_id in texts.keys() - held_out], order=3, min_count=2)
+
+    rows = queries.document_likelihoods(spark, sample_dir).collect()
+    assert {row.doc_id for row in rows if row.held_out} == held_out and len(rows) == len(texts)
+    assert {row.train_tokens for row in rows} == {sum(count for gram, count in counts.items() if len(gram) == 1)}
+    for row in rows:
+        expected = sum(math.log10(probability(gram)) for gram in ngrams_of(texts[row.doc_id], 3))
+        assert row.score == pytest.approx(expected, rel=1e-8)
+    assert sum(row.score > row.base_score for row in rows if row.held_out) > 0.8 * len(held_out)
+
+
 def test_good_turing_discounts_by_hand():
     assert katz.good_turing_discounts({1: 100, 2: 30, 3: 10}, 2) == pytest.approx([3 / 7, 2 / 7])
     assert katz.good_turing_discounts({2: 5}, 2) == katz.good_turing_discounts({1: 4}, 2) == [1.0, 1.0]
