@@ -303,10 +303,12 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
 
     def _drop(self, *names: str) -> None:
-        """Remove catalog entries. All are external, so no file goes with them."""
+        """Remove catalog entries. A managed table is not one of ours, and its files would go with it."""
         for name in filter(self.spark.catalog.tableExists, names):
-            kind = "VIEW" if self.spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
-            self.spark.sql(f"DROP {kind} {name}")
+            kind = self.spark.catalog.getTable(name).tableType
+            if kind == "MANAGED":
+                raise FileExistsError(f"{name} is a table that this warehouse did not write")
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
 def _new_table(laid_out: DataFrame, folder: str) -> State:

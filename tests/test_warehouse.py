@@ -68,6 +68,13 @@ def test_a_folder_of_someone_else_is_never_overwritten(spark, tmp_path):
     assert foreign.exists()
 
 
+def test_a_managed_table_of_someone_else_is_never_dropped(spark, warehouse):
+    spark.range(2).write.saveAsTable(warehouse.name(PLAIN, "_draft"))
+    with pytest.raises(FileExistsError):
+        warehouse.publish(PLAIN, spark.range(1))
+    assert spark.table(warehouse.name(PLAIN, "_draft")).count() == 2
+
+
 def test_replacing_partitions_empties_those_without_rows_and_spares_the_others(spark, warehouse):
     warehouse.publish(COUNTS, counts(spark, ("a", 1, "x"), ("a", 2, "y"), ("a", 3, "z")))
     spared = files_of(warehouse, COUNTS, "part=z/*.parquet")
