@@ -120,7 +120,7 @@ def test_the_sample_gets_the_textbook_s_scores_and_held_out_text_beats_the_basel
     assert {row.train_tokens for row in rows} == {sum(count for gram, count in counts.items() if len(gram) == 1)}
     for row in rows:
         expected = sum(math.log10(probability(gram)) for gram in ngrams_of(texts[row.doc_id], 3))
-        assert row.score == pytest.approx(expected, rel=1e-8)
+        assert row.score == pytest.approx(expected, abs=1e-8 * row.n_tokens)
     assert sum(row.score > row.base_score for row in rows if row.held_out) > 0.8 * len(held_out)
 
 
