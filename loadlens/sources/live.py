@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadlens import storage
 from loadlens.sources.paging import PAGE_SCHEMA, RETRY_STATUSES, RETRY_WAITS, ScanOptions
+from loadlens.storage import task_files
 
 # The source's limit on records per page, and how long one try may take.
 MAX_PAGE_LENGTH = 5000
@@ -89,7 +90,7 @@ class Journal:
     """Accepted pages, each in a file of its own, written by the task that fetched it before it asks for more."""
 
     def __init__(self, root_uri: str) -> None:
-        self._files = storage.task_files(root_uri)
+        self._files = task_files(root_uri)
 
     def page(self, request: tuple, fetch: Callable[[], dict[str, Any]]) -> dict[str, Any]:
         """The page noted for ``request``, or else the one that ``fetch`` gets."""

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from loadlens import storage
 from loadlens.operators.skew import shuffle_partitions
+from loadlens.storage import task_files
 
 _ENTRY = "stored_path string, is_file boolean, size_bytes long, modified_at timestamp"
 
@@ -80,7 +81,7 @@ def write_files(pieces: DataFrame, folder: str) -> int:
 
 
 def _store_pieces(root_uri: str, stage: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = storage.task_files(root_uri)
+    files = task_files(root_uri)
     for batch in batches:
         text, store = batch["text"].cast(pa.large_binary()), f"{stage}/{uuid.uuid4().hex}"
         offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
@@ -91,7 +92,7 @@ def _store_pieces(root_uri: str, stage: str, batches: Iterator[pa.RecordBatch])
 
 
 def _assemble_files(root_uri: str, stage: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, count = storage.task_files(root_uri), 0
+    files, count = task_files(root_uri), 0
     for file_path, places in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("file_path")):
         draft, target = f"{stage}/{uuid.uuid4().hex}", _stored_path(file_path)
         with files.open_output_stream(draft) as stream:
@@ -132,7 +133,7 @@ def _list_folders(
     root_uri: str, schema: pa.Schema, recursive: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace each folder by its entries; files pass through."""
-    files = storage.task_files(root_uri)
+    files = task_files(root_uri)
 
     def contents(folder: str) -> list[dict]:
         return [

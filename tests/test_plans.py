@@ -1,10 +1,15 @@
 """The physical plans keep the shape that lets them scale."""
 
+import subprocess
+import sys
+
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from loadlens.operators import cleaning, forecast, growth, quality, rollups, runs
 from loadlens.plans import layers
+from loadlens.sources import live, recorded, text_files
 from tests.rows import raw_row, raw_table
 
 PER_REGION_STEPS = [
@@ -60,3 +65,10 @@ def test_copies_of_one_hour_shrink_before_the_shuffle(spark, explain):
     kept = cleaning.kept_readings(copies.withColumn("value", F.col("id").cast("string")))
     assert [(row.demand_raw, row.deliveries) for row in kept.collect()] == [("99999", 400_000)]
     assert "rowCount=4)" in explain(kept, "formatted")
+
+
+def test_task_code_loads_where_the_package_is_absent():
+    tasks = [text_files._store_pieces, text_files._assemble_files, text_files._list_folders]
+    pickled = cloudpickle.dumps([*tasks, live._fetch_task, recorded._walk])
+    load = "import pickle, sys; sys.modules['loadlens'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=pickled, check=True)
