@@ -3,8 +3,10 @@
 A fingerprint is cut into three segments. If two differ in at most two bits, then by the pigeonhole principle
 one segment is equal, and the next has so few errors that it shares a Golay key. Up to five bits, two segments
 still share a key each. Distinct fingerprints are joined on such combinations and verified, so no link is missed.
+Where a large family of near copies crowds one key, a finer join that is just as exact keeps its cost linear.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -13,12 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.llm import golay
-from loadlens.llm.corpus import document_key, id_of, keyed_rows, map_values, text_or_empty
+from loadlens.llm.corpus import document_key, id_of, keyed_rows, map_values, positions, text_or_empty
 from loadlens.operators.components import connected_components
 from loadlens.operators.skew import with_group_summary
 from loadlens.storage import materialize
 
 SHINGLE_SEED = 42
+FINGERPRINT_BITS = 64
 # The lowest bit and the width of each segment.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 MAX_DISTANCE = 2 * (golay.TOLERATED_ERRORS + 1) - 1
@@ -40,35 +43,69 @@ def _fingerprint(shingle_words: int, text: bytes) -> tuple[int]:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[start:] for start in range(min(shingle_words, len(words))))))
     hashes = np.fromiter((xxhash.xxh64_intdigest(shingle, SHINGLE_SEED) for shingle in shingles), "<u8")
-    votes = np.zeros(64, np.int64)
+    votes = np.zeros(FINGERPRINT_BITS, np.int64)
     for start in range(0, len(hashes), HASHES_AT_ONCE):
         bits = np.unpackbits(hashes[start : start + HASHES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        votes += bits.reshape(-1, FINGERPRINT_BITS).sum(axis=0, dtype=np.uint16)
     return (int.from_bytes(np.packbits(2 * votes > len(hashes)), "little", signed=True),)
 
 
-def near_pairs(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
+def near_pairs(distinct: DataFrame, max_distance: int = 2, crowd: int | None = None) -> DataFrame:
     """Every pair ``low`` < ``high`` of the ``fingerprint`` column that differs in at most ``max_distance`` bits.
 
     The fingerprints must be distinct. Each then has a bounded number of partners, 2,080 at two bits, however many
-    documents share it, and a key is shared only by fingerprints that nearly agree in two of their three segments.
+    documents share it.
+
+    The holders of a key are not paired if there are more than ``crowd``. They meet halfway instead, at the values
+    within half the distance of each, where only true partners come together. ``crowd`` changes the cost alone; by
+    default it is four times the number of those values, 260 at two bits.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys guarantee distances from 0 to {MAX_DISTANCE} only")
+    halfway = math.ceil(max_distance / 2)
+    if crowd is None:
+        crowd = 4 * sum(math.comb(FINGERPRINT_BITS, flips) for flips in range(halfway + 1))
+
+    keyed, holders = _golay_keys(distinct, max_distance), F.col("holders")
+    shared = materialize(
+        with_group_summary(keyed, ["key"], F.count("*").alias("holders"), spread_by=["fingerprint"], having=holders > 1)
+    )
+    sparse = shared.where(holders <= crowd).select("key", "fingerprint")
+    crowded = shared.where(holders > crowd).select("fingerprint").distinct()
+    met_halfway = _sharing_a_key(_values_within(crowded, halfway), _values_within(crowded, max_distance - halfway))
+    close = F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_distance
+    return _sharing_a_key(sparse, sparse).where(close).union(met_halfway).distinct()
+
+
+def _golay_keys(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """``key`` and ``fingerprint``: for each segment and the next, every combination of their keys."""
     segments = [F.shiftrightunsigned("fingerprint", low).bitwiseAND((1 << width) - 1) for low, width in SEGMENTS]
     couples = [F.array(first, second) for first, second in zip(segments, segments[1:] + segments[:1])]
     first, second = F.col("couple")[0], F.col("couple")[1]
     first_keys = F.array(first) if max_distance < len(SEGMENTS) else golay.fuzzy_keys(first)
     key = F.shiftleft(F.col("first") * len(SEGMENTS) + F.col("table"), golay.WORD_BITS) + F.col("second")
-    keyed = materialize(
+    return (
         distinct.select("fingerprint", F.posexplode(F.array(*couples)).alias("table", "couple"))
         .withColumn("first", F.explode(first_keys))
         .withColumn("second", F.explode(golay.fuzzy_keys(second)))
         .select(key.alias("key"), "fingerprint")
     )
-    candidates = keyed.toDF("key", "low").join(keyed.toDF("key", "high"), "key")
-    close = F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_distance
-    return candidates.where((F.col("low") < F.col("high")) & close).select("low", "high").distinct()
+
+
+def _values_within(distinct: DataFrame, flips: int) -> DataFrame:
+    """``key`` and ``fingerprint``: once each, every value that differs from it in at most ``flips`` bits."""
+    rows = distinct.withColumns({"key": F.col("fingerprint"), "bit": F.lit(FINGERPRINT_BITS)})
+    # Each step flips a lower bit than the one before it, or none, which -1 stands for.
+    lower_bit = F.explode(F.array_append(positions(F.col("bit")), -1))
+    mask = F.when(F.col("bit") >= 0, F.expr("shiftleft(1L, bit)")).otherwise(0)
+    for _ in range(flips):
+        rows = rows.withColumn("bit", lower_bit).withColumn("key", F.col("key").bitwiseXOR(mask))
+    return rows.select("key", "fingerprint")
+
+
+def _sharing_a_key(left: DataFrame, right: DataFrame) -> DataFrame:
+    pairs = left.toDF("key", "low").join(right.toDF("key", "high"), "key")
+    return pairs.where(F.col("low") < F.col("high")).select("low", "high")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

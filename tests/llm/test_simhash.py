@@ -48,6 +48,20 @@ def test_the_join_finds_exactly_the_close_pairs(spark, max_distance):
     assert rows_of(near_pairs(distinct, max_distance)) == in_order(expected)
 
 
+@pytest.mark.parametrize(("max_distance", "crowd"), [(1, 3), (2, None), (3, 40)])
+def test_crowded_keys_lose_no_pair(spark, max_distance, crowd):
+    rng = random.Random(max_distance)
+    centre = rng.getrandbits(64)
+    # Most of the family differs only in the last segment, so it shares every key of the other two.
+    changes = [rng.sample(range(43 if n % 6 else 0, 64), n % 5) for n in range(700)]
+    values = {signed(centre ^ sum(1 << bit for bit in bits)) for bits in changes}
+    assert sum((value ^ centre) % 2**43 == 0 for value in values) > 260
+
+    expected = [pair for pair in combinations(sorted(values), 2) if distance(*pair) <= max_distance]
+    distinct = spark.createDataFrame(pa.table({"fingerprint": list(values)}))
+    assert rows_of(near_pairs(distinct, max_distance, crowd)) == in_order(expected)
+
+
 def test_groups_are_the_components_of_all_close_pairs(spark):
     words, drifting = prose(7, 600).split(), []
     for step in range(40):
