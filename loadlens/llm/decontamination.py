@@ -6,14 +6,18 @@ Documents and benchmark items become templates, in which such values are typed s
 
 Windows of template tokens are joined by hash. The hits of one item at one offset form a passage. A passage
 leaks the item if it is long enough and fills the slots consistently: whoever replaces Tom replaces every Tom.
+
+A stock phrase can be in thousands of items and millions of documents. So each item's most widespread stretch that
+is too short to be a leak is set aside, and is compared only where some other window of the item has matched.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.llm.corpus import document_key, keyed_rows, positions, text_or_empty
+from loadlens.operators.skew import with_group_summary
 from loadlens.storage import materialize
 
 NAME, NUMBER, UNIT = "<name>", "<num>", "<unit>"
@@ -53,17 +57,15 @@ def find_leaks(
     Items with fewer than ``min_words`` tokens, null and empty ones among them, are no evidence and match
     nothing. Repeated items and repeated documents count once. If either table is empty there are no rows.
     """
-    index, widths = _index(benchmark, window, min_words, broadcast_bytes)
+    index, widths = _index(benchmark, window, min_words, min_tokens, broadcast_bytes)
     windows = _windows(docs.select(document_key(), text_or_empty().alias("text")), widths)
     aligned = F.arrays_zip(
-        F.sequence("start", F.col("start") + F.col("width") - 1).alias("at"),
+        F.sequence("start", F.col("start") + F.size("values") - 1).alias("at"),
         F.col("item_template").alias("token"),
         F.col("item_values").alias("original"),
         F.col("values").alias("found"),
     )
-    hits = windows.join(index, "hash").select(
-        "doc", "item", (F.col("start") - F.col("item_start")).alias("offset"), F.explode(aligned).alias("pair")
-    )
+    hits = _hits(windows, index).select("doc", "item", "offset", F.explode(aligned).alias("pair"))
     # A passage has at most as many pairs as its item has tokens.
     passages = _measure(hits.groupBy("doc", "item", "offset").agg(F.collect_set("pair").alias("pairs")))
 
@@ -140,7 +142,9 @@ def _windows(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
     return rows.withColumns({"hash": window_hash, "length": F.size("template"), "template": template, "values": values})
 
 
-def _index(benchmark: DataFrame, window: int, shortest: int, broadcast_bytes: int) -> tuple[DataFrame, list[int]]:
+def _index(
+    benchmark: DataFrame, window: int, shortest: int, min_tokens: int, broadcast_bytes: int
+) -> tuple[DataFrame, list[int]]:
     """The windows of all items, and their widths: an item shorter than ``window`` is a single narrower one.
 
     Each item is also indexed in lower case, without name slots, to match copies that lost their capitals.
@@ -149,15 +153,14 @@ def _index(benchmark: DataFrame, window: int, shortest: int, broadcast_bytes: in
     items = benchmark.select("item_id", F.xxhash64("text").alias("text_hash"), spellings).distinct()
     windows = _windows(items.withColumnRenamed("spelled", "text"), range(min(shortest, window), window + 1))
     item = F.struct(F.col("item_id").alias("id"), "text_hash", "spelling", F.col("length").alias("tokens"))
-    index = materialize(
-        windows.where(F.col("width") == F.least("length", F.lit(window))).select(
-            item.alias("item"),
-            "hash",
-            F.col("start").alias("item_start"),
-            F.col("template").alias("item_template"),
-            F.col("values").alias("item_values"),
-        )
+    index = windows.where(F.col("width") == F.least("length", F.lit(window))).select(
+        item.alias("item"),
+        "hash",
+        F.col("start").alias("item_start"),
+        F.col("template").alias("item_template"),
+        F.col("values").alias("item_values"),
     )
+    index = materialize(_with_stock_phrases(index, min_tokens))
     # In memory a row takes its text, up to 16 more bytes per string and under 200 for all else.
     strings = F.concat("item_template", "item_values")
     row_bytes = F.octet_length(F.array_join(strings, "")) + 16 * F.size(strings) + 200
@@ -165,6 +168,32 @@ def _index(benchmark: DataFrame, window: int, shortest: int, broadcast_bytes: in
     return F.broadcast(index) if (size or 0) <= broadcast_bytes else index, sorted(widths)
 
 
+def _with_stock_phrases(index: DataFrame, min_tokens: int) -> DataFrame:
+    """Add ``stock``: whether a window lies in its item's most widespread stretch that is one token short of a leak."""
+    index = with_group_summary(index, ["hash"], F.count("*").alias("holders"), spread_by=["item", "item_start"])
+    in_item = Window.partitionBy("item")
+    onward = F.collect_list("holders").over(in_item.orderBy("item_start").rowsBetween(0, min_tokens))
+    n_windows = F.greatest(F.least("item.tokens", F.lit(min_tokens)) - F.size("item_values"), F.lit(0))
+    spread = F.aggregate(F.slice("onward", 1, n_windows), F.lit(0).cast("long"), lambda total, more: total + more)
+    first = F.max(F.struct("spread", "item_start")).over(in_item)["item_start"]
+    return (
+        index.withColumn("onward", onward)
+        .withColumn("spread", spread)
+        .withColumn("stock", (F.col("item_start") - first).between(0, n_windows - 1))
+        .drop("holders", "onward", "spread")
+    )
+
+
+def _hits(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The documents' windows beside the equal ones of items, for each ``offset`` at which more than stock matches."""
+    known = materialize(windows.join(index, "hash", "left_semi").select("doc", "start", "hash", "values"))
+    telling = known.join(index.where(~F.col("stock")), "hash")
+    telling = telling.withColumn("offset", F.col("start") - F.col("item_start"))
+    expected = telling.select("doc", "item", "offset").distinct().join(index.where("stock"), "item")
+    stock = expected.withColumn("start", F.col("offset") + F.col("item_start")).join(known, ["doc", "start", "hash"])
+    return telling.unionByName(stock)
+
+
 def _measure(passages: DataFrame) -> DataFrame:
     """Summarise the aligned ``pairs`` of each passage.
 

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from loadlens.llm import queries
-from loadlens.llm.corpus import read_benchmark, read_documents
+from loadlens.llm import decontamination, queries
+from loadlens.llm.corpus import document_key, read_benchmark, read_documents
 from loadlens.llm.decontamination import drop_contaminated, mark_contaminated, with_template
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, items, prose, rows_of, runs_python
 
@@ -50,6 +50,25 @@ def test_leaks_are_found_and_look_alikes_left(spark, broadcast_bytes):
     assert not runs_python(marked)
 
 
+def test_every_stretch_of_an_item_is_measured_whole(spark):
+    words = [f"w{letter}" for letter in "abcdefghijklmnopqrstuvwx"]
+    stretches = [(start, end) for start in range(len(words)) for end in range(start + 8, len(words) + 1)]
+    docs = corpus(spark, [" ".join(words[start:end]) for start, end in stretches])
+    benchmark = items(spark, (None, " ".join(words)), (1, f"{' '.join(words[6:17])} {prose(1, 9)}"))
+    expected = [(number, end - start if end - start >= 13 else 0) for number, (start, end) in enumerate(stretches)]
+    assert rows_of(mark_contaminated(docs, benchmark), "doc_id", "leaked_tokens") == in_order(expected)
+
+
+def test_a_stock_phrase_pairs_no_document_with_the_items_that_share_it(spark):
+    phrase = "which of the following is the most likely cause of this"
+    questions = [f"{prose(n, 4)} {phrase} {prose(100 + n, 12)}" for n in range(40)]
+    index, widths = decontamination._index(items(spark, *questions), 8, 5, 13, decontamination.BROADCAST_BYTES)
+    docs = corpus(spark, [f"ask yourself {phrase} delay"] * 30).select(document_key(), "text")
+    windows = decontamination._windows(docs, widths)
+    assert windows.join(index, "hash").count() >= 30 * 40
+    assert decontamination._hits(windows, index).isEmpty()
+
+
 def test_each_row_is_judged_by_its_own_text(spark):
     leaking = [(904, ORIGINAL), (None, ORIGINAL), (None, ORIGINAL)]
     docs, benchmark = corpus(spark, ODD_ROWS + leaking, clashing=True), items(spark, (None, ORIGINAL))
