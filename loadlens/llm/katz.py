@@ -59,17 +59,17 @@ def train(
     docs: DataFrame,
     path: str | None = None,
     order: int = 3,
-    min_count: int = 2,
+    min_count: int = 1,
     max_discounted: int = 5,
     unknown_words: int = UNKNOWN_WORDS,
     lexicon_words: int = 2_000_000,
 ) -> KatzModel:
     """Learn a model from every ``text`` and store it at ``path``, which must be new; by default in scratch space.
 
-    Counts up to ``max_discounted`` are discounted. N-grams of two or more words that are rarer than ``min_count``
-    are counted, but discounted wholly, as Katz proposes for those seen once. Every word is in the model:
-    ``lexicon_words`` only bounds how many get short ids and are broadcast. Those are chosen from a sample, and
-    the choice changes no probability.
+    Counts up to ``max_discounted`` are discounted. By default every n-gram is stored, also one seen only once.
+    A higher ``min_count`` prunes the model: rarer n-grams of two or more words are counted, but score as unseen.
+    Every word is in the model: ``lexicon_words`` only bounds how many get short ids and are broadcast. Those are
+    chosen from a sample, and the choice changes no probability.
 
     The mass left for unknown words is shared by ``unknown_words`` of them. If each got all of it, gibberish would
     score above any real text.

@@ -76,7 +76,7 @@ def assert_textbook_scores(spark, model, min_count, **options):
 
 @pytest.fixture(scope="module")
 def trigrams(spark):
-    return katz.train(corpus(spark, TRAINING, clashing=True), order=3, lexicon_words=40)
+    return katz.train(corpus(spark, TRAINING, clashing=True), order=3, min_count=2, lexicon_words=40)
 
 
 def test_scores_are_the_textbook_s_across_shards_and_copies(spark, trigrams):
@@ -91,6 +91,16 @@ def test_other_orders_and_cutoffs_in_many_buckets(spark, monkeypatch, order, min
     assert_textbook_scores(spark, katz.train(corpus(spark, TRAINING), order=order, min_count=min_count), min_count)
 
 
+def test_ngrams_seen_once_are_stored_and_scored_with_their_discount(spark):
+    model = katz.train(corpus(spark, TRAINING))
+    counts, _ = textbook_model(TRAINING, order=3, min_count=1)
+    for order in (2, 3):
+        stored = Counter(row["count"] for row in model.ngrams(spark, order).collect())
+        assert stored == Counter(count for gram, count in counts.items() if len(gram) == order)
+        assert stored[1] > 0
+    assert_textbook_scores(spark, model, min_count=1)
+
+
 def test_every_stored_context_sums_to_one(spark, trigrams):
     table = {
         tuple(row[name] for name in word_columns(order)): row
@@ -113,7 +123,7 @@ def test_every_stored_context_sums_to_one(spark, trigrams):
 def test_the_sample_gets_the_textbook_s_scores_and_held_out_text_beats_the_baseline(spark, sample_dir):
     texts = dict(rows_of(read_documents(spark, sample_dir), "doc_id", "text"))
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
-    counts, probability = textbook_model([texts[doc_id] for doc_id in texts.keys() - held_out], order=3, min_count=2)
+    counts, probability = textbook_model([texts[doc_id] for doc_id in texts.keys() - held_out], order=3, min_count=1)
 
     rows = queries.document_likelihoods(spark, sample_dir).collect()
     assert {row.doc_id for row in rows if row.held_out} == held_out and len(rows) == len(texts)
