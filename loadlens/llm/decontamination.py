@@ -4,8 +4,12 @@ Documents and benchmark items become templates, in which such values are typed s
 
     Tom walks 12 km, then Tom rests.   ->   <name> walks <num> <unit> then <name> rests
 
-Windows of template tokens are joined by hash. The hits of one item at one offset form a passage. A passage
-leaks the item if it is long enough and fills the slots consistently: whoever replaces Tom replaces every Tom.
+Windows of template tokens are joined by hash. The hits of one item at one offset form a part, and parts at
+neighbouring offsets form a passage, so words may be added or left out between them. A passage leaks the item if
+it is long enough and fills the slots consistently: whoever replaces Tom replaces every Tom.
+
+Capitalised words in a row can be one name (Mary Jane) or not (Then Tom), so they are read both ways: as one slot,
+and as a slot each.
 
 A stock phrase can be in thousands of items and millions of documents. So each item's most widespread stretch that
 is too short to be a leak is set aside, and is compared only where some other window of the item has matched.
@@ -36,6 +40,12 @@ UNITS = """
 
 # The index is broadcast up to this size, measured beforehand. A larger one is joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
+# How many tokens may be added or left out at one place of a passage.
+MAX_SHIFT = 8
+
+# A combining mark, so the words that it joins stay one token.
+_JOINER = "\N{COMBINING GRAPHEME JOINER}"
+_NAME_BEFORE_NAME = r"(\p{Lu}(?<![\p{L}\p{M}]\p{Lu})\p{Ll}[\p{L}\p{M}]*+)(?:[\s\h]++|-)(?=\p{Lu}\p{Ll})"
 
 
 def find_leaks(
@@ -46,36 +56,34 @@ def find_leaks(
     min_words: int = 5,
     min_consistency: float = 0.8,
     broadcast_bytes: int = BROADCAST_BYTES,
+    max_shift: int = MAX_SHIFT,
 ) -> DataFrame:
     """One row per passage of a document that leaks an item of ``benchmark`` (``item_id``, ``text``).
 
     The columns are ``doc`` (the document's key), ``item_id``, ``start`` (in tokens of the document), ``tokens``
     matched, ``changed_slots`` and ``consistency``, the share of slots that no other contradicts. A passage needs
     ``min_tokens`` tokens, or the whole of a shorter item. If slots were changed, it also needs ``min_words``
-    ordinary words and ``min_consistency``. Case and punctuation do not matter.
+    ordinary words and ``min_consistency``. Case and punctuation do not matter. A passage's parts have at least
+    ``window`` tokens each, and each is shifted against the next by at most ``max_shift``.
 
     Items with fewer than ``min_words`` tokens, null and empty ones among them, are no evidence and match
     nothing. Repeated items and repeated documents count once. If either table is empty there are no rows.
     """
     index, widths = _index(benchmark, window, min_words, min_tokens, broadcast_bytes)
-    windows = _windows(docs.select(document_key(), text_or_empty().alias("text")), widths)
-    aligned = F.arrays_zip(
-        F.sequence("start", F.col("start") + F.size("values") - 1).alias("at"),
-        F.col("item_template").alias("token"),
-        F.col("item_values").alias("original"),
-        F.col("values").alias("found"),
-    )
-    hits = _hits(windows, index).select("doc", "item", "offset", F.explode(aligned).alias("pair"))
-    # A passage has at most as many pairs as its item has tokens.
-    passages = _measure(hits.groupBy("doc", "item", "offset").agg(F.collect_set("pair").alias("pairs")))
+    texts = docs.select(document_key(), text_or_empty().alias("text"))
+    windows = _windows(texts, widths).unionByName(_long_name_windows(texts, widths))
+    parts = _with_passage(_parts(_hits(windows, index, max_shift)), max_shift)
+    # A part that is a leak by itself stays one, whatever its neighbours put into the slots.
+    alone = parts.where(~F.col("long_names")).select("doc", "item", "passage", "pairs")
+    passages = _measure(_combined(parts).unionByName(alone))
 
     long_enough = F.col("tokens") >= F.least(F.lit(min_tokens), F.col("item.tokens"))
     same_question = (F.col("words") >= min_words) & (F.col("consistency") >= min_consistency)
     leaks = passages.where(long_enough & ((F.col("changed_slots") == 0) | same_question))
-    best = F.max(F.struct("tokens", "start", "changed_slots", "consistency")).alias("best")
-    # Both spellings of an item can match the same passage.
-    leaks = leaks.groupBy("doc", F.col("item.id").alias("item_id"), "offset").agg(best)
-    return leaks.select("doc", "item_id", "best.*")
+    best = F.max(F.struct("tokens", "consistency", "start", "changed_slots")).alias("best")
+    # Several spellings of an item can match the same passage.
+    leaks = leaks.groupBy("doc", F.col("item.id").alias("item_id"), "passage").agg(best)
+    return leaks.select("doc", "item_id", "best.tokens", "best.start", "best.changed_slots", "best.consistency")
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -131,9 +139,31 @@ def _is_slot(token: Column) -> Column:
     return token.startswith("<")
 
 
+def _join_names(text: Column) -> Column:
+    return F.regexp_replace(F.replace(text, F.lit(_JOINER)), _NAME_BEFORE_NAME, f"$1{_JOINER}")
+
+
 def _windows(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Replace ``text`` by its windows: ``start``, ``width``, ``hash``, ``template``, ``values`` and ``length``."""
-    rows = with_template(rows).withColumn("width", F.explode(F.lit(list(widths)).cast("array<int>")))
+    """Replace ``text`` by its windows, with the positions that their tokens are ``at``."""
+    windows = _slide(with_template(rows), widths)
+    return windows.withColumn("at", F.sequence("start", F.col("start") + F.col("width") - 1))
+
+
+def _long_name_windows(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The further windows in which a run of name words is one slot. Their positions still count every word."""
+    text = F.col("text")
+    rows = with_template(rows.where(text.rlike(_NAME_BEFORE_NAME)).withColumn("text", _join_names(text)))
+    words = F.split(F.replace(F.concat_ws(" ", "values", F.lit("")), F.lit(_JOINER), F.lit(f" {_JOINER}")), " ")
+    # The word at which each token begins, and last the end of the text.
+    bounds = F.array_compact(F.transform(words, lambda word, at: F.when(~word.startswith(_JOINER), at)))
+    at, start, width = F.col("at"), F.col("start"), F.col("width")
+    windows = _slide(rows.withColumn("at", bounds), widths).where(at[start + width] - at[start] > width)
+    return windows.withColumns({"start": at[start], "at": F.slice(at, start + 1, width)})
+
+
+def _slide(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Cut templates into windows: ``start``, ``width``, ``hash``, ``template``, ``values`` and ``length``."""
+    rows = rows.withColumn("width", F.explode(F.lit(list(widths)).cast("array<int>")))
     rows = rows.withColumn("start", F.explode(positions(F.size("template") - F.col("width") + 1)))
     template, values = (F.slice(name, F.col("start") + 1, F.col("width")) for name in ("template", "values"))
     # Slots sort before words. A window of nothing else would fit every table of figures, so it must match exactly.
@@ -147,9 +177,12 @@ def _index(
 ) -> tuple[DataFrame, list[int]]:
     """The windows of all items, and their widths: an item shorter than ``window`` is a single narrower one.
 
-    Each item is also indexed in lower case, without name slots, to match copies that lost their capitals.
+    Each item is also indexed in lower case, without name slots, to match copies that lost their capitals, and
+    with each run of name words as one slot.
     """
-    spellings = F.posexplode(F.array(text_or_empty(), F.lower(text_or_empty()))).alias("spelling", "spelled")
+    text = text_or_empty()
+    spelled = F.array_distinct(F.array(text, F.lower(text), _join_names(text)))
+    spellings = F.posexplode(spelled).alias("spelling", "spelled")
     items = benchmark.select("item_id", F.xxhash64("text").alias("text_hash"), spellings).distinct()
     windows = _windows(items.withColumnRenamed("spelled", "text"), range(min(shortest, window), window + 1))
     item = F.struct(F.col("item_id").alias("id"), "text_hash", "spelling", F.col("length").alias("tokens"))
@@ -184,16 +217,56 @@ def _with_stock_phrases(index: DataFrame, min_tokens: int) -> DataFrame:
     )
 
 
-def _hits(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """The documents' windows beside the equal ones of items, for each ``offset`` at which more than stock matches."""
-    known = materialize(windows.join(index, "hash", "left_semi").select("doc", "start", "hash", "values"))
+def _hits(windows: DataFrame, index: DataFrame, max_shift: int = MAX_SHIFT) -> DataFrame:
+    """The documents' windows beside the equal ones of items, around each ``offset`` where more than stock matches."""
+    known = materialize(windows.join(index, "hash", "left_semi").select("doc", "start", "at", "hash", "values"))
     telling = known.join(index.where(~F.col("stock")), "hash")
     telling = telling.withColumn("offset", F.col("start") - F.col("item_start"))
-    expected = telling.select("doc", "item", "offset").distinct().join(index.where("stock"), "item")
+    nearby = F.explode(F.sequence(F.col("offset") - max_shift, F.col("offset") + max_shift))
+    offsets = telling.select("doc", "item", "offset").distinct().withColumn("offset", nearby).distinct()
+    expected = offsets.join(index.where("stock"), "item")
     stock = expected.withColumn("start", F.col("offset") + F.col("item_start")).join(known, ["doc", "start", "hash"])
     return telling.unionByName(stock)
 
 
+def _parts(hits: DataFrame) -> DataFrame:
+    """The aligned ``pairs`` of tokens at each offset. Windows with ``long_names`` form parts of their own."""
+
+    def as_found(original: Column, value: Column) -> Column:
+        # A name that only gained words, as in Tom Smith or Then Tom, has not changed.
+        whole, part = (F.concat(F.lit(_JOINER), name, F.lit(_JOINER)) for name in (value, original))
+        return F.when(whole.contains(part), original).otherwise(value)
+
+    aligned = F.arrays_zip(
+        "at",
+        F.sequence("item_start", F.col("item_start") + F.size("values") - 1).alias("item_at"),
+        F.col("item_template").alias("token"),
+        F.col("item_values").alias("original"),
+        F.zip_with("item_values", "values", as_found).alias("found"),
+    )
+    long_names = F.array_join("values", "").contains(_JOINER).alias("long_names")
+    pairs = hits.select("doc", "item", "offset", long_names, F.explode(aligned).alias("pair"))
+    # The length of its item bounds a part's pairs.
+    return pairs.groupBy("doc", "item", "offset", "long_names").agg(F.collect_set("pair").alias("pairs"))
+
+
+def _with_passage(parts: DataFrame, max_shift: int) -> DataFrame:
+    """Add ``passage``, the first of a chain of neighbouring offsets. A shift by a whole item begins another copy."""
+    in_order = Window.partitionBy("doc", "item.id", "item.text_hash").orderBy("offset", "item.tokens")
+    shift = F.col("offset") - F.lag("offset").over(in_order)
+    begins = shift.isNull() | (shift > max_shift) | (shift >= F.col("item.tokens"))
+    parts = parts.withColumn("passage", F.when(begins, F.col("offset")))
+    return parts.withColumn("passage", F.max("passage").over(in_order))
+
+
+def _combined(parts: DataFrame) -> DataFrame:
+    """The ``pairs`` of each passage, one per matched token of the item: that of a whole name or the longest part."""
+    rank = F.struct("long_names", F.size("pairs").alias("size"), (-F.col("offset")).alias("early")).alias("rank")
+    pairs = parts.select("doc", "item", "passage", rank, F.explode("pairs").alias("pair"))
+    chosen = pairs.groupBy("doc", "item", "passage", "pair.item_at").agg(F.max(F.struct("rank", "pair")).alias("best"))
+    return chosen.groupBy("doc", "item", "passage").agg(F.collect_list("best.pair").alias("pairs"))
+
+
 def _measure(passages: DataFrame) -> DataFrame:
     """Summarise the aligned ``pairs`` of each passage.
 
@@ -207,13 +280,15 @@ def _measure(passages: DataFrame) -> DataFrame:
     names = F.filter("pairs", lambda pair: pair["token"] == NAME)
     split = distinct(slots, "original", "found") - distinct(slots, "original")
     merged = distinct(names, "original", "found") - distinct(names, "found")
+    # A token of the document counts once, also where it fits several places of an item that repeats itself.
+    tokens = F.size(F.array_distinct("pairs.at"))
     return passages.select(
         "doc",
         "item",
-        "offset",
+        "passage",
         F.array_min("pairs.at").alias("start"),
-        F.size("pairs").alias("tokens"),
-        (F.size("pairs") - F.size(slots)).alias("words"),
+        tokens.alias("tokens"),
+        (tokens - distinct(slots, "at")).alias("words"),
         F.size(F.filter(slots, lambda pair: pair["original"] != pair["found"])).alias("changed_slots"),
         F.greatest(1 - (split + merged) / F.greatest(F.size(slots), F.lit(1)), F.lit(0.0)).alias("consistency"),
     )

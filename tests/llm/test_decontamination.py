@@ -59,6 +59,36 @@ def test_every_stretch_of_an_item_is_measured_whole(spark):
     assert rows_of(mark_contaminated(docs, benchmark), "doc_id", "leaked_tokens") == in_order(expected)
 
 
+def test_a_name_of_several_words_fills_one_slot(spark):
+    def question(walker, friend):
+        return QUESTION.format(walker, "12 km", friend, walker, "3 km", friend, walker)
+
+    leaking = [question("Mary Jane", "Ann"), question("Mary Jane", "Jean-Luc Van Dam"), question("Zoë", "Lee")]
+    inconsistent = QUESTION.format("Mary Jane", "5 km", "Lee Ray", "Mary Lou", "7 km", "Kim Ray", "Sam Jane")
+    docs = corpus(spark, [*(f"From New York City: {text}" for text in leaking), inconsistent, f"Quiz {SHORT}"])
+    marked = mark_contaminated(docs, items(spark, ORIGINAL, question("Billy Bob Hill", "Eva Maria"), SHORT))
+    found = {row.doc_id: [(*leak[:3], leak.consistency) for leak in row.leaks] for row in marked.collect()}
+    whole = [(4, item, len(ORIGINAL.split()), 1.0) for item in (0, 1)]
+    assert 0 not in [item for _, item, *_ in found.pop(3)]
+    assert found == {0: whole, 1: whole, 2: whole, 4: [(1, 2, 6, 1.0)]}
+
+
+def test_parts_at_neighbouring_offsets_add_up(spark):
+    words, refrain = [f"w{letter}" for letter in "abcdefghijklmnopqrstu"], ["la", "le", "li", "lo"]
+    cases = [
+        *((words[:at] + ["extra"] * added + words[at:], 21) for at in range(8, 14) for added in (1, 8)),
+        (words[:10] + words[11:], 20),
+        (words * 2, 42),
+        (words[:10] + ["extra"] * 40 + words[10:], 0),
+        (words[:8] * 2, 0),
+        (refrain * 3, 0),
+        (refrain * 5, 20),
+    ]
+    docs = corpus(spark, [" ".join(text) for text, _ in cases])
+    marked = mark_contaminated(docs, items(spark, " ".join(words), " ".join(refrain * 5)))
+    assert rows_of(marked, "doc_id", "leaked_tokens") == in_order(enumerate(tokens for _, tokens in cases))
+
+
 def test_a_stock_phrase_pairs_no_document_with_the_items_that_share_it(spark):
     phrase = "which of the following is the most likely cause of this"
     questions = [f"{prose(n, 4)} {phrase} {prose(100 + n, 12)}" for n in range(40)]
