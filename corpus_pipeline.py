@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadlens.llm import bpe, decontamination, language_id, line_dedup, simhash
 from loadlens.llm.corpus import read_benchmark, read_documents
-from loadlens.llm.queries import BPE_TOKENIZER, MAX_BIT_DISTANCE, SHINGLE_WORDS, tokenizer_file
+from loadlens.llm.queries import BOILERPLATE_DOCS, BPE_TOKENIZER, MAX_BIT_DISTANCE, SHINGLE_WORDS, tokenizer_file
 from loadlens.storage import scratch_folder, write_and_read
 
 
@@ -20,8 +20,9 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of lines that occur earlier, update ``n_chars``, and drop the documents that this leaves blank."""
-    cleaned, was_cut = line_dedup.remove_repeated_runs(docs), F.size("removed_lines") > 0
+    """Cut repeated runs of lines and boilerplate, update ``n_chars``, and drop the documents that this leaves blank."""
+    cleaned = line_dedup.remove_repeated_runs(docs, min_documents=BOILERPLATE_DOCS)
+    was_cut = F.size("removed_lines") > 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("row.n_chars")))

@@ -7,6 +7,9 @@ Positions that share a fingerprint are then extended both ways: back to where a
 and forward to its end and line by line beyond. A frequent line has very many positions, so they are not compared
 in pairs: those whose extensions agree form a group, and all but the group's earliest are repeats. Extensions of
 a few lines are enough, because overlapping repeats add up to the longest repeated runs.
+
+Boilerplate can be shorter than any window, and need not be a fingerprint. It is found by counting, for every
+line, the documents that hold it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,23 +21,34 @@ from loadlens.operators.skew import with_group_summary
 from loadlens.storage import materialize, scratch_folder, write_and_read
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, min_lines: int = 3, min_words: int = 50, min_documents: int | None = None
+) -> DataFrame:
     """One row per input row: ``row`` (a struct of all its columns), the new ``text`` and ``removed_lines``.
 
     A run of at least ``min_lines`` lines, or of fewer that have ``min_words`` words between them, is removed if
     the same run starts earlier: in a document with a smaller id (null ids come last) or higher up in the same
     one. The first occurrence of a line therefore always stays. ``removed_lines`` counts from 0.
 
+    With ``min_documents``, a line that so many documents hold is removed too, however short, except where it
+    first occurs.
+
     Lines are compared by 64-bit hashes of their words, however those are spaced. Blank lines neither count
     nor interrupt a run, and go only from inside a repeat. Null and empty texts stay as they are. Rows with the same
     id and text are one document and get the same result. An empty corpus gives no rows.
     """
-    if min_lines < 1 or min_words < 1:
-        raise ValueError("min_lines and min_words must be positive")
+    if min_lines < 1 or min_words < 1 or (min_documents is not None and min_documents < 1):
+        raise ValueError("min_lines, min_words and min_documents must be positive")
     with scratch_folder(docs.sparkSession, "fingerprints") as folder:
-        fingerprints = write_and_read(winnow(docs, min_lines, min_words), f"{folder.path}/all")
+        lines = write_and_read(_lines(docs), f"{folder.path}/lines")
+        fingerprints = write_and_read(_fingerprints(lines, min_lines, min_words), f"{folder.path}/all")
         extended = write_and_read(_extended_matches(fingerprints, min_lines), f"{folder.path}/shared")
-        removals = materialize(_removed_lines(_later_repeats(extended)))
+        repeats = _later_repeats(extended)
+        if min_documents is not None:
+            frequent = write_and_read(_frequent_hashes(lines, min_documents), f"{folder.path}/frequent")
+            places = write_and_read(_places(lines, frequent), f"{folder.path}/places")
+            repeats = repeats.unionByName(_later_boilerplate(places, min_documents))
+        removals = materialize(_removed_lines(repeats))
 
     # Removals grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
     rows = keyed_rows(docs).join(removals.hint("shuffle_hash"), "doc", "left")
@@ -53,10 +67,18 @@ def winnow(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     ``before`` and ``after`` hold its neighbours' hashes, and ``onward`` the line numbers from it on. ``reaches``
     gives each window that chose it: how many neighbours it covers ``back`` and ``forward``, and its ``first`` line.
     """
-    hashes, numbers = F.col("hashes"), F.col("numbers")
+    return _fingerprints(_lines(docs), min_lines, min_words)
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """``doc``, and the ``hashes``, ``numbers`` and counts of ``words`` of its lines that are not blank."""
     rows = docs.select(document_key(), _hashed_lines(text_or_empty()).alias("lines"))
-    rows = rows.select("doc", "lines.hash", "lines.number", "lines.words").toDF("doc", "hashes", "numbers", "words")
-    rows = rows.withColumn("windows", F.transform(hashes, lambda _, start: _window(start, min_lines, min_words)))
+    return rows.select("doc", "lines.hash", "lines.number", "lines.words").toDF("doc", "hashes", "numbers", "words")
+
+
+def _fingerprints(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    hashes, numbers = F.col("hashes"), F.col("numbers")
+    rows = lines.withColumn("windows", F.transform(hashes, lambda _, start: _window(start, min_lines, min_words)))
 
     def fingerprint(at: Column) -> Column:
         def reach(window: Column) -> Column:
@@ -141,6 +163,33 @@ def _later_repeats(extended: DataFrame) -> DataFrame:
     return matched.where(place != F.col("earliest")).select("doc", "first", "last")
 
 
+def _frequent_hashes(lines: DataFrame, min_rows: int) -> DataFrame:
+    """The ``hash`` of each line that at least ``min_rows`` rows hold."""
+    counts = lines.select(F.explode(F.array_distinct("hashes")).alias("hash")).groupBy("hash").count()
+    return counts.where(F.col("count") >= min_rows).select("hash")
+
+
+def _places(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``hash``, ``doc`` and ``number`` of every line whose hash is ``wanted``."""
+    places = lines.select("doc", F.inline(F.arrays_zip("hashes", "numbers"))).toDF("doc", "hash", "number")
+    return places.join(wanted, "hash", "left_semi")
+
+
+def _later_boilerplate(places: DataFrame, min_documents: int) -> DataFrame:
+    """As runs of one line, all but the earliest place of each line that ``min_documents`` distinct documents hold."""
+    held = places.groupBy("doc", "hash").agg(F.collect_set("number").alias("numbers"))
+    shared = with_group_summary(
+        held,
+        ["hash"],
+        F.count("*").alias("documents"),
+        F.min(F.struct("doc", F.array_min("numbers").alias("first"))).alias("earliest"),
+        spread_by=["doc"],
+        having=F.col("documents") >= min_documents,
+    )
+    later = shared.withColumn("first", F.explode("numbers")).where(F.struct("doc", "first") != F.col("earliest"))
+    return later.select("doc", "first", F.col("first").alias("last"))
+
+
 def _removed_lines(repeats: DataFrame) -> DataFrame:
     numbers = repeats.select("doc", F.explode(F.sequence("first", "last")).alias("number"))
     return numbers.groupBy("doc").agg(F.sort_array(F.collect_set("number")).alias("removed"))

@@ -22,6 +22,8 @@ from loadlens.llm.corpus import read_benchmark, read_documents, text_or_empty
 from loadlens.llm.pii_labelers import BASE_KINDS, KINDS
 
 SHARDS = 8
+# A line that so many documents share is boilerplate rather than coincidence.
+BOILERPLATE_DOCS = 20
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 BPE_TOKENIZER, PIECE_VOCABULARY = "word_bpe_49k.json", "piece_bpe_32k.model"
 
@@ -50,8 +52,9 @@ def _held_out(folds: int, doc_id: str = "doc_id") -> Column:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines that occur earlier in the corpus, and which lines went."""
-    cleaned = line_dedup.remove_repeated_runs(read_documents(spark, data_dir).select("doc_id", "text"))
+    """Each document's text without the runs of lines and the boilerplate that occur earlier, and which lines went."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    cleaned = line_dedup.remove_repeated_runs(docs, min_documents=BOILERPLATE_DOCS)
     n_removed = F.size("removed_lines").cast("long").alias("n_removed")
     return cleaned.select("row.doc_id", "text", n_removed, "removed_lines")
 

@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+import corpus_pipeline
+from loadlens.llm import queries
 from loadlens.llm.line_dedup import remove_repeated_runs, winnow
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose, rows_of, runs_python
 
@@ -43,6 +45,25 @@ def test_long_passages_go_and_short_coincidences_stay(spark):
     assert cleaned_texts(spark, texts) == [texts[0], "x\ny\na\nb", "z\nend", "again\nstop"]
 
 
+def test_a_short_line_that_many_documents_share_stays_only_once(spark, tmp_path):
+    # The notice is made up for the test.
+    notice, many = "All rights reserved.", queries.BOILERPLATE_DOCS
+    own = [f"title {n}\nthanks\nbody {n}" for n in range(many - 1)] + ["one line"]
+    texts = [f"{notice}\n{text}" if n % 2 else f"{text}\n{notice}" for n, text in enumerate(own)]
+    docs = corpus(spark, texts)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = in_order(enumerate([texts[0], *own[1:]]))
+    assert rows_of(queries.deduplicated_lines(spark, str(tmp_path)), "doc_id", "text") == expected
+    assert rows_of(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)), "doc_id", "text") == expected
+
+
+def test_boilerplate_is_counted_by_distinct_documents(spark):
+    unchanged = [(1, "copy")] * 3 + [(2, "echo\na\necho\nb\necho")]
+    docs = corpus(spark, [*unchanged, (None, "menu"), (3, "menu\nc\nmenu"), (4, "d\n menu\r")], clashing=True)
+    result = rows_of(remove_repeated_runs(docs, min_documents=3), "row.doc_id", "text")
+    assert result == in_order([*unchanged, (None, ""), (3, "menu\nc"), (4, "d")])
+
+
 def test_odd_rows_keep_their_columns_and_null_ids_come_last(spark):
     run = "first\nsecond\nthird"
     docs = corpus(spark, [*ODD_ROWS, (None, f"{run}\nown"), (5, run), (5, run)], clashing=True)
