@@ -5,5 +5,5 @@ trigger, or pass it to :func:`loadlens.streaming.runner.catch_up`. Its checkpoin
 so starting the job again continues where it stopped.
 
 Revisions may come years late and none may be dropped, so no watermark could ever release hourly state.
-That state therefore lives in the tables, on shared storage, and a batch writes only the rows that it changes.
+That state therefore lives in the tables, on shared storage, and a batch writes only the days that it changes.
 """
