@@ -78,3 +78,14 @@ def test_lookups_stay_exact_with_many_keys_in_one_bucket(spark, warehouse, monke
     warehouse.upsert(tables.HOURLY, hours((None, hour(0), 4), ("A", hour(1), 5)))
     wanted = hours(("A", hour(0), 0), ("A", hour(0), 0), (None, hour(0), 0)).drop("n")
     assert values(warehouse.matching(tables.HOURLY, wanted), "n") == [1, 4]
+
+
+def test_a_streamed_day_is_looked_up_once_per_batch(spark, warehouse, monkeypatch):
+    looked_up, matching = [], warehouse.matching
+    monkeypatch.setattr(warehouses, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(warehouse, "matching", lambda table, *keys: looked_up.append(table) or matching(table, *keys))
+    medians = spark.createDataFrame([("A", 100.0)], "region_code string, median_mwh double")
+    raw = materialize(raw_table(spark, [raw_row("A", 0, 100), raw_row("A", 1, 120, load=2)]))
+    replay_raw(raw, lambda rows: readings.daily_rollup(rows, medians, warehouse, DEFAULTS), waves=2)
+    assert looked_up.count(tables.DAILY_READINGS) == 1
+    assert values(warehouse.read(tables.DAILY), "avg_load_mw", "hours_ok") == [(110, 2)]
