@@ -89,3 +89,19 @@ def test_a_streamed_day_is_looked_up_once_per_batch(spark, warehouse, monkeypatc
     replay_raw(raw, lambda rows: readings.daily_rollup(rows, medians, warehouse, DEFAULTS), waves=2)
     assert looked_up.count(tables.DAILY_READINGS) == 1
     assert values(warehouse.read(tables.DAILY), "avg_load_mw", "hours_ok") == [(110, 2)]
+
+
+def test_a_merge_shuffles_only_regions_that_got_a_delivery(spark, warehouse, two_days, moved, large_tables):
+    stored = refresh.build(warehouse, tables.HOURLY, two_days, DEFAULTS)
+    incoming = materialize(cleaning.kept_readings(raw_table(spark, [raw_row("A", 0, 110, load=2)])))
+    changes = merge.hourly_changes(stored, incoming, DEFAULTS)
+    assert moved(changes) == 49
+    assert values(changes, "demand_mwh", "change_type") == [(110, "replaced")]
+    assert moved(refreshes._hours_with(incoming.select(*cleaning.HOUR_KEY, "deliveries"), warehouse, "left")) == 48
+
+
+def test_a_merge_spares_regions_that_only_share_a_bucket(spark, two_days, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKETS", 1)
+    stored = cleaning.clean_hourly(two_days).withColumn("quality_flag", F.lit("spike"))
+    incoming = cleaning.kept_readings(two_days.where("respondent = 'A'"))
+    assert values(merge.hourly_changes(stored, incoming, DEFAULTS), "region_code") == ["A"] * 48
