@@ -1,10 +1,10 @@
 """From raw records to one typed, quality-flagged reading per region and UTC hour.
 
-Cleaning takes two shuffles. The first collapses repeated deliveries. It is keyed by region and hour and
-combines on the map side, so a region or an hour that floods the raw table is spread out or shrunk
-before it moves. After it a region has at most one row per clock hour, 8,784 a year, whatever was
-delivered. The second brings those rows together for the median, and every later window or grouping
-that includes ``region_code`` reuses it.
+Cleaning takes two shuffles. The first collapses repeated deliveries. It is keyed by region and day and
+combines each hour on the map side, so a region or an hour that floods the raw table is spread out or
+shrunk before it moves. After it a region has at most one reading per clock hour, 8,784 a year, whatever was
+delivered. The second brings those together for the median, and every later window or grouping that
+includes ``region_code`` reuses it. In the first, a day's readings travel as one row.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadlens.functions.day_rows import aggregate_hours, hour_rows
 from loadlens.functions.parsing import is_finite_positive, is_period, parse_number, period_start
 from loadlens.settings import DEMAND, DROP_FACTOR, LOOKBACK_YEARS, SPIKE_FACTOR
 from loadlens.storage import materialize
@@ -112,11 +113,14 @@ def type_readings(raw: DataFrame, strict: bool = False) -> DataFrame:
 def dedupe_latest(readings: DataFrame, keys: Sequence[str] = HOUR_KEY) -> DataFrame:
     """Keep each hour's delivery of highest precedence, even if its value is bad, and count them all.
 
-    The output is valid input again, so batches can be reduced separately and then together.
+    The output is valid input again, so batches can be reduced separately and then together. ``keys`` include
+    ``hour_utc``.
     """
+    series = [key for key in keys if key != "hour_utc"]
+    deliveries = readings.withColumn("_delivery", F.struct(*PRECEDENCE))
+    days = aggregate_hours(deliveries, series, kept=("max", "_delivery"), deliveries=("sum", "deliveries"))
     return (
-        readings.groupBy(*keys)
-        .agg(F.max(F.struct(*PRECEDENCE)).alias("kept"), F.sum("deliveries").alias("deliveries"))
+        hour_rows(days, series)
         .select(*keys, "kept.*", "deliveries")
         .withColumn("demand_mwh", parse_number(F.col("demand_raw")))
     )

@@ -105,3 +105,13 @@ def test_a_merge_spares_regions_that_only_share_a_bucket(spark, two_days, monkey
     stored = cleaning.clean_hourly(two_days).withColumn("quality_flag", F.lit("spike"))
     incoming = cleaning.kept_readings(two_days.where("respondent = 'A'"))
     assert values(merge.hourly_changes(stored, incoming, DEFAULTS), "region_code") == ["A"] * 48
+
+
+def test_repeats_are_removed_in_one_row_per_day(two_days, moved):
+    assert moved(cleaning.kept_readings(two_days)) == 4
+
+
+def test_hours_come_back_from_their_days_unchanged(spark):
+    hours = [datetime(1969, 12, 31, 23), datetime(1970, 1, 1), hour(23), hour(24)]
+    kept = cleaning.kept_readings(raw_table(spark, [raw_row("A", when, None) for when in hours * 2]))
+    assert values(kept, "hour_utc", "deliveries") == [(when, 2) for when in hours]
