@@ -115,3 +115,7 @@ def test_hours_come_back_from_their_days_unchanged(spark):
     hours = [datetime(1969, 12, 31, 23), datetime(1970, 1, 1), hour(23), hour(24)]
     kept = cleaning.kept_readings(raw_table(spark, [raw_row("A", when, None) for when in hours * 2]))
     assert values(kept, "hour_utc", "deliveries") == [(when, 2) for when in hours]
+
+
+def test_cleaning_shuffles_days_not_hours(two_days, moved):
+    assert moved(cleaning.clean_hourly(two_days)) == 4
