@@ -119,3 +119,11 @@ def test_hours_come_back_from_their_days_unchanged(spark):
 
 def test_cleaning_shuffles_days_not_hours(two_days, moved):
     assert moved(cleaning.clean_hourly(two_days)) == 4
+
+
+def test_a_withdrawal_does_not_shuffle_repeated_deliveries(spark, moved, large_tables):
+    repeats = raw_table(spark, [raw_row("A", 0, 100)] * 500 + [raw_row("A", 0, 7, file="x")])
+    raw, files = materialize(repeats.coalesce(1)), F.broadcast(spark.sql("SELECT 'x' AS source_file"))
+    changes = withdraw.withdrawal_changes(materialize(cleaning.clean_hourly(raw)), raw, files, DEFAULTS)
+    assert moved(changes) == 1
+    assert values(changes, "demand_mwh", "change_type") == [(100, "restored")]
