@@ -127,3 +127,14 @@ def test_a_withdrawal_does_not_shuffle_repeated_deliveries(spark, moved, large_t
     changes = withdraw.withdrawal_changes(materialize(cleaning.clean_hourly(raw)), raw, files, DEFAULTS)
     assert moved(changes) == 1
     assert values(changes, "demand_mwh", "change_type") == [(100, "restored")]
+
+
+def test_a_restatement_sums_hours_before_it_shuffles_them(warehouse, two_days, moved, large_tables, monkeypatch):
+    hourly = refresh.build(warehouse, tables.HOURLY, two_days, DEFAULTS)
+    refresh.build(warehouse, tables.MONTHLY, hourly, DEFAULTS)
+    daily = refresh.build(warehouse, tables.DAILY, hourly, DEFAULTS)
+    warehouse.publish(tables.STALE_DAYS, daily.select("region_code", "day_utc"))
+    stored = []
+    monkeypatch.setattr(merge, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    assert merge.restate_rollups(warehouse, DEFAULTS).isEmpty()
+    assert [moved(rows) for rows in stored if "hours_present" in rows.columns] == [4]
