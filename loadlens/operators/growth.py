@@ -277,7 +277,7 @@ def readings_as_known(deliveries: DataFrame, dates: Sequence[date]) -> DataFrame
     dates = sorted(set(dates))
     dates_missed = sum((utc_day("ingested_at") >= as_of).cast("int") for as_of in dates)
     stretches = deliveries.withColumn("_stretch", dates_missed).where(F.col("_stretch") < len(dates))
-    winners = cleaning.dedupe_latest(stretches, [*cleaning.HOUR_KEY, "_stretch"]).repartition("region_code")
+    winners = cleaning.dedupe_latest(stretches, [*cleaning.HOUR_KEY, "_stretch"], by_region=True)
     versions = Window.partitionBy(*cleaning.HOUR_KEY).orderBy("_stretch")
     dates_held = F.lead("_stretch", 1, len(dates)).over(versions) - F.col("_stretch")
     return (

@@ -138,3 +138,7 @@ def test_a_restatement_sums_hours_before_it_shuffles_them(warehouse, two_days, m
     monkeypatch.setattr(merge, "materialize", lambda rows: stored.append(rows) or materialize(rows))
     assert merge.restate_rollups(warehouse, DEFAULTS).isEmpty()
     assert [moved(rows) for rows in stored if "hours_present" in rows.columns] == [4]
+
+
+def test_earlier_readings_are_shuffled_as_days(two_days, moved):
+    assert moved(growth.readings_as_known(cleaning.type_readings(two_days), [day(600), day(700)])) == 4
