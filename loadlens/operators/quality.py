@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.clock import hours_between, utc_day
+from loadlens.functions.day_rows import aggregate_hours, hour_rows
 from loadlens.functions.expressions import overall, with_single_row
 from loadlens.functions.parsing import parse_number
 from loadlens.operators import cleaning
@@ -192,18 +193,28 @@ def revision_audit(
 ) -> DataFrame:
     """The hours delivered with different values, and whether a bad value displaced a good one.
 
-    An hour's values are never gathered in a list, since there can be any number of them. They are made
-    distinct, joined to the hour's median and counted.
+    An hour's values are never gathered in a list, since there can be any number of them. Those of revised
+    hours are found by a join on their day, which keeps neighbouring rows together, then made distinct and counted.
     """
-    delivery, text = F.struct(*PRECEDENCE), F.col("demand_raw")
-    texts_differ = (F.min(text) != F.max(text)) | F.count(text).between(1, F.count("*") - 1)
-    hours = deliveries.groupBy(*HOUR_KEY).agg(
-        F.sum("deliveries").alias("deliveries"),
-        F.min(delivery)["demand_raw"].alias("original_value"),
-        F.min(delivery)["source_file"].alias("original_file"),
-        F.max(delivery)["demand_raw"].alias("kept_value"),
-        F.max(delivery)["source_file"].alias("kept_file"),
-        texts_differ.alias("revised"),
+    # Within a struct, null is a text like any other.
+    wrapped = deliveries.withColumns({"delivery": F.struct(*PRECEDENCE), "text": F.struct("demand_raw")})
+    days = aggregate_hours(
+        wrapped,
+        ["region_code"],
+        kept=("max", "delivery"),
+        original=("min", "delivery"),
+        least=("min", "text"),
+        greatest=("max", "text"),
+        deliveries=("sum", "deliveries"),
+    )
+    hours = hour_rows(days, ["region_code"]).withColumns(
+        {
+            "original_value": F.col("original.demand_raw"),
+            "original_file": F.col("original.source_file"),
+            "kept_value": F.col("kept.demand_raw"),
+            "kept_file": F.col("kept.source_file"),
+            "revised": F.col("least") != F.col("greatest"),
+        }
     )
     trail = F.struct("deliveries", "original_value", "original_file", "kept_value", "kept_file")
     # Unrevised hours travel on only for the median, so they leave their texts behind.
@@ -216,15 +227,19 @@ def revision_audit(
     revised = materialize(flagged.where(F.col("trail").isNotNull()).drop("demand_mwh"))
 
     would_pass = F.col("median_mwh").isNotNull() & (cleaning.quality_flag(spike_factor, drop_factor) == "ok")
+    day = utc_day("hour_utc").alias("day_utc")
+    revised_days = revised.groupBy("region_code", day, "median_mwh").agg(F.collect_list("hour_utc").alias("hours"))
     versions = (
-        deliveries.select(*HOUR_KEY, "demand_raw")
+        deliveries.select(*HOUR_KEY, day, "demand_raw")
+        .join(revised_days.hint("merge"), ["region_code", "day_utc"])
+        .where(F.array_contains("hours", F.col("hour_utc")))
+        .select(*HOUR_KEY, "demand_raw", "median_mwh")
         .distinct()
-        .join(revised.select(*HOUR_KEY, "median_mwh"), list(HOUR_KEY))
-        .withColumn("demand_mwh", parse_number(text))
+        .withColumn("demand_mwh", parse_number(F.col("demand_raw")))
         .groupBy(*HOUR_KEY)
         .agg(F.count("*").alias("distinct_values"), F.bool_or(would_pass).alias("had_good"))
     )
-    return revised.join(versions, list(HOUR_KEY)).select(
+    return revised.join(versions.hint("merge"), list(HOUR_KEY)).select(
         *HOUR_KEY,
         "trail.deliveries",
         "distinct_values",

@@ -142,3 +142,10 @@ def test_a_restatement_sums_hours_before_it_shuffles_them(warehouse, two_days, m
 
 def test_earlier_readings_are_shuffled_as_days(two_days, moved):
     assert moved(growth.readings_as_known(cleaning.type_readings(two_days), [day(600), day(700)])) == 4
+
+
+def test_only_the_values_of_revised_hours_are_made_distinct(spark, two_days, plan):
+    raw = two_days.union(raw_table(spark, [raw_row("A", 0, None, load=2)]))
+    audit = quality.revision_audit(cleaning.type_readings(raw))
+    assert re.search(r"SortMergeJoin \[region_code#\d+, day_utc#\d+\].*array_contains", plan(audit))
+    assert values(audit, "hour_utc", "distinct_values", "displaced_good") == [(hour(0), 2, True)]
