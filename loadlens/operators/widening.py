@@ -42,16 +42,15 @@ def adopt_fields(raw: DataFrame) -> DataFrame:
     known = adopted_columns(raw)
     names = [*known, *new_fields(raw)]
     rescued, members, rest = F.col("rescued_data"), F.col("members"), F.col("rest")
-    unreadable = rescued.isNotNull() & members.isNull()
+    unreadable = members.isNull()
 
     def value(name: str) -> Column:
         found = json_text.member_value(members[name])
         return (F.coalesce(F.col("row")[name], found) if name in known else found).alias(name)
 
-    is_object = F.when(rescued.isNotNull(), json_text.object_fields(rescued).isNotNull())
-    written = F.when(is_object, json_text.members(rescued)).alias("members")
-    parsed = raw.select(F.struct("*").alias("row"), rescued, written)
-    return parsed.withColumn("rest", F.map_filter(members, lambda name, _: ~name.isin(names))).select(
+    written = F.when(json_text.object_fields(rescued).isNotNull(), json_text.members(rescued)).alias("members")
+    parsed = raw.where(rescued.isNotNull()).select(F.struct("*").alias("row"), rescued, written)
+    widened = parsed.withColumn("rest", F.map_filter(members, lambda name, _: ~name.isin(names))).select(
         *[f"row.{name}" for name in RAW_COLUMNS if name != "rescued_data"],
         F.when(unreadable, rescued).when(F.size(rest) > 0, json_text.object_text(rest)).alias("rescued_data"),
         F.when(unreadable, json_text.CORRUPT_RECORD)
@@ -59,6 +58,9 @@ def adopt_fields(raw: DataFrame) -> DataFrame:
         .alias("rescued_fields"),
         *map(value, names),
     )
+    # Spark cannot compile the JSON handling, so the many rows with nothing rescued go past it.
+    plain = raw.where(rescued.isNull()).drop("rescued_fields")
+    return widened.unionByName(plain, allowMissingColumns=True)
 
 
 def adopted_values(raw: DataFrame, identity: Sequence[str] = ("source_file", "respondent", "period")) -> DataFrame:
@@ -68,4 +70,7 @@ def adopted_values(raw: DataFrame, identity: Sequence[str] = ("source_file", "re
     by_name = F.map_from_arrays(F.lit(names).cast("array<string>"), values)
     filled = F.map_filter(by_name, lambda _, value: value.isNotNull())
     rows = raw.select(*identity, "rescued_fields", F.struct("*").alias("row"))
-    return rows.select(*identity, F.explode_outer(filled).alias("column_name", "column_value"), "rescued_fields")
+    has_value = F.coalesce(*[F.col("row")[name].cast("string") for name in names], F.lit(None)).isNotNull()
+    entry = F.explode_outer(filled).alias("column_name", "column_value")
+    listed = rows.where(has_value).select(*identity, entry, "rescued_fields")
+    return listed.unionByName(rows.where(~has_value).drop("row"), allowMissingColumns=True)

@@ -149,3 +149,11 @@ def test_only_the_values_of_revised_hours_are_made_distinct(spark, two_days, pla
     audit = quality.revision_audit(cleaning.type_readings(raw))
     assert re.search(r"SortMergeJoin \[region_code#\d+, day_utc#\d+\].*array_contains", plan(audit))
     assert values(audit, "hour_utc", "distinct_values", "displaced_good") == [(hour(0), 2, True)]
+
+
+def test_rows_without_rescued_data_skip_the_json_handling(spark, plan):
+    raw = materialize(raw_table(spark, [raw_row("A", 0, 1), raw_row("B", 0, 1, rescued='{"a.b":1}')]))
+    widened = widening.adopt_fields(raw)
+    assert "IsNull(rescued_data)" in plan(widened)
+    listed = widening.adopted_values(widening.adopt_fields(materialize(widened)))
+    assert values(listed, "respondent", "column_name", "column_value") == [("A", None, None), ("B", "a.b", "1")]
