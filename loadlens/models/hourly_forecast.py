@@ -1,6 +1,6 @@
 """One model for all regions that forecasts each hour's demand a day ahead."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, hour_number, utc_day
@@ -16,6 +16,10 @@ PRIOR_WEEKS = 3
 LOWEST_SHARE = 0.1
 
 
+def _step() -> Column:
+    return (F.col("actual_mwh") - F.col("naive_mwh")) / F.col("median_mwh")
+
+
 def day_ahead_features(hourly: DataFrame) -> DataFrame:
     """The usable hours with ``naive_mwh``, the demand a day earlier, the ``step`` since and ``FEATURES``.
 
@@ -40,17 +44,18 @@ def day_ahead_features(hourly: DataFrame) -> DataFrame:
         usable_readings(hourly)
         .withColumn("hour", hour_number("hour_utc"))
         .withColumns({"hour_of_day": F.pmod(hour, HOURS_PER_DAY), "hour_of_week": F.pmod(hour, HOURS_PER_WEEK)})
-        .withColumns({"naive_mwh": naive, "week_mean": week_mean})
-        .withColumn("step", (demand - F.col("naive_mwh")) / median)
+        .withColumns({"actual_mwh": demand, "naive_mwh": naive, "week_mean": week_mean})
+        .withColumn("step", _step())
         .withColumn("to_week_mean", (F.col("week_mean") - F.col("naive_mwh")) / median)
         .withColumns(usual)
-        .select(*HOUR_KEY, demand.alias("actual_mwh"), "naive_mwh", "median_mwh", "step", *FEATURES)
+        .select(*HOUR_KEY, "actual_mwh", "naive_mwh", "median_mwh", "step", *FEATURES)
     )
 
 
 def hourly_day_ahead_model(hourly: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """Train on the hours before the last ``test_days`` UTC dates with a usable hour, and predict those."""
-    features = materialize(day_ahead_features(hourly))
+    # The step hardly compresses, and follows from columns that do.
+    features = materialize(day_ahead_features(hourly).drop("step")).withColumn("step", _step())
     latest_day = features.agg(F.max(utc_day("hour_utc"))).first()[0]
     in_test = F.datediff(F.lit(latest_day), utc_day("hour_utc")) < test_days
     examples = features.dropna(subset="naive_mwh")

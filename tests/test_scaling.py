@@ -157,3 +157,11 @@ def test_rows_without_rescued_data_skip_the_json_handling(spark, plan):
     assert "IsNull(rescued_data)" in plan(widened)
     listed = widening.adopted_values(widening.adopt_fields(materialize(widened)))
     assert values(listed, "respondent", "column_name", "column_value") == [("A", None, None), ("B", "a.b", "1")]
+
+
+def test_the_hourly_model_does_not_store_its_label(two_days, monkeypatch):
+    stored = []
+    monkeypatch.setattr(hourly_forecast, "materialize", lambda rows: stored.extend(rows.columns) or materialize(rows))
+    predicted = hourly_forecast.hourly_day_ahead_model(cleaning.clean_hourly(two_days))
+    assert values(predicted, "prediction_mwh") == [100] * 48
+    assert "naive_mwh" in stored and "step" not in stored
