@@ -165,3 +165,16 @@ def test_the_hourly_model_does_not_store_its_label(two_days, monkeypatch):
     predicted = hourly_forecast.hourly_day_ahead_model(cleaning.clean_hourly(two_days))
     assert values(predicted, "prediction_mwh") == [100] * 48
     assert "naive_mwh" in stored and "step" not in stored
+
+
+def test_tasks_multiply_with_the_raw_table_unless_the_caller_has_sized_them(spark, two_days, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "READING_BYTES_PER_TASK", 1)
+    own, counts = spark.newSession(), []
+    own.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+    for _ in range(2):
+        two_days.write.mode("append").parquet(input_path(str(tmp_path), "raw_demand"))
+        read_input(own, str(tmp_path), "raw_demand")
+        counts.append(int(own.conf.get("spark.sql.files.minPartitionNum")))
+    assert counts[1] == pytest.approx(2 * counts[0], rel=0.01)
+    assert int(own.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) == counts[1]
+    assert own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1g"
