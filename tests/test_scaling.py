@@ -11,7 +11,7 @@ from loadlens.functions import buckets
 from loadlens.jobs import merge, refresh, withdraw
 from loadlens.models import hourly_forecast
 from loadlens.operators import cleaning, growth, quality, widening
-from loadlens.plans import refreshes
+from loadlens.plans import refreshes, streams
 from loadlens.plans.layers import DEFAULTS
 from loadlens.sources import tables
 from loadlens.sources import warehouse as warehouses
@@ -178,3 +178,11 @@ def test_tasks_multiply_with_the_raw_table_unless_the_caller_has_sized_them(spar
     assert counts[1] == pytest.approx(2 * counts[0], rel=0.01)
     assert int(own.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) == counts[1]
     assert own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1g"
+
+
+def test_fixed_medians_are_taken_where_a_region_s_days_meet(spark, two_days, tmp_path, plan, monkeypatch):
+    two_days.write.parquet(input_path(str(tmp_path), "raw_demand"))
+    monkeypatch.setattr(streams, "materialize", lambda rows: rows)
+    medians = streams._fixed_medians(spark, str(tmp_path))
+    assert "partial_percentile_disc" in plan(medians).split("Exchange")[0]
+    assert values(medians, "median_mwh") == [100, 100]
