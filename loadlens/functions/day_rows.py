@@ -34,12 +34,34 @@ def aggregate_hours(rows: DataFrame, keys: Sequence[str], **figures: tuple[str,
     )
 
 
+def condensed(days: DataFrame, figure: str) -> DataFrame:
+    """Make each field of a struct ``figure`` a figure of its own, held once if all hours of the day share it.
+
+    What remains of ``figure`` only tells which hours had it.
+    """
+
+    def once_if_shared(hours: Column) -> Column:
+        return F.when(hours == F.array_repeat(hours[0], HOURS_PER_DAY), F.array(hours[0])).otherwise(hours)
+
+    whole = F.col(figure)
+    present = F.array(*[F.when(whole[slot].isNotNull(), True) for slot in range(HOURS_PER_DAY)])
+    names = days.schema[figure].dataType.elementType.names
+    fields = days.withColumns({figure: present} | {name: whole[name] for name in names})
+    return fields.withColumns({name: once_if_shared(F.col(name)) for name in names})
+
+
+def at_hour(figure: str, slot: Column) -> Column:
+    """A day row's figure in one hour, from 0 to 23, whether or not it is :func:`condensed`."""
+    return F.col(figure)[slot % F.size(figure)]
+
+
 def hour_rows(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys``, ``hour_utc`` and the figures of :func:`aggregate_hours`, for each hour that has the first figure."""
     first, *others = (name for name in days.columns if name not in (*keys, "_midnight"))
     slot = F.col("_slot")
+    figures = [at_hour(name, slot).alias(name) for name in others]
     return (
         days.select(*keys, "_midnight", *others, F.posexplode(first).alias("_slot", first))
         .where(F.col(first).isNotNull())
-        .select(*keys, _shifted("_midnight", slot).alias("hour_utc"), first, *[F.col(n)[slot].alias(n) for n in others])
+        .select(*keys, _shifted("_midnight", slot).alias("hour_utc"), first, *figures)
     )

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from loadlens.sources.tables import (
     RAW_MERGED,
     Table,
 )
-from loadlens.sources.warehouse import Warehouse
+from loadlens.sources.warehouse import Warehouse, arrange
 from loadlens.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -69,10 +69,12 @@ def derive(table: Table, parent: DataFrame, settings: Settings) -> DataFrame:
 
 def build(warehouse: Warehouse, table: Table, parent: DataFrame, settings: Settings, **facts: str | int) -> DataFrame:
     """Replace one derived table and return a scan of it. Cleaning also quarantines what it rejects."""
-    if table == HOURLY:
-        rejected = cleaning.rejected_rows(cleaning.select_series(parent))
-        warehouse.publish(QUARANTINE, rejected.withColumn("load_id", F.lit("rebuild")))
-    return warehouse.publish(table, derive(table, parent, settings), **facts)
+    if table != HOURLY:
+        return warehouse.publish(table, derive(table, parent, settings), **facts)
+    rejected = cleaning.rejected_rows(cleaning.select_series(parent))
+    warehouse.publish(QUARANTINE, rejected.withColumn("load_id", F.lit("rebuild")))
+    hourly = cleaning.clean_hourly(parent, *_parameters(table, settings), arrange=partial(arrange, table))
+    return warehouse.publish(table, hourly.drop("median_mwh"), arranged=True, **facts)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

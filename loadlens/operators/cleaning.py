@@ -4,16 +4,18 @@ Cleaning takes two shuffles. The first collapses repeated deliveries. It is keye
 combines each hour on the map side, so a region or an hour that floods the raw table is spread out or
 shrunk before it moves. After it a region has at most one reading per clock hour, 8,784 a year, whatever was
 delivered. The second brings those together for the median, and every later window or grouping that
-includes ``region_code`` reuses it. In both, a day's readings travel as one row.
+includes ``region_code`` reuses it. In both, a day's readings travel as one row, and they stay so through
+a third shuffle where the cleaned table is laid out for storing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadlens.functions.day_rows import aggregate_hours, hour_rows
+from loadlens.functions.clock import HOURS_PER_DAY
+from loadlens.functions.day_rows import aggregate_hours, at_hour, condensed, hour_rows
 from loadlens.functions.parsing import is_finite_positive, is_period, parse_number, period_start
 from loadlens.settings import DEMAND, DROP_FACTOR, LOOKBACK_YEARS, SPIKE_FACTOR
 from loadlens.storage import materialize
@@ -46,6 +48,8 @@ HOURLY_COLUMNS = (
 # An approximate median is off by at most one position in this many.
 MEDIAN_ACCURACY = 4000
 
+Arrange = Callable[[DataFrame], DataFrame]
+
 
 def lookback_start(run_date: date, years: int = LOOKBACK_YEARS) -> str:
     """The period that opens ``run_date``'s month, ``years`` years earlier."""
@@ -117,13 +121,19 @@ def dedupe_latest(readings: DataFrame, keys: Sequence[str] = HOUR_KEY, by_region
     ``hour_utc``. With ``by_region`` the result is partitioned by region, at less cost than a shuffle of its rows.
     """
     series = [key for key in keys if key != "hour_utc"]
+    days = _latest_days(readings, series)
+    hours = hour_rows(days.repartition("region_code") if by_region else days, series)
+    return _with_demand(hours.select(*keys, *PRECEDENCE, "deliveries"))
+
+
+def _latest_days(readings: DataFrame, series: Sequence[str]) -> DataFrame:
     deliveries = readings.withColumn("_delivery", F.struct(*PRECEDENCE))
     days = aggregate_hours(deliveries, series, kept=("max", "_delivery"), deliveries=("sum", "deliveries"))
-    return (
-        hour_rows(days.repartition("region_code") if by_region else days, series)
-        .select(*keys, "kept.*", "deliveries")
-        .withColumn("demand_mwh", parse_number(F.col("demand_raw")))
-    )
+    return condensed(days, "kept")
+
+
+def _with_demand(hours: DataFrame) -> DataFrame:
+    return hours.withColumn("demand_mwh", parse_number(F.col("demand_raw")))
 
 
 def kept_readings(raw: DataFrame, kind: str = DEMAND, strict: bool = False, by_region: bool = False) -> DataFrame:
@@ -173,6 +183,19 @@ def with_own_median(readings: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     return readings.withColumn("median_mwh", _exact_median().over(Window.partitionBy("region_code", *scope)))
 
 
+def _arranged_with_median(deliveries: DataFrame, arrange: Arrange) -> DataFrame:
+    """The kept readings with their exact ``median_mwh``, passed through ``arrange`` a day at a time."""
+    days = _latest_days(deliveries, ["region_code"]).drop("deliveries").repartition("region_code")
+    # The median needs each value in a row of its own. The whole day rides along with its first hour.
+    day = F.when(F.col("_slot") == 0, F.struct(*days.drop("region_code").columns))
+    values = days.withColumn("_slot", F.explode(F.lit(list(range(HOURS_PER_DAY))))).select(
+        "region_code", parse_number(at_hour("demand_raw", F.col("_slot"))).alias("demand_mwh"), day.alias("_day")
+    )
+    judged = with_own_median(values).where(F.col("_day").isNotNull()).select("region_code", "median_mwh", "_day.*")
+    arranged = arrange(judged.withColumnRenamed("_midnight", "hour_utc")).withColumnRenamed("hour_utc", "_midnight")
+    return _with_demand(hour_rows(arranged, ["region_code", "median_mwh"]))
+
+
 def with_estimated_median(readings: DataFrame) -> DataFrame:
     """Add an approximate ``median_mwh`` from merged sketches, for histories too long to hold per region."""
     # An estimate depends on the order of merging. Storing it keeps a retried task from using another one.
@@ -203,10 +226,21 @@ def flag_quality(
 
 
 def clean_hourly(
-    raw: DataFrame, spike_factor: float = SPIKE_FACTOR, drop_factor: float = DROP_FACTOR, strict: bool = False
+    raw: DataFrame,
+    spike_factor: float = SPIKE_FACTOR,
+    drop_factor: float = DROP_FACTOR,
+    strict: bool = False,
+    arrange: Arrange | None = None,
 ) -> DataFrame:
-    """The cleaned demand readings: ``HOURLY_COLUMNS`` and the ``median_mwh`` they were judged against."""
-    readings = with_own_median(kept_readings(raw, strict=strict, by_region=True))
+    """The cleaned demand readings: ``HOURLY_COLUMNS`` and the ``median_mwh`` they were judged against.
+
+    They are partitioned by region, unless ``arrange`` shuffles them otherwise by ``region_code`` and ``hour_utc``.
+    It gets one row for each UTC day, which moves far fewer bytes than a shuffle of the result would.
+    """
+    if arrange:
+        readings = _arranged_with_median(type_readings(select_series(raw), strict), arrange)
+    else:
+        readings = with_own_median(kept_readings(raw, strict=strict, by_region=True))
     return flag_quality(readings, spike_factor, drop_factor).select(*HOURLY_COLUMNS, "median_mwh")
 
 

@@ -19,7 +19,7 @@ from loadlens.sources.inputs import input_path, read_input
 from loadlens.storage import materialize
 from loadlens.streaming import readings
 from loadlens.streaming.replay import replay_raw
-from tests.rows import day, hour, raw_row, raw_series, raw_table, values
+from tests.rows import day, hour, period, raw_row, raw_series, raw_table, values
 
 
 @pytest.fixture
@@ -186,3 +186,29 @@ def test_fixed_medians_are_taken_where_a_region_s_days_meet(spark, two_days, tmp
     medians = streams._fixed_medians(spark, str(tmp_path))
     assert "partial_percentile_disc" in plan(medians).split("Exchange")[0]
     assert values(medians, "median_mwh") == [100, 100]
+
+
+def test_the_cleaned_table_reaches_its_files_as_days(warehouse, two_days, moved, monkeypatch):
+    written, write = {}, warehouse._write
+    monkeypatch.setattr(warehouse, "_write", lambda table, rows, to: write(table, written.setdefault(table, rows), to))
+    assert refresh.build(warehouse, tables.HOURLY, two_days, DEFAULTS).count() == 96
+    assert moved(written[tables.HOURLY]) == 4
+
+
+def test_stored_days_keep_what_differs_between_their_hours(spark, warehouse):
+    rows = [
+        *[raw_row("A", n, 100 + n, name=None if n == 5 else "Alpha", file="ab"[n > 40]) for n in range(48)],
+        *[raw_row("B", n, 7 if n < 24 else 1000, units=None) for n in range(30)],
+        *[raw_row("C", n, None) for n in (*range(24), 30, 2000)],
+        raw_row("A", datetime(1969, 12, 31, 23), "x"),
+        raw_row("A", 3, 900, load=2),
+    ]
+    raw = raw_table(spark, rows * 2)
+    stored = refresh.build(warehouse, tables.HOURLY, raw, DEFAULTS).collect()
+    assert set(stored) == set(refresh.derive(tables.HOURLY, raw, DEFAULTS).collect())
+    expected = {(code, when): (name, value, units, file) for code, when, name, _, value, units, _, file, _ in rows}
+    assert len(stored) == len(expected)
+    for row in stored:
+        kept = row.region_name, row.demand_raw, row.units, row.source_file
+        assert kept == expected[row.region_code, period(row.hour_utc)]
+    assert [row.demand_mwh for row in stored if row.region_code == "B" and row.quality_flag != "ok"] == [1000] * 6
