@@ -212,3 +212,12 @@ def test_stored_days_keep_what_differs_between_their_hours(spark, warehouse):
         kept = row.region_name, row.demand_raw, row.units, row.source_file
         assert kept == expected[row.region_code, period(row.hour_utc)]
     assert [row.demand_mwh for row in stored if row.region_code == "B" and row.quality_flag != "ok"] == [1000] * 6
+
+
+def test_tables_are_compressed_tightly_unless_the_caller_names_a_codec(spark):
+    own, endings = spark.newSession(), []
+    for _ in range(2):
+        stored = warehouses.Warehouse.scratch(own).publish(tables.RAW, raw_table(own, [raw_row("A", 0, 100)]))
+        endings.append({name.split(".")[-2] for name in stored.inputFiles()})
+        own.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    assert endings == [{"zstd"}, {"snappy"}]
