@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.operators import cleaning, forecast, growth, load_audit, quality, reports, rollups, widening
+from loadlens.session import size_tasks
 from loadlens.settings import Settings
 from loadlens.sources import landing, text_files
 from loadlens.sources.tables import (
@@ -25,7 +26,7 @@ from loadlens.sources.tables import (
     Table,
 )
 from loadlens.sources.warehouse import Warehouse, arrange
-from loadlens.storage import materialize
+from loadlens.storage import materialize, total_bytes
 
 log = logging.getLogger(__name__)
 
@@ -108,8 +109,10 @@ def raw_tables(warehouse: Warehouse) -> list[Table]:
 
 
 def stored_raw(warehouse: Warehouse) -> DataFrame:
-    """All rows of the :func:`raw_tables`."""
-    return reduce(DataFrame.union, [warehouse.read(t).select(*cleaning.RAW_COLUMNS) for t in raw_tables(warehouse)])
+    """All rows of the :func:`raw_tables`, for which the session's tasks are sized."""
+    spark, stored = warehouse.spark, raw_tables(warehouse)
+    size_tasks(spark, sum(total_bytes(spark, warehouse.path(table)) for table in stored))
+    return reduce(DataFrame.union, [warehouse.read(table).select(*cleaning.RAW_COLUMNS) for table in stored])
 
 
 def rebuild_from_stored(warehouse: Warehouse, settings: Settings) -> dict[str, int]:

@@ -1,5 +1,6 @@
 """Work, shuffles and broadcasts stay in proportion to what a job really needs. All rows are made up."""
 
+import json
 import re
 from datetime import datetime
 
@@ -7,19 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadlens import session
-from loadlens.functions import buckets
+from loadlens.functions import buckets, json_text
 from loadlens.jobs import merge, refresh, withdraw
 from loadlens.models import hourly_forecast
 from loadlens.operators import cleaning, growth, quality, widening
 from loadlens.plans import refreshes, streams
 from loadlens.plans.layers import DEFAULTS
-from loadlens.sources import tables
+from loadlens.sources import landing, tables
 from loadlens.sources import warehouse as warehouses
 from loadlens.sources.inputs import input_path, read_input
 from loadlens.storage import materialize
 from loadlens.streaming import readings
 from loadlens.streaming.replay import replay_raw
-from tests.rows import day, hour, period, raw_row, raw_series, raw_table, values
+from tests.rows import day, hour, period, raw_row, raw_series, raw_table, record, values
 
 
 @pytest.fixture
@@ -221,3 +222,30 @@ def test_tables_are_compressed_tightly_unless_the_caller_names_a_codec(spark):
         endings.append({name.split(".")[-2] for name in stored.inputFiles()})
         own.conf.set("spark.sql.parquet.compression.codec", "snappy")
     assert endings == [{"zstd"}, {"snappy"}]
+
+
+def test_records_as_declared_are_parsed_once(spark, monkeypatch):
+    monkeypatch.setattr(json_text, "verbatim_fields", lambda text: F.create_map(F.lit("value"), F.lit("careful")))
+    lines = [(json.dumps(record("A", 0, value)),) for value in ("1.50", 1.5)]
+    assert values(landing.parse_records(spark.createDataFrame(lines, "line string")), "value") == ["1.50", "careful"]
+
+
+def test_the_single_parse_agrees_with_the_careful_one(spark):
+    # Made-up lines, most of them damaged on purpose.
+    spellings = ['"1"', '""', "null", "1.50", r'"å\"\\\n"', r'"\ud800"', r'"\x"', r'"\u12"', '"\t"', '"a, 1.5:["']
+    objects = [f'{{"a.b": {value},"c":"é"}}' for value in (*spellings, '"1", "a.b": "2"', '"1" "2"')]
+    lines = [(text + end,) for text in (*objects, '{"axb":"1","c":"2"}') for end in ("", " \r", "\f", "}", ",{}")]
+    line = F.col("line")
+    parsed = spark.createDataFrame([*lines, (None,)], "line string").select(
+        json_text.record_fields(line, ["a.b", "c"]).alias("single"), json_text.verbatim_fields(line).alias("careful")
+    )
+    single, careful = zip(*parsed.collect())
+    assert single == careful and single[0] == {"a.b": "1", "c": "é"}
+
+
+def test_tasks_multiply_with_the_stored_raw_table(spark, monkeypatch):
+    monkeypatch.setattr(session, "READING_BYTES_PER_TASK", 1)
+    own = warehouses.Warehouse.scratch(spark.newSession())
+    own.publish(tables.RAW, raw_table(own.spark, [raw_row("A", 0, 100)]))
+    refresh.stored_raw(own)
+    assert int(own.spark.conf.get("spark.sql.files.minPartitionNum")) > spark.sparkContext.defaultParallelism
