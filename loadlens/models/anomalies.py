@@ -61,7 +61,7 @@ def iterated_outlier_screen(hourly: DataFrame, deviations: float = 3.0, max_pass
     )
 
 
-def contextual_anomaly_scores(readings: DataFrame, areas: DataFrame) -> DataFrame:
+def contextual_anomaly_scores(readings: DataFrame, areas: DataFrame, by_region: bool = False) -> DataFrame:
     """Score every kept reading by how unusual it is for its region, season and local time of day.
 
     A reading is first divided by its region's median in that very season, which removes growth. It is
@@ -69,7 +69,10 @@ def contextual_anomaly_scores(readings: DataFrame, areas: DataFrame) -> DataFram
     its signed distance from their median in robust standard deviations, and ``anomaly_score`` the size
     of that. Medians and quartiles shrug off junk, so no quality flag, threshold or label is used. NaN and
     infinite values score infinity. An hour without a value, or without any positive reading to compare with, has none.
+
+    ``by_region`` says that the readings come partitioned by region, which spares a shuffle of all hours.
     """
+    hours = readings.select(*HOUR_KEY, "demand_mwh")
     demand = F.col("demand_mwh")
     quarter = F.floor(month_number("day_local") / 3)
     season = F.get(F.lit(list(SEASONS)), F.pmod(quarter, len(SEASONS)).cast("int"))
@@ -83,8 +86,9 @@ def contextual_anomaly_scores(readings: DataFrame, areas: DataFrame) -> DataFram
     blended = (peers * F.coalesce(own_range, usual_range) + PRIOR_HOURS * usual_range) / (peers + PRIOR_HOURS)
     not_finite = F.abs(demand) >= float("inf")
     z_score = F.when(~not_finite, (demand - F.col("expected_mwh")) / F.col("spread_mwh"))
+    # One short row per area. A shuffle by area would tear the regions apart, and each window would shuffle again.
     return (
-        with_local_time(readings.select(*HOUR_KEY, "demand_mwh").repartition("region_code"), areas)
+        with_local_time(hours if by_region else hours.repartition("region_code"), F.broadcast(areas))
         .withColumns({"quarter": quarter, "season": season, "is_weekend": is_weekend("day_local")})
         .withColumn("level", F.percentile(sound, 0.5).over(Window.partitionBy("region_code", "quarter")))
         .withColumn("quartiles", F.percentile(sound / level, [0.25, 0.5, 0.75]).over(context))

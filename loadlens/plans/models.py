@@ -77,8 +77,8 @@ def iterated_outlier_screen(spark: SparkSession, data_dir: str, settings: Settin
 
 def contextual_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every hour by how unusual it is for its region, season and local time of day."""
-    readings = cleaning.kept_readings(layers.raw(spark, data_dir))
-    return anomalies.contextual_anomaly_scores(readings, read_input(spark, data_dir, "grid_areas"))
+    readings = cleaning.kept_readings(layers.raw(spark, data_dir), by_region=True)
+    return anomalies.contextual_anomaly_scores(readings, read_input(spark, data_dir, "grid_areas"), by_region=True)
 
 
 def gap_adjusted_monthly_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

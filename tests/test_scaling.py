@@ -12,7 +12,7 @@ from loadlens.functions import buckets, json_text
 from loadlens.jobs import merge, refresh, withdraw
 from loadlens.models import hourly_forecast
 from loadlens.operators import cleaning, growth, quality, widening
-from loadlens.plans import refreshes, streams
+from loadlens.plans import models, refreshes, streams
 from loadlens.plans.layers import DEFAULTS
 from loadlens.sources import landing, tables
 from loadlens.sources import warehouse as warehouses
@@ -21,6 +21,7 @@ from loadlens.storage import materialize
 from loadlens.streaming import readings
 from loadlens.streaming.replay import replay_raw
 from tests.rows import day, hour, period, raw_row, raw_series, raw_table, record, values
+from tests.rows import table as input_table
 
 
 @pytest.fixture
@@ -249,3 +250,11 @@ def test_tasks_multiply_with_the_stored_raw_table(spark, monkeypatch):
     own.publish(tables.RAW, raw_table(own.spark, [raw_row("A", 0, 100)]))
     refresh.stored_raw(own)
     assert int(own.spark.conf.get("spark.sql.files.minPartitionNum")) > spark.sparkContext.defaultParallelism
+
+
+def test_anomaly_scores_shuffle_days_not_hours(spark, two_days, tmp_path, moved, large_tables):
+    two_days.write.parquet(input_path(str(tmp_path), "raw_demand"))
+    input_table(spark, "grid_areas", [("A", "Alpha", "UTC")]).write.parquet(input_path(str(tmp_path), "grid_areas"))
+    scores = models.contextual_anomaly_scores(spark, str(tmp_path))
+    assert moved(scores) == 4
+    assert values(scores, "expected_mwh", "anomaly_score") == [(100, 0)] * 96
