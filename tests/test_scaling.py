@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -258,3 +259,14 @@ def test_anomaly_scores_shuffle_days_not_hours(spark, two_days, tmp_path, moved,
     scores = models.contextual_anomaly_scores(spark, str(tmp_path))
     assert moved(scores) == 4
     assert values(scores, "expected_mwh", "anomaly_score") == [(100, 0)] * 96
+
+
+def test_small_files_do_not_inflate_the_tasks_of_a_large_one(spark, two_days, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "READING_BYTES_PER_TASK", 4096)
+    path = input_path(str(tmp_path), "raw_demand")
+    history = spark.range(1000).crossJoin(two_days).withColumn("value", F.xxhash64("id", "period").cast("string"))
+    history.drop("id").coalesce(1).write.option("parquet.block.size", 16_384).parquet(path)
+    two_days.write.option("maxRecordsPerFile", 2).mode("append").parquet(path)
+    raw = read_input(spark.newSession(), str(tmp_path), "raw_demand")
+    per_task = Counter(values(raw.select(F.spark_partition_id().alias("task")), "task"))
+    assert per_task.total() == 96_096 and max(per_task.values()) < 10_000
