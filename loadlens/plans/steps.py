@@ -26,7 +26,8 @@ def positive_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept value beside the median that it is judged against."""
-    readings = dedupe_latest(spark, data_dir).select(*cleaning.HOUR_KEY, "demand_mwh")
+    kept = cleaning.dedupe_latest(layers.deliveries(spark, data_dir), by_region=True)
+    readings = kept.select(*cleaning.HOUR_KEY, "demand_mwh")
     return cleaning.attach_median(readings, cleaning.positive_median(readings))
 
 

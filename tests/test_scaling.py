@@ -13,7 +13,7 @@ from loadlens.functions import buckets, json_text
 from loadlens.jobs import merge, refresh, withdraw
 from loadlens.models import hourly_forecast
 from loadlens.operators import cleaning, growth, quality, widening
-from loadlens.plans import models, refreshes, streams
+from loadlens.plans import models, refreshes, steps, streams
 from loadlens.plans.layers import DEFAULTS
 from loadlens.sources import landing, tables
 from loadlens.sources import warehouse as warehouses
@@ -270,3 +270,10 @@ def test_small_files_do_not_inflate_the_tasks_of_a_large_one(spark, two_days, tm
     raw = read_input(spark.newSession(), str(tmp_path), "raw_demand")
     per_task = Counter(values(raw.select(F.spark_partition_id().alias("task")), "task"))
     assert per_task.total() == 96_096 and max(per_task.values()) < 10_000
+
+
+def test_readings_meet_their_median_without_a_shuffle_of_hours(spark, two_days, tmp_path, moved, large_tables):
+    two_days.write.parquet(input_path(str(tmp_path), "raw_demand"))
+    judged = steps.attach_median(spark, str(tmp_path))
+    assert moved(judged) == 4
+    assert values(judged, "median_mwh") == [100] * 96
