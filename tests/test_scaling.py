@@ -18,7 +18,7 @@ from loadlens.plans.layers import DEFAULTS
 from loadlens.sources import landing, tables
 from loadlens.sources import warehouse as warehouses
 from loadlens.sources.inputs import input_path, read_input
-from loadlens.storage import materialize
+from loadlens.storage import materialize, total_bytes
 from loadlens.streaming import readings
 from loadlens.streaming.replay import replay_raw
 from tests.rows import day, hour, period, raw_row, raw_series, raw_table, record, values
@@ -277,3 +277,13 @@ def test_readings_meet_their_median_without_a_shuffle_of_hours(spark, two_days,
     judged = steps.attach_median(spark, str(tmp_path))
     assert moved(judged) == 4
     assert values(judged, "median_mwh") == [100] * 96
+
+
+@pytest.mark.parametrize("query", [steps.attach_bounds])
+def test_queries_bound_the_raw_bytes_of_a_task(spark, two_days, tmp_path, monkeypatch, query):
+    path, own = input_path(str(tmp_path), "raw_demand"), spark.newSession()
+    two_days.write.parquet(path)
+    share = total_bytes(spark, path) // (spark.sparkContext.defaultParallelism + 1)
+    monkeypatch.setattr(session, "READING_BYTES_PER_TASK", share)
+    query(own, str(tmp_path))
+    assert max(row[0] for row in own.read.parquet(path).select("_metadata.file_block_length").collect()) <= 2 * share
