@@ -13,7 +13,7 @@ from loadlens.functions import buckets, json_text
 from loadlens.jobs import merge, refresh, withdraw
 from loadlens.models import hourly_forecast
 from loadlens.operators import cleaning, growth, quality, widening
-from loadlens.plans import models, refreshes, steps, streams
+from loadlens.plans import forecasts, models, refreshes, steps, streams
 from loadlens.plans.layers import DEFAULTS
 from loadlens.sources import landing, tables
 from loadlens.sources import warehouse as warehouses
@@ -279,7 +279,7 @@ def test_readings_meet_their_median_without_a_shuffle_of_hours(spark, two_days,
     assert values(judged, "median_mwh") == [100] * 96
 
 
-@pytest.mark.parametrize("query", [steps.attach_bounds])
+@pytest.mark.parametrize("query", [steps.attach_bounds, forecasts.backtest_sweep])
 def test_queries_bound_the_raw_bytes_of_a_task(spark, two_days, tmp_path, monkeypatch, query):
     path, own = input_path(str(tmp_path), "raw_demand"), spark.newSession()
     two_days.write.parquet(path)
