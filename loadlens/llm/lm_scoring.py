@@ -1,12 +1,9 @@
-"""Score texts with a Katz model that is too large for one machine, in a single shuffle of their tokens.
+"""Score texts with a Katz model that is too large for one machine, shuffling each of their tokens once.
 
-N-grams are sharded by their last two words (Brants et al., 2007), so a token's n-grams of all orders meet in one
-shard. The words of the bounded lexicon are known to every shard; any other word is too rare to skew one, and takes
-all n-grams that end in it to its own.
-
-A token's contexts end in the word before it, and so lie in that token's shard. Each token therefore pays in
-advance the backoff weights of the n-grams that it ends, and the next gets back those that it did not need (Heafield
-et al., 2012). A text begins and ends with the same boundary, so its sum is exactly that of Katz's recursion.
+A token's log probability is that of its word alone plus one step for each longer n-gram that it ends: up to that
+n-gram's probability if it is stored, else its context's backoff weight. A token goes to the shard of its context and
+collects the steps there. Its word's own probability, and the step after a busy word, lie in the shard of the next
+token, which collects them in its place. A text is read as a ring, so its sum is exactly that of Katz's recursion.
 """
 
 import math
@@ -15,6 +12,7 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
@@ -22,38 +20,46 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loadlens.llm.corpus import prefer_small_batches, slices, text_or_empty
-from loadlens.llm.katz import KatzModel, shuffle_files_freed
+from loadlens.llm.katz import CommonWords, Estimates, KatzModel, Shard, shuffle_files_freed
 from loadlens.llm.ngrams import (
-    BLOCK_BYTES,
     BOUNDARY,
     HASHED,
     VALUES_AT_ONCE,
     Lexicon,
+    by_ngram,
+    count_fields,
     gather,
+    look_up,
     pack,
-    pack_by_part,
-    row_hashes,
+    pack_counts,
+    pick,
     run_starts,
-    spread,
+    shard_of,
+    text_blocks,
     unpack,
-    unpack_table,
+    unpack_column,
+    unpack_counts,
     windows,
-    word_columns,
 )
 from loadlens.storage import materialize
 
-# Logarithms travel as whole multiples of this step, counted from a value below any that occurs.
-LOG_STEP, LOG_FLOOR = 2.0**-29, -32.0
+# Sums of logarithms travel as whole multiples of this step.
+LOG_STEP = 2.0**-29
 # One document in this many is used to estimate how busy each shard will be.
 LOAD_SAMPLE = 64
 
 # A block of texts sends each shard runs of tokens: from which of its rows they are, and how long. One of the
-# shards also gets the ids of all its rows.
-_RUNS = "block long, doc_ids array<long>, rows array<int>, sizes array<int>"
+# shards also gets the ids of all its rows, with the baseline's sums over the words of the lexicon.
+_TEXT = "doc_id long, n_tokens long, n_known long, log_counts double"
+_BLOCK = f"block long, texts array<struct<{_TEXT}>>"
 
 
 def score(
-    docs: DataFrame, model: KatzModel, ngrams_per_shard: int = 1_000_000, tokens_per_task: int = 8_000_000
+    docs: DataFrame,
+    model: KatzModel,
+    ngrams_per_shard: int = 1_000_000,
+    tokens_per_task: int = 8_000_000,
+    passes: int = 2,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -61,196 +67,158 @@ def score(
     add-one unigram model. The end of a text is a token, and the only one of a null or empty text. Each row is
     scored by its own text, also where ids are null or repeat. An empty corpus gives no rows.
 
-    A shard that is expected to get more than ``tokens_per_task`` is copied, and blocks of text are dealt to the copies.
+    The model's shards are divided if they could hold more than ``ngrams_per_shard`` on average. A shard that is
+    expected to get more than ``tokens_per_task`` is copied, and blocks of text are dealt to the copies. The rows are
+    dealt to ``passes``, which run in turn: more of them need less disk, but each reads ``docs`` and the model again.
     """
+    if passes < 1:
+        raise ValueError("passes must be positive")
     spark = docs.sparkSession
     prefer_small_batches(spark)
-    longest = model.order
-    tables = [_entries(model.ngrams(spark, order), order, longest) for order in range(1, longest + 1)]
     lexicon = spark.sparkContext.broadcast(tuple(model.lexicon(spark)))
-    common = spark.sparkContext.broadcast(_common_words(tables[0], len(lexicon.value[0]), model.unknown_log_prob))
-    tables[0] = tables[0].where(F.col("w0") >= HASHED)
-    shards = 1 + sum(table.count() for table in tables) // ngrams_per_shard
+    common = spark.sparkContext.broadcast(model.common_words(spark))
+    pieces = 1 + model.tokens // (model.shards * ngrams_per_shard)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    route = partial(_route_tokens, lexicon, longest, shards), f"{_RUNS}, shard long, n_tokens long, records binary"
+    fields = f"{_BLOCK}, shard long, n_tokens long, runs binary, records binary"
+    route = partial(_route_tokens, lexicon, common, model, pieces), fields
     sample = texts.sample(1 / LOAD_SAMPLE, seed=0).mapInArrow(*route)
-    load = F.ceil(F.sum("n_tokens") * LOAD_SAMPLE / tokens_per_task).alias("copies")
-    # One row per shard: a million even for a model of a trillion n-grams.
+    load = F.ceil(F.sum("n_tokens") * LOAD_SAMPLE / passes / tokens_per_task).alias("copies")
+    # One row per shard: a million or two even for a model of a trillion n-grams.
     copies = F.broadcast(materialize(sample.groupBy("shard").agg(load)))
 
     def dealt(rows: DataFrame, copy: Column) -> GroupedData:
         rows = rows.join(copies, "shard", "left").fillna({"copies": 1})
         return rows.withColumn("copy", copy).drop("copies").groupBy("shard", "copy")
 
-    # Sorted, a task that runs again cuts its texts into the same blocks, in whatever order it gets them.
-    tokens = dealt(texts.sortWithinPartitions("doc_id", "text").mapInArrow(*route), F.pmod(F.hash("block"), "copies"))
-    packs = [
-        table.mapInArrow(partial(_route_entries, order, shards), "shard long, order long, records binary")
-        for order, table in enumerate(tables, 1)
-    ]
-    entries = dealt(reduce(DataFrame.union, packs), F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    sums = tokens.cogroup(entries).applyInArrow(
-        lambda asked, stored: _score_runs(asked, Shard(stored, common.value, longest)),
-        f"{_RUNS}, n_known array<int>, log_counts array<double>, score array<double>",
-    )
-    totals = sums.groupBy("block").applyInArrow(
-        _add_up, "doc_id long, n_tokens long, n_known long, log_counts double, score double"
-    )
-    base = F.col("log_counts") - F.col("n_tokens") * math.log10(model.tokens + model.words + 1)
-    with shuffle_files_freed(spark):
+    def scored(rows: DataFrame) -> DataFrame:
+        # Sorted, a task that runs again cuts its texts into the same blocks, in whatever order it gets them.
+        routed = rows.sortWithinPartitions("doc_id", "text").mapInArrow(*route)
+        tokens = dealt(routed, F.pmod(F.hash("block"), "copies"))
+        counts = _divided(model.counts(spark), model, pieces)
+        sums = tokens.cogroup(dealt(counts, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))).applyInArrow(
+            lambda asked, stored: _score_runs(asked, stored, model, common.value), f"{_BLOCK}, sums binary"
+        )
+        totals = sums.groupBy("block").applyInArrow(_add_up, f"{_TEXT}, score double")
+        base = F.col("log_counts") - F.col("n_tokens") * math.log10(model.tokens + model.words + 1)
         return materialize(totals.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), "score"))
 
-
-def _entries(table: DataFrame, order: int, longest: int) -> DataFrame:
-    """An order's word ids, ``log_prob`` and ``advance``, the backoff paid ahead less that given back.
-
-    Single words also bring what the add-one baseline needs.
-    """
-    advance = ((F.col("backoff") if order < longest else 0) - F.col("context_backoff")).alias("advance")
-    baseline = [F.log10(F.col("count") + 1).alias("log_count")] if order == 1 else []
-    return table.select(*word_columns(order), "log_prob", advance, *baseline)
+    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(passes))
+    with shuffle_files_freed(spark):
+        return reduce(DataFrame.union, [scored(texts.where(turn == number)) for number in range(passes)])
 
 
-def _common_words(words: DataFrame, lexicon_size: int, unknown_log_prob: float) -> np.ndarray:
-    """The columns of the entries of the boundary and the lexicon's words by short id, and last an unknown word's."""
-    ids, *values = (column.to_numpy() for column in words.where(F.col("w0") < HASHED).toArrow().columns)
-    entries = np.tile([[unknown_log_prob], [0.0], [0.0]], lexicon_size + 2)
-    entries[:, ids] = values
-    return entries
+def _divided(counts: DataFrame, model: KatzModel, pieces: int) -> DataFrame:
+    """The model's counts with each shard cut into ``pieces``, all of which get what it needs from other shards."""
+    if pieces == 1:
+        return counts
 
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = unpack_counts(batch, model.width)
+            yield pack_counts(columns, shard_of(columns, model.parts, model.shards * pieces))
 
-def _shard_of(grams: Sequence[np.ndarray], shards: int) -> np.ndarray:
-    """Where n-grams belong: by their last two words, or by the last alone if that is too rare for the lexicon."""
-    return spread([grams[0], np.where(grams[0] < HASHED, grams[min(1, len(grams) - 1)], BOUNDARY)], shards)
+    own, first = F.col("order") == model.width, F.col("shard") * pieces
+    routed = counts.where(own).mapInArrow(route, count_fields(model.width)).withColumn("order", F.lit(model.width))
+    return routed.union(counts.where(~own).withColumn("shard", F.explode(F.sequence(first, first + pieces - 1))))
 
 
 def _route_tokens(
-    lexicon: Broadcast, order: int, shards: int, batches: Iterator[pa.RecordBatch]
+    lexicon: Broadcast, common: Broadcast, model: KatzModel, pieces: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row for each block of texts and shard, with the n-grams of the tokens that the shard is to score."""
-    tokenize = Lexicon(*lexicon.value).tokenize
-    blocks = (block for batch in batches for block in slices(batch, "text", BLOCK_BYTES))
-    for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
-        grams = windows(tokenize(block["text"]), order)
-        row = np.repeat(np.arange(len(block)), np.diff(np.flatnonzero(grams[0] == BOUNDARY), prepend=-1))
-        shard = _shard_of(grams, shards)
+    tokenize, shards = Lexicon(*lexicon.value).tokenize, model.shards * pieces
+    for number, block in enumerate(text_blocks(batches), TaskContext.get().partitionId() << 32):
+        grams = windows(tokenize(block["text"]), model.width)
+        lengths = np.diff(np.flatnonzero(grams[0] == BOUNDARY), prepend=-1)
+        baseline = _sums(_baseline_terms(common.value.counts.take(grams[0], mode="clip")), lengths)
+        texts = pa.record_batch([block["doc_id"], lengths, *baseline], ["doc_id", "n_tokens", "n_known", "log_counts"])
+
+        row, shard = np.repeat(np.arange(len(block)), lengths), shard_of(grams, model.parts, shards)
         ranking = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
         row, shard = row[ranking], shard[ranking]
         starts, runs = run_starts(shard), run_starts(shard * len(block) + row)
-        first_runs = np.searchsorted(runs, starts)
+        sizes = np.diff(runs, append=len(row))
         yield pa.record_batch(
             {
                 "block": np.full(len(starts), number),
-                "doc_ids": _lists(block["doc_id"], np.where(starts == 0, 0, len(block))),
-                "rows": _lists(row[runs].astype(np.int32), first_runs),
-                "sizes": _lists(np.diff(runs, append=len(row)).astype(np.int32), first_runs),
+                "texts": _lists(texts.to_struct_array(), np.where(starts == 0, 0, len(block))),
                 "shard": shard[starts],
                 "n_tokens": np.diff(starts, append=len(row)),
+                "runs": pack(np.stack([row[runs], sizes], axis=1), np.searchsorted(runs, starts)),
                 "records": pack(gather(grams, ranking), starts),
             }
         )
 
 
-def _lists(values: np.ndarray | pa.Array, starts: np.ndarray) -> pa.ListArray:
+def _lists(values: pa.Array, starts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
 
 
-def _route_entries(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        columns = [column.to_numpy() for column in batch.columns]
-        steps = [np.rint((value - LOG_FLOOR) / LOG_STEP).astype(np.int64) for value in columns[order:]]
-        shard, packs = pack_by_part(columns[:order] + steps, _shard_of(columns[:order], shards))
-        yield pa.record_batch([shard, np.full(len(shard), order), packs], ["shard", "order", "records"])
+def _baseline_terms(counts: np.ndarray) -> list[np.ndarray]:
+    """What words with these counts add to ``n_known`` and ``log_counts``."""
+    return [np.sign(counts), np.log10(counts + 1)]
 
 
-class NgramIndex:
-    """The entries of one order, sorted by the hash of their words, with where each range of hashes begins."""
+def _sums(terms: Sequence[np.ndarray], sizes: np.ndarray) -> list[np.ndarray]:
+    return [np.add.reduceat(term, np.cumsum(sizes) - sizes) for term in terms]
 
-    def __init__(self, records: np.ndarray, order: int) -> None:
-        hashes = row_hashes(records.T[:order], seed=2)
-        ranking = np.argsort(hashes)
-        self._values = [column[ranking] * LOG_STEP + LOG_FLOOR for column in records.T[order:]]
-        self._hashes = np.append(hashes[ranking], ~np.uint64(0))
-        self._bits = len(records).bit_length() + 1
-        sizes = np.bincount(self._range_of(self._hashes), minlength=1 << self._bits).astype(np.int32)
-        self._begins = np.cumsum(sizes, dtype=np.int32) - sizes
 
-    def _range_of(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> 64 - self._bits).view(np.int64)
+class Steps(NamedTuple):
+    """By how much the n-grams of one order change the log probability that the next shorter ones give."""
 
-    def find(self, grams: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Which of the ``asked`` rows of ``grams`` are stored, and the columns of their entries."""
-        wanted = row_hashes(grams.T, seed=2)[asked]
-        at = self._begins[self._range_of(wanted)].astype(np.int64)
-        behind = np.flatnonzero(self._hashes[at] < wanted)
-        while len(behind):
-            at[behind] += 1
-            behind = behind[self._hashes[at[behind]] < wanted[behind]]
-        found = np.flatnonzero(self._hashes[at] == wanted)
-        return asked[found], [column[at[found]] for column in self._values]
+    columns: slice
+    stored: pd.Series
+    backoff: pd.Series
 
+    @classmethod
+    def of(cls, found: Estimates) -> "Steps":
+        """The steps that follow from a shard's estimates."""
+        return cls(
+            slice(found.lag, found.lag + len(found.words)),
+            by_ngram(found.words, np.log10(found.prob / found.shorter_prob)),
+            by_ngram(found.contexts.words, found.contexts.backoff),
+        )
 
-class Match(NamedTuple):
-    """What the model holds for some tokens: the rows whose whole n-gram is ``stored``, and all rows' figures so far."""
-
-    stored: np.ndarray
-    log_prob: np.ndarray
-    advance: np.ndarray
-    log_count: np.ndarray
-
-
-class Shard:
-    """The n-grams of one shard in memory."""
-
-    def __init__(self, packs: pa.Table, common_words: np.ndarray, order: int) -> None:
-        self.order, self._common_words = order, common_words
-        self._indexes = {
-            n: NgramIndex(unpack_table(packs.filter(pc.equal(packs["order"], n)), n + (3 if n == 1 else 2)), n)
-            for n in range(1, order + 1)
-        }
-
-    def evaluate(self, grams: np.ndarray) -> Match:
-        """Katz's recursion for the last word of each n-gram: its stored probability, else that of a shorter one."""
-        if grams.shape[1] == 1:
-            return self._evaluate_words(grams)
-        match = self.evaluate(grams[:, :-1])
-        # An n-gram can be stored only if the shorter one is.
-        found, (log_prob, advance) = self._indexes[grams.shape[1]].find(grams, match.stored)
-        match.log_prob[found] = log_prob
-        match.advance[found] += advance
-        return match._replace(stored=found)
-
-    def _evaluate_words(self, words: np.ndarray) -> Match:
-        entries = self._common_words.take(words[:, 0], axis=1, mode="clip")
-        found, values = self._indexes[1].find(words, np.flatnonzero(words[:, 0] >= HASHED))
-        entries[:, found] = values
-        return Match(np.flatnonzero(entries[2] > 0), *entries)
-
-
-def _score_runs(asked: pa.Table, shard: Shard) -> pa.Table:
-    """The sums over each run of tokens."""
-    sums = [np.empty((3, 0))]
-    for part in (part for batch in asked.to_batches() for part in slices(batch, "records", 2 * VALUES_AT_ONCE)):
-        _, log_prob, advance, log_count = shard.evaluate(unpack(part["records"], shard.order))
-        sizes = part["sizes"].flatten().to_numpy()
-        terms = (log_count > 0).astype(float), log_count, log_prob + advance
-        sums.append(np.stack([np.add.reduceat(term, np.cumsum(sizes) - sizes) for term in terms]))
-    known, log_counts, scores = np.concatenate(sums, axis=1)
-
-    runs = pc.list_value_length(asked["rows"]).to_numpy()
-    result = asked.select(["block", "doc_ids", "rows", "sizes"])
-    for name, values in {"n_known": known.astype(np.int32), "log_counts": log_counts, "score": scores}.items():
-        result = result.append_column(name, _lists(values, np.cumsum(runs) - runs))
-    return result
+    def taken_by(self, grams: Sequence[np.ndarray]) -> np.ndarray:
+        """The step that each token collects; none after an unknown context."""
+        words = grams[self.columns]
+        steps = look_up(self.stored, words, np.nan)
+        unseen = np.flatnonzero(np.isnan(steps))
+        steps[unseen] = look_up(self.backoff, pick(words[1:], unseen))
+        return steps
+
+
+def _score_runs(asked: pa.Table, stored: pa.Table, model: KatzModel, common: CommonWords) -> pa.Table:
+    """For each run of tokens its row, the baseline's sums over the words outside the lexicon, and its score."""
+    shard, sums = Shard(stored, model, common), []
+    orders = [Steps.of(found) for found in shard.estimates()] if len(asked) else []
+    for part in (part for batch in asked.to_batches() for part in slices(batch, "records", 4 * VALUES_AT_ONCE)):
+        grams = unpack(part["records"], model.width).T.copy()
+        counts = shard.word_counts(grams[1])
+        alone = np.log10(shard.word_probs(counts), out=np.full(len(counts), model.unknown_log_prob), where=counts > 0)
+        log_probs = sum((steps.taken_by(grams) for steps in orders), alone)
+
+        rows, sizes = unpack(part["runs"], 2).T
+        known, *logs = _sums([*_baseline_terms(counts * (grams[1] >= HASHED)), log_probs], sizes)
+        log_counts, scores = (np.rint(values / LOG_STEP).astype(np.int64) for values in logs)
+        # Packed numbers have no sign, so that of a score goes into its lowest bit.
+        records = np.stack([rows, known, log_counts, np.abs(scores) << 1 | (scores < 0)], axis=1)
+        tokens = part["n_tokens"].to_numpy()
+        sums.append(pack(records, np.searchsorted(np.cumsum(sizes) - sizes, np.cumsum(tokens) - tokens)))
+    return asked.select(["block", "texts"]).append_column("sums", pa.chunked_array(sums, pa.binary()))
 
 
 def _add_up(sums: pa.Table) -> pa.Table:
     """One row for each text of a block, from the sums of all shards."""
-    rows = pc.list_flatten(sums["rows"]).to_numpy()
-    tokens, known, log_counts, scores = (
-        np.bincount(rows, pc.list_flatten(sums[name]).to_numpy())
-        for name in ("sizes", "n_known", "log_counts", "score")
+    rows, known, log_counts, scores = unpack_column(sums, "sums").reshape(-1, 4).T
+    doc_ids, tokens, common_known, common_log_counts = pc.list_flatten(sums["texts"]).flatten()
+    return pa.table(
+        {
+            "doc_id": doc_ids,
+            "n_tokens": tokens,
+            "n_known": common_known.to_numpy() + np.bincount(rows, known).astype(np.int64),
+            "log_counts": common_log_counts.to_numpy() + np.bincount(rows, log_counts) * LOG_STEP,
+            "score": np.bincount(rows, np.where(scores & 1, -1, 1) * (scores >> 1)) * LOG_STEP,
+        }
     )
-    columns = [pc.list_flatten(sums["doc_ids"]), tokens.astype(np.int64), known.astype(np.int64), log_counts, scores]
-    return pa.table(columns, ["doc_id", "n_tokens", "n_known", "log_counts", "score"])

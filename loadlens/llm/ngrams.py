@@ -1,7 +1,7 @@
 """N-grams of word ids: how texts become them, how they travel between tasks, and how they are counted.
 
 An n-gram is written backwards: column ``w0`` is its last word and ``w1`` the one before. A corpus has as many
-n-grams as words, so they are not shuffled as rows. All that go the same way share one binary value of
+n-grams as words, so they are not shuffled as rows. All that go the same way share binary values of
 variable-length integers, in which a frequent word takes a byte or two.
 """
 
@@ -10,11 +10,13 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadlens.llm.corpus import slices
 
@@ -25,8 +27,13 @@ HASHED = 1 << 62
 # Text is handled in blocks whose arrays stay in the processor's cache and are reused by the allocator.
 BLOCK_BYTES = 1 << 20
 VALUES_AT_ONCE = 1 << 16
+# Parquet is read thousands of rows at a time, so a row has to stay small.
+NGRAMS_PER_ROW = 1 << 11
+# How many n-grams a shard takes in before it sums the equal ones.
+NGRAMS_PER_TALLY = 1 << 21
 
 _DIGIT_MASKS = np.array([(1 << 7 * count) - 1 for count in range(5)], np.uint32)
+_KINDS = pa.list_(pa.struct(dict.fromkeys(("order", "count", "kinds"), pa.int64())))
 
 
 def word_columns(order: int) -> list[str]:
@@ -67,14 +74,23 @@ class Lexicon(NamedTuple):
 
 
 def windows(ids: np.ndarray, order: int) -> list[np.ndarray]:
-    """The columns of the n-grams that end in each token."""
-    padded = np.concatenate([np.full(order - 1, BOUNDARY), ids])
-    return [padded[start : start + len(ids)] for start in reversed(range(order))]
+    """The columns of the n-grams that end in each token. A text is a ring, whose end precedes its first word."""
+    ends, before = np.flatnonzero(ids == BOUNDARY), np.arange(-1, len(ids) - 1)
+    before[np.append(0, ends[:-1] + 1)] = ends
+    columns = [ids]
+    while len(columns) < order:
+        columns.append(columns[-1][before])
+    return columns
+
+
+def pick(columns: Sequence[np.ndarray], rows: np.ndarray) -> list[np.ndarray]:
+    """The chosen ``rows`` of each column."""
+    return [column[rows] for column in columns]
 
 
 def gather(columns: Sequence[np.ndarray], rows: np.ndarray) -> np.ndarray:
     """The chosen ``rows`` as records."""
-    return np.stack([column[rows] for column in columns], axis=1)
+    return np.stack(pick(columns, rows), axis=1)
 
 
 def row_hashes(columns: Sequence[np.ndarray], seed: int) -> np.ndarray:
@@ -88,11 +104,44 @@ def row_hashes(columns: Sequence[np.ndarray], seed: int) -> np.ndarray:
     return hashes
 
 
-def spread(columns: Sequence[np.ndarray], parts: int) -> np.ndarray:
+def spread(columns: Sequence[np.ndarray], parts: int | np.ndarray) -> np.ndarray:
     """For each row, which of so many ``parts`` its hash falls into."""
     return (row_hashes(columns, seed=3) >> 33).view(np.int64) * parts >> 31
 
 
+def shard_of(grams: Sequence[np.ndarray], parts: Sequence[int], shards: int) -> np.ndarray:
+    """Where n-grams belong: by ``w1``, and also by ``w2`` if that is one of the busy words that have ``parts``.
+
+    With k times the shards, shard s is divided among those from k * s on.
+    """
+    part = spread([grams[2]], np.array([*parts, 1]).take(grams[1], mode="clip"))
+    return spread([grams[1], part], shards)
+
+
+def group(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One row of each group of equal rows, and each row's group."""
+    groups, hashes = pd.factorize(row_hashes(columns, seed=2))
+    rows = np.empty(len(hashes), np.int64)
+    rows[groups] = np.arange(len(groups))
+    return rows, groups
+
+
+def tally(grams: Sequence[np.ndarray], counts: np.ndarray) -> list[np.ndarray]:
+    """The columns of the distinct n-grams, and last the sums of their ``counts``."""
+    rows, groups = group(grams)
+    return [*pick(grams, rows), np.bincount(groups, counts).astype(np.int64)]
+
+
+def by_ngram(grams: Sequence[np.ndarray], values: np.ndarray) -> pd.Series:
+    """The ``values`` of distinct n-grams, ready for ``look_up``."""
+    return pd.Series(values, row_hashes(grams, seed=2), copy=False)
+
+
+def look_up(values: pd.Series, grams: Sequence[np.ndarray], missing: float = 0) -> np.ndarray:
+    """The value of each n-gram."""
+    return values.reindex(row_hashes(grams, seed=2), fill_value=missing).to_numpy(copy=True)
+
+
 def run_starts(ordered: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     begins = np.ones(len(ordered), bool)
@@ -116,13 +165,6 @@ def pack(records: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, buffers)])
 
 
-def pack_by_part(columns: Sequence[np.ndarray], part: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """The parts that the rows belong to, and each one's rows packed."""
-    ranking = np.argsort(part.astype(np.min_scalar_type(part.max(initial=0))), kind="stable")
-    starts = run_starts(part[ranking])
-    return part[ranking[starts]], pack(gather(columns, ranking), starts)
-
-
 def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of ``values``, and where each one's begin. Any that needs more than five bytes gets all nine."""
     low, longer = values.astype(np.uint32), np.flatnonzero(values >= 1 << 21)
@@ -167,77 +209,109 @@ def unpack(packs: pa.Array, width: int) -> np.ndarray:
     return values.reshape(-1, width)
 
 
-def unpack_table(rows: pa.Table, width: int) -> np.ndarray:
-    """All records in the ``records`` column of ``rows``."""
-    parts = (part for batch in rows.to_batches() for part in slices(batch, "records", 2 * VALUES_AT_ONCE))
-    return np.concatenate([np.empty((0, width), np.int64), *(unpack(part["records"], width) for part in parts)])
+def unpack_column(rows: pa.Table, name: str) -> np.ndarray:
+    """All numbers in one packed column of ``rows``."""
+    parts = (part for batch in rows.select([name]).to_batches() for part in slices(batch, name, VALUES_AT_ONCE))
+    return np.concatenate([np.empty(0, np.int64), *(unpack(part[name], 1)[:, 0] for part in parts)])
+
+
+def count_fields(order: int) -> str:
+    """The schema of packed counts."""
+    return ", ".join(["shard long", *(f"{name} binary" for name in (*word_columns(order), "count"))])
 
 
-def count_ngrams(texts: DataFrame, lexicon: Broadcast, order: int, min_count: int, buckets: int) -> DataFrame:
-    """All words of each ``text``, and its n-grams up to ``order`` that occur at least ``min_count`` times.
+def pack_counts(columns: Sequence[np.ndarray], shard: np.ndarray) -> pa.RecordBatch:
+    """The columns of n-grams and last their counts, as rows of ``count_fields``."""
+    ranking = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
+    starts = np.union1d(run_starts(shard[ranking]), np.arange(0, len(shard), NGRAMS_PER_ROW))
+    packs = [pack(column[:, None], starts) for column in pick(columns, ranking)]
+    return pa.record_batch([shard[ranking[starts]], *packs], ["shard", *word_columns(len(columns) - 1), "count"])
 
-    The columns are ``order``, the words and ``count``. Rows without words tell how many ``kinds`` of n-gram have
-    each count, the rarer ones included.
 
-    Each block of text is counted before the shuffle, so a frequent n-gram weighs no more than any other. Mostly
-    just the longest n-grams travel, to the bucket of their last two words, where their ends are counted too. Only
-    two words that both rank within the number of buckets could overfill one; those n-grams go each its own way.
+def unpack_counts(rows: pa.Table | pa.RecordBatch, order: int) -> list[np.ndarray]:
+    """The columns of the last ``order`` words in rows of ``count_fields``, and last the counts."""
+    return [unpack_column(pa.table(rows), name) for name in (*word_columns(order), "count")]
+
+
+def packed(counts: DataFrame) -> DataFrame:
+    """A table of ``shard``, an n-gram's words and its count, as rows of ``count_fields``."""
+
+    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shard, *columns = (column.to_numpy() for column in batch.columns)
+            yield pack_counts(columns, shard)
+
+    return counts.mapInArrow(pack_batches, count_fields(len(counts.columns) - 2))
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in blocks of about ``BLOCK_BYTES`` of ``text``."""
+    return (block for batch in batches for block in slices(batch, "text", BLOCK_BYTES))
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """Each word's hashed id ``w0`` and its ``count``."""
+
+    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            ids = Lexicon((), ()).tokenize(block["text"])
+            yield pa.record_batch(list(np.unique(ids[ids != BOUNDARY], return_counts=True)), ["w0", "count"])
+
+    return texts.mapInArrow(count_blocks, "w0 long, count long").groupBy("w0").agg(F.sum("count").alias("count"))
+
+
+def count_ngrams(texts: DataFrame, lexicon: Broadcast, order: int, parts: Sequence[int], shards: int) -> DataFrame:
+    """The packed counts of the n-grams of one ``order``, at least 3, that end in each token of each ``text``.
+
+    Those of all shorter n-grams are sums of these. One row of each shard also tells how many ``kinds`` of n-gram of
+    each order from 2 on have each count. Each block of text is counted before the shuffle, so a frequent n-gram
+    weighs no more than any other.
     """
-    fields = "shortest long, longest long, bucket long, records binary"
-    packs = texts.mapInArrow(partial(_count_blocks, lexicon, order, buckets), fields)
-    names = ["order", *word_columns(order), "count", "kinds"]
-    return packs.groupBy("shortest", "longest", "bucket").applyInArrow(
-        lambda rows: _count_bucket(rows, names, min_count), ", ".join(f"{name} long" for name in names)
-    )
+
+    def count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _count_shard(batches, order)
+
+    packs = texts.mapInArrow(partial(_count_blocks, lexicon, order, parts, shards), count_fields(order))
+    kinds = "kinds array<struct<order: long, count: long, kinds: long>>"
+    return packs.groupBy("shard").applyInArrow(count_shard, f"{count_fields(order)}, {kinds}")
+
+
+def within_one_text(grams: Sequence[np.ndarray]) -> np.ndarray:
+    """Which n-grams have no boundary between their first and last word."""
+    return np.logical_and.reduce([np.ones(len(grams[0]), bool), *(inner != BOUNDARY for inner in grams[1:-1])])
 
 
 def _count_blocks(
-    lexicon: Broadcast, order: int, buckets: int, batches: Iterator[pa.RecordBatch]
+    lexicon: Broadcast, order: int, parts: Sequence[int], shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     tokenize = Lexicon(*lexicon.value).tokenize
-    for block in (block for batch in batches for block in slices(batch, "text", BLOCK_BYTES)):
-        grams = windows(tokenize(block["text"]), order)
-        words, counts = np.unique(grams[0], return_counts=True)
-        yield _bucketed([words], counts, 1, buckets)
-        if order > 1:
-            busy = np.maximum(grams[0], grams[1]) <= buckets
-            for chosen, shortest, longest in [(~busy, 2, order), *((busy, n, n) for n in range(2, order + 1))]:
-                if len(rows := np.flatnonzero(chosen)):
-                    columns = [column[rows] for column in grams[:longest]]
-                    firsts, counts = _tally(columns, np.ones(len(rows), np.int64))
-                    yield _bucketed([column[firsts] for column in columns], counts, shortest, buckets)
-
-
-def _bucketed(grams: Sequence[np.ndarray], counts: np.ndarray, shortest: int, buckets: int) -> pa.RecordBatch:
-    """N-grams packed by their ``shortest`` last words, which lets a bucket count all orders from that one up."""
-    bucket, packs = pack_by_part([*grams, counts], spread(grams[:shortest], buckets))
-    orders = [np.full(len(bucket), order) for order in (shortest, len(grams))]
-    return pa.record_batch([*orders, bucket, packs], ["shortest", "longest", "bucket", "records"])
-
-
-def _tally(grams: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One row of each distinct n-gram, and the sum of its ``counts``."""
-    hashes = row_hashes(grams, seed=2)
-    ranking = np.argsort(hashes)
-    starts = run_starts(hashes[ranking])
-    running = np.cumsum(counts[ranking])
-    return ranking[starts], np.diff(running[starts[1:] - 1], prepend=0, append=running[-1])
-
-
-def _count_bucket(rows: pa.Table, names: Sequence[str], min_count: int) -> pa.Table:
-    def table(order: int, count: np.ndarray, **columns: np.ndarray) -> pa.Table:
-        columns |= {"count": count, "order": np.full(len(count), order)}
-        return pa.table({name: columns.get(name, pa.nulls(len(count), pa.int64())) for name in names})
-
-    shortest, longest, tables = rows["shortest"][0].as_py(), rows["longest"][0].as_py(), []
-    *words, block_counts = unpack_table(rows, longest + 1).T
-    for order in range(shortest, longest + 1):
-        firsts, counts = _tally(words[:order], block_counts)
-        # An n-gram with a boundary inside it spans two texts.
-        for inner in words[1 : order - 1]:
-            counts[inner[firsts] == BOUNDARY] = 0
-        kept = np.flatnonzero(counts >= (min_count if order > 1 else 1))
-        tables.append(table(order, counts[kept], **{n: w[firsts[kept]] for n, w in zip(word_columns(order), words)}))
-        values, kinds = np.unique(counts[counts > 0], return_counts=True)
-        tables.append(table(order, values, kinds=kinds))
-    return pa.concat_tables(tables)
+    for block in text_blocks(batches):
+        ids = tokenize(block["text"])
+        columns = tally(windows(ids, order), np.ones(len(ids)))
+        yield pack_counts(columns, shard_of(columns, parts, shards))
+
+
+def _count_shard(batches: Iterator[pa.RecordBatch], order: int) -> pa.RecordBatch:
+    def summed(pieces: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
+        *grams, counts = map(np.concatenate, zip(*pieces))
+        return tally(grams, counts)
+
+    pieces = []
+    for batch in batches:
+        if sum(len(piece[0]) for piece in pieces[1:]) >= NGRAMS_PER_TALLY:
+            pieces = [summed(pieces)]
+        shard = batch["shard"][0].as_py()
+        pieces.append(unpack_counts(batch, order))
+    *grams, counts = summed(pieces)
+
+    kinds = []
+    # The pairs that are whole in a shard are those before the last word.
+    shorter = [grams[1:3], *(grams[:n] for n in range(3, order))]
+    for *words, sums in [*(tally(words, counts) for words in shorter), (*grams, counts)]:
+        values, times = np.unique(sums[within_one_text(words)], return_counts=True)
+        kinds += [(len(words), *kind) for kind in zip(values.tolist(), times.tolist())]
+
+    # Side by side, equal contexts compress well.
+    ranking = np.argsort(row_hashes([grams[1]], seed=2) << 32 | grams[2].astype(np.uint32))
+    packs = pack_counts(pick([*grams, counts], ranking), np.full(len(counts), shard))
+    return packs.append_column("kinds", pa.array([kinds, *[None] * (len(packs) - 1)], _KINDS))

@@ -10,9 +10,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from loadlens.llm import katz, lm_scoring, queries
+from loadlens.llm import katz, lm_scoring, ngrams, queries
 from loadlens.llm.corpus import read_documents
 from loadlens.llm.ngrams import pack, unpack, word_columns
+from loadlens.storage import total_bytes
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose, rows_of, words_of
 
 END = ""
@@ -134,6 +135,29 @@ def test_the_sample_gets_the_textbook_s_scores_and_held_out_text_beats_the_basel
     assert sum(row.score > row.base_score for row in rows if row.held_out) > 0.8 * len(held_out)
 
 
+def test_the_whole_model_takes_a_few_bytes_an_ngram(spark):
+    texts = [prose(n, 400, vocabulary=3_000) for n in range(300)]
+    model = katz.train(corpus(spark, texts))
+    counts, _ = textbook_model(texts, order=3, min_count=1)
+    assert model.ngrams(spark, 3).count() == sum(len(gram) == 3 for gram in counts)
+    assert total_bytes(spark, model.path) < 6 * len(counts)
+
+
+def test_scores_are_the_textbook_s_with_few_busy_words_and_more_passes(spark, monkeypatch):
+    monkeypatch.setattr(katz, "BUCKET_BYTES", 3_000)
+    monkeypatch.setattr(katz, "BUSY_SHARE", 1)
+    model = katz.train(corpus(spark, TRAINING), lexicon_words=100)
+    assert 1 < len(model.parts) < len(model.lexicon(spark).short) < model.words - 1
+    assert_textbook_scores(spark, model, min_count=1, ngrams_per_shard=300, passes=3)
+
+
+def test_a_shard_s_counts_may_be_summed_as_they_arrive(monkeypatch):
+    monkeypatch.setattr(ngrams, "NGRAMS_PER_TALLY", 1)
+    blocks = [np.array([[9, 2, 3, 1], [word, 2, 3, 2]]).T.copy() for word in range(1, 6)]
+    summed = ngrams._count_shard((ngrams.pack_counts(block, np.zeros(2, np.int64)) for block in blocks), order=3)
+    assert sorted(zip(*ngrams.unpack_counts(summed, 1))) == [(1, 2), (2, 2), (3, 2), (4, 2), (5, 2), (9, 5)]
+
+
 def test_good_turing_discounts_by_hand():
     assert katz.good_turing_discounts({1: 100, 2: 30, 3: 10}, 2) == pytest.approx([3 / 7, 2 / 7])
     assert katz.good_turing_discounts({2: 5}, 2) == katz.good_turing_discounts({1: 4}, 2) == [1.0, 1.0]
