@@ -287,3 +287,28 @@ def test_queries_bound_the_raw_bytes_of_a_task(spark, two_days, tmp_path, monkey
     monkeypatch.setattr(session, "READING_BYTES_PER_TASK", share)
     query(own, str(tmp_path))
     assert max(row[0] for row in own.read.parquet(path).select("_metadata.file_block_length").collect()) <= 2 * share
+
+
+@pytest.fixture
+def regions_per_task(spark, two_days, tmp_path, monkeypatch):
+    """How many regions each task of a query rolls up, where ten are a task's share and the session wants huge tasks."""
+
+    def counted(module, query):
+        path, own = input_path(str(tmp_path), "raw_demand"), spark.newSession()
+        regions, stored = 100 * spark.sparkContext.defaultParallelism, []
+        raw = spark.range(regions // 2).crossJoin(two_days).withColumn("respondent", F.concat("respondent", "id"))
+        raw.drop("id").coalesce(1).write.parquet(path)
+        monkeypatch.setattr(session, "READING_BYTES_PER_TASK", 10 * total_bytes(spark, path) // regions)
+        monkeypatch.setattr(module, "materialize", lambda rows: stored.append(rows) or rows)
+        own.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+        own.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+        query(own, str(tmp_path))
+        tasks = dict(stored[0].select("region_code", F.spark_partition_id()).collect())
+        assert len(tasks) == regions
+        return Counter(tasks.values()).values()
+
+    return counted
+
+
+def test_months_are_rolled_up_in_small_tasks_whatever_the_advisory_size(regions_per_task):
+    assert max(regions_per_task(steps, steps.attach_bounds)) < 50
