@@ -312,3 +312,7 @@ def regions_per_task(spark, two_days, tmp_path, monkeypatch):
 
 def test_months_are_rolled_up_in_small_tasks_whatever_the_advisory_size(regions_per_task):
     assert max(regions_per_task(steps, steps.attach_bounds)) < 50
+
+
+def test_the_sweep_s_days_are_rolled_up_in_small_tasks_whatever_the_advisory_size(regions_per_task):
+    assert max(regions_per_task(forecasts, forecasts.backtest_sweep)) < 50
