@@ -316,3 +316,37 @@ def test_months_are_rolled_up_in_small_tasks_whatever_the_advisory_size(regions_
 
 def test_the_sweep_s_days_are_rolled_up_in_small_tasks_whatever_the_advisory_size(regions_per_task):
     assert max(regions_per_task(forecasts, forecasts.backtest_sweep)) < 50
+
+
+def sweep_in_a_reused_session(spark, data_dir):
+    """Run the sweep after an earlier job has sized the session's tasks and those Spark settings were unset again."""
+    before = spark.conf.getAll.keys()
+    read_input(spark, data_dir, "raw_demand")
+    for name in spark.conf.getAll.keys() - before:
+        if name.startswith("spark."):
+            spark.conf.unset(name)
+    return forecasts.backtest_sweep(spark, data_dir)
+
+
+def test_the_sweep_s_days_are_rolled_up_in_small_tasks_in_a_reused_session(regions_per_task):
+    assert max(regions_per_task(forecasts, sweep_in_a_reused_session)) < 50
+
+
+def test_the_raw_bytes_of_a_task_stay_bounded_in_a_reused_session(spark, two_days, tmp_path, monkeypatch):
+    path, own = input_path(str(tmp_path), "raw_demand"), spark.newSession()
+    two_days.coalesce(1).write.parquet(path)
+    share = total_bytes(spark, path) // (4 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(session, "READING_BYTES_PER_TASK", share)
+    sweep_in_a_reused_session(own, str(tmp_path))
+    assert max(row[0] for row in own.read.parquet(path).select("_metadata.file_block_length").collect()) <= 2 * share
+
+
+def test_sizing_renews_what_was_unset_and_keeps_what_the_caller_has_changed(spark):
+    own, tasks = spark.newSession(), 2 * spark.sparkContext.defaultParallelism
+    session.size_tasks(own, 2 * tasks * session.READING_BYTES_PER_TASK)
+    own.conf.unset("spark.sql.files.minPartitionNum")
+    own.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    session.size_tasks(own, tasks * session.READING_BYTES_PER_TASK)
+    assert own.conf.get("spark.sql.files.minPartitionNum") == str(tasks)
+    assert own.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+    assert own.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionNum") == str(2 * tasks)
