stream_latest_readings: stop rereading batches and change sets

Symptom: Each batch after the first was scanned five times, and the stored readings twice for every lookup and every read of the table.
Evidence: On 17.5 million raw rows the query read 189.7 million rows in 39 stages. Three scans of a batch only derived the same lookup keys, and one scan of the change sets only served a join with an empty base table.
Fix: Derive a batch's region-days once and look stored rows up by those, pick the newest version only among the rows found, and leave the base table out while it has no files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4559 -> 3378 s, shuffle 8.50 -> 6.38 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 6.87 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 26411 -> 21099 s, shuffle 59.13 -> 44.01 GB, spill 0.00 -> 0.00 GB, read 49.35 -> 42.50 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 370 -> 370 MB; with hot keys, at 1 GB of input CPU 4252 -> 4277 s, shuffle 8.50 -> 6.38 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 6.87 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadlens import storage
@@ -61,6 +61,15 @@ FROM (
 )
 WHERE _newer = 0 AND NOT _removed
 """
+# A table that began empty consists of its changes alone, so they need no scan to find the blocks that they touch.
+_CURRENT_CHANGES_BY_BLOCK = """
+SELECT * EXCEPT (_removed, _change, _newer)
+FROM (
+    SELECT *, lag(_change, 1, 0) OVER (PARTITION BY {key} ORDER BY _change DESC) AS _newer
+    FROM (SELECT * FROM {changes} WHERE _change BETWEEN {first} AND {last} DISTRIBUTE BY {block})
+)
+WHERE _newer = 0 AND NOT _removed
+"""
 
 _scratch_warehouses: list["Warehouse"] = []
 
@@ -140,23 +149,40 @@ class Warehouse:
             rows = rows.where(F.col(split.column).isin(list(partitions)))
         return rows
 
+    def _versions(self, table: Table, partitions: Partitions | None) -> DataFrame:
+        """As ``_scan``, but any changes come beside the rows that they replace, told apart by ``_change``."""
+        state, base = self.state(table.name), self.name(table, "_base")
+        if not state.get("changes"):
+            return self._scan(table, partitions)
+        self._register(table, state)
+        rows = self._change_sets(state, state["changes"])
+        if self._has_base_files(state):
+            self.spark.catalog.refreshTable(base)
+            rows = rows.unionByName(self.spark.table(base).withColumns({"_removed": F.lit(False), "_change": F.lit(0)}))
+        return rows if partitions is None else rows.where(F.col(table.partitioning.column).isin(list(partitions)))
+
     def matching(self, table: Table, keys: DataFrame, on: Sequence[Column] = ()) -> DataFrame:
-        """The stored rows that equal one of ``keys`` in all its columns, which must tell their partition.
+        """The stored rows that equal one of ``keys`` in all its columns: key columns that tell their partition.
 
         With ``on`` they need to agree only in these expressions, such as a region and the day of an hour, which
         must tell the first column and the partition. Rows that share those two with no key are not shuffled.
+        ``keys`` is read up to three times and joined as it is, so it should be cheap to read and free of repeats.
         """
         split, first = table.partitioning, F.col(keys.columns[0])
         touched = F.collect_set(split.value() if split else F.lit(0))
         count, low, high, partitions = keys.agg(F.count("*"), F.min(first), F.max(first), touched).first()
-        stored = self._scan(table, partitions if split else None).where(first.isNull() | first.between(low, high))
+        stored = self._versions(table, partitions if split else None).where(first.isNull() | first.between(low, high))
         few, key = count <= BROADCAST_KEYS, F.struct(*on or keys.columns)
         if split and not few:
             blocks = keys.withColumn(split.column, split.value())
             stored, _ = buckets.split_by_reach(stored, blocks, [first, F.col(split.column)])
-        wanted = keys.select(key.alias("_key"))
-        wanted = F.broadcast(wanted) if few else wanted.distinct().hint("merge")
-        return _without_derived(table, stored.join(wanted, key == F.col("_key"), "left_semi"))
+        wanted = keys.select(key.alias("_key")).hint("broadcast" if few else "merge")
+        found = stored.withColumn("_key", key).join(wanted, "_key", "left_semi")
+        if "_change" in found.columns:
+            # Versions are compared only among the rows found. With ``_key`` the window reuses the join's shuffle.
+            newest = F.max("_change").over(Window.partitionBy("_key", *table.key))
+            found = found.withColumn("_newest", newest).where("_change = _newest AND NOT _removed")
+        return _without_derived(table, found.drop("_key", "_removed", "_change", "_newest"))
 
     def publish(self, table: Table, rows: DataFrame, arranged: bool = False, **facts: Any) -> DataFrame:
         """Replace the table's rows, schema and comment once all of ``rows`` are stored; return a scan of them.
@@ -226,16 +252,18 @@ class Warehouse:
         reduce: Callable[[DataFrame], DataFrame],
         change_id: str,
         on: Sequence[Column] = (),
+        keys: DataFrame | None = None,
     ) -> DataFrame:
         """Fold ``rows`` into the table by reducing them with the stored rows of their keys; return as ``upsert`` does.
 
         A call with the ``change_id`` of the previous one changes nothing, so a replayed batch counts once.
         With ``on``, as in ``matching``, the change takes in all stored rows of each group that ``rows`` touch.
+        Given ``keys``, one for each such group, the lookup goes by those and ``rows`` is read only once.
         """
         if self.facts(table).get("change_id") == change_id:
             return self._latest_changes(table)
         if self.exists(table):
-            rows = rows.unionByName(self.matching(table, rows.select(*table.key), on))
+            rows = rows.unionByName(self.matching(table, rows.select(*table.key) if keys is None else keys, on))
         return self.upsert(table, reduce(rows).select(*rows.columns), change_id=change_id)
 
     def compact(self, table: Table) -> None:
@@ -253,6 +281,9 @@ class Warehouse:
         names = [name for name in storage.entry_names(self.spark, self.location) if own.fullmatch(name)]
         return [f"{self.location}/{name}" for name in names if name.removesuffix("-changes") != folder]
 
+    def _has_base_files(self, state: State) -> bool:
+        return bool(storage.entry_names(self.spark, f"{self.location}/{state['folder']}"))
+
     def _changes_path(self, state: State) -> str:
         return f"{self.location}/{state['folder']}-changes"
 
@@ -330,7 +361,13 @@ class Warehouse:
         # With the partition in the key, a filter on it reaches the changes too.
         key = [*table.key, *([table.partitioning.column] if table.partitioning else [])]
         block = f"{key[0]}, {key[-1]}"
-        query = (_CURRENT_ROWS_BY_BLOCK if table.partitioning else _CURRENT_ROWS).format(
+        if not table.partitioning:
+            template = _CURRENT_ROWS
+        elif self._has_base_files(state):
+            template = _CURRENT_ROWS_BY_BLOCK
+        else:
+            template = _CURRENT_CHANGES_BY_BLOCK
+        query = template.format(
             base=self.name(table, "_base"),
             changes=self.name(table, "_changes"),
             first=state["changes"][0],

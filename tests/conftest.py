@@ -2,6 +2,7 @@
 
 import os
 import time
+from itertools import takewhile
 
 import pytest
 
@@ -32,6 +33,27 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def rows_read(spark):
+    """How many rows Spark's tasks read from their inputs while a function ran."""
+    context = spark.sparkContext._jsc.sc()
+
+    def newest_stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            stage = stages.next()
+            yield stage.stageId(), stage.inputRecords()
+
+    def during(run):
+        latest, _ = next(newest_stages(), (-1, 0))
+        run()
+        return sum(rows for _, rows in takewhile(lambda stage: stage[0] > latest, newest_stages()))
+
+    return during
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at each scale."""

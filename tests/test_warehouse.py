@@ -103,6 +103,16 @@ def test_changes_by_key_show_by_name_before_and_after_compaction(spark, warehous
     assert warehouse.unused_folders(COUNTS) == [first_folder, f"{first_folder}-changes"]
 
 
+@pytest.mark.parametrize("first_write", ["publish", "upsert"])
+def test_a_lookup_finds_neither_replaced_nor_removed_rows(spark, warehouse, first_write):
+    rows = counts(spark, ("a", 1, "x"), ("b", 1, "x"), (None, 1, "x"), ("b", 1, "y"))
+    getattr(warehouse, first_write)(COUNTS, rows)
+    warehouse.upsert(COUNTS, counts(spark, (None, 2, "x")), removed=counts(spark, ("b", 0, "x")).drop("n"))
+    expected = [(None, 2, "x"), ("a", 1, "x"), ("b", 1, "y")]
+    assert values(warehouse.matching(COUNTS, rows.union(rows).drop("n"))) == values(warehouse.read(COUNTS)) == expected
+    assert warehouse.matching(COUNTS, counts(spark).drop("n")).isEmpty()
+
+
 @pytest.mark.parametrize("crashing", ["set_state", "_define_view"])
 def test_a_change_counts_once_wherever_it_broke_off(spark, warehouse, monkeypatch, crashing):
     warehouse.accumulate(COUNTS, counts(spark, ("a", 1, "x"), ("b", 1, "x")), add_up, "first")
