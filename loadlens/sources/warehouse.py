stream_forecast_match: find the days with a forecast once per batch

Symptom: To update the pairs, the readings that a batch had changed were scanned five times.
Evidence: On 17.5 million raw rows the query read 131.2 million rows in 50 stages. Four scans of 4.9 million rows each derived the same forecast hours, and batches without a forecast still ran a lookup and wrote an empty change set.
Fix: Derive the region-days with a forecast once, use them both to choose the readings to pair and to look up the stored pairs, and write nothing when there are none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 9486 -> 4344 s, shuffle 5.86 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 7.78 -> 5.81 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 34506 -> 22573 s, shuffle 44.60 -> 27.96 GB, spill 0.00 -> 0.00 GB, read 48.43 -> 36.52 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 404 -> 404 MB; with hot keys, at 1 GB of input CPU 5102 -> 4677 s, shuffle 5.86 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 7.77 -> 5.81 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -239,10 +239,13 @@ class Warehouse:
         self._commit(table, state | {"changes": [*pending, number]}, facts)
         return self._latest_changes(table)
 
-    def replace_groups(self, table: Table, groups: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` all that is stored for ``groups``, which are parts of keys, such as regions and days."""
+    def replace_groups(self, table: Table, groups: DataFrame, rows: DataFrame, on: Sequence[Column] = ()) -> None:
+        """Make ``rows`` all that is stored for ``groups``, which are parts of keys, such as regions and days.
+
+        With ``on``, as in ``matching``, each of ``groups`` stands for all keys that agree with it in these expressions.
+        """
         self.create(table, rows)
-        stored = self.matching(table, groups).select(*table.key)
+        stored = self.matching(table, groups, on).select(*table.key)
         self.upsert(table, rows, removed=join_null_safe(stored, rows.hint("merge"), table.key, "left_anti"))
 
     def accumulate(
