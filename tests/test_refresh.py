@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadlens.jobs import merge, refresh, widen, withdraw
+from loadlens.operators import load_audit, quality, tallies
 from loadlens.plans import refreshes
 from loadlens.plans.catalog import sql_for
 from loadlens.plans.layers import DEFAULTS
@@ -45,6 +46,40 @@ def test_full_refresh_stores_seven_commented_tables_and_a_report(spark, odd_dir,
     assert warehouse.read(QUARANTINE).count() == audit["rejected_rows"] > 0
 
 
+def test_the_reports_share_one_scan_of_each_large_table(spark, warehouse, rows_read, tmp_path):
+    hours = range(2400)
+    warehouse.publish(RAW, raw_table(spark, [raw_row("A", n, 100) for n in hours]))
+    refresh.rebuild_from_stored(warehouse, DEFAULTS)
+
+    def deliver_reports():
+        report = refresh.RefreshReport.of(warehouse)
+        report.save(str(tmp_path))
+        refresh.control_totals(warehouse, tallied=report.tallied).collect()
+
+    assert rows_read(deliver_reports) // len(hours) == 2
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_tallies_report_odd_repeated_or_no_rows_as_their_tables_do(spark, warehouse, copies):
+    # Made-up rows, most of them damaged on purpose.
+    rows = [raw_row("A", n, value) for n, value in enumerate([100, 120, None, "", "NaN"])]
+    rows += [raw_row(None, 0, 1, rescued="{}"), raw_row("A", None, 1, file="b"), raw_row("B", "bad", 1, kind=None)]
+    raw = warehouse.publish(RAW, raw_table(spark, rows * copies))
+    hourly = refresh.build(warehouse, HOURLY, raw, DEFAULTS)
+
+    def reported(raw, hourly):
+        audits = load_audit.rescue_audit(raw), quality.cleaning_audit(raw, hourly), quality.flag_counts(hourly)
+        totals = refresh.control_totals(warehouse, [RAW, HOURLY], {RAW: raw, HOURLY: hourly})
+        return [row for report in (*audits, totals) for row in values(report)]
+
+    flags = [("A", "missing", 2), ("A", "ok", 2), ("A", "spike", 1)]
+    expected = {
+        0: [(0, 0, 0), (0, 0, 0, 0, 0), ("hourly", 0, 0, 0), ("raw", 0, 0, 0)],
+        2: [(16, 2, 2), (14, 4, 5, 5, 1), *flags, ("hourly", 5, 1, 220), ("raw", 16, 2, 2)],
+    }
+    assert reported(tallies.tally_raw(raw), tallies.tally_hourly(hourly)) == reported(raw, hourly) == expected[copies]
+
+
 def test_upsert_equals_a_rebuild_and_names_each_change(spark, odd_dir, united_dir):
     before = {(row[0], row[2]): row for row in run_sql(sql_for("clean_hourly"), odd_dir).fetchall()}
 
